@@ -10,6 +10,9 @@ AGE_REF_YEAR = 2024
 UNKNOWN = "未知"
 OTHER = "其他"
 
+# The category that a model's rare and unseen values share.
+RARE = "__other__"
+
 # The administrative districts of the main city.
 MAIN_CITY_DISTRICTS = (
     "东城", "西城", "朝阳", "海淀", "丰台", "石景山", "门头沟", "房山", "通州",

@@ -13,7 +13,7 @@ from gablemark.functions.digests import seeded_digest
 from gablemark.functions.numbers import percent, share
 from gablemark.operators.joins import only_row
 from gablemark.operators.lineage import checkpoint
-from gablemark.operators.ordering import running_total
+from gablemark.operators.ordering import running_totals
 from gablemark.operators.quantiles import exact_quantiles
 
 CALIBRATION_SEED = 7
@@ -73,15 +73,16 @@ def _halves(predictions: DataFrame) -> DataFrame:
         seeded_digest(CALIBRATION_SEED, F.col("hhid")).alias("digest"),
         "y_true", "y_pred", "p10", "p90",
     )
-    half = F.floor(F.col("total") / 2)
-    middle = running_total(
+    half = F.floor(F.col("n_total") / 2)
+    middle = running_totals(
         intervals.select("digest"),
         by=[],
         order=["digest"],
         block=F.substring("digest", 1, _DIGEST_DIGITS_PER_BLOCK),
-        only_blocks=lambda start, end: (start <= half) & (half < end),
+        weights={"n": F.lit(1)},
+        only_blocks=(F.col("n_start") <= half) & (half < F.col("n_end")),
     )
-    cut = middle.where(F.col("before") == half).agg(F.min("digest")).scalar()
+    cut = middle.where(F.col("n_before") == half).select("digest").scalar()
     return checkpoint(intervals.withColumn("calibrates", F.col("digest") < cut).drop("digest"))
 
 
@@ -95,7 +96,8 @@ def _offsets(halves: DataFrame) -> DataFrame:
         "q_lo_adj": F.col("p10") - F.col("y_true"),
         "q_hi_adj": F.col("y_true") - F.col("p90"),
     }
-    scores = halves.where("calibrates").withColumns(misses).unpivot([], list(misses), "side", "miss")
+    calibrating = halves.where("calibrates").withColumns(misses)
+    scores = calibrating.unpivot([], list(misses), "side", "miss")
     offsets = exact_quantiles(
         scores, ["side"], F.col("miss"), {"offset": lambda n: _level(n) * (n - 1)}
     )

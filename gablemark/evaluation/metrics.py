@@ -1,6 +1,6 @@
 """Error measures, in yuan per m²."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ METRICS = ("mae", "rmse", "mape_pct", "r2", "median_ae")
 
 
 def error() -> Column:
+    """How far a prediction lies above the true price."""
     return F.col("y_pred") - F.col("y_true")
 
 
@@ -65,13 +66,13 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
 
 
 def fold_metrics(predictions: DataFrame) -> DataFrame:
-    """The metrics of each ``fold``, followed by their 'mean' and population 'std' over the folds."""
+    """The metrics of each ``fold``, and then their 'mean' and population 'std' over the folds."""
     folds = group_metrics(predictions, ["fold"])
 
-    def summary(name: str, aggregate) -> Column:
+    def summary(name: str, aggregate: Callable[[str], Column]) -> Column:
         figures = [aggregate(metric).alias(metric) for metric in METRICS]
         return F.struct(F.lit(name).alias("fold"), F.sum("n").alias("n"), *figures)
 
     each = F.collect_list(F.struct(F.col("fold").cast("string").alias("fold"), "n", *METRICS))
-    rows = F.concat(F.sort_array(each), F.array(summary("mean", F.avg), summary("std", F.stddev_pop)))
-    return folds.agg(rows.alias("rows")).select(F.inline("rows"))
+    summaries = F.array(summary("mean", F.avg), summary("std", F.stddev_pop))
+    return folds.agg(F.concat(F.sort_array(each), summaries).alias("rows")).select(F.inline("rows"))

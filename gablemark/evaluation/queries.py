@@ -28,6 +28,11 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_report.residual_histogram(read_table(spark, data_dir, "holdout_predictions"))
 
 
+def prediction_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of true and predicted prices, small enough to plot."""
+    return error_report.scatter_sample(read_table(spark, data_dir, "holdout_predictions"))
+
+
 def error_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors by district, price, size, age, renovation and rooms, from a published report."""
     predictions = read_table(spark, data_dir, "holdout_predictions")

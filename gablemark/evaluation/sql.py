@@ -58,6 +58,9 @@ SELECT bin_no, bin_low, bin_high, count(e_pct) AS n
 FROM bins LEFT JOIN errors ON (bin_no = 0 OR e_pct >= bin_low) AND (bin_no = 59 OR e_pct < bin_high)
 GROUP BY ALL"""
 
+PREDICTION_SCATTER_SAMPLE = """
+SELECT hhid, y_true, y_pred FROM holdout_predictions ORDER BY md5('42:' || hhid) LIMIT 5000"""
+
 ERROR_ANALYSIS_REPORT = f"""
 WITH {_ERRORS}, {LISTING_TABLES},
 described AS (

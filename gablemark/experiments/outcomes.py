@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.experiments.design import ARMS
-from gablemark.monitoring.usage import has_failed
+from gablemark.monitoring.latency import has_failed, is_estimate
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import checkpoint
+from gablemark.operators.lineage import scratch_table
 
 VISITOR = ["experiment", "visitor_id"]
 
@@ -33,7 +33,9 @@ def visitor_days(events: DataFrame) -> DataFrame:
     """
     days = _engagements(events).groupBy(*VISITOR, F.col("ts").cast("date").alias("day"))
     return days.agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min(_result()).alias("result")
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min(_result()).alias("result"),
     )
 
 
@@ -52,7 +54,7 @@ def conversions(days: DataFrame) -> DataFrame:
 
 def visitor_outcomes(events: DataFrame) -> DataFrame:
     """Like ``conversions``, and with the time ``returned_at``, which takes a second pass."""
-    exposed = checkpoint(exposures(events))
+    exposed = scratch_table(exposures(events))
     returns = (
         lookup(_engagements(events), exposed, VISITOR, spread_by="event_id", how="inner")
         .where(_in_time(F.col("ts")))
@@ -81,8 +83,7 @@ def _engagements(events: DataFrame) -> DataFrame:
 
 def _result() -> Column:
     """A successful estimate as a struct that sorts by time; null for other events."""
-    succeeded = (F.col("event_type") == "estimate") & ~has_failed()
-    return F.when(succeeded, F.struct("ts", "event_id", "variant"))
+    return F.when(is_estimate() & ~has_failed(), F.struct("ts", "event_id", "variant"))
 
 
 def _exposure() -> list[Column | str]:

@@ -44,7 +44,7 @@ def ab_false_alarm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each experiment's effect and decision, from a readout published with its guardrail figures."""
+    """Each experiment's effect and decision, from a readout published with its guardrails."""
     full = readout.experiment_readout(_events(spark, data_dir))
     published = Store(spark, scratch_folder(spark, "experiments")).replace("readout", full)
     return published.drop("sample_ratio", "guardrails")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gablemark.experiments.design import ARMS, Design, assigned_arm
 from gablemark.experiments.health import guardrails, sample_ratio_test
 from gablemark.experiments.outcomes import arm_counts, conversions, visitor_days
+from gablemark.functions.columns import aliased
 from gablemark.functions.numbers import share
 from gablemark.functions.statistics import two_sided_p
 
@@ -32,10 +33,10 @@ def experiment_readout(events: DataFrame, design: Design = Design()) -> DataFram
     counts = arm_counts(conversions(visitor_days(events)), ["experiment"])
     harm = guardrails(events, design)
     harm = harm.select("experiment", F.struct(*harm.columns[1:]).alias("guardrails"))
-    ratio = F.struct(*[test.alias(name) for name, test in sample_ratio_test(design).items()])
-    p_value = two_sided_p(F.col("z"))
-    is_invalid = F.col("lift").isNull() | (F.col("n_unknown") > 0) | F.col("sample_ratio.mismatched")
-    wins = (p_value < design.alpha) & (F.col("lift") >= design.min_lift) & F.col("guardrails.passed")
+    ratio = F.struct(*aliased(sample_ratio_test(design)))
+    lift, p_value = F.col("lift"), two_sided_p(F.col("z"))
+    is_invalid = lift.isNull() | (F.col("n_unknown") > 0) | F.col("sample_ratio.mismatched")
+    wins = (p_value < design.alpha) & (lift >= design.min_lift) & F.col("guardrails.passed")
     measured = counts.withColumns(effect(design))
     return (
         measured.withColumn("sample_ratio", ratio)
@@ -86,9 +87,8 @@ def false_alarm_rates(events: DataFrame, trials: int = 200, design: Design = Des
     """
     controls = conversions(visitor_days(events)).where(F.col("variant") == "control")
     salt = F.concat_ws("#", "experiment", "trial")
-    resplit = controls.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials)))).withColumn(
-        "variant", assigned_arm(salt, F.col("visitor_id"))
-    )
+    repeated = controls.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+    resplit = repeated.withColumn("variant", assigned_arm(salt, F.col("visitor_id")))
     alarms = arm_counts(resplit, ["experiment", "trial"]).select(
         "experiment",
         (F.col("n_control") + F.col("n_treatment")).alias("n_visitors"),

@@ -43,7 +43,8 @@ def required_files(
     source_files: DataFrame, dates: Sequence[str] = QUICK_REBUILD_DATES, city: str = MAIN_CITY
 ) -> DataFrame:
     """One row per required date, with its largest file of any size or with ``is_missing``."""
-    required = small_table(source_files.sparkSession, [[day] for day in dates], "snapshot_date date")
+    spark = source_files.sparkSession
+    required = small_table(spark, [[day] for day in dates], "snapshot_date date")
     chosen = _largest_files(source_files.where(F.col("city") == city))
     return required.join(chosen, "snapshot_date", "left").select(
         "snapshot_date",

@@ -65,18 +65,14 @@ def snapshot_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean row's district before and after the votes by business circle and community."""
-    repaired, counts = repair.count_repairs(repair.repair_districts(_clean_places(spark, data_dir)))
-    result = checkpoint(
-        repaired.select("source_file", "hhid", "district_before", "district", "repaired_by")
-    )
-    repair.report_repairs(counts)
-    return result
+    repaired = repair.repair_districts(_clean_places(spark, data_dir)).listings
+    return repaired.select("source_file", "hhid", "district_before", "district", "repaired_by")
 
 
 def repair_districts_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main city's districts when the two votes are repeated until they settle no more."""
     places = _clean_places(spark, data_dir).where(F.col("city") == MAIN_CITY)
-    repaired = repair.repair_districts(places, until_stable=True)
+    repaired = repair.repair_districts(places, until_stable=True).listings
     return repaired.select("source_file", "hhid", "district", "repair_round")
 
 

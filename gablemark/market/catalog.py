@@ -1,7 +1,7 @@
 """The analyses by name, served from the warehouse or from a JSON cache of their results."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -18,6 +18,9 @@ from gablemark.sources.store import Store, Version
 from gablemark.warehouse.listings import in_city
 from gablemark.warehouse.state import Warehouse
 
+# The columns of the listings that the analyses read.
+LISTING_COLUMNS = ("hhid", "city", "district", "total_price_wan", *profiles.CARD_COLUMNS)
+
 
 def _provenance(warehouse: Warehouse) -> DataFrame:
     return in_city(warehouse.history).agg(
@@ -47,14 +50,14 @@ ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
-def export_cache(warehouse: Warehouse, location: str, names: tuple[str, ...] = tuple(ANALYSES)) -> Version:
-    """Run the analyses on one state of the warehouse, and publish them in place of the old cache."""
+def export_cache(warehouse: Warehouse, location: str, names: Iterable[str] = ANALYSES) -> Version:
+    """Run the analyses on one state of the warehouse, and publish them as the new cache."""
     with Store(warehouse.history.sparkSession, location).publish(full=True) as version:
         write_cache(warehouse, version, names)
     return version
 
 
-def write_cache(warehouse: Warehouse, version: Version, names: tuple[str, ...] = tuple(ANALYSES)) -> None:
+def write_cache(warehouse: Warehouse, version: Version, names: Iterable[str] = ANALYSES) -> None:
     """Write each analysis as JSON lines under ``cache/section=<name>``, and their schemas."""
 
     def write_section(name: str) -> tuple[str, dict]:
@@ -91,6 +94,7 @@ class Analyses:
 
     @property
     def backend(self) -> str:
+        """Where the analyses come from: 'warehouse' or 'cache'."""
         return "cache" if self.warehouse is None else "warehouse"
 
     def __getitem__(self, name: str) -> DataFrame:

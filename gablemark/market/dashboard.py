@@ -1,6 +1,6 @@
 """The dashboard's summary tables. They only combine named analyses, so a cache can serve them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.market.catalog import Analyses
@@ -31,7 +31,8 @@ def insight_cards(analyses: Analyses) -> DataFrame:
     city = analyses["city_compare"].orderBy("rank_by_price", "city").limit(1)
     district = analyses["districts_rank"].orderBy("price_rank", "district").limit(1)
     trend = trend_facts(in_city(analyses["city_price_trend_all"])).where(F.col("period") == "all")
-    sources = {"city": city, "district": district, "trend": trend, "market": analyses["pareto_value"]}
+    market = analyses["pareto_value"]
+    sources = {"city": city, "district": district, "trend": trend, "market": market}
     return (
         analyses["price_change_summary"]
         .withColumns({name: only_row(source) for name, source in sources.items()})
@@ -45,3 +46,19 @@ def insight_cards(analyses: Analyses) -> DataFrame:
             "market.top20_value_share",
         )
     )
+
+
+def price_change_report(analyses: Analyses) -> DataFrame:
+    """One row: the repricing summary, with the lists ``top_drops`` and ``cities`` in rank order."""
+    return analyses["price_change_summary"].withColumns(
+        {
+            "top_drops": _as_list(analyses["biggest_price_drops"], "drop_rank"),
+            "cities": _as_list(analyses["city_compare"], "rank_by_price"),
+        }
+    )
+
+
+def _as_list(ranking: DataFrame, rank: str) -> Column:
+    """The few rows of a ranking as one array."""
+    ranked = F.struct(rank, F.struct(*ranking.columns).alias("row"))
+    return ranking.agg(F.sort_array(F.collect_list(ranked))["row"]).scalar()

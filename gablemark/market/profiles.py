@@ -7,6 +7,7 @@ from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import checkpoint
 from gablemark.operators.quantiles import exact_medians, exact_quantiles, median
 from gablemark.operators.ranking import top_per_group
+from gablemark.operators.votes import most_voted
 
 # For each field of a home, the column of the profile that holds its typical value.
 MEDIAN_OF = {
@@ -26,23 +27,28 @@ CARD_COLUMNS = (
 def typical_homes(listings: DataFrame) -> DataFrame:
     """Each district's medians and most common values; ties go to the smallest value.
 
-    The fields with a mode take only a handful of values, so their tallies stay small.
+    The listings are read once, into a tally of each field's values per district.
     """
-    homes = checkpoint(listings.select("district", *MEDIAN_OF, *MODE_OF))
-    modes = homes.groupBy("district").agg(
-        F.count("*").alias("n"),
-        *[F.mode(field, deterministic=True).alias(name) for field, name in MODE_OF.items()],
+    fields = [*MEDIAN_OF, *MODE_OF]
+    each_field = listings.groupingSets([["district", name] for name in fields], "district", *fields)
+    tallies = checkpoint(each_field.agg(F.count("*").alias("homes")))
+    modes = tallies.groupBy("district").agg(
+        (F.sum("homes") / len(fields)).cast("long").alias("n"),
+        *[most_voted(field, "homes").alias(name) for field, name in MODE_OF.items()],
     )
-    fields = {name: F.col(field) for field, name in MEDIAN_OF.items()}
-    profile = modes.join(exact_medians(homes, ["district"], fields), "district", "left")
+    numbers = {name: F.col(field) for field, name in MEDIAN_OF.items()}
+    medians = exact_medians(tallies, ["district"], numbers, weight="homes")
+    profile = modes.join(medians, "district", "left")
     return profile.select("district", "n", *MEDIAN_OF.values(), *MODE_OF.values())
 
 
 def median_listings(listings: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` listings of each district that are priced nearest to its median."""
-    cards = checkpoint(listings.select("district", "hhid", *CARD_COLUMNS))
-    medians = exact_quantiles(cards, ["district"], F.col("unit_price"), {"median_price": median})
-    priced = lookup(cards, medians, ["district"], spread_by="hhid")
+    """The ``k`` listings of each district that are priced nearest to its median.
+
+    The listings are read twice, so pass a stored table.
+    """
+    medians = exact_quantiles(listings, ["district"], F.col("unit_price"), {"median_price": median})
+    priced = lookup(listings, medians, ["district"], spread_by="hhid")
     distance = F.abs(F.col("unit_price") - F.col("median_price"))
     picks = top_per_group(priced, ["district"], [distance, "hhid"], k, "pick_rank")
     return picks.select("district", "pick_rank", "median_price", "hhid", *CARD_COLUMNS)

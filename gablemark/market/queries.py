@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.market import catalog, dashboard, distribution, price_cuts, profiles, rankings, trends
-from gablemark.operators.lineage import checkpoint
+from gablemark.market import (
+    catalog,
+    dashboard,
+    distribution,
+    price_cuts,
+    profiles,
+    rankings,
+    trends,
+)
 from gablemark.session import scratch_folder
 from gablemark.warehouse.state import Warehouse
 
+_PRICE_COLUMNS = ("city", "district", "unit_price", "total_price_wan", "area_sqm", "build_year")
+
 
 def districts_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main city's districts, ranked by average asking price."""
@@ -90,19 +99,19 @@ def district_typical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_median_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five listings per district of the main city that are priced nearest to its median."""
-    return profiles.median_listings(Warehouse.from_tables(spark, data_dir).main_city_listings)
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(catalog.LISTING_COLUMNS)
+    return profiles.median_listings(warehouse.main_city_listings)
 
 
 def export_analysis_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a newly published cache of all analyses."""
-    columns = ["hhid", "city", "district", "total_price_wan", *profiles.CARD_COLUMNS]
-    warehouse = _with_stored_listings(spark, data_dir, columns)
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(catalog.LISTING_COLUMNS)
     return catalog.cache_records(catalog.export_cache(warehouse, scratch_folder(spark, "cache")))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market overview twice: from the warehouse, and from a cache exported from it."""
-    warehouse = _with_stored_listings(spark, data_dir, _PRICE_COLUMNS)
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(_PRICE_COLUMNS)
     location = scratch_folder(spark, "cache")
     catalog.export_cache(warehouse, location, dashboard.OVERVIEW_ANALYSES)
     cached = catalog.Analyses.open(spark, warehouse=None, cache=location)
@@ -111,14 +120,10 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_insight_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures in one row."""
-    warehouse = _with_stored_listings(spark, data_dir, _PRICE_COLUMNS)
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(_PRICE_COLUMNS)
     return dashboard.insight_cards(catalog.Analyses(warehouse))
 
 
-_PRICE_COLUMNS = ["city", "district", "unit_price", "total_price_wan", "area_sqm", "build_year"]
-
-
-def _with_stored_listings(spark: SparkSession, data_dir: str, columns: list[str]) -> Warehouse:
-    """A warehouse whose listings are worked out once, for several analyses to share."""
-    warehouse = Warehouse.from_tables(spark, data_dir)
-    return Warehouse(warehouse.history, checkpoint(warehouse.listings.select(*columns)))
+def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's repricing panel in one row: summary, steepest cuts and the cities."""
+    return dashboard.price_change_report(catalog.Analyses(Warehouse.from_tables(spark, data_dir)))

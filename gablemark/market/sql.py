@@ -165,3 +165,11 @@ FROM (SELECT min(city) AS top_city, arg_min(avg_unit_price, city) AS top_city_pr
     (SELECT max(first_date) AS first_date, max(last_date) AS last_date, max(cum_pct) AS cum_pct
      FROM ({CITY_TREND_FACTS}) WHERE city = 'bj' AND period = 'all'),
     ({PRICE_CHANGE_SUMMARY}), ({PARETO_VALUE})"""
+
+PRICE_CHANGE_REPORT = f"""
+SELECT *,
+    (SELECT coalesce(list(cut ORDER BY drop_rank), []) FROM ({BIGGEST_PRICE_DROPS}) AS cut)
+        AS top_drops,
+    (SELECT coalesce(list(place ORDER BY rank_by_price, city), []) FROM ({CITY_COMPARE}) AS place)
+        AS cities
+FROM ({PRICE_CHANGE_SUMMARY})"""

@@ -87,7 +87,7 @@ def mix_shift(cells: DataFrame, trained: DataFrame, by: Sequence[str] = ()) -> D
 def write_drift_report(
     predictions: DataFrame, listings: DataFrame, ledger_lines: DataFrame, location: str
 ) -> dict[str, DataFrame]:
-    """Publish and return the tables ``by_day``, ``district_mix``, ``mae_history`` and ``summary``."""
+    """Publish and return ``by_day``, ``district_mix``, ``mae_history`` and ``summary``."""
     trained, requested = training_mix(listings), requested_mix(predictions)
     with Store(predictions.sparkSession, location).publish(full=True) as version:
         report = version.write_all(
@@ -97,7 +97,9 @@ def write_drift_report(
                 "mae_history": mae_history(ledger_lines),
             }
         )
-        days = report["by_day"].agg(F.count("*").alias("n_days"), F.max("log_day").alias("last_day"))
+        days = report["by_day"].agg(
+            F.count("*").alias("n_days"), F.max("log_day").alias("last_day")
+        )
         verdict = mix_shift(mix_cells(requested.join(trained, "district", "left")), trained)
         summary = verdict.withColumn("days", only_row(days)).select(
             F.zeroifnull(trained.agg(F.sum("n_train")).scalar()).alias("n_train"),

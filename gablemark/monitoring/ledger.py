@@ -19,7 +19,7 @@ from gablemark.functions.numbers import percent_change
 from gablemark.functions.text import strip_byte_order_mark, trim
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import checkpoint, scratch_table, with_costly_column
-from gablemark.operators.ordering import running_total
+from gablemark.operators.ordering import running_totals
 from gablemark.sources import files
 from gablemark.sources.lines import read_log_lines
 
@@ -36,12 +36,14 @@ class Ledger:
     deployment: str = "local"
 
     def append(self, record: Mapping[str, Any]) -> None:
+        """Record a run, stamped with the current time."""
         now = datetime.now(UTC)
         line = json.dumps({"ts": now.isoformat(timespec="seconds"), **record}, ensure_ascii=False)
         name = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.jsonl"
         files.create_text(self.spark, f"{self.location}/{name}", line + "\n")
 
     def lines(self) -> DataFrame:
+        """The recorded runs in order; no rows before the first."""
         return read_log_lines(self.spark, self.location, self.deployment)
 
 
@@ -49,10 +51,11 @@ def mae_history(lines: DataFrame) -> DataFrame:
     """Each deployment's runs that have a holdout error, with its change since the first of them."""
     runs = checkpoint(_runs(lines).dropna(subset="mae").drop("features", "split"))
     firsts = runs.groupBy("deployment").agg(F.min_by("mae", "line_no").alias("first_mae"))
-    return lookup(_in_line_order(runs), firsts, ["deployment"], spread_by="line_no").select(
+    numbered = _count_earlier(runs, F.lit(True))
+    return lookup(numbered, firsts, ["deployment"], spread_by="line_no").select(
         "deployment",
         "line_no",
-        (F.col("before") + 1).cast("int").alias("run_no"),
+        (F.col("n_before") + 1).cast("int").alias("run_no"),
         utc_timestamp(F.col("ts")).alias("ts"),
         "exp_id",
         "mae",
@@ -68,13 +71,13 @@ def time_split_gaps(lines: DataFrame, feature_set: str = "full+te") -> DataFrame
     """
     is_timed, is_random = F.col("split").eqNullSafe("time"), _is_random_run(feature_set)
     runs = checkpoint(_runs(lines).where(is_timed | is_random).drop("ts"))
-    runs = scratch_table(_in_line_order(runs, weight=is_random.cast("int")))
+    runs = scratch_table(_count_earlier(runs, is_random))
     partners = runs.where(is_random).select(
         "deployment",
-        (F.col("before") + 1).alias("before"),
+        (F.col("n_before") + 1).alias("n_before"),
         *[F.col(name).alias(f"ref_{name}") for name in ("line_no", "exp_id", "mae")],
     )
-    return lookup(runs.where(is_timed), partners, ["deployment", "before"], "line_no").select(
+    return lookup(runs.where(is_timed), partners, ["deployment", "n_before"], "line_no").select(
         "deployment",
         "line_no",
         "exp_id",
@@ -103,6 +106,7 @@ def _is_random_run(feature_set: str) -> Column:
     return F.col("features").eqNullSafe(feature_set) & ~F.col("split").eqNullSafe("time")
 
 
-def _in_line_order(runs: DataFrame, weight: Column | int = 1) -> DataFrame:
+def _count_earlier(runs: DataFrame, counts: Column) -> DataFrame:
+    """Add ``n_before``: how many earlier runs of the deployment meet the condition."""
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    return running_total(runs, ["deployment"], ["line_no"], block, weight)
+    return running_totals(runs, ["deployment"], ["line_no"], block, {"n": counts.cast("int")})

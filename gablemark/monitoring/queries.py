@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.monitoring import drift, gate, ledger, releases, usage
+from gablemark.market.catalog import Analyses
+from gablemark.monitoring import drift, gate, latency, ledger, releases, usage
 from gablemark.monitoring.prediction_log import PredictionLog
 from gablemark.operators.lineage import checkpoint
 from gablemark.session import scratch_folder
@@ -36,7 +37,7 @@ def approx_interval_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation endpoint's latency, errors and throughput, by day and overall."""
-    return usage.latency_summary(read_table(spark, data_dir, "visitor_events"))
+    return latency.latency_summary(read_table(spark, data_dir, "visitor_events"))
 
 
 def import_legacy_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,9 @@ def model_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     except gate.ReleaseBlocked as blocked:
         log.warning("%s", blocked)
     return verdicts
+
+
+def deployment_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployment's served model, whether it can be loaded, and the freshness of the data."""
+    analyses = Analyses(Warehouse.from_tables(spark, data_dir))
+    return releases.deployment_health(read_table(spark, data_dir, "model_releases"), analyses)

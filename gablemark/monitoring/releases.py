@@ -1,12 +1,15 @@
-"""What the metadata of retrained models says, and whether their files are complete."""
+"""What the metadata of retrained models says, and which of them each deployment serves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.domain import RARE
 from gablemark.functions.checks import failed_checks
 from gablemark.functions.documents import json_object, utc_timestamp
+from gablemark.market.catalog import Analyses
+from gablemark.monitoring.gate import gate_releases
+from gablemark.operators.joins import only_row
 from gablemark.operators.lineage import with_costly_column
-from gablemark.valuation.encodings import RARE
 
 _METADATA_SCHEMA = (
     "model_version string, exp_id string, trained_at string, feature_cols array<string>, "
@@ -40,3 +43,32 @@ def release_catalog(releases: DataFrame) -> DataFrame:
         missing.alias("missing"),
         (F.size(missing) == 0).alias("loadable"),
     )
+
+
+def deployment_health(releases: DataFrame, analyses: Analyses) -> DataFrame:
+    """The model that each deployment serves, and how fresh the data behind its answers is.
+
+    That model is its last release to pass the gate. The ``status`` is 'no_model' if none did,
+    'unloadable' if the release lacks some of its files, and else 'ok'.
+    """
+    verdicts = gate_releases(releases).select("release_id", "passed")
+    facts = ["release_id", "model_version", "exp_id", "holdout_mae"]
+    status = (
+        F.when(F.col("served").isNull(), "no_model")
+        .when(F.col("served.loadable"), "ok")
+        .otherwise("unloadable")
+    )
+    return (
+        release_catalog(releases)
+        .join(verdicts, "release_id")
+        .groupBy("deployment")
+        .agg(F.max(F.when(F.col("passed"), F.struct(*facts, "loadable"))).alias("served"))
+        .withColumn("data", only_row(analyses["_meta"].drop("generated_at")))
+        .select(
+            "deployment",
+            status.alias("status"),
+            *[f"served.{name}" for name in facts],
+            F.lit(analyses.backend).alias("backend"),
+            "data.*",
+        )
+    )

@@ -91,7 +91,8 @@ tests AS (
     GROUP BY period HAVING count(*) >= 2)
 SELECT period, n_tested, n_unseen, chi2, dof, round(p, 4) AS p_value,
     coalesce(p < 0.05, false) AS significant
-FROM periods LEFT JOIN (SELECT *, {chi2_upper_tail("chi2", "dof")} AS p FROM tests) USING (period)"""
+FROM periods
+LEFT JOIN (SELECT *, {chi2_upper_tail("chi2", "dof")} AS p FROM tests) USING (period)"""
 
 
 DRIFT_REPORT = f"""
@@ -141,3 +142,15 @@ verdicts AS (
         r.doc IS NOT NULL AND coalesce(worse_by <= 0.03, true)
     FROM verdicts v JOIN releases r ON r.deployment = v.deployment AND r.turn = v.turn + 1)
 SELECT * EXCLUDE (turn) FROM verdicts"""
+
+DEPLOYMENT_HEALTH = f"""
+SELECT deployment,
+    CASE WHEN release_id IS NULL THEN 'no_model' WHEN loadable THEN 'ok' ELSE 'unloadable' END
+        AS status,
+    release_id, model_version, exp_id, holdout_mae, 'warehouse' AS backend, freshness.*
+FROM (SELECT deployment, max(release_id) FILTER (passed) AS release_id
+      FROM ({MODEL_QUALITY_GATE}) GROUP BY deployment)
+    LEFT JOIN ({MODEL_RELEASE_CATALOG}) USING (deployment, release_id),
+    (SELECT min(snapshot_date) AS first_snapshot, max(snapshot_date) AS last_snapshot,
+         count(DISTINCT snapshot_date) AS n_snapshots
+     FROM listings_all WHERE city = 'bj') AS freshness"""

@@ -1,11 +1,10 @@
-"""How the valuation service is used and how fast it answers."""
+"""How the valuation service is used, from its prediction log."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.numbers import even_rounded
 from gablemark.operators.joins import only_row
-from gablemark.operators.lineage import checkpoint
 from gablemark.operators.quantiles import (
     at_level,
     exact_quantiles,
@@ -15,13 +14,12 @@ from gablemark.operators.quantiles import (
 from gablemark.operators.ranking import top_rows
 from gablemark.sources import schemas
 
-HTTP_OK = 200
-
 
 def log_stats(predictions: DataFrame, k: int = 5) -> DataFrame:
     """One row: the volume, the typical estimate and interval, and the ``k`` busiest districts."""
     middle = exact_quantiles(predictions, [], F.col("p50"), {"p50": upper_median})
-    districts = predictions.dropna(subset="district").groupBy("district").agg(F.count("*").alias("n"))
+    located = predictions.dropna(subset="district")
+    districts = located.groupBy("district").agg(F.count("*").alias("n"))
     entry = F.struct("rank", F.struct("district", "n").alias("entry"))
     busiest = top_rows(districts, [F.desc("n"), "district"], k, "rank").agg(
         F.sort_array(F.collect_list(entry))["entry"]
@@ -51,36 +49,8 @@ def by_day(predictions: DataFrame) -> DataFrame:
 
 def approx_interval_widths(predictions: DataFrame) -> DataFrame:
     """The median and the tail of each district's interval widths, which show vague estimates."""
-    widths = predictions.dropna(subset="district").withColumnRenamed("interval_width_pct", "width_pct")
-    return sketched_quantiles(widths, ["district"], "width_pct", [50, 95, 99])
-
-
-def has_failed() -> Column:
-    """Whether an estimate event ended in an error. One without a status did."""
-    return ~F.col("http_status").eqNullSafe(HTTP_OK)
-
-
-def latency_summary(events: DataFrame) -> DataFrame:
-    """Requests, errors, exact latency percentiles and throughput, per day and in 'all'."""
-    calls = checkpoint(
-        events.where(F.col("event_type") == "estimate")
-        .select("event_id", "ts", "http_status", "latency_ms")
-        .distinct()
-    )
-    day = F.col("ts").cast("date").cast("string")
-    calls = calls.withColumn("period", F.explode(F.array(F.lit("all"), day)))
-    seconds = F.timestamp_diff("MICROSECOND", F.min("ts"), F.max("ts")) / 1e6
-    totals = calls.groupBy("period").agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(has_failed()).alias("n_errors"),
-        F.avg("latency_ms").alias("mean_ms"),
-        F.try_divide(F.count("*"), seconds).alias("rps"),
-    )
-    positions = {f"p{pct}_ms": at_level(pct / 100) for pct in (50, 95, 99)}
-    percentiles = exact_quantiles(calls, ["period"], F.col("latency_ms"), positions)
-    return totals.join(percentiles, "period", "left").select(
-        "period", "n_requests", "n_errors", "mean_ms", *positions, "rps"
-    )
+    widths = predictions.select("district", F.col("interval_width_pct").alias("width_pct"))
+    return sketched_quantiles(widths.dropna(), ["district"], "width_pct", [50, 95, 99])
 
 
 def _volume_and_means() -> list[Column]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gablemark.functions.columns import aliased
 from gablemark.session import scratch_folder, shared_folder
 
 
@@ -13,17 +14,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later plans prune its columns and know its true size."""
+    """Like ``checkpoint``, but as Parquet: later plans prune its columns and know its size."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on the rows work out some aggregates too, saving a second pass."""
+    """Have the next action on the rows work out some aggregates too, saving a second pass.
+
+    Store the rows right away. Only in a job's last stage does a retried task not count twice.
+    """
     figures = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.observe(figures, *named), figures
+    return rows.observe(figures, *aliased(aggregates)), figures
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

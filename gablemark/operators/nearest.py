@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import checkpoint, scratch_table
-from gablemark.operators.ordering import magnitude_block, running_total
+from gablemark.operators.ordering import magnitude_block, running_totals
 from gablemark.operators.ranking import top_per_group
 
 
@@ -16,12 +16,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each distinct group and ``value`` of the probes, its ``k`` closest points in that group.
 
-    ``neighbours`` lists structs of ``gap`` and ``point``, closest first; equal gaps are ordered by
+    ``neighbours`` lists those points as structs, closest first; equal gaps are ordered by
     ``tie_break``. Probes whose group has no point are left out.
 
-    The distinct values of a group's points are numbered in rising order, and each keeps its first
-    ``k`` points. A probe is placed on the same axis, and only has to look at the ``k`` values on
-    either side of it, however many points and probes the group has.
+    Each distinct value of a group's points is a stop on an axis, and keeps its first ``k`` points.
+    A probe is placed on the same axis, and only has to look at the ``k`` stops on either side of
+    it: a point beyond them has ``k`` closer ones. That holds however large the group is.
     """
     place = [*by, value]
     stops = (
@@ -30,24 +30,25 @@ def nearest_neighbours(
         .agg(F.collect_list(F.struct(*points.columns)).alias("_points"))
     )
     wanted = probes.select(*place).dropna().distinct()
-    is_stop = F.col("_points").isNotNull()
+    is_stop, stop_no = F.col("_points").isNotNull(), F.col("stops_before")
     axis = scratch_table(
-        running_total(
+        running_totals(
             checkpoint(stops.unionByName(wanted, allowMissingColumns=True)),
             by,
             order=[value, is_stop],
             block=magnitude_block(F.col(value)),
-            weight=is_stop.cast("int"),
+            weights={"stops": is_stop.cast("int")},
         )
     )
-    around = F.explode(F.sequence(F.col("before") - k, F.col("before") + k - 1))
+    around = F.explode(F.sequence(stop_no - k, stop_no + k - 1))
     candidates = lookup(
-        axis.where(~is_stop).select(*place, around.alias("before")),
-        axis.where(is_stop).select(*by, "before", "_points"),
-        on=[*by, "before"],
+        axis.where(~is_stop).select(*place, around.alias("stop_no")),
+        axis.where(is_stop).select(*by, stop_no.alias("stop_no"), "_points"),
+        on=[*by, "stop_no"],
         spread_by=value,
         how="inner",
     ).select(*place, F.explode("_points").alias("point"))
-    gap = F.abs(F.col("point")[value] - F.col(value)).alias("gap")
-    closest_first = F.sort_array(F.collect_list(F.struct(gap, F.col("point")[tie_break], "point")))
-    return candidates.groupBy(*place).agg(F.slice(closest_first, 1, k).alias("neighbours"))
+    gap = F.abs(F.col("point")[value] - F.col(value))
+    closest = top_per_group(candidates, place, [gap, F.col("point")[tie_break]], k, "_rank")
+    in_order = F.sort_array(F.collect_list(F.struct("_rank", "point")))["point"]
+    return closest.groupBy(*place).agg(in_order.alias("neighbours"))

@@ -4,7 +4,7 @@ A window sorts each group in one task. Here a group is cut into blocks that foll
 its order. Blocks are sorted in parallel, and only their totals, one row each, meet in one place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,40 +14,36 @@ from gablemark.operators.ranking import Order
 
 _BLOCKS_PER_E_FOLD = 1024
 _LOG_OF_SMALLEST_DOUBLE = -745
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def running_total(
+def running_totals(
     rows: DataFrame,
     by: Sequence[str],
     order: Order,
     block: Column,
-    weight: Column | int = 1,
-    only_blocks: Callable[[Column, Column], Column] | None = None,
+    weights: Mapping[str, Column],
+    only_blocks: Column | None = None,
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all its rows.
+    """Sum each weight over a group's earlier rows (``<name>_before``) and all (``<name>_total``).
 
-    With the default weight, ``before`` is the row's position counted from 0. ``block`` must never
-    fall along ``order``. ``only_blocks`` takes the running total at a block's start and end, and
-    says whether the caller needs its rows; other blocks are counted but not sorted.
+    With a weight of 1, ``<name>_before`` is the row's position counted from 0.
+
+    ``block`` must never fall along ``order``. ``only_blocks`` is a condition on a block's
+    ``<name>_start``, ``<name>_end`` and ``<name>_total``: blocks that fail it still count, but
+    their rows are neither sorted nor returned. The rows are read twice, so they must be repeatable.
     """
-    weight = F.lit(weight)
-    rows = rows.withColumn("_cell", F.struct(*by, block.alias("_block")))
-    group = Window.partitionBy(*[F.col("_cell")[name] for name in by])
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    end = F.sum("_size").over(group.orderBy("_cell._block").rowsBetween(*so_far))
-    blocks = (
-        rows.groupBy("_cell")
-        .agg(F.sum(weight).alias("_size"))
-        .withColumns({"_start": end - F.col("_size"), "total": F.sum("_size").over(group)})
-    )
+    placed = rows.withColumn("_cell", F.struct(*by, block.alias("_block")))
+    blocks = _block_bounds(placed, by, weights)
     if only_blocks is not None:
-        blocks = blocks.where(only_blocks(F.col("_start"), F.col("_start") + F.col("_size")))
-    inside = F.sum(weight).over(Window.partitionBy("_cell").orderBy(*order).rowsBetween(*so_far))
-    return (
-        rows.join(blocks, "_cell")
-        .withColumn("before", F.col("_start") + inside - weight)
-        .drop("_cell", "_start", "_size")
-    )
+        blocks = blocks.where(only_blocks)
+    inside = Window.partitionBy("_cell").orderBy(*order).rowsBetween(*_SO_FAR)
+    befores = [
+        (F.col(f"{name}_start") + F.sum(weight).over(inside) - weight).alias(f"{name}_before")
+        for name, weight in weights.items()
+    ]
+    totals = [f"{name}_total" for name in weights]
+    return placed.join(blocks, "_cell").select(*rows.columns, *befores, *totals)
 
 
 def magnitude_block(value: Column) -> Column:
@@ -57,10 +53,32 @@ def magnitude_block(value: Column) -> Column:
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """``running_total`` over a whole table, for an order that suggests no blocks of its own.
+    """Add each row's ``position`` in the whole table, counted from 0, and the table's ``n_rows``.
 
-    Range partitioning makes even blocks. Its bounds come from a sample, so they are fixed by a
-    checkpoint before the rows are read twice.
+    Range partitioning makes even blocks for any order. Its bounds come from a sample, so they are
+    fixed by a checkpoint before the rows are read twice. One row per partition is broadcast.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return running_total(ranges, [], order, F.col("_range")).drop("_range")
+    marks = {
+        "_cell": F.struct(F.spark_partition_id().alias("_block")),
+        "_id": F.monotonically_increasing_id(),
+    }
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = checkpoint(in_order.withColumns(marks))
+    bounds = _block_bounds(ranges, [], {"n": F.lit(1)})
+    # The lower 33 bits of such an id count the rows of its partition.
+    position = F.col("n_start") + F.col("_id").bitwiseAND(2**33 - 1)
+    return ranges.join(F.broadcast(bounds), "_cell").select(
+        *rows.columns, position.alias("position"), F.col("n_total").alias("n_rows")
+    )
+
+
+def _block_bounds(rows: DataFrame, by: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
+    sizes = rows.groupBy("_cell").agg(*[F.sum(weights[name]).alias(name) for name in weights])
+    group = Window.partitionBy(*[F.col("_cell")[name] for name in by])
+    bounds = []
+    for name in weights:
+        end = F.sum(name).over(group.orderBy("_cell._block").rowsBetween(*_SO_FAR))
+        bounds.append((end - F.col(name)).alias(f"{name}_start"))
+        bounds.append(end.alias(f"{name}_end"))
+        bounds.append(F.sum(name).over(group).alias(f"{name}_total"))
+    return sizes.select("_cell", *bounds)

@@ -2,6 +2,9 @@
 
 Spark's ``percentile`` and ``median`` gather all of a group's distinct values in one task. The exact
 quantiles here count values by block, and sort only the blocks in which a wanted position falls.
+
+Where a function takes a ``weight``, that column says how many rows each row stands for, so that it
+can work on a table that is already aggregated.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.operators.ordering import magnitude_block, running_total
+from gablemark.operators.ordering import magnitude_block, running_totals
 
 # Maps a group's number of values to a position among them, counted from 0 and maybe fractional.
 Position = Callable[[Column], Column]
@@ -20,61 +23,72 @@ _SKETCH_ACCURACY = 10_000
 
 
 def at_level(level: float) -> Position:
+    """The position of the quantile at ``level``, from 0 for the least to 1 for the greatest."""
     return lambda n: level * (n - 1)
 
 
 def median(n: Column) -> Column:
+    """The middle position; halfway between two values if their number is even."""
     return (n - 1) / 2
 
 
 def upper_median(n: Column) -> Column:
+    """The middle position; the later of two values if their number is even."""
     return F.floor(n / 2)
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-    """Each group's distinct non-null ``value``s and their ``count``."""
-    values = rows.select(*by, value.cast("double").alias("value")).dropna(subset="value")
-    return values.groupBy(*by, "value").count()
+def value_counts(
+    rows: DataFrame, by: Sequence[str], value: Column, weight: str | None = None
+) -> DataFrame:
+    """Each group's distinct non-null ``value``s and how often, ``n``, each occurs."""
+    times = F.lit(1) if weight is None else F.col(weight)
+    values = rows.select(*by, value.cast("double").alias("value"), times.alias("n"))
+    return values.dropna(subset="value").groupBy(*by, "value").agg(F.sum("n").alias("n"))
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: Column, positions: Mapping[str, Position]
+    rows: DataFrame,
+    by: Sequence[str],
+    value: Column,
+    positions: Mapping[str, Position],
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group that has a value, and one column per position.
 
     A fractional position is interpolated linearly between its two neighbours. Without ``by`` the
     result always has one row.
     """
-    places = {name: position(F.col("total")) for name, position in positions.items()}
-
-    def holds_a_place(start: Column, end: Column) -> Column:
-        return reduce(or_, [(place > start - 1) & (place < end) for place in places.values()])
+    places = {name: position(F.col("n_total")) for name, position in positions.items()}
+    in_block = [(at > F.col("n_start") - 1) & (at < F.col("n_end")) for at in places.values()]
+    candidates = running_totals(
+        value_counts(rows, by, value, weight),
+        by,
+        order=["value"],
+        block=magnitude_block(F.col("value")),
+        weights={"n": F.col("n")},
+        only_blocks=reduce(or_, in_block),
+    )
 
     def value_at(index: Column) -> Column:
-        return F.max(F.when(F.col("before") <= index, F.col("value")))
+        return F.max(F.when(F.col("n_before") <= index, F.col("value")))
 
     def interpolated(place: Column) -> Column:
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
         return low + (high - low) * F.max(place - F.floor(place))
 
-    candidates = running_total(
-        value_counts(rows, by, value),
-        by,
-        order=["value"],
-        block=magnitude_block(F.col("value")),
-        weight=F.col("count"),
-        only_blocks=holds_a_place,
-    )
     return candidates.groupBy(*by).agg(
         *[interpolated(place).alias(name) for name, place in places.items()]
     )
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, by: Sequence[str], values: Mapping[str, Column], weight: str | None = None
+) -> DataFrame:
     """The medians of several columns per group, found together."""
     stacked = F.posexplode(F.array(*[value.cast("double") for value in values.values()]))
-    measures = rows.select(*by, stacked.alias("_measure", "value"))
-    medians = exact_quantiles(measures, [*by, "_measure"], F.col("value"), {"median": median})
+    measures = rows.select("*", stacked.alias("_measure", "_value"))
+    groups = [*by, "_measure"]
+    medians = exact_quantiles(measures, groups, F.col("_value"), {"median": median}, weight)
     return medians.groupBy(*by).agg(
         *[
             F.max(F.when(F.col("_measure") == index, F.col("median"))).alias(name)

@@ -1,6 +1,7 @@
 """Majority votes, and filling in missing labels with them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
@@ -11,43 +12,77 @@ from gablemark.operators.lineage import observed, scratch_table
 from gablemark.operators.unions import union_all
 
 
-def majority(
-    ballots: DataFrame, by: Sequence[str], label: str, votes: Column | int = 1
-) -> DataFrame:
-    """Each group's most voted ``label``; ties go to the smallest."""
-    tally = ballots.groupBy(*by, label).agg(F.sum(F.lit(votes)).alias("_votes"))
-    return tally.groupBy(*by).agg(F.min(F.struct(-F.col("_votes"), label))[label].alias(label))
+def most_voted(label: str, votes: str) -> Column:
+    """Aggregate over one row per label: the non-null one with most votes, or the smallest tied."""
+    ranked = F.when(F.col(label).isNotNull(), F.struct(-F.col(votes), label))
+    return F.min(ranked)[label]
+
+
+@dataclass(frozen=True)
+class Election:
+    """What ``elect_labels`` decided, and for how many of the unlabelled rows.
+
+    ``winners`` has a table per key: the values that settled some row, with their ``vote``. Only
+    groups with an unlabelled row are in them, so they stay far smaller than the rows.
+    """
+
+    winners: Mapping[str, DataFrame]
+    n_settled: int
+    n_unsettled: int
+
+    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``vote``: the ``round``, ``key`` and ``label`` of the first vote to reach the row."""
+        voted, names = rows, [f"_vote_by_{key}" for key in self.winners]
+        for name, (key, winners) in zip(names, self.winners.items(), strict=True):
+            voted = lookup(voted, winners.withColumnRenamed("vote", name), [key], spread_by)
+        return voted.select(*rows.columns, F.array_min(F.array(*names)).alias("vote"))
 
 
-def labels_by_vote(
+def elect_labels(
     rows: DataFrame, keys: Sequence[str], label: str, max_rounds: int | None = None
-) -> DataFrame:
+) -> Election:
     """Find a label for the rows whose ``label`` is null, from rows that share one of their keys.
 
     The keys take turns, one per round. In a round, each unlabelled row takes the majority label
     of the rows with its value of that key, and votes from then on. Null values form no group.
     Without ``max_rounds``, voting goes on until nothing more can be settled.
 
-    Rows that agree in all keys share one fate, so the result has one row per settled combination:
-    the keys, the label and the ``round`` that settled it. A group with any vote is settled whole,
-    so a key's next turn only needs the votes cast since its last, and the rounds keep shrinking.
+    Rows that agree in all keys share one fate, so the rounds work on such cells and their sizes.
+    A group with any vote is settled whole, so a key's next turn only needs the votes cast since
+    its last, and the rounds keep shrinking.
     """
-    cells = scratch_table(rows.groupBy(*keys, label).count().withColumn("round", F.lit(0)))
     has_label = F.col(label).isNotNull()
-    settled = [cells.where(has_label)]
-    idle_rounds = 0
+    cells = scratch_table(rows.groupBy(*keys, label).agg(F.count("*").alias("n")))
+    voters, winners = [cells.where(has_label)], {}
+    n_settled = idle_rounds = 0
     for number, key in enumerate(islice(cycle(keys), max_rounds), start=1):
-        ballots = union_all(settled[-len(keys) :]).dropna(subset=key)
-        pending = cells.where(~has_label).select(*keys, "count", F.xxhash64(*keys).alias("_cell"))
-        voted = lookup(pending, majority(ballots, [key], label, F.col("count")), [key], "_cell")
-        voted, progress = observed(
-            voted.drop("_cell").withColumn("round", F.lit(number)),
-            settled=F.count_if(has_label),
-            pending=F.count_if(~has_label),
+        ballots = union_all(voters[-len(keys) :])
+        cells, progress = observed(
+            _settle(cells.where(~has_label), ballots, keys, key, label),
+            settled=F.sum(F.when(has_label, F.col("n"))),
+            unsettled=F.sum(F.when(~has_label, F.col("n"))),
+        )
+        cells = scratch_table(cells)
+        voters.append(cells.where(has_label))
+        vote = F.struct(
+            F.lit(number).alias("round"), F.lit(key).alias("key"), F.col(label).alias("label")
         )
-        cells = scratch_table(voted)
-        settled.append(cells.where(has_label))
-        idle_rounds = 0 if progress.get["settled"] else idle_rounds + 1
-        if idle_rounds == len(keys) or not progress.get["pending"]:
+        winners.setdefault(key, []).append(voters[-1].select(key, vote.alias("vote")))
+
+        settled, n_unsettled = progress.get["settled"] or 0, progress.get["unsettled"] or 0
+        n_settled += settled
+        idle_rounds = 0 if settled else idle_rounds + 1
+        if idle_rounds == len(keys) or not n_unsettled:
             break
-    return union_all(settled[1:]).select(*keys, label, "round")
+    distinct = {key: union_all(rounds).distinct() for key, rounds in winners.items()}
+    return Election(distinct, n_settled, n_unsettled)
+
+
+def _settle(
+    pending: DataFrame, ballots: DataFrame, keys: Sequence[str], key: str, label: str
+) -> DataFrame:
+    """The pending cells with the label that wins their group of ``key``, if it has any vote."""
+    tally = ballots.dropna(subset=key).groupBy(key, label).agg(F.sum("n").alias("votes"))
+    majorities = tally.groupBy(key).agg(most_voted(label, "votes").alias(label))
+    pending = pending.select(*keys, "n", F.xxhash64(*keys).alias("_cell"))
+    return lookup(pending, majorities, [key], spread_by="_cell").drop("_cell")

@@ -1,12 +1,15 @@
 """The listings that a requested home can be compared with."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.numbers import denoised
 from gablemark.market.profiles import CARD_COLUMNS
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import checkpoint
+from gablemark.operators.lineage import scratch_table
 from gablemark.operators.nearest import nearest_neighbours
 
 SIMILAR_LISTINGS = 5
@@ -14,45 +17,61 @@ SIMILAR_LISTINGS = 5
 COMPARABLE_COLUMNS = (
     "district_n", "district_avg_price", "district_avg_area", "bizcircle_n", "bizcircle_avg_price",
 )
+CIRCLES_SCHEMA = "district string, bizcircle string, bizcircle_n bigint, bizcircle_avg_price double"
+
+_CIRCLE = ["district", "bizcircle"]
+
 
+@dataclass(frozen=True)
+class Comparables:
+    """The number and the averages of the listings in each district and each business circle."""
 
-def with_comparables(requests: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the size and prices of the market in each request's district and business circle."""
+    districts: DataFrame
+    circles: DataFrame
 
-    def mean(total: str, decimals: int = 0) -> Column:
-        return F.round(denoised(F.sum(total) / F.sum("n")), decimals)
+    @classmethod
+    def of(cls, listings: DataFrame) -> Self:
+        """Aggregate both levels from one pass over the listings."""
 
-    place = ["district", "bizcircle"]
-    totals = checkpoint(
-        listings.groupBy(*place).agg(
-            F.count("*").alias("n"),
-            F.sum("unit_price").alias("prices"),
-            F.sum("area_sqm").alias("areas"),
+        def mean(total: str, decimals: int = 0) -> Column:
+            return F.round(denoised(F.sum(total) / F.sum("n")), decimals)
+
+        totals = scratch_table(
+            listings.groupBy(*_CIRCLE).agg(
+                F.count("*").alias("n"),
+                F.sum("unit_price").alias("prices"),
+                F.sum("area_sqm").alias("areas"),
+            )
         )
-    )
-    districts = totals.groupBy("district").agg(
-        F.sum("n").alias("district_n"),
-        mean("prices").alias("district_avg_price"),
-        mean("areas", 1).alias("district_avg_area"),
-    )
-    circles = (
-        totals.where(F.col("bizcircle") != "")
-        .groupBy(*place)
-        .agg(F.sum("n").alias("bizcircle_n"), mean("prices").alias("bizcircle_avg_price"))
-    )
-    in_district = lookup(requests, districts, ["district"], spread_by="request_id")
-    return lookup(in_district, circles, place, spread_by="request_id")
+        districts = totals.groupBy("district").agg(
+            F.sum("n").alias("district_n"),
+            mean("prices").alias("district_avg_price"),
+            mean("areas", 1).alias("district_avg_area"),
+        )
+        circles = (
+            totals.where(F.col("bizcircle") != "")
+            .groupBy(*_CIRCLE)
+            .agg(F.sum("n").alias("bizcircle_n"), mean("prices").alias("bizcircle_avg_price"))
+        )
+        return cls(districts, circles)
+
+    def attach(self, requests: DataFrame) -> DataFrame:
+        """Add the figures of each request's district and circle; nulls where there is no match."""
+        in_district = lookup(requests, self.districts, ["district"], spread_by="request_id")
+        return lookup(in_district, self.circles, _CIRCLE, spread_by="request_id")
 
 
 def with_similar(requests: DataFrame, listings: DataFrame, k: int = SIMILAR_LISTINGS) -> DataFrame:
     """Add ``similar``: the ``k`` listings of the request's district that are closest in size."""
     cards = listings.select("district", "hhid", *CARD_COLUMNS)
     nearest = nearest_neighbours(requests, cards, ["district"], "area_sqm", tie_break="hhid", k=k)
-    similar = nearest.select("district", "area_sqm", F.col("neighbours.point").alias("similar"))
+    similar = nearest.withColumnRenamed("neighbours", "similar")
     return lookup(requests, similar, ["district", "area_sqm"], spread_by="request_id")
 
 
-def similar_listings(requests: DataFrame, listings: DataFrame, k: int = SIMILAR_LISTINGS) -> DataFrame:
+def similar_listings(
+    requests: DataFrame, listings: DataFrame, k: int = SIMILAR_LISTINGS
+) -> DataFrame:
     """``with_similar`` as one row per request and listing."""
     sizes = requests.select("request_id", "district", "area_sqm")
     pairs = with_similar(sizes, listings, k).select(

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gablemark.market.catalog import LISTING_COLUMNS, Analyses, export_cache
 from gablemark.market.profiles import typical_homes
 from gablemark.monitoring.ledger import Ledger
 from gablemark.operators.lineage import scratch_table
 from gablemark.operators.unions import union_all
 from gablemark.serving import comparables, estimates, explanations, requests
+from gablemark.serving.market import SERVING_ANALYSES, Market
 from gablemark.session import concurrently, scratch_folder
 from gablemark.sources.store import Store
 from gablemark.sources.tables import read_table
@@ -22,7 +24,10 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status and violations. Accepted and rejected ones are stored apart."""
     districts = requests.known_districts(_listings(spark, data_dir))
     validated = requests.validate(_requests(spark, data_dir), districts)
-    tables = {"accepted": validated.where("status = 'ok'"), "rejected": requests.rejected(validated)}
+    tables = {
+        "accepted": validated.where(F.col("status") == "ok"),
+        "rejected": requests.rejected(validated),
+    }
     stored = Store(spark, scratch_folder(spark, "requests")).replace_all(tables)
     columns = ["request_id", "status", "violations", *requests.FORM_DEFAULTS]
     return union_all(stored.values()).select(*columns)
@@ -30,7 +35,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and average price of the listings in each request's district and circle."""
-    compared = comparables.with_comparables(_requests(spark, data_dir), _listings(spark, data_dir))
+    figures = comparables.Comparables.of(_listings(spark, data_dir))
+    compared = figures.attach(_requests(spark, data_dir))
     return compared.select("request_id", *comparables.COMPARABLE_COLUMNS)
 
 
@@ -39,6 +45,17 @@ def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.similar_listings(_requests(spark, data_dir), _listings(spark, data_dir))
 
 
+def request_context_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a site without a warehouse shows beside each estimate, served from an exported cache."""
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(LISTING_COLUMNS)
+    cache = export_cache(warehouse, scratch_folder(spark, "cache"), SERVING_ANALYSES)
+    market = Market.of(Analyses(cache=cache))
+    accepted = _accepted(spark, data_dir, market.comparables.districts)
+    return estimates.with_context(accepted, market).select(
+        "request_id", "district_n", "district_avg_price", "district_avg_area", "similar_hhids"
+    )
+
+
 def sample_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 300 listings as complete valuation requests."""
     return requests.sample_payloads(_listings(spark, data_dir))
@@ -65,11 +82,11 @@ def attribution_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each factor moves each accepted request from its district's typical home."""
-    warehouse = Warehouse.from_tables(spark, data_dir)
+    warehouse, trains = Warehouse.from_tables(spark, data_dir), ~F.col("is_holdout")
     model, typical = concurrently(
         spark,
         [
-            lambda: training.VALUATION.fit(training.training_table(warehouse), ~F.col("is_holdout")),
+            lambda: training.VALUATION.fit(training.training_table(warehouse), trains),
             lambda: scratch_table(typical_homes(warehouse.main_city_listings)),
         ],
     )
@@ -79,11 +96,13 @@ def explain_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, logged answer to each accepted request, from a newly trained and saved model."""
-    warehouse, site = Warehouse.from_tables(spark, data_dir), scratch_folder(spark, "service")
-    ledger = Ledger(spark, f"{site}/ledger")
-    training.train_model(warehouse, "valuation", f"{site}/model", ledger, with_cv=False)
+    columns = [*LISTING_COLUMNS, *training.LISTING_COLUMNS]
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(columns)
+    site = scratch_folder(spark, "service")
+    model, ledger = f"{site}/model", Ledger(spark, f"{site}/ledger")
+    training.train_model(warehouse, "valuation", model, ledger, with_cv=False)
     answers = estimates.answer_requests(
-        _requests(spark, data_dir), warehouse, f"{site}/model", f"{site}/log", f"{site}/answers"
+        _requests(spark, data_dir), Analyses(warehouse), model, f"{site}/log", f"{site}/answers"
     )
     return answers.select(*estimates.ESTIMATE_COLUMNS)
 

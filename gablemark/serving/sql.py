@@ -1,7 +1,7 @@
 """The results of the serving queries that involve no model, in DuckDB SQL."""
 
 from gablemark.functions.sql import rounded
-from gablemark.market.sql import DISTRICT_TYPICAL_PROFILE
+from gablemark.market.sql import DISTRICT_MEDIAN_LISTINGS, DISTRICT_TYPICAL_PROFILE, DISTRICTS_RANK
 from gablemark.valuation.sql import SPLIT_TABLES, features_of
 from gablemark.warehouse.sql import LISTING_TABLES
 
@@ -58,6 +58,15 @@ SELECT request_id, similar_rank, hhid, area_gap, community, bizcircle, area_sqm,
     halls, build_year, floor_pos, renovation, total_floors
 FROM pairs JOIN listings USING (hhid)"""
 
+REQUEST_CONTEXT_FROM_CACHE = f"""
+WITH {LISTING_TABLES}, {_VALIDATED}
+SELECT request_id, n_listings AS district_n, avg_unit_price AS district_avg_price,
+    avg_area AS district_avg_area,
+    list(hhid ORDER BY abs(example.area_sqm - r.area_sqm), hhid) AS similar_hhids
+FROM validated r JOIN ({DISTRICTS_RANK}) USING (district)
+    JOIN ({DISTRICT_MEDIAN_LISTINGS}) AS example USING (district)
+WHERE status = 'ok' GROUP BY ALL"""
+
 SAMPLE_REQUEST_PAYLOADS = f"""
 WITH {LISTING_TABLES}
 SELECT hhid, district, coalesce(bizcircle, '未知') AS bizcircle, rooms, halls, area_sqm, floor_pos,

@@ -12,12 +12,14 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def get_session(app_name: str = "gablemark") -> SparkSession:
-    """Start a session. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
+    """Start a session, or join the running one. All about the cluster is left to the submitter.
+
+    Recording where in Python each column was made costs several calls to the JVM per column, and
+    these jobs make thousands of columns, so it is turned off.
+    """
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

@@ -9,19 +9,19 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is missing."""
-    file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+    file_system, target = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(target))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file, without any byte-order mark."""
     file_system, target = _resolve(spark, path)
     stream = file_system.open(target)
     try:

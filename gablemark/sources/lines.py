@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.operators.lineage import scratch_table
-from gablemark.operators.ordering import running_total
+from gablemark.operators.ordering import running_totals
 from gablemark.sources import files, schemas
 from gablemark.sources.tables import small_table
 
@@ -22,48 +22,70 @@ def read_log_lines(spark: SparkSession, path: str, deployment: str | None = None
     """
     if not files.exists(spark, path):
         return small_table(spark, [], schemas.DEPLOYMENT_LINES)
-    stem = F.regexp_replace("_metadata.file_name", r"\.jsonl\z", "")
+    stem = F.regexp_replace(_file_name(), r"\.jsonl\z", "")
     source = stem if deployment is None else F.lit(deployment)
-    lines = _counted(_located(_text_files(spark, path, "*.jsonl"), source), F.lit(1))
-    return lines.select(
-        F.col("source").alias("deployment"),
-        (F.col("before") + 1).alias("line_no"),
-        F.col("text").alias("line_text"),
-    )
+    lines = _numbered(_text_files(spark, path, "*.jsonl"), source)
+    return lines.select(F.col("source").alias("deployment"), "line_no", "line_text")
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's CSV files: ``source_file``, ``line_no`` from 1, and ``line_text``.
+    """The records of a folder's CSV files: ``source_file``, ``line_no`` and ``line_text``.
 
-    A line that follows an odd number of quotes lies inside a quoted field, and is joined to the
-    record that it continues.
+    A line with an odd number of quotes opens or closes a record that spans several lines. Such a
+    record is put together again, and has the number of its first line. One that is never closed,
+    in a file that was cut off, is left as separate lines.
     """
     text = _text_files(spark, folder, "*.csv") if files.exists(spark, folder) else None
     if text is None or text.isEmpty():
         raise FileNotFoundError(f"no CSV file in {folder}")
-    quotes = F.regexp_count("text", F.lit('"'))
-    lines = _counted(_located(text, F.col("_metadata.file_name")), quotes)
-    lines = lines.withColumn("opens", (F.col("before") % 2 == 0).cast("int"))
-    lines = _counted(scratch_table(lines.drop("before", "total")), F.col("opens"))
-    pieces = F.sort_array(F.collect_list(F.struct("split", "position", "text")))["text"]
-    return lines.groupBy(
-        F.col("source").alias("source_file"), (F.col("before") + F.col("opens")).alias("line_no")
-    ).agg(F.rtrim(F.array_join(pieces, "\n"), F.lit("\r")).alias("line_text"))
+    is_edge = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    record_no = F.floor(F.col("edges_before") / 2)
+    is_piece = is_edge | (F.col("edges_before") % 2 == 1)
+    is_closed = record_no < F.floor(F.col("edges_total") / 2)
+    lines = scratch_table(
+        _numbered(text, _file_name(), edges=is_edge.cast("int")).select(
+            F.col("source").alias("source_file"),
+            "line_no",
+            "line_text",
+            F.when(is_piece & is_closed, record_no).alias("piece_of"),
+        )
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        lines.dropna(subset="piece_of")
+        .groupBy("source_file", "piece_of")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("line_text"))
+    )
+    records = lines.where(F.col("piece_of").isNull()).unionByName(joined).drop("piece_of")
+    return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
 def _text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
 
 
-def _located(text: DataFrame, source: Column) -> DataFrame:
-    """Each line with its split and its position there. A split is always read in file order."""
-    return text.select(
+def _file_name() -> Column:
+    """The name of a line's file. Spark gives it as in a URL, where a plus stands for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _numbered(text: DataFrame, source: Column, **weights: Column) -> DataFrame:
+    """Each line with its ``line_no`` in its ``source``, and the ``running_totals`` of the weights.
+
+    A split is always read in file order. But where files are split depends on how many executors
+    there are at the moment, so the lines are stored before they are read twice.
+    """
+    located = text.select(
         source.alias("source"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
+        F.col("value").alias("line_text"),
     )
-
-
-def _counted(lines: DataFrame, weight: Column) -> DataFrame:
-    return running_total(lines, ["source"], ["position"], F.col("split"), weight)
+    counted = running_totals(
+        scratch_table(located),
+        by=["source"],
+        order=["position"],
+        block=F.col("split"),
+        weights={"lines": F.lit(1), **weights},
+    )
+    return counted.withColumn("line_no", F.col("lines_before") + 1)

@@ -30,6 +30,7 @@ LOAD_STATS = (
     "source_file string, city string, snapshot_date date, rows_raw bigint, rows_distinct bigint, "
     "rows_clean bigint, dropped_ratio double"
 )
+REPAIRS = "n_repaired bigint, n_unresolved bigint"
 HOLDOUT_PREDICTIONS = "hhid bigint, y_true double, y_pred double, p10 double, p90 double"
 REQUESTS = (
     "request_id bigint, ts timestamp_ntz, district string, bizcircle string, community string, "
@@ -38,6 +39,7 @@ REQUESTS = (
 )
 PREDICTIONS = f"log_id bigint, {PREDICTION}"
 DEPLOYMENT_LINES = "deployment string, line_no bigint, line_text string"
+RELEASES = "release_id bigint, deployment string, artifacts array<string>, metadata_json string"
 VISITOR_EVENTS = (
     "event_id bigint, ts timestamp_ntz, experiment string, visitor_id string, variant string, "
     "event_type string, http_status int, latency_ms double"
@@ -53,9 +55,7 @@ TABLES = {
     "predictions": PREDICTIONS,
     "legacy_log_lines": DEPLOYMENT_LINES,
     "ledger_lines": DEPLOYMENT_LINES,
-    "model_releases": (
-        "release_id bigint, deployment string, artifacts array<string>, metadata_json string"
-    ),
+    "model_releases": RELEASES,
     "visitor_events": VISITOR_EVENTS,
 }
 

@@ -32,6 +32,7 @@ class Version:
     full: bool
 
     def read(self, table: str, schema: str) -> DataFrame:
+        """One of the tables that the run wrote."""
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -60,14 +61,14 @@ class Store:
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.location}/_published")
-        return [self._version(name) for name in names]
+        return [self._version(name) for name in files.list_names(self.spark, self._markers)]
 
     def latest(self) -> Version | None:
+        """The newest published version, if there is any."""
         return next(reversed(self.versions()), None)
 
     def state(self, as_of: int | None = None) -> list[Version]:
-        """The versions that count, now or as of an earlier one: the last full one and all after."""
+        """The versions that count, now or as of a number: the last full one and all after it."""
         known = [version for version in self.versions() if as_of is None or version.number <= as_of]
         start = max((index for index, version in enumerate(known) if version.full), default=0)
         return known[start:]
@@ -78,7 +79,8 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def has(self, number: int) -> bool:
-        return any(version.number == number for version in self.versions())
+        """Whether a version with this number is published."""
+        return bool(files.list_names(self.spark, self._markers, f"{number:08d}-*"))
 
     @contextmanager
     def publish(self, *, full: bool, number: int | None = None) -> Iterator[Version]:
@@ -90,7 +92,7 @@ class Store:
         yield self._version(name)
         if self.has(number):
             raise RuntimeError(f"another job has published version {number} of {self.location}")
-        files.create_text(self.spark, f"{self.location}/_published/{name}")
+        files.create_text(self.spark, f"{self._markers}/{name}")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish one table in place of what the location held, and return it as stored."""
@@ -102,6 +104,10 @@ class Store:
         with self.publish(full=True) as version:
             return version.write_all(tables)
 
+    @property
+    def _markers(self) -> str:
+        return f"{self.location}/_published"
+
     def _version(self, name: str) -> Version:
         number, kind, _ = name.split("-")
         return Version(self.spark, f"{self.location}/{name}", int(number), kind == "full")

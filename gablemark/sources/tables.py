@@ -4,16 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gablemark.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. A declared column that its files lack is null."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_rows(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+
+
+def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet, or by the path's ending CSV or JSON lines. Columns are bound by name."""
+    if path.endswith((".json", ".jsonl")):
+        return spark.read.schema(schema).json(path, mode="FAILFAST")
+    if path.endswith(".csv"):
+        texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+        declared = StructType.fromDDL(schema)
+        absent = {name: F.lit(None) for name in declared.names if name not in texts.columns}
+        typed = [F.col(column.name).cast(column.dataType) for column in declared]
+        return texts.withColumns(absent).select(*typed)
+    return spark.read.schema(schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few literal rows. Unlike ``createDataFrame``, this needs no Python on the executors."""
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    typed = structs.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -39,8 +39,8 @@ class Conversions(UpsertJob):
         super().write(changed, version)
         before = checkpoint(self.stored_rows(matching=changed.select(*VISITOR)))
         after = before.join(changed, self.keys, "left_anti").unionByName(changed)
-        terms = union_all([self._counts(), _signed_visitors(before, -1), _signed_visitors(after, 1)])
-        counts = terms.groupBy("experiment", "arm").agg(
+        terms = [self._counts(), _signed_visitors(before, -1), _signed_visitors(after, 1)]
+        counts = union_all(terms).groupBy("experiment", "arm").agg(
             F.sum("n_visitors").alias("n_visitors"), F.sum("n_converted").alias("n_converted")
         )
         version.write("counts", counts.where(F.col("n_visitors") > 0))

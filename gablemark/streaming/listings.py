@@ -18,12 +18,14 @@ class SnapshotIngest(StreamJob):
     schema = schemas.RAW_LISTINGS
 
     def write(self, batch: DataFrame, version: Version) -> None:
-        version.write_all({"history": cleaning.clean(batch), "load_stats": cleaning.load_stats(batch)})
+        tables = {"history": cleaning.clean(batch), "load_stats": cleaning.load_stats(batch)}
+        version.write_all(tables)
 
     def result(self) -> DataFrame:
         return self.store.read("history", schemas.CLEAN_LISTINGS)
 
     def load_stats(self) -> DataFrame:
+        """The rows read and kept of each file that has arrived."""
         return self.store.read("load_stats", schemas.LOAD_STATS)
 
 

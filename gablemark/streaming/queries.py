@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a table of a data folder in several deliveries until it is drained."""
+"""The streaming jobs, each fed a whole table of a data folder in several deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 

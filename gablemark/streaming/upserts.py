@@ -21,7 +21,7 @@ class UpsertJob(StreamJob):
     compact_every: ClassVar[int] = 20
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
-        """The new row of each key that a batch touches. An update-mode ``plan`` emits just those."""
+        """The new row of each key that a batch touches. In update mode, that is the batch."""
         return batch
 
     def is_full(self, batch_no: int) -> bool:
@@ -29,10 +29,12 @@ class UpsertJob(StreamJob):
 
     def write(self, batch: DataFrame, version: Version) -> None:
         rows = self.changed_rows(batch).withColumn("batch_no", F.lit(version.number))
-        version.write("rows", self._newest(self._written().unionByName(rows)) if version.full else rows)
+        if version.full:
+            rows = self._newest(self._written().unionByName(rows))
+        version.write("rows", rows)
 
     def stored_rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table after the last finished batch, or only the rows ``matching`` some of its keys."""
+        """The table after the last finished batch, or only the rows ``matching`` some keys."""
         rows = self._written()
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")

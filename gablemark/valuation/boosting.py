@@ -1,13 +1,13 @@
 """Gradient boosting on Spark ML's distributed trees, several trees at a time.
 
 ``GBTRegressor`` scans the data once per level of every tree, and at a small learning rate
-neighbouring trees see almost the same residuals. Here each boosting step grows ten trees on the
-same residuals, in the scans of one, on different draws of rows and features. The result is an
-ordinary ``GBTRegressionModel``. Spark has no quantile loss either, so that is added too.
+neighbouring trees see almost the same residuals. Here each boosting step is a small random forest:
+its trees share their scans and their residuals, and differ in the rows and features they draw. The
+result is an ordinary ``GBTRegressionModel``. Spark has no quantile loss, so that is added too.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,25 +24,29 @@ from gablemark.operators.lineage import checkpoint, observed
 from gablemark.operators.quantiles import at_level, exact_quantiles
 from gablemark.session import concurrently
 
-_TREES_PER_STEP = 10
+# A tree keeps a bin per category at every node, so it can't take a feature with more than these.
+MAX_CATEGORIES = 1024
+
+_MIN_BINS = 128
 _ROW_SHARE = 0.9
 _FEATURE_SHARE = 0.5
-_MIN_BINS = 128
 _SEED = 42
 
 # One row in ten grows no trees and tells when to stop, if there are enough to spare them.
 _VALIDATE_ONE_IN = 10
 _MIN_ROWS_TO_VALIDATE = 200
 
-# Every task sends a full set of histograms per tree level, so tiny tasks cost more than they help.
-_ROWS_PER_TASK = (8_000, 2_000_000)
+# Every task sends a full set of histograms per tree level, which costs as much as this many rows.
+_ROWS_PER_HISTOGRAM_SET = 5_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Upper limits on the trees. The ``learning_rate`` means what ``stepSize`` means in Spark ML."""
+    """Upper limits on the trees, and the weight of each."""
 
     num_leaves: int = 63
+    # Means what ``stepSize`` means in Spark ML: a tree fits the gradient, twice the residual.
     learning_rate: float = 0.05
     min_leaf_rows: int = 40
     max_trees: int = 600
@@ -54,29 +58,34 @@ class TreeSettings:
         """Spark limits depth, not leaves: this is the deepest that can't exceed ``num_leaves``."""
         return int(math.log2(self.num_leaves))
 
+    @property
+    def trees_per_step(self) -> int:
+        """As many trees as can aim at the same residuals without overshooting them together."""
+        return max(1, min(int(0.5 / self.learning_rate), self.max_trees))
+
 
 # A tail holds a tenth of a leaf's rows, so quantile trees need larger leaves than mean trees do.
 _QUANTILE_TREES = TreeSettings(num_leaves=16, min_leaf_rows=200)
 
+# The density of the residuals at a quantile is measured between the levels this far to each side.
+_DENSITY_REACH = 0.05
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored training rows: ``features``, what is left to explain of the label, and ``validates``."""
+    """Stored training rows: ``features``, the label as their first ``residual``, ``validates``."""
 
     rows: DataFrame
-    n: int
     mean: float
     bins: int
 
 
 def prepare_examples(vectors: DataFrame, label: Column, key: str, n: int, arity: int) -> Examples:
-    """Lay ``n`` rows out by their key, so that the same rows always give the same trees.
+    """Lay ``n`` rows out by their key, so that they give the same trees on any cluster.
 
     ``arity`` is the greatest number of categories that one feature has.
     """
-    fewest, most = _ROWS_PER_TASK
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n / most), min(math.ceil(n / fewest), cores))
+    tasks = math.ceil(max(math.sqrt(n / _ROWS_PER_HISTOGRAM_SET), n / _MAX_ROWS_PER_TASK))
     drawn = seeded_number("validation", F.col(key)) % _VALIDATE_ONE_IN == 0
     validates = drawn & F.lit(n >= _MIN_ROWS_TO_VALIDATE)
     rows = (
@@ -86,64 +95,71 @@ def prepare_examples(vectors: DataFrame, label: Column, key: str, n: int, arity:
         .drop(key)
     )
     rows, figures = observed(rows, mean=F.round(F.avg("residual"), 6))
-    return Examples(checkpoint(rows), n, figures.get["mean"], max(_MIN_BINS, arity))
+    return Examples(checkpoint(rows), figures.get["mean"], max(_MIN_BINS, arity))
 
 
 def boost(examples: Examples, settings: TreeSettings) -> GBTRegressionModel:
-    """Fit the label by least squares, starting from its mean."""
-    rows, residual = examples.rows, F.col("residual")
+    """Fit the label by least squares, starting from its mean.
+
+    The residuals are checkpointed after each step, so a lost executor costs one step at most.
+    """
+    residual, validates = F.col("residual"), F.col("validates")
     square = residual * residual
-    loss = F.coalesce(F.avg(F.when(F.col("validates"), square)), F.avg(square))
-    # Together, the trees of one step must not overshoot the residuals that they all aim at.
-    n_trees = max(1, min(_TREES_PER_STEP, settings.max_trees, int(0.5 / settings.learning_rate)))
-    step_weight = n_trees * settings.learning_rate
-    steps, best_loss = [], math.inf
-    for step_no in range(settings.max_trees // n_trees):
+    mean_square = F.coalesce(F.avg(F.when(validates, square)), F.avg(square))
+    step_weight = settings.trees_per_step * settings.learning_rate
+    remainder = (residual - step_weight * F.col("prediction")).alias("residual")
+
+    rows, steps, best_loss = examples.rows, [], math.inf
+    for step_no in range(settings.max_trees // settings.trees_per_step):
         # The model has no intercept, so the first step's leaves carry the starting value.
         start = 0.0 if steps else examples.mean
         target = 2 * (residual - start) + start / step_weight
-        growing = rows.where(~F.col("validates"))
-        trees = _grow(growing, target, n_trees, settings, examples.bins, _SEED + step_no)
-        left = (residual - step_weight * F.col("prediction")).alias("residual")
-        rows, figures = observed(trees.transform(rows).select("features", left, "validates"), loss=loss)
-        rows = checkpoint(rows)
-        if figures.get["loss"] < best_loss:
-            steps.append(trees)
-        if figures.get["loss"] >= best_loss * (1 - settings.tolerance):
+        forest = _grow(rows.where(~validates), target, settings, examples.bins, _SEED + step_no)
+        rows = forest.transform(rows).select("features", remainder, validates)
+        rows, figures = observed(rows, loss=mean_square)
+        rows, loss = checkpoint(rows), figures.get["loss"]
+        if loss < best_loss:
+            steps.append(forest)
+        if loss >= best_loss * (1 - settings.tolerance):
             break
-        best_loss = figures.get["loss"]
+        best_loss = loss
     return _ensemble(rows.sparkSession, steps, settings.learning_rate)
 
 
 def fit_residual_quantiles(
-    examples: Examples, point_model: GBTRegressionModel, levels: Sequence[float]
-) -> list[GBTRegressionModel]:
-    """For each level, trees that predict that quantile of the point model's residual.
+    examples: Examples, point_model: GBTRegressionModel, levels: Mapping[str, float]
+) -> dict[str, GBTRegressionModel]:
+    """For each named level, trees that predict that quantile of the point model's residual.
 
     They take one Newton step on the pinball loss from the overall quantile: the mean of its
     gradient in a leaf, over the density of the residuals there (Firpo, Fortin and Lemieux, 2009).
     """
-    spark, residual, spacing = examples.rows.sparkSession, F.col("residual"), 0.05
-    left = (residual - F.col("prediction")).alias("residual")
-    rows = checkpoint(point_model.transform(examples.rows).select("features", left))
-
-    def fit_level(level: float) -> GBTRegressionModel:
-        around = {"below": level - spacing, "at": level, "above": level + spacing}
-        positions = {name: at_level(near) for name, near in around.items()}
-        quantile = exact_quantiles(rows, [], residual, positions).first()
-        sparsity = (quantile.above - quantile.below) / (2 * spacing)
-        target = quantile.at + sparsity * (level - (residual <= quantile.at).cast("int"))
-        trees = _grow(rows, target, _TREES_PER_STEP, _QUANTILE_TREES, examples.bins, _SEED)
-        return _ensemble(spark, [trees], 1 / _TREES_PER_STEP)
-
-    return concurrently(spark, [partial(fit_level, level) for level in levels])
+    spark, residual = examples.rows.sparkSession, F.col("residual")
+    remainder = (residual - F.col("prediction")).alias("residual")
+    rows = checkpoint(point_model.transform(examples.rows).select("features", remainder))
+    positions = {
+        f"{side}_{name}": at_level(level + shift)
+        for name, level in levels.items()
+        for side, shift in {"below": -_DENSITY_REACH, "at": 0, "above": _DENSITY_REACH}.items()
+    }
+    overall = exact_quantiles(rows, [], residual, positions).first()
+
+    def fit_level(name: str) -> GBTRegressionModel:
+        start = overall[f"at_{name}"]
+        sparsity = (overall[f"above_{name}"] - overall[f"below_{name}"]) / (2 * _DENSITY_REACH)
+        target = start + sparsity * (levels[name] - (residual <= start).cast("int"))
+        forest = _grow(rows, target, _QUANTILE_TREES, examples.bins, _SEED)
+        return _ensemble(spark, [forest], 1 / _QUANTILE_TREES.trees_per_step)
+
+    fitted = concurrently(spark, [partial(fit_level, name) for name in levels])
+    return dict(zip(levels, fitted, strict=True))
 
 
 def _grow(
-    rows: DataFrame, target: Column, n_trees: int, settings: TreeSettings, bins: int, seed: int
+    rows: DataFrame, target: Column, settings: TreeSettings, bins: int, seed: int
 ) -> RandomForestRegressionModel:
     learner = RandomForestRegressor(
-        numTrees=n_trees,
+        numTrees=settings.trees_per_step,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=bins,
@@ -158,12 +174,13 @@ def _grow(
 def _ensemble(
     spark: SparkSession, steps: Sequence[RandomForestRegressionModel], weight: float
 ) -> GBTRegressionModel:
-    """Join the trees of all steps into one model. Only the JVM API has this constructor."""
-    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
-    grown = [tree for step in steps for tree in step._java_obj.trees()]
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(grown))
-    weights = gateway.new_array(gateway.jvm.double, len(grown))
-    for index, tree in enumerate(grown):
-        trees[index], weights[index] = tree, weight
-    uid = f"boosted_{steps[0].uid}"
-    return GBTRegressionModel(regression.GBTRegressionModel(uid, trees, weights, steps[0].numFeatures))
+    """Join the trees of all steps into one model. Only Spark's JVM API has this constructor."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression, per_step = jvm.org.apache.spark.ml.regression, steps[0].getNumTrees
+    trees = new_array(regression.DecisionTreeRegressionModel, len(steps) * per_step)
+    for step_no, forest in enumerate(steps):
+        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, step_no * per_step, per_step)
+    weights = new_array(jvm.double, len(trees))
+    jvm.java.util.Arrays.fill(weights, float(weight))
+    uid, n_features = f"boosted_{steps[0].uid}", steps[0].numFeatures
+    return GBTRegressionModel(regression.GBTRegressionModel(uid, trees, weights, n_features))

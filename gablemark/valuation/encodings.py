@@ -11,16 +11,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gablemark.domain import RARE
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import checkpoint, observed
+from gablemark.operators.lineage import observed, scratch_table
 from gablemark.sources.tables import small_table
 
 CATEGORICAL = ("district", "bizcircle", "renovation")
 TARGET_ENCODED = ("community", "bizcircle")
+_NAME_COLUMNS = sorted({*CATEGORICAL, *TARGET_ENCODED})
 
 # Values that fewer listings have than this share the category RARE.
 MIN_CATEGORY_ROWS = 30
-RARE = "__other__"
 
 # A name's mean price is pulled towards the overall mean as if by this many more listings.
 SMOOTHING = 20
@@ -29,10 +30,10 @@ CATEGORIES_SCHEMA = "feature string, category string, category_index int, n bigi
 TARGETS_SCHEMA = "feature string, category string, n bigint, encoded double, prior double"
 
 
-def price_tallies(listings: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per ``feature`` and ``category``, null included: its ``n`` listings and their ``price_sum``."""
-    values = listings.unpivot([*by, "unit_price"], list(features), "feature", "category")
-    return values.groupBy("feature", "category", *by).agg(*_size_and_sum())
+def price_tallies(listings: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per ``feature`` and ``category``, null included: its ``n`` listings and ``price_sum``."""
+    values = listings.unpivot("unit_price", list(features), "feature", "category")
+    return values.groupBy("feature", "category").agg(*_size_and_sum())
 
 
 def category_lists(tallies: DataFrame) -> DataFrame:
@@ -44,46 +45,48 @@ def category_lists(tallies: DataFrame) -> DataFrame:
         "feature string, category string, n bigint",
     )
     rare_last = Window.partitionBy("feature").orderBy(F.col("category") == RARE, "category")
+    index = (F.row_number().over(rare_last) - 1).alias("category_index")
     return (
         tallies.where(F.col("feature").isin(*CATEGORICAL))
         .select("feature", category, "n")
         .unionByName(always_listed)
         .groupBy("feature", "category")
         .agg(F.sum("n").alias("n"))
-        .select("feature", "category", (F.row_number().over(rare_last) - 1).alias("category_index"), "n")
+        .select("feature", "category", index, "n")
     )
 
 
-def target_encodings(tallies: DataFrame) -> DataFrame:
-    """The smoothed mean price of each community and business circle, and the ``prior``."""
-    encoded = _smoothed(F.col("price_sum"), F.col("n"))
-    return (
-        tallies.withColumn("prior", tallies.agg(_prior()).scalar())
-        .where(F.col("feature").isin(*TARGET_ENCODED) & F.col("category").isNotNull())
-        .select("feature", "category", "n", encoded.alias("encoded"), "prior")
-    )
+def target_encodings(tallies: DataFrame, prior: Column) -> DataFrame:
+    """The mean price of each tallied name, smoothed towards the ``prior``."""
+    encoded = _smoothed(F.col("price_sum"), F.col("n")).alias("encoded")
+    named = tallies.dropna(subset="category").withColumn("prior", prior.cast("double"))
+    return named.select("feature", "category", "n", encoded, "prior")
+
+
+def mean_price() -> Column:
+    """Aggregate over tallies. Each feature's tallies count every listing once, so they agree."""
+    return F.try_divide(F.sum("price_sum"), F.sum("n"))
 
 
 def out_of_fold_encodings(training: DataFrame) -> DataFrame:
     """Encode each listing's names from the other folds only, so that its price can't leak.
 
-    The other folds' tally is the total less the fold's own, so all folds are done in one pass.
+    The other folds' tally is the total less the fold's own, so no fold needs a fit of its own.
+    The listings are read several times, so pass a stored table.
     """
 
-    def of_other_folds(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    def of_other_folds(by: Sequence[str]) -> DataFrame:
+        tallies = training.groupBy(*by, "fold").agg(*_size_and_sum())
         all_folds = Window.partitionBy(*by)
         return tallies.withColumns(
             {name: F.sum(name).over(all_folds) - F.col(name) for name in ("n", "price_sum")}
         )
 
-    training = checkpoint(training.select("hhid", "fold", "unit_price", *TARGET_ENCODED))
-    totals = of_other_folds(training.groupBy("fold").agg(*_size_and_sum()), [])
-    priors = totals.select("fold", F.try_divide("price_sum", "n").alias("prior"))
+    priors = of_other_folds([]).select("fold", F.try_divide("price_sum", "n").alias("prior"))
     encoded = lookup(training, priors, ["fold"], spread_by="hhid")
     for feature in TARGET_ENCODED:
-        tallies = of_other_folds(training.groupBy(feature, "fold").agg(*_size_and_sum()), [feature])
         encoded = (
-            lookup(encoded, tallies, [feature, "fold"], spread_by="hhid")
+            lookup(encoded, of_other_folds([feature]), [feature, "fold"], spread_by="hhid")
             .withColumn(f"te_{feature}", _smoothed(F.zeroifnull("price_sum"), F.zeroifnull("n")))
             .drop("n", "price_sum")
         )
@@ -92,24 +95,31 @@ def out_of_fold_encodings(training: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encodings:
-    """Category lists and target encodings fitted on one set of listings."""
+    """Category lists and target encodings fitted on one set of ``n_listings`` listings."""
 
     categories: DataFrame
     targets: DataFrame
     prior: float | None
+    n_listings: int
     n_categories: Mapping[str, int]
 
     @classmethod
     def fit(cls, listings: DataFrame) -> Self:
-        features = sorted({*CATEGORICAL, *TARGET_ENCODED})
-        common = {name: F.count_if(_is_common() & (F.col("feature") == name)) for name in CATEGORICAL}
-        tallies, figures = observed(price_tallies(listings, features), prior=_prior(), **common)
-        tallies = checkpoint(tallies)
+        """Fit both in one pass over the listings."""
+        n_common = {
+            name: F.count_if(_is_common() & (F.col("feature") == name)) for name in CATEGORICAL
+        }
+        tallies, figures = observed(
+            price_tallies(listings, _NAME_COLUMNS), prior=mean_price(), n=F.sum("n"), **n_common
+        )
+        tallies = scratch_table(tallies)
+        found = figures.get
         return cls(
-            categories=checkpoint(category_lists(tallies)),
-            targets=checkpoint(target_encodings(tallies)),
-            prior=figures.get["prior"],
-            n_categories={name: figures.get[name] + 1 for name in CATEGORICAL},
+            categories=scratch_table(category_lists(tallies)),
+            targets=target_encodings(tallies, F.lit(found["prior"])),
+            prior=found["prior"],
+            n_listings=(found["n"] or 0) // len(_NAME_COLUMNS),
+            n_categories={name: found[name] + 1 for name in CATEGORICAL},
         )
 
     def apply(self, homes: DataFrame, features: Sequence[str], key: str) -> DataFrame:
@@ -117,27 +127,27 @@ class Encodings:
 
         Null and unseen names get the prior and the index of RARE. ``key`` identifies a home.
         """
-        for name in TARGET_ENCODED:
+        defaults = {}
+        for name in _NAME_COLUMNS:
             if f"te_{name}" in features:
-                prior = F.lit(self.prior).cast("double")
-                homes = _attach(homes, self.targets, name, "encoded", f"te_{name}", prior, key)
-        for name in CATEGORICAL:
+                prices = _entries_of(self.targets, name, F.col("encoded").alias(f"te_{name}"))
+                homes = lookup(homes, prices, [name], spread_by=key)
+                defaults[f"te_{name}"] = self.prior
             if name in features:
-                rare = F.lit(self.rare_index(name))
-                homes = _attach(homes, self.categories, name, "category_index", f"{name}_index", rare, key)
-        return homes
+                index = F.col("category_index").alias(f"{name}_index")
+                homes = lookup(homes, _entries_of(self.categories, name, index), [name], key)
+                defaults[f"{name}_index"] = self.rare_index(name)
+        return homes.withColumns(
+            {column: F.coalesce(column, F.lit(default)) for column, default in defaults.items()}
+        )
 
     def rare_index(self, feature: str) -> int:
+        """The number of the category RARE, which comes last."""
         return self.n_categories[feature] - 1
 
 
-def _attach(
-    homes: DataFrame, fitted: DataFrame, feature: str, value: str, name: str, default: Column, key: str
-) -> DataFrame:
-    table = fitted.where(F.col("feature") == feature).select(
-        F.col("category").alias(feature), F.col(value).alias(name)
-    )
-    return lookup(homes, table, [feature], key).withColumn(name, F.coalesce(name, default))
+def _entries_of(fitted: DataFrame, feature: str, value: Column) -> DataFrame:
+    return fitted.where(F.col("feature") == feature).select(F.col("category").alias(feature), value)
 
 
 def _size_and_sum() -> list[Column]:
@@ -148,10 +158,5 @@ def _is_common() -> Column:
     return (F.col("n") >= MIN_CATEGORY_ROWS) & (F.col("category") != RARE)
 
 
-def _prior() -> Column:
-    """The mean price. Every feature's tallies count each listing once, so they all agree on it."""
-    return F.try_divide(F.sum("price_sum"), F.sum("n"))
-
-
 def _smoothed(price_sum: Column, n: Column) -> Column:
     return (price_sum + SMOOTHING * F.col("prior")) / (n + SMOOTHING)

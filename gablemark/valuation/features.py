@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.domain import COMPASS
+from gablemark.domain import COMPASS, RARE
 from gablemark.functions import listing_fields
-from gablemark.valuation.encodings import CATEGORICAL, RARE, TARGET_ENCODED, Encodings
+from gablemark.valuation.encodings import CATEGORICAL, TARGET_ENCODED, Encodings
 
 NUMERIC = (
     "area_sqm", "rooms", "halls", "halls_per_room", "total_floors", "floor_ordinal",
@@ -79,4 +79,5 @@ def with_model_inputs(
 
 
 def input_name(feature: str) -> str:
+    """The column that holds a feature as the models take it."""
     return f"input_{feature}"

@@ -34,23 +34,84 @@ _UNKNOWN_NUMBERS = dict.fromkeys(MAY_BE_NULL, -10_000.0)
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Encoded training listings, ready for any number of fits."""
+class TreeInputs:
+    """What the trees see of a home: which features, in which order, and how names are encoded.
+
+    A categorical feature with more categories than a tree can take goes in as their mean price.
+    """
 
     features: Sequence[str]
     encodings: Encodings
+
+    @property
+    def categorical(self) -> dict[str, int]:
+        """The features that go in as categories, and how many each has."""
+        return {
+            name: n
+            for name, n in self.encodings.n_categories.items()
+            if name in self.features and n <= boosting.MAX_CATEGORIES
+        }
+
+    def with_vector(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
+        """Add the vector ``features``."""
+        too_varied = self.encodings.n_categories.keys() - self.categorical
+        slots = [f"te_{name}" if name in too_varied else name for name in self.features]
+        inputs = with_model_inputs(homes, self.encodings, sorted(set(slots)), _UNKNOWN_NUMBERS, key)
+        assembler = VectorAssembler(inputCols=[*map(input_name, slots)], outputCol="features")
+        return assembler.transform(inputs).select(*homes.columns, "features")
+
+    def describe(self) -> dict[str, Any]:
+        """The metadata from which ``load`` restores these inputs, given their tables."""
+        encodings = self.encodings
+        lists = {name: [] for name in self.categorical}
+        listed = encodings.categories.where(F.col("feature").isin(list(lists))).collect()
+        for row in sorted(listed, key=lambda row: row.category_index):
+            lists[row.feature].append(row.category)
+        encoded = [name for name in TARGET_ENCODED if f"te_{name}" in self.features]
+        return {
+            "feature_cols": list(self.features),
+            "cat_maps": lists,
+            "te": {"cols": encoded, "k": SMOOTHING} if encoded else None,
+            "encodings": {
+                "prior": encodings.prior,
+                "n_listings": encodings.n_listings,
+                "n_categories": dict(encodings.n_categories),
+            },
+        }
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, metadata: Mapping[str, Any]) -> Self:
+        """The inputs of the model saved in a folder."""
+        encodings = Encodings(
+            categories=spark.read.schema(CATEGORIES_SCHEMA).parquet(f"{folder}/cat_maps"),
+            targets=spark.read.schema(TARGETS_SCHEMA).parquet(f"{folder}/te_maps"),
+            **metadata["encodings"],
+        )
+        return cls(metadata["feature_cols"], encodings)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Encoded training listings, ready for any number of fits."""
+
+    inputs: TreeInputs
     examples: boosting.Examples
 
     @classmethod
     def of(cls, training: DataFrame, features: Sequence[str]) -> Self:
-        n = training.count()
-        if n == 0:
-            raise ValueError("there are no listings to train on")
+        """Fit the encodings on the listings and apply them. Pass a stored table."""
         encodings = Encodings.fit(training)
-        vectors = _with_vector(training, encodings, features, "hhid")
-        arity = max(encodings.n_categories.get(name, 0) for name in features)
-        examples = boosting.prepare_examples(vectors, F.log1p("unit_price"), "hhid", n, arity)
-        return cls(features, encodings, examples)
+        if encodings.n_listings == 0:
+            raise ValueError("there are no listings to train on")
+        inputs = TreeInputs(features, encodings)
+        examples = boosting.prepare_examples(
+            inputs.with_vector(training),
+            label=F.log1p("unit_price"),
+            key="hhid",
+            n=encodings.n_listings,
+            arity=max(inputs.categorical.values(), default=0),
+        )
+        return cls(inputs, examples)
 
 
 @dataclass(frozen=True)
@@ -61,19 +122,19 @@ class BoostedModel:
     ``key`` names a column that tells the homes apart.
     """
 
-    features: Sequence[str]
-    encodings: Encodings
+    inputs: TreeInputs
     trees: Mapping[str, GBTRegressionModel]
     metadata: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, data: TrainingSet, settings: boosting.TreeSettings, intervals: bool = False) -> Self:
+    def fit(
+        cls, data: TrainingSet, settings: boosting.TreeSettings, intervals: bool = False
+    ) -> Self:
+        """Fit the point model and, with ``intervals``, the two quantile models."""
         trees = {"main": boosting.boost(data.examples, settings)}
         if intervals:
-            levels = list(QUANTILE_LEVELS.values())
-            bounds = boosting.fit_residual_quantiles(data.examples, trees["main"], levels)
-            trees |= zip(QUANTILE_LEVELS, bounds, strict=True)
-        return cls(data.features, data.encodings, trees)
+            trees |= boosting.fit_residual_quantiles(data.examples, trees["main"], QUANTILE_LEVELS)
+        return cls(data.inputs, trees)
 
     def predict(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
         """Add ``y_pred``, the unit price in yuan."""
@@ -104,66 +165,54 @@ class BoostedModel:
 
     def importance(self) -> DataFrame:
         """Each feature's share of the point model's split gain, and its rank by that."""
-        gains = self.trees["main"].featureImportances.toArray().round(4).tolist()
-        ranked = sorted(zip(self.features, gains, strict=True), key=lambda pair: (-pair[1], pair[0]))
+        shares = self.trees["main"].featureImportances.toArray().round(4).tolist()
+        gains = dict(zip(self.inputs.features, shares, strict=True))
+        ranked = sorted(gains, key=lambda feature: (-gains[feature], feature))
         return small_table(
-            self.encodings.categories.sparkSession,
-            [(*pair, rank) for rank, pair in enumerate(ranked, start=1)],
+            self.inputs.encodings.categories.sparkSession,
+            [(feature, gains[feature], rank) for rank, feature in enumerate(ranked, start=1)],
             "feature string, importance double, importance_rank int",
         )
 
     def save(self, version: Version) -> None:
         """Write the trees, the encodings, the importances and the metadata."""
         tables = {
-            "cat_maps": self.encodings.categories,
-            "te_maps": self.encodings.targets,
+            "cat_maps": self.inputs.encodings.categories,
+            "te_maps": self.inputs.encodings.targets,
             "importance": self.importance(),
         }
-        saves = [partial(trees.save, f"{version.path}/{name}") for name, trees in self.trees.items()]
+        saves = [partial(self.trees[name].save, f"{version.path}/{name}") for name in self.trees]
         concurrently(version.spark, [*saves, partial(version.write_all, tables)])
-        document = json.dumps({**self.metadata, **self._inputs()}, ensure_ascii=False, indent=2)
+        metadata = {**self.metadata, **self.inputs.describe()}
+        document = json.dumps(metadata, ensure_ascii=False, indent=2)
         files.create_text(version.spark, f"{version.path}/metadata.json", document)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
         """Load the model last published at a location, or the one whose files lie right in it."""
-        published = Store(spark, location).latest()
-        folder = published.path if published else location
+        folder = model_folder(spark, location)
         present = files.list_names(spark, folder)
         if missing := [name for name in ARTIFACTS if name not in present]:
             raise FileNotFoundError(f"the model at {folder} lacks {', '.join(missing)}")
-        metadata = json.loads(files.read_text(spark, f"{folder}/metadata.json"))
-        encodings = Encodings(
-            categories=spark.read.schema(CATEGORIES_SCHEMA).parquet(f"{folder}/cat_maps"),
-            targets=spark.read.schema(TARGETS_SCHEMA).parquet(f"{folder}/te_maps"),
-            prior=(metadata["te"] or {}).get("prior"),
-            n_categories={name: len(values) for name, values in metadata["cat_maps"].items()},
-        )
+        metadata = read_metadata(spark, folder)
         names = ["main", *QUANTILE_LEVELS]
         loads = [partial(GBTRegressionModel.load, f"{folder}/{name}") for name in names]
         trees = dict(zip(names, concurrently(spark, loads), strict=True))
-        return cls(metadata["feature_cols"], encodings, trees, metadata)
-
-    def _inputs(self) -> dict[str, Any]:
-        """The metadata on what goes into the trees. Only categories that they split on are listed."""
-        lists = {name: [] for name in self.encodings.n_categories if name in self.features}
-        used = self.encodings.categories.where(F.col("feature").isin(*lists))
-        for row in sorted(used.collect(), key=lambda row: row.category_index):
-            lists[row.feature].append(row.category)
-        encoded = [name for name in TARGET_ENCODED if f"te_{name}" in self.features]
-        te = {"cols": encoded, "k": SMOOTHING, "prior": self.encodings.prior} if encoded else None
-        return {"feature_cols": list(self.features), "cat_maps": lists, "te": te}
+        return cls(TreeInputs.load(spark, folder, metadata), trees, metadata)
 
     def _outputs(self, homes: DataFrame, names: Sequence[str], key: str) -> DataFrame:
-        rows = _with_vector(homes, self.encodings, self.features, key)
+        rows = self.inputs.with_vector(homes, key)
         for name in names:
             rows = self.trees[name].transform(rows).withColumnRenamed("prediction", name)
         return rows
 
 
-def _with_vector(
-    homes: DataFrame, encodings: Encodings, features: Sequence[str], key: str
-) -> DataFrame:
-    assembler = VectorAssembler(inputCols=[*map(input_name, features)], outputCol="features")
-    inputs = with_model_inputs(homes, encodings, features, _UNKNOWN_NUMBERS, key)
-    return assembler.transform(inputs).select(*homes.columns, "features")
+def model_folder(spark: SparkSession, location: str) -> str:
+    """The version last published at a location, or the location itself if it has none."""
+    published = Store(spark, location).latest()
+    return published.path if published else location
+
+
+def read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
+    """The metadata of a saved model, without loading it."""
+    return json.loads(files.read_text(spark, f"{model_folder(spark, location)}/metadata.json"))

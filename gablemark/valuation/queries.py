@@ -29,14 +29,17 @@ def fit_category_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved smoothed mean prices of communities and business circles."""
-    tallies = encodings.price_tallies(_listings(spark, data_dir), encodings.TARGET_ENCODED)
-    store = Store(spark, scratch_folder(spark, "encodings"))
-    return store.replace("te_maps", encodings.target_encodings(checkpoint(tallies)))
+    listings = _listings(spark, data_dir)
+    tallies = checkpoint(encodings.price_tallies(listings, encodings.TARGET_ENCODED))
+    fitted = encodings.target_encodings(tallies, tallies.agg(encodings.mean_price()).scalar())
+    return Store(spark, scratch_folder(spark, "encodings")).replace("te_maps", fitted)
 
 
 def out_of_fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training listing's target encodings from the other folds only."""
-    return encodings.out_of_fold_encodings(_listings(spark, data_dir).where(~F.col("is_holdout")))
+    listings = _listings(spark, data_dir).where(~F.col("is_holdout"))
+    needed = listings.select("hhid", "fold", "unit_price", *encodings.TARGET_ENCODED)
+    return encodings.out_of_fold_encodings(checkpoint(needed))
 
 
 def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

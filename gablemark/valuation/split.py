@@ -38,4 +38,5 @@ class TimeSplit:
     def side(self, last_seen: Column) -> Column:
         """'train', 'test' or 'unused'."""
         is_test = (last_seen >= self.test_from) & ~last_seen.isin(list(self.incomplete_crawls))
-        return F.when(last_seen <= self.train_until, "train").when(is_test, "test").otherwise("unused")
+        is_train = last_seen <= self.train_until
+        return F.when(is_train, "train").when(is_test, "test").otherwise("unused")

@@ -4,7 +4,7 @@ import time
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ from gablemark.valuation.model import BoostedModel, TrainingSet
 from gablemark.valuation.split import modelled_listings
 from gablemark.warehouse.state import Warehouse
 
+# The columns of the listings that training reads.
+LISTING_COLUMNS = ("hhid", "city", "unit_price", "last_seen", *SOURCE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -35,6 +38,7 @@ class Recipe:
 
     @property
     def features(self) -> tuple[str, ...]:
+        """The names of the features, in the order in which the model takes them."""
         return FEATURE_SETS[self.feature_set]
 
     def fit(
@@ -47,6 +51,7 @@ class Recipe:
         return BoostedModel.fit(data, self.trees, intervals)
 
     def describe(self) -> dict[str, Any]:
+        """How the ledger and a model's metadata name this recipe."""
         return {
             "model": "linear" if self.trees is None else "gbdt",
             "features": self.feature_set,
@@ -69,6 +74,13 @@ class TrainingRun:
     holdout: DataFrame
     facts: dict[str, Any]
 
+    def with_facts(self, **facts: Any) -> Self:
+        """The same run with more facts, which also become the metadata of its model."""
+        facts, model = self.facts | facts, self.model
+        if isinstance(model, BoostedModel):
+            model = replace(model, metadata=facts)
+        return replace(self, model=model, facts=facts)
+
     def save(self, version: Version) -> None:
         """Write the holdout predictions and, unless it is only the baseline, the model."""
         saves = [partial(version.write, "holdout_predictions", self.holdout)]
@@ -77,6 +89,7 @@ class TrainingRun:
         concurrently(version.spark, saves)
 
     def ledger_record(self) -> dict[str, Any]:
+        """The run as one flat line of the ledger."""
         facts, cv = self.facts, self.facts["cv"] or {}
         copied = ("exp_id", "model", "features", "n_features", "params", "n_train", "n_test")
         return {
@@ -104,6 +117,7 @@ def train_model(
 
 
 def publish_run(run: TrainingRun, location: str, ledger: Ledger) -> None:
+    """Publish a run's model in place of the one at ``location``, and record the run."""
     with Store(run.holdout.sparkSession, location).publish(full=True) as version:
         run.save(version)
     ledger.append(run.ledger_record())
@@ -111,8 +125,7 @@ def publish_run(run: TrainingRun, location: str, ledger: Ledger) -> None:
 
 def training_table(warehouse: Warehouse) -> DataFrame:
     """The ``modelled_listings`` with just what models need, stored for the many reads to come."""
-    columns = ["hhid", "unit_price", "last_seen", "is_holdout", "fold", *SOURCE_COLUMNS]
-    return checkpoint(modelled_listings(warehouse.listings).select(*columns))
+    return checkpoint(modelled_listings(warehouse.listings.select(*LISTING_COLUMNS)))
 
 
 def run_training(
@@ -149,13 +162,11 @@ def run_training(
         "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "train_seconds": round(time.monotonic() - started, 1),
     }
-    if isinstance(model, BoostedModel):
-        model = replace(model, metadata=facts)
-    return TrainingRun(model, holdout, facts)
+    return TrainingRun(model, holdout, {}).with_facts(**facts)
 
 
 def cross_validate(listings: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``fold_metrics`` of a recipe. Each fold is predicted by a fit that never saw its prices."""
+    """The ``fold_metrics`` of a recipe. No fold is predicted by a fit that saw its prices."""
     folds = sorted(row.fold for row in listings.select("fold").dropna().distinct().collect())
     if len(folds) < 2:
         raise ValueError("there are too few listings to cross-validate")

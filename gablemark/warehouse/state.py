@@ -1,11 +1,13 @@
 """One consistent state of the warehouse, for reading."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gablemark.operators.lineage import scratch_table
 from gablemark.operators.unions import union_all
 from gablemark.sources import schemas
 from gablemark.sources.store import Store, Version
@@ -23,7 +25,7 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, as_of: int | None = None) -> Self:
-        """A stored warehouse as it is now, or was at an earlier version. Later loads don't show."""
+        """A stored warehouse as it is, or was at an earlier version. Later loads won't show."""
         loads = Store(spark, location).state(as_of)
         if not loads:
             raise FileNotFoundError(f"no warehouse at {location}")
@@ -42,12 +44,18 @@ class Warehouse:
         """A warehouse over the history table of a data folder."""
         return cls.from_history(read_table(spark, data_dir, "listings_all"))
 
+    def with_stored_listings(self, columns: Iterable[str]) -> Self:
+        """Work out these columns of the listings once, for several analyses to share."""
+        return replace(self, listings=scratch_table(self.listings.select(*sorted(set(columns)))))
+
     @property
     def main_city_listings(self) -> DataFrame:
+        """The listings that were last seen in the modelled city."""
         return in_city(self.listings)
 
     @property
     def price_changes(self) -> DataFrame:
+        """The listings whose price differs between their last two dates."""
         return repricing.price_changes(self.history)
 
     def create_views(self) -> None:

@@ -1,12 +1,15 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,7 +25,7 @@ def table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Make a data folder. Tables that aren't given are empty."""
     for name, schema in schemas.TABLES.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
@@ -33,6 +36,27 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def keyed(rows: DataFrame, key: str) -> dict:
+    """The rows by a column that must be unique."""
+    found = records(rows)
+    by_key = {row[key]: row for row in found}
+    assert len(by_key) == len(found)
+    return by_key
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values, kind: str = "string"
+) -> dict:
+    """What a column function gives for each of the values."""
+    inputs = table(spark, f"value {kind}", [{"value": value} for value in values])
+    results = inputs.withColumn("result", function(F.col("value")))
+    return {row["value"]: row["result"] for row in records(results)}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
@@ -40,6 +64,12 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+def each_with_its_sql(pairs: Mapping[Callable, str]):
+    """Run a test once per ``query`` and the SQL ``statement`` of its result."""
+    names = [query.__name__ for query in pairs]
+    return pytest.mark.parametrize(("query", "statement"), list(pairs.items()), ids=names)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns and rows in any order. Doubles may differ in their last few digits."""
     actual, expected = [
@@ -52,6 +82,14 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected)
 
 
+def assert_near_quantile(estimate: float, values: list[float], level: float) -> None:
+    """The estimate's rank among the values is within 0.1% of the level, give or take one row."""
+    slack = 0.001 * len(values) + 1
+    assert min(values) <= estimate <= max(values)
+    assert sum(value < estimate for value in values) <= level * len(values) + slack
+    assert sum(value <= estimate for value in values) >= level * len(values) - slack
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
