@@ -81,4 +81,5 @@ SELECT dimension, segment, count(*) AS n, {even_rounded("avg(abs(e))")} AS mae,
     {even_rounded("median(abs(e))")} AS median_ae
 FROM described UNPIVOT (segment FOR dimension IN (
     overall, district, renovation, rooms, price_band, area_band, age_band))
-GROUP BY dimension, segment HAVING count(*) >= 30 OR dimension = 'overall'"""
+GROUP BY dimension, segment HAVING count(*) >= 30 OR dimension = 'overall'
+UNION ALL SELECT 'overall', 'all', 0, NULL, NULL, NULL, NULL WHERE NOT EXISTS (FROM errors)"""

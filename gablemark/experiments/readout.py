@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.experiments.design import ARMS, Design, assigned_arm
+from gablemark.experiments.design import ARMS, Design, arm_of_digit
 from gablemark.experiments.health import guardrails, sample_ratio_test
 from gablemark.experiments.outcomes import arm_counts, conversions, visitor_days
 from gablemark.functions.columns import aliased
+from gablemark.functions.digests import seeded_digest
 from gablemark.functions.numbers import share
 from gablemark.functions.statistics import two_sided_p
 
@@ -79,17 +80,22 @@ def sample_size_plan(events: DataFrame, design: Design = Design()) -> DataFrame:
     )
 
 
-def false_alarm_rates(events: DataFrame, trials: int = 200, design: Design = Design()) -> DataFrame:
+def false_alarm_rates(events: DataFrame, salts: int = 6, design: Design = Design()) -> DataFrame:
     """An A/A test: how often the tests cry wolf when control visitors are split again and again.
 
     Both halves saw the same page, so each rate should be near ``alpha``. A rate far from it means
-    that the assignment or the test doesn't suit this traffic.
+    that the assignment or the test doesn't suit this traffic. Each salt gives 32 trials, one for
+    each digit of the digest.
     """
-    controls = conversions(visitor_days(events)).where(F.col("variant") == "control")
-    salt = F.concat_ws("#", "experiment", "trial")
-    repeated = controls.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    resplit = repeated.withColumn("variant", assigned_arm(salt, F.col("visitor_id")))
-    alarms = arm_counts(resplit, ["experiment", "trial"]).select(
+    digest = seeded_digest(F.concat_ws("#", "experiment", "salt"), F.col("visitor_id"))
+    resplit = (
+        conversions(visitor_days(events))
+        .where(F.col("variant") == "control")
+        .withColumn("salt", F.explode(F.sequence(F.lit(1), F.lit(salts))))
+        .select("*", F.posexplode(F.split(digest, "")).alias("place", "digit"))
+        .withColumn("variant", arm_of_digit(F.col("digit")))
+    )
+    alarms = arm_counts(resplit, ["experiment", "salt", "place"]).select(
         "experiment",
         (F.col("n_control") + F.col("n_treatment")).alias("n_visitors"),
         F.coalesce(F.abs(effect(design)["z"]) > design.z_alpha, F.lit(False)).alias("significant"),

@@ -102,10 +102,11 @@ FROM traffic"""
 
 AB_FALSE_ALARM_RATES = f"""
 WITH resplit AS (
-    SELECT experiment, trial, converted,
-        if(contains('02468ace', md5(experiment || '#' || trial || ':' || visitor_id)[-1]),
+    SELECT experiment, (salt, place) AS trial, converted,
+        if(contains('02468ace', md5(experiment || '#' || salt || ':' || visitor_id)[place]),
            'control', 'treatment') AS variant
-    FROM ({AB_VISITOR_OUTCOMES}) AS visitors, generate_series(1, 200) AS trials(trial)
+    FROM ({AB_VISITOR_OUTCOMES}) AS visitors, generate_series(1, 6) AS salts(salt),
+        generate_series(1, 32) AS places(place)
     WHERE visitors.variant = 'control'),
 effects AS (
     SELECT experiment, count(*) AS n_visitors, {_ARM_COUNTS}, {_EFFECT}

@@ -8,5 +8,6 @@ from pyspark.sql import functions as F
 
 def failed_checks(checks: Mapping[str, Column]) -> Column:
     """The names of the checks that are false or null, in the order given."""
-    names = [F.when(holds, None).otherwise(name) for name, holds in checks.items()]
-    return F.array_compact(F.array(*names))
+    nothing = F.array().cast("array<string>")
+    lists = [F.when(holds, nothing).otherwise(F.lit([name])) for name, holds in checks.items()]
+    return F.concat(*lists)

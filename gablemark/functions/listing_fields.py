@@ -11,32 +11,36 @@ from gablemark.domain import (
     RENOVATIONS,
     UNKNOWN,
 )
-from gablemark.functions.text import first_int, trim
+from gablemark.functions.text import first_match, trim
 
 # How listing pages write rooms (2室), halls (1厅), floors (低楼层(共6层)), years and districts.
 _ROOMS = r"(?<![0-9])([0-9]++)室"
 _HALLS = r"(?<![0-9])([0-9]++)厅"
-_FLOOR = r"\A([^(（]*?)[(（]?共?([0-9]++)层[)）]?\z"
+_STOREYS = r"[(（]?共?([0-9]++)层[)）]?"
 _BUILD_YEAR = r"1[89][0-9]{2}|20[0-2][0-9]"
 _DISTRICT_SUFFIX = r"(?!\A)(?:新区|区|县|市)\z"
 
 
 def layout(text: Column) -> dict[str, Column]:
     """``rooms`` and ``halls``. A home with rooms but no mention of a hall has none."""
-    rooms = first_int(text, _ROOMS, 1)
+    rooms = first_match(text, _ROOMS, 1).try_cast("int")
     halls = F.concat(F.lit("0"), F.regexp_extract(text, _HALLS, 1)).try_cast("int")
     return {"rooms": rooms, "halls": F.when(rooms.isNotNull(), halls)}
 
 
 def floor(text: Column) -> dict[str, Column]:
-    """``floor_pos``, ``floor_ordinal`` and ``total_floors``."""
-    text = trim(text)
-    position = trim(F.regexp_replace(text, _FLOOR, "$1"))
-    total = F.when(text.rlike(_FLOOR), first_int(text, _FLOOR, 2))
+    """``floor_pos``, ``floor_ordinal`` and ``total_floors``.
+
+    A page gives the position, then the building's storeys, and may leave out either. In any other
+    text, the first number is taken for the storeys.
+    """
+    text, positions = trim(text), "|".join(FLOOR_POSITIONS)
+    position = first_match(text, rf"\A({positions})(?:\p{{IsWhite_Space}}*{_STOREYS})?\z", 1)
+    storeys = first_match(text, rf"\A[^(（]*?{_STOREYS}\z", 1)
     return {
-        "floor_pos": F.when(position.isin(*FLOOR_POSITIONS), position).otherwise(UNKNOWN),
+        "floor_pos": F.coalesce(position, F.lit(UNKNOWN)),
         "floor_ordinal": floor_ordinal(position),
-        "total_floors": total.otherwise(first_int(text, "[0-9]+")),
+        "total_floors": F.coalesce(storeys, first_match(text, "[0-9]+")).try_cast("int"),
     }
 
 
@@ -59,10 +63,12 @@ def direction_flags(text: Column) -> dict[str, Column]:
 
 
 def build_year(text: Column) -> Column:
-    return first_int(text, _BUILD_YEAR)
+    """The first year from 1800 to 2029 that the text names."""
+    return first_match(text, _BUILD_YEAR).cast("int")
 
 
 def building_age(year: Column) -> Column:
+    """A building's age in the fixed year that all ages count from."""
     return AGE_REF_YEAR - year
 
 
@@ -72,5 +78,6 @@ def district(text: Column) -> Column:
 
 
 def renovation(text: Column) -> Column:
+    """The state of renovation, or 其他 if the text is none of the usual ones."""
     text = trim(text)
     return F.when(text.isin(*RENOVATIONS), text).otherwise(OTHER)

@@ -37,6 +37,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def percent_change(old: Column, new: Column) -> Column:
+    """How far ``new`` lies above ``old``, in percent of it; null if that is 0."""
     return percent(new - old, old)
 
 

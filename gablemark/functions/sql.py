@@ -10,19 +10,23 @@ def rounded(value: str, decimals: int = 0) -> str:
 
 
 def even_rounded(value: str, decimals: int = 0) -> str:
+    """Round with halves going to the even neighbour."""
     return f"round_even(({value})::DOUBLE, {decimals})"
 
 
 def trimmed(text: str) -> str:
+    """The text without outer Unicode white space."""
     return rf"regexp_replace({text}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
 
 
 def number(text: str) -> str:
+    """The text as a number if it is a plain decimal one, else null."""
     plain = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     return f"try_cast(regexp_extract({trimmed(text)}, '^{plain}$') AS DOUBLE)"
 
 
 def date_in_name(name: str) -> str:
+    """The first eight consecutive digits as a date, else null."""
     return rf"try_strptime(regexp_extract({name}, '\d{{8}}'), '%Y%m%d')::DATE"
 
 
@@ -32,6 +36,7 @@ def json_object(text: str) -> str:
 
 
 def utc(text: str) -> str:
+    """ISO 8601 text as a zoneless UTC timestamp."""
     return f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
 
 

@@ -20,12 +20,16 @@ def trim(text: Column) -> Column:
 
 
 def strip_byte_order_mark(text: Column) -> Column:
+    """Remove the mark that some programs put before the first line of a file."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def first_int(text: Column, pattern: str, group: int = 0) -> Column:
-    """The first match of ``pattern`` as an int; null if there is none or it doesn't fit."""
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def first_match(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of the first match of ``pattern``; null if there is none.
+
+    ``regexp_extract`` alone gives '' then, and each failing cast of that costs an exception.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def to_double(text: Column) -> Column:
@@ -37,13 +41,12 @@ def to_double(text: Column) -> Column:
 
 def to_long(text: Column) -> Column:
     """A plain decimal number with its fraction cut off, exact even beyond 2**53."""
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("decimal(38,18)").try_cast("long"))
+    return first_match(trim(text), _DECIMAL).try_cast("decimal(38,18)").try_cast("long")
 
 
 def date_in_name(name: Column) -> Column:
     """The first eight consecutive digits of a file name as a date; null if they are none."""
-    digits = F.regexp_extract(name, "[0-9]{8}", 0)
+    digits = first_match(name, "[0-9]{8}")
     return F.regexp_replace(digits, "(?!0000)(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 

@@ -24,6 +24,7 @@ def city_trends(history: DataFrame) -> DataFrame:
 
 
 def city_trend(history: DataFrame, city: str = MAIN_CITY) -> DataFrame:
+    """The ``city_trends`` of one city."""
     return city_trends(in_city(history, city)).drop("city")
 
 

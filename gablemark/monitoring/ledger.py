@@ -20,6 +20,7 @@ from gablemark.functions.text import strip_byte_order_mark, trim
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import checkpoint, scratch_table, with_costly_column
 from gablemark.operators.ordering import running_totals
+from gablemark.operators.sizes import on_all_cores
 from gablemark.sources import files
 from gablemark.sources.lines import read_log_lines
 
@@ -98,7 +99,7 @@ def latest_random_run(lines: DataFrame, feature_set: str) -> DataFrame:
 def _runs(lines: DataFrame) -> DataFrame:
     """The lines that are one complete JSON object."""
     run = json_object(trim(strip_byte_order_mark(F.col("line_text"))), _RUN_SCHEMA)
-    readable = with_costly_column(lines, "run", run).dropna(subset="run")
+    readable = with_costly_column(on_all_cores(lines, "line_no"), "run", run).dropna(subset="run")
     return readable.select("deployment", "line_no", "run.*").withColumnRenamed("holdout_mae", "mae")
 
 

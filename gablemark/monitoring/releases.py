@@ -10,6 +10,7 @@ from gablemark.market.catalog import Analyses
 from gablemark.monitoring.gate import gate_releases
 from gablemark.operators.joins import only_row
 from gablemark.operators.lineage import with_costly_column
+from gablemark.operators.sizes import on_all_cores
 
 _METADATA_SCHEMA = (
     "model_version string, exp_id string, trained_at string, feature_cols array<string>, "
@@ -30,7 +31,7 @@ def release_catalog(releases: DataFrame) -> DataFrame:
             "te_maps": ~uses_encodings | F.array_contains("artifacts", "te_maps"),
         }
     )
-    return with_costly_column(releases, "meta", metadata).select(
+    return with_costly_column(on_all_cores(releases, "release_id"), "meta", metadata).select(
         "release_id",
         "deployment",
         "meta.model_version",

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.numbers import even_rounded
 from gablemark.operators.joins import only_row
-from gablemark.operators.quantiles import (
-    at_level,
-    exact_quantiles,
-    sketched_quantiles,
-    upper_median,
-)
+from gablemark.operators.quantiles import exact_quantiles, sketched_quantiles, upper_median
 from gablemark.operators.ranking import top_rows
 from gablemark.sources import schemas
 

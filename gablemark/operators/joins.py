@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.operators.lineage import scratch_table
+from gablemark.operators.sizes import fits_broadcast
 
 _SALTS_PER_PARTITION = 4
 
@@ -25,19 +26,13 @@ def lookup(
     out and measured first. If it really is, the join is shuffled with its hot keys salted by
     ``spread_by``, a column that varies among the rows of one key.
     """
-    if not _fits_broadcast(table):
+    if not fits_broadcast(table):
         table = scratch_table(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, on, spread_by, how)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(size) <= limit
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str
 ) -> DataFrame:

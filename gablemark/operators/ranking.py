@@ -19,6 +19,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(rows, by, order, 1, "_rank").drop("_rank")
 
 

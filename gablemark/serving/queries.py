@@ -7,7 +7,6 @@ from gablemark.market.catalog import LISTING_COLUMNS, Analyses, export_cache
 from gablemark.market.profiles import typical_homes
 from gablemark.monitoring.ledger import Ledger
 from gablemark.operators.lineage import scratch_table
-from gablemark.operators.unions import union_all
 from gablemark.serving import comparables, estimates, explanations, requests
 from gablemark.serving.market import SERVING_ANALYSES, Market
 from gablemark.session import concurrently, scratch_folder
@@ -16,7 +15,6 @@ from gablemark.sources.tables import read_table
 from gablemark.valuation import training
 from gablemark.valuation.encodings import Encodings
 from gablemark.valuation.features import feature_matrix
-from gablemark.valuation.split import modelled_listings
 from gablemark.warehouse.state import Warehouse
 
 
@@ -24,13 +22,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status and violations. Accepted and rejected ones are stored apart."""
     districts = requests.known_districts(_listings(spark, data_dir))
     validated = requests.validate(_requests(spark, data_dir), districts)
-    tables = {
-        "accepted": validated.where(F.col("status") == "ok"),
-        "rejected": requests.rejected(validated),
-    }
-    stored = Store(spark, scratch_folder(spark, "requests")).replace_all(tables)
-    columns = ["request_id", "status", "violations", *requests.FORM_DEFAULTS]
-    return union_all(stored.values()).select(*columns)
+    store = Store(spark, scratch_folder(spark, "requests"))
+    stored = store.replace("requests", validated, partition_by=["status"])
+    return stored.select("request_id", "status", "violations", *requests.FORM_DEFAULTS)
 
 
 def request_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +57,15 @@ def sample_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted requests as the features that training uses."""
-    listings = modelled_listings(_listings(spark, data_dir))
-    encodings, districts = concurrently(
+    listings = training.training_table(Warehouse.from_tables(spark, data_dir))
+    encodings, accepted = concurrently(
         spark,
         [
             lambda: Encodings.fit(listings.where(~F.col("is_holdout"))),
-            lambda: requests.known_districts(listings),
+            lambda: _accepted(spark, data_dir, requests.known_districts(listings)),
         ],
     )
-    return feature_matrix(_accepted(spark, data_dir, districts), encodings, keep=["request_id"])
+    return feature_matrix(accepted, encodings, keep=["request_id"])
 
 
 def attribution_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +76,7 @@ def attribution_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each factor moves each accepted request from its district's typical home."""
-    warehouse, trains = Warehouse.from_tables(spark, data_dir), ~F.col("is_holdout")
+    warehouse, trains = _stored_warehouse(spark, data_dir), ~F.col("is_holdout")
     model, typical = concurrently(
         spark,
         [
@@ -96,9 +90,7 @@ def explain_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, logged answer to each accepted request, from a newly trained and saved model."""
-    columns = [*LISTING_COLUMNS, *training.LISTING_COLUMNS]
-    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_listings(columns)
-    site = scratch_folder(spark, "service")
+    warehouse, site = _stored_warehouse(spark, data_dir), scratch_folder(spark, "service")
     model, ledger = f"{site}/model", Ledger(spark, f"{site}/ledger")
     training.train_model(warehouse, "valuation", model, ledger, with_cv=False)
     answers = estimates.answer_requests(
@@ -115,5 +107,10 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.from_tables(spark, data_dir).main_city_listings
 
 
+def _stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    columns = [*LISTING_COLUMNS, *training.LISTING_COLUMNS]
+    return Warehouse.from_tables(spark, data_dir).with_stored_listings(columns)
+
+
 def _accepted(spark: SparkSession, data_dir: str, districts: DataFrame) -> DataFrame:
     return requests.accepted(requests.validate(_requests(spark, data_dir), districts))

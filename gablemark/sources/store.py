@@ -36,14 +36,9 @@ class Version:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as stored.
-
-        A partitioned table is rebalanced first: small partitions become one file each, and large
-        ones are split over many tasks.
-        """
+        """Write a table and return it as stored."""
         path = f"{self.path}/{table}"
-        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        laid_out.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -94,10 +89,10 @@ class Store:
             raise RuntimeError(f"another job has published version {number} of {self.location}")
         files.create_text(self.spark, f"{self._markers}/{name}")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish one table in place of what the location held, and return it as stored."""
         with self.publish(full=True) as version:
-            return version.write(table, rows)
+            return version.write(table, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` for several tables that belong together."""

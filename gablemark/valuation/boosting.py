@@ -7,22 +7,19 @@ result is an ordinary ``GBTRegressionModel``. Spark has no quantile loss, so tha
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.digests import seeded_number
 from gablemark.operators.lineage import checkpoint, observed
 from gablemark.operators.quantiles import at_level, exact_quantiles
 from gablemark.session import concurrently
+from gablemark.valuation.forests import ForestLearner, join_forests
 
 # A tree keeps a bin per category at every node, so it can't take a feature with more than these.
 MAX_CATEGORIES = 1024
@@ -123,7 +120,7 @@ def boost(examples: Examples, settings: TreeSettings) -> GBTRegressionModel:
         if loss >= best_loss * (1 - settings.tolerance):
             break
         best_loss = loss
-    return _ensemble(rows.sparkSession, steps, settings.learning_rate)
+    return join_forests(rows.sparkSession, steps, settings.learning_rate)
 
 
 def fit_residual_quantiles(
@@ -149,7 +146,7 @@ def fit_residual_quantiles(
         sparsity = (overall[f"above_{name}"] - overall[f"below_{name}"]) / (2 * _DENSITY_REACH)
         target = start + sparsity * (levels[name] - (residual <= start).cast("int"))
         forest = _grow(rows, target, _QUANTILE_TREES, examples.bins, _SEED)
-        return _ensemble(spark, [forest], 1 / _QUANTILE_TREES.trees_per_step)
+        return join_forests(spark, [forest], 1 / _QUANTILE_TREES.trees_per_step)
 
     fitted = concurrently(spark, [partial(fit_level, name) for name in levels])
     return dict(zip(levels, fitted, strict=True))
@@ -158,7 +155,7 @@ def fit_residual_quantiles(
 def _grow(
     rows: DataFrame, target: Column, settings: TreeSettings, bins: int, seed: int
 ) -> RandomForestRegressionModel:
-    learner = RandomForestRegressor(
+    learner = ForestLearner(
         numTrees=settings.trees_per_step,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
@@ -169,18 +166,3 @@ def _grow(
         seed=seed,
     )
     return learner.fit(rows.select("features", target.alias("label")))
-
-
-def _ensemble(
-    spark: SparkSession, steps: Sequence[RandomForestRegressionModel], weight: float
-) -> GBTRegressionModel:
-    """Join the trees of all steps into one model. Only Spark's JVM API has this constructor."""
-    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    regression, per_step = jvm.org.apache.spark.ml.regression, steps[0].getNumTrees
-    trees = new_array(regression.DecisionTreeRegressionModel, len(steps) * per_step)
-    for step_no, forest in enumerate(steps):
-        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, step_no * per_step, per_step)
-    weights = new_array(jvm.double, len(trees))
-    jvm.java.util.Arrays.fill(weights, float(weight))
-    uid, n_features = f"boosted_{steps[0].uid}", steps[0].numFeatures
-    return GBTRegressionModel(regression.GBTRegressionModel(uid, trees, weights, n_features))

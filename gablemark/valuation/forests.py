@@ -1,0 +1,54 @@
+"""Spark ML's random forests as the steps of a boosted model.
+
+Joining trees into one model takes a constructor that only Spark's JVM API has. All that reaches
+below PySpark's own API for it is kept here.
+"""
+
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import SparkSession
+
+
+class _WithoutTreeWrappers:
+    """PySpark wraps every tree of a new model in Python, at fifty calls to the JVM each.
+
+    Nothing here looks at single trees, and fits that run side by side would queue for those calls.
+    """
+
+    trees = None
+
+
+class _Forest(_WithoutTreeWrappers, RandomForestRegressionModel):
+    pass
+
+
+class _Ensemble(_WithoutTreeWrappers, GBTRegressionModel):
+    pass
+
+
+class ForestLearner(RandomForestRegressor):
+    """A ``RandomForestRegressor`` that is cheap to fit many times over."""
+
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return _Forest(java_model)
+
+
+def join_forests(
+    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], weight: float
+) -> GBTRegressionModel:
+    """One model that adds up the trees of equally large forests, each times the ``weight``."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression, size = jvm.org.apache.spark.ml.regression, forests[0].getNumTrees
+    trees = new_array(regression.DecisionTreeRegressionModel, len(forests) * size)
+    for index, forest in enumerate(forests):
+        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, index * size, size)
+    weights = new_array(jvm.double, len(trees))
+    jvm.java.util.Arrays.fill(weights, float(weight))
+    uid, n_features = f"boosted_{forests[0].uid}", forests[0].numFeatures
+    return _Ensemble(regression.GBTRegressionModel(uid, trees, weights, n_features))

@@ -102,9 +102,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_listings_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current listing's calibrated price interval, from a model loaded from its files."""
-    warehouse, location = Warehouse.from_tables(spark, data_dir), scratch_folder(spark, "model")
-    training.train_model(warehouse, "valuation", location, _new_ledger(spark), with_cv=False)
-    priced = BoostedModel.load(spark, location).price(_listings(spark, data_dir))
+    listings = training.training_table(Warehouse.from_tables(spark, data_dir))
+    location = scratch_folder(spark, "model")
+    run = training.run_training(listings, training.VALUATION, "valuation", with_cv=False)
+    training.publish_run(run, location, _new_ledger(spark))
+    priced = BoostedModel.load(spark, location).price(listings)
     return priced.select("hhid", "unit_price", "is_holdout", "p10", "p50", "p90")
 
 

@@ -16,6 +16,7 @@ STATE_COLUMNS = ["city", *schemas.column_names(schemas.HOME)]
 
 
 def in_city(rows: DataFrame, city: str = MAIN_CITY) -> DataFrame:
+    """The rows of one city, by default the modelled one."""
     return rows.where(F.col("city") == city)
 
 

@@ -16,15 +16,12 @@ from tests.odd_tables import ODD_TABLES
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        )
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         # No result may depend on the session's time zone, so the tests don't run in UTC.
@@ -78,6 +75,11 @@ def market_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("market"), MARKET_TABLES)
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request) -> str:
     """The sample tables, and then the small ones full of edge cases."""

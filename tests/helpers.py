@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gablemark.session import concurrently
 from gablemark.sources import schemas
 
 
@@ -70,6 +73,23 @@ def each_with_its_sql(pairs: Mapping[Callable, str]):
     return pytest.mark.parametrize(("query", "statement"), list(pairs.items()), ids=names)
 
 
+def assert_matches_sql(
+    spark: SparkSession, query: Callable, statement: str, data_dirs: Mapping[str, str]
+) -> None:
+    """The query gives the rows of its SQL on each data folder, by a plan that can be scaled."""
+
+    def check(name: str) -> None:
+        try:
+            result = query(spark, data_dirs[name])
+            assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
+            assert_same_rows(result, run_sql(statement, data_dirs[name]))
+        except Exception as failure:
+            failure.add_note(f"on the {name} tables")
+            raise
+
+    concurrently(spark, [partial(check, name) for name in data_dirs])
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns and rows in any order. Doubles may differ in their last few digits."""
     actual, expected = [

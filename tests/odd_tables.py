@@ -32,7 +32,7 @@ _SOURCE_FILES = [
 
 _CSV_FILES = {
     "bj__export__20250101__1.csv": [
-        "﻿,hhid,unit_price,total_price,hourseSize,hourseType,area,position,title",
+        "\ufeff,hhid,unit_price,total_price,hourseSize,hourseType,area,position,title",
         '0,1.0,50000,400,80,2室1厅,朝阳区,柳岸,"a, ""b""\nc"',
         "1,1,51000,408,80,2室1厅,朝阳区,柳岸,repeat",
         "2,2.9,60000,480,80,3室,柳岸,柳岸, spaced ",
@@ -58,12 +58,12 @@ _RAW = [
             scraped(1, unit_price="4999"),
             scraped(1),
             scraped(None),
-            scraped(2, unit_price=" 5e3　", hourse_size="+10.", total_price=".5"),
+            scraped(2, unit_price=" 5e3\u3000", hourse_size="+10.", total_price=".5"),
             scraped(3, unit_price="250000", hourse_size="800", hourse_type="10室"),
             scraped(4, unit_price="NaN", hourse_size="80㎡", hourse_type="11室", area=" "),
             scraped(5, total_price="0", hourse_type="99999999999室1厅", level_text=None),
             scraped(6, area="海淀", level_text="顶层（共30层）", direction="东南 北"),
-            scraped(7, area="柳岸", community="湖心苑", build_time="板楼", fitment=" 精装"),
+            scraped(7, area="柳岸", community="湖心苑", build_time="板楼", fitment="\u00a0精装"),
             scraped(8, area="湖心苑", position_name=None, community=" 湖心苑", title=" "),
             scraped(9, area="区", position_name="孤岛", community=None, direction=None),
             scraped(10, area="西城", position_name="", level_text="共6层 板楼"),
@@ -140,8 +140,8 @@ _LEGACY_LINES = [
 ]
 
 _LEDGER_LINES = [
-    '﻿{"exp_id": "a", "split": "time", "holdout_mae": 8000}',
-    {"exp_id": "b", "features": "full+te", "holdout_mae": 6000.5, "ts": "2025-01-02T03:04:05-05:00"},
+    '\ufeff{"exp_id": "a", "split": "time", "holdout_mae": 8000}',
+    {"exp_id": "b", "features": "full+te", "holdout_mae": 60.5, "ts": "2025-01-02T03:04:05-05:00"},
     {"exp_id": "c", "features": "full", "split": "random", "holdout_mae": 7000},
     {"exp_id": "d", "features": "full+te", "split": "time", "holdout_mae": 9000},
     '{"exp_id": "e", "features": "full+te", "holdout_mae": 1',

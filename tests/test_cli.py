@@ -43,7 +43,8 @@ def test_from_crawl_files_to_estimates_and_reports(run, tmp_path, model_location
     assert run("sql", warehouse, statement, "--bind", "name=海淀") == [{"hhid": 2}]
 
     forms = tmp_path / "forms.csv"
-    forms.write_text("request_id,ts,district,rooms,halls,area_sqm\n7,2025-01-01 10:00:00,海淀,2,1,80\n")
+    header = "request_id,ts,district,rooms,halls,area_sqm"
+    forms.write_text(f"{header}\n7,2025-01-01 10:00:00,海淀,2,1,80\n", encoding="utf-8")
     options = ["--model", model_location, "--log", log, "--warehouse", warehouse]
     [estimate] = run("estimate", forms, tmp_path / "answers", *options)
     assert estimate["p10"] < estimate["p50"] < estimate["p90"]

@@ -8,7 +8,7 @@ from gablemark.evaluation import calibration, error_report, metrics, queries, sq
 from gablemark.sources import schemas
 from gablemark.sources.tables import read_table
 from gablemark.warehouse.state import Warehouse
-from tests.helpers import assert_same_rows, each_with_its_sql, keyed, records, run_sql, table
+from tests.helpers import assert_matches_sql, each_with_its_sql, keyed, records, table
 
 
 @each_with_its_sql(
@@ -21,8 +21,8 @@ from tests.helpers import assert_same_rows, each_with_its_sql, keyed, records, r
         queries.error_analysis_report: sql.ERROR_ANALYSIS_REPORT,
     }
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+def test_query_matches_its_sql(spark, data_dirs, query, statement):
+    assert_matches_sql(spark, query, statement, data_dirs)
 
 
 @pytest.mark.parametrize("half_width", [200.0, 4_000.0])
@@ -30,7 +30,8 @@ def test_calibration_brings_narrow_and_wide_intervals_to_80_percent(spark, half_
     draw = random.Random(4)
     interval = {"y_pred": 50_000.0, "p10": 50_000 - half_width, "p90": 50_000 + half_width}
     rows = [{"hhid": n, "y_true": draw.gauss(50_000, 1_000), **interval} for n in range(4_001)]
-    found = calibration.conformal_calibration(table(spark, schemas.HOLDOUT_PREDICTIONS, rows)).first()
+    predictions = table(spark, schemas.HOLDOUT_PREDICTIONS, rows)
+    found = calibration.conformal_calibration(predictions).first()
     assert (found.n_calibration, found.n_evaluation) == (2_000, 2_001)
     assert abs(found.coverage_before - 0.8) > 0.15
     assert found.coverage_after == pytest.approx(0.8, abs=0.03)
@@ -48,8 +49,9 @@ def test_fold_metrics_end_with_their_mean_and_population_spread(spark):
     rows = [{"fold": fold, "y_true": 10.0, "y_pred": 10 + error} for fold, error in errors]
     predictions = table(spark, "fold int, y_true double, y_pred double", rows)
     folds = keyed(metrics.fold_metrics(predictions), "fold")
-    found = {name: (row["n"], row["mae"], row["r2"]) for name, row in folds.items()}
-    assert found == {"0": (2, 2, None), "1": (1, 6, None), "mean": (3, 4, None), "std": (3, 2, None)}
+    found = {name: (row["n"], row["mae"]) for name, row in folds.items()}
+    assert found == {"0": (2, 2), "1": (1, 6), "mean": (3, 4), "std": (3, 2)}
+    assert {row["r2"] for row in folds.values()} == {None}
 
 
 def test_the_report_lists_each_dimension_worst_first(spark, sample_dir, tmp_path):
@@ -63,8 +65,3 @@ def test_the_report_lists_each_dimension_worst_first(spark, sample_dir, tmp_path
     n = report["overall"].first().n
     assert sum(row["n"] for row in records(report["residual_histogram"])) == n
     assert report["sample"].count() == n
-
-
-def test_the_report_of_no_predictions_has_its_overall_row(spark, empty_dir):
-    report = queries.error_analysis_report(spark, empty_dir)
-    assert report.collect() == [("overall", "all", 0, None, None, None, None)]

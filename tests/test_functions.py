@@ -24,7 +24,7 @@ def csv_values(record):
 
 
 EXAMPLES = {
-    "trim": (text.trim, {"　 a b\t ": "a b", " ": "", None: None}),
+    "trim": (text.trim, {"\u3000 a b\t\u00a0": "a b", " ": "", None: None}),
     "to_double": (
         text.to_double,
         {" 1.5e3 ": 1500.0, "-.5": -0.5, "7.": 7.0, "NaN": None, "1d": None, "52,300": None,

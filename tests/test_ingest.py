@@ -8,7 +8,15 @@ from gablemark.ingest import cleaning, manifest, queries, sql
 from gablemark.ingest.repair import repair_districts
 from gablemark.sources import schemas
 from gablemark.sources.tables import read_table
-from tests.helpers import assert_same_rows, each_with_its_sql, keyed, records, run_sql, table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    each_with_its_sql,
+    keyed,
+    records,
+    run_sql,
+    table,
+)
 from tests.rows import crawl, scraped, sighting
 
 
@@ -25,8 +33,8 @@ from tests.rows import crawl, scraped, sighting
         queries.repair_districts: sql.REPAIR_DISTRICTS,
     }
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+def test_query_matches_its_sql(spark, data_dirs, query, statement):
+    assert_matches_sql(spark, query, statement, data_dirs)
 
 
 def test_an_upstream_folder_is_listed_by_city(spark, tmp_path):
@@ -62,11 +70,12 @@ def test_a_valid_repeat_does_not_replace_an_invalid_first_row(spark):
     assert rejected[3]["reasons"] == ["duplicate"]
 
 
-def test_clean_and_rejected_hold_each_raw_row_once(spark, odd_dir):
+def test_a_load_accounts_for_each_raw_row_once(spark, odd_dir):
     raw = read_table(spark, odd_dir, "listings_raw")
-    kept, rejected = map(records, cleaning.clean_and_rejected(raw))
-    assert_same_rows(kept, cleaning.clean(raw))
-    assert len(kept) + len(rejected) == raw.count()
+    cleaned = cleaning.clean_with_accounts(raw)
+    assert_same_rows(cleaned.listings, run_sql(sql.CLEAN_SNAPSHOTS, odd_dir))
+    assert_same_rows(cleaned.load_stats, run_sql(sql.SNAPSHOT_LOAD_STATS, odd_dir))
+    assert cleaned.listings.count() + cleaned.rejected.count() == raw.count()
 
 
 def test_only_required_columns_are_required(spark):
@@ -86,7 +95,8 @@ def test_repairs_travel_along_shared_names(spark, until_stable, n_repaired):
     elsewhere = sighting(9, city="sh", district="?", bizcircle="a")
     repair = repair_districts(table(spark, schemas.HISTORY, [*listings, elsewhere]), until_stable)
 
-    found = {n: (r["district"], r["repair_round"]) for n, r in keyed(repair.listings, "hhid").items()}
+    repaired = keyed(repair.listings, "hhid")
+    found = {n: (row["district"], row["repair_round"]) for n, row in repaired.items()}
     expected = {n: ("海淀", n) if n <= n_repaired else ("其他", None) for n in range(len(chain))}
     assert found == expected | {9: ("?", 0)}
     assert (repair.n_repaired, repair.n_unresolved) == (n_repaired, 5 - n_repaired)
@@ -95,9 +105,9 @@ def test_repairs_travel_along_shared_names(spark, until_stable, n_repaired):
 def test_the_first_two_rounds_until_stable_are_the_plain_repair(spark, odd_dir):
     rounds = {"bizcircle": 1, "community": 2}
     expected = [
-        {"hhid": row["hhid"], "district": row["district"], "repair_round": rounds[row["repaired_by"]]}
+        (row["source_file"], row["hhid"], row["district"], rounds[row["repaired_by"]])
         for row in run_sql(sql.REPAIR_DISTRICTS, odd_dir)
         if row["repaired_by"] in rounds
     ]
     repaired = queries.repair_districts_until_stable(spark, odd_dir)
-    assert_same_rows(repaired.where("repair_round IN (1, 2)").drop("source_file"), expected)
+    assert sorted(repaired.where("repair_round IN (1, 2)").collect()) == sorted(expected)

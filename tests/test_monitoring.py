@@ -8,8 +8,8 @@ from gablemark.monitoring import drift, gate, ledger, queries, sql, usage
 from gablemark.monitoring.prediction_log import PredictionLog
 from gablemark.sources import schemas
 from tests.helpers import (
+    assert_matches_sql,
     assert_near_quantile,
-    assert_same_rows,
     each_with_its_sql,
     records,
     run_sql,
@@ -34,8 +34,8 @@ from tests.rows import log_lines, numbered, prediction, release
         queries.deployment_health: sql.DEPLOYMENT_HEALTH,
     }
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+def test_query_matches_its_sql(spark, data_dirs, query, statement):
+    assert_matches_sql(spark, query, statement, data_dirs)
 
 
 def test_sketched_interval_widths_are_close_in_rank(spark, data_dir):
@@ -74,11 +74,6 @@ def test_a_district_that_nobody_asks_about_counts_as_drift(spark, tmp_path):
     assert found == (40, 1, 15.0, 2, 0.0006, 0)
 
 
-def test_the_drift_report_of_nothing_is_no_failure(spark, empty_dir):
-    summary = queries.drift_report(spark, empty_dir)
-    assert summary.collect() == [(0, 0, 0, 0, None, None, None, False, 0, None, 0)]
-
-
 def test_the_ledger_keeps_runs_in_the_order_recorded(spark, tmp_path):
     runs = ledger.Ledger(spark, str(tmp_path))
     for exp_id, mae in [("z", 200.0), ("m", None), ("a", 150.0)]:
@@ -90,7 +85,8 @@ def test_the_ledger_keeps_runs_in_the_order_recorded(spark, tmp_path):
 def test_long_histories_are_gated_as_if_one_by_one(spark):
     draw = random.Random(5)
     releases, expected, baselines = [], [], {}
-    for release_id in sorted(draw.sample(range(-50_000, 1_500_000), 2_500) + list(range(-90_000, -88_000))):
+    dense, sparse = range(-90_000, -88_000), draw.sample(range(-50_000, 1_500_000), 2_500)
+    for release_id in sorted([*dense, *sparse]):
         deployment = "busy" if draw.random() < 0.9 else f"quiet {draw.randrange(9)}"
         mae = draw.choices([draw.uniform(900, 1_100), None, 0.0], [998, 1, 1])[0]
         readable = draw.random() < 0.95
@@ -98,11 +94,12 @@ def test_long_histories_are_gated_as_if_one_by_one(spark):
         releases.append(release(deployment, mae, release_id=release_id, **unreadable))
         baseline_id, old_mae = baselines.get(deployment, (None, None))
         passed = readable and not (mae and old_mae and mae / old_mae - 1 > gate.TOLERANCE)
-        expected.append({"release_id": release_id, "baseline_release_id": baseline_id, "passed": passed})
+        expected.append((release_id, baseline_id, passed))
         if passed:
             baselines[deployment] = (release_id, mae)
     verdicts = gate.gate_releases(table(spark, schemas.RELEASES, releases))
-    assert_same_rows(verdicts.select(*expected[0]), expected)
+    found = verdicts.select("release_id", "baseline_release_id", "passed")
+    assert sorted(found.collect()) == expected
 
 
 def test_the_tolerance_itself_still_passes(spark):

@@ -14,6 +14,7 @@ from gablemark.operators.joins import lookup, only_row
 from gablemark.operators.nearest import nearest_neighbours
 from gablemark.operators.ordering import magnitude_block, running_totals, with_position
 from gablemark.operators.ranking import top_per_group
+from gablemark.operators.sizes import on_all_cores
 from gablemark.operators.votes import elect_labels
 from tests.helpers import assert_same_rows, evaluate, keyed, physical_plan, records, table
 
@@ -45,10 +46,20 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, labels, no_broadcast, set_c
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "16")
     joined = lookup(skewed, labels, ["key"], spread_by="id")
-    tasks = Counter(row["task"] for row in records(joined.withColumn("task", F.spark_partition_id())))
+    tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "label").collect())
     assert max(tasks.values()) < 0.2 * tasks.total()
 
 
+def test_only_an_input_that_would_leave_cores_idle_is_shuffled(spark):
+    def is_shuffled(megabytes: float) -> bool:
+        rows = spark.range(int(megabytes * 2**20 / 8), numPartitions=1)
+        return "Exchange" in physical_plan(on_all_cores(rows, "id"))
+
+    assert is_shuffled(2) == (spark.sparkContext.defaultParallelism > 2)
+    assert not is_shuffled(0.1)
+    assert not is_shuffled(10_000)
+
+
 def test_only_row_of_an_empty_summary_is_null(spark):
     assert spark.range(1).select(only_row(spark.range(0))).first()[0] is None
 

@@ -16,7 +16,15 @@ from gablemark.valuation import boosting, queries, sql, studies, training
 from gablemark.valuation.model import BoostedModel, read_metadata
 from gablemark.valuation.split import TimeSplit
 from gablemark.valuation.training import Recipe
-from tests.helpers import assert_same_rows, each_with_its_sql, keyed, records, run_sql, table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    each_with_its_sql,
+    keyed,
+    records,
+    run_sql,
+    table,
+)
 from tests.made_up_market import QUICK_TREES, QUICK_VALUATION, homes
 
 ONE_STEP = replace(QUICK_TREES, max_trees=10)
@@ -31,8 +39,8 @@ ONE_STEP = replace(QUICK_TREES, max_trees=10)
         queries.training_feature_matrix: sql.TRAINING_FEATURE_MATRIX,
     }
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+def test_query_matches_its_sql(spark, data_dirs, query, statement):
+    assert_matches_sql(spark, query, statement, data_dirs)
 
 
 def test_features_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, no_broadcast):

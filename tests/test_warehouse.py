@@ -7,7 +7,15 @@ from gablemark.sources.store import Store
 from gablemark.warehouse import loading, queries, sql
 from gablemark.warehouse.listings import current_listings
 from gablemark.warehouse.state import Warehouse
-from tests.helpers import assert_same_rows, each_with_its_sql, keyed, records, run_sql, table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    each_with_its_sql,
+    keyed,
+    records,
+    run_sql,
+    table,
+)
 from tests.rows import crawl, numbered, scraped, sighting, write_crawl
 
 
@@ -21,8 +29,8 @@ from tests.rows import crawl, numbered, scraped, sighting, write_crawl
         queries.data_freshness: sql.DATA_FRESHNESS,
     }
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+def test_query_matches_its_sql(spark, data_dirs, query, statement):
+    assert_matches_sql(spark, query, statement, data_dirs)
 
 
 def test_estimated_coverage_is_close_to_the_exact_counts(spark, data_dir):
