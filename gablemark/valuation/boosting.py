@@ -1,42 +1,47 @@
-"""Gradient boosting on Spark ML's distributed trees, several trees at a time.
+"""Gradient boosting as passes over distributed rows, for any number of models at once.
 
-``GBTRegressor`` scans the data once per level of every tree, and at a small learning rate
-neighbouring trees see almost the same residuals. Here each boosting step is a small random forest:
-its trees share their scans and their residuals, and differ in the rows and features they draw. The
-result is an ordinary ``GBTRegressionModel``. Spark has no quantile loss, so that is added too.
+In a pass, each task sums its rows' gradients into a histogram per tree. The histograms are shuffled
+to their tree, added up and turned into its next level. Only those levels reach the application.
+
+Spark's ``GBTRegressor`` would need thousands of passes per model, and has no quantile loss and no
+limit on leaves. Here some twenty passes do, for three reasons. A node splits several ways, so three
+levels give a hundred leaves. At a small learning rate neighbouring trees see almost the same
+residuals, so a step grows several together, each on its own draws of the features. And all folds or
+settings of a study share their passes.
 """
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.digests import seeded_number
 from gablemark.operators.lineage import checkpoint, observed
 from gablemark.operators.quantiles import at_level, exact_quantiles
-from gablemark.session import concurrently
-from gablemark.valuation.forests import ForestLearner, join_forests
-
-# A tree keeps a bin per category at every node, so it can't take a feature with more than these.
+from gablemark.operators.unions import union_all
+from gablemark.valuation.blocks import BLOCK_SCHEMA, Examples
+from gablemark.valuation.trees import (
+    LEVEL_SCHEMA,
+    Feature,
+    Level,
+    Loss,
+    Tree,
+    best_level,
+    histogram,
+    predict,
+    read_blocks,
+)
+
+# A histogram has a cell per category at every node, so a feature can't have more than these.
 MAX_CATEGORIES = 1024
 
-_MIN_BINS = 128
-_ROW_SHARE = 0.9
 _FEATURE_SHARE = 0.5
 _SEED = 42
 
-# One row in ten grows no trees and tells when to stop, if there are enough to spare them.
-_VALIDATE_ONE_IN = 10
-_MIN_ROWS_TO_VALIDATE = 200
-
-# Every task sends a full set of histograms per tree level, which costs as much as this many rows.
-_ROWS_PER_HISTOGRAM_SET = 5_000
-_MAX_ROWS_PER_TASK = 2_000_000
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -47,122 +52,206 @@ class TreeSettings:
     learning_rate: float = 0.05
     min_leaf_rows: int = 40
     max_trees: int = 600
+    # How many features can interact in a tree. Each costs a pass per step.
+    depth: int = 3
     # Boosting ends with the first step that lowers the validation error by less than this share.
     tolerance: float = 0.01
 
-    @property
-    def depth(self) -> int:
-        """Spark limits depth, not leaves: this is the deepest that can't exceed ``num_leaves``."""
-        return int(math.log2(self.num_leaves))
+    def __post_init__(self) -> None:
+        for name in ("num_leaves", "learning_rate", "min_leaf_rows", "max_trees", "depth"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be above 0")
 
     @property
     def trees_per_step(self) -> int:
         """As many trees as can aim at the same residuals without overshooting them together."""
-        return max(1, min(int(0.5 / self.learning_rate), self.max_trees))
+        return max(1, int(0.5 / self.learning_rate))
+
+    def fan_out(self, tree: Tree) -> int:
+        """How many ways each leaf may split next, leaving the later levels as much room."""
+        room = self.num_leaves / (len(tree[-1].value) if tree else 1)
+        return int(round(room ** (1 / (self.depth - len(tree))), 6))
 
 
 # A tail holds a tenth of a leaf's rows, so quantile trees need larger leaves than mean trees do.
-_QUANTILE_TREES = TreeSettings(num_leaves=16, min_leaf_rows=200)
+_QUANTILE_TREES = TreeSettings(num_leaves=16, min_leaf_rows=200, depth=2)
 
 # The density of the residuals at a quantile is measured between the levels this far to each side.
 _DENSITY_REACH = 0.05
 
 
 @dataclass(frozen=True)
-class Examples:
-    """Stored training rows: ``features``, the label as their first ``residual``, ``validates``."""
-
-    rows: DataFrame
-    mean: float
-    bins: int
-
+class Fit:
+    """One model to be fitted."""
 
-def prepare_examples(vectors: DataFrame, label: Column, key: str, n: int, arity: int) -> Examples:
-    """Lay ``n`` rows out by their key, so that they give the same trees on any cluster.
+    examples: Examples
+    settings: TreeSettings
+    loss: Loss
 
-    ``arity`` is the greatest number of categories that one feature has.
-    """
-    tasks = math.ceil(max(math.sqrt(n / _ROWS_PER_HISTOGRAM_SET), n / _MAX_ROWS_PER_TASK))
-    drawn = seeded_number("validation", F.col(key)) % _VALIDATE_ONE_IN == 0
-    validates = drawn & F.lit(n >= _MIN_ROWS_TO_VALIDATE)
-    rows = (
-        vectors.select(key, "features", label.alias("residual"), validates.alias("validates"))
-        .repartition(tasks, key)
-        .sortWithinPartitions(key)
-        .drop(key)
-    )
-    rows, figures = observed(rows, mean=F.round(F.avg("residual"), 6))
-    return Examples(checkpoint(rows), figures.get["mean"], max(_MIN_BINS, arity))
 
+def boost(fits: Sequence[Fit]) -> list[list[Tree]]:
+    """The trees of each fit, whose outputs add up to its prediction. No fit affects another.
 
-def boost(examples: Examples, settings: TreeSettings) -> GBTRegressionModel:
-    """Fit the label by least squares, starting from its mean.
-
-    The residuals are checkpointed after each step, so a lost executor costs one step at most.
+    The residuals are checkpointed after each step, so a lost executor costs one pass at most.
     """
-    residual, validates = F.col("residual"), F.col("validates")
-    square = residual * residual
-    mean_square = F.coalesce(F.avg(F.when(validates, square)), F.avg(square))
-    step_weight = settings.trees_per_step * settings.learning_rate
-    remainder = (residual - step_weight * F.col("prediction")).alias("residual")
-
-    rows, steps, best_loss = examples.rows, [], math.inf
-    for step_no in range(settings.max_trees // settings.trees_per_step):
-        # The model has no intercept, so the first step's leaves carry the starting value.
-        start = 0.0 if steps else examples.mean
-        target = 2 * (residual - start) + start / step_weight
-        forest = _grow(rows.where(~validates), target, settings, examples.bins, _SEED + step_no)
-        rows = forest.transform(rows).select("features", remainder, validates)
-        rows, figures = observed(rows, loss=mean_square)
-        rows, loss = checkpoint(rows), figures.get["loss"]
-        if loss < best_loss:
-            steps.append(forest)
-        if loss >= best_loss * (1 - settings.tolerance):
-            break
-        best_loss = loss
-    return join_forests(rows.sparkSession, steps, settings.learning_rate)
+    blocks, n_tasks = _deal(fits)
+    models: list[list[Tree]] = [[] for _ in fits]
+    running = dict(enumerate(fits))
+    while running:
+        forests = _grow(blocks, n_tasks, running, n_grown=[len(trees) for trees in models])
+        blocks, loss_ratios = _subtract(blocks, running, forests)
+        for no, fit in list(running.items()):
+            if loss_ratios[no] < 1 or not models[no]:
+                models[no] += forests[no]
+            has_stalled = loss_ratios[no] >= 1 - fit.settings.tolerance
+            if has_stalled or len(models[no]) >= fit.settings.max_trees:
+                del running[no]
+    return [_starting_at(fit.loss.start, trees) for fit, trees in zip(fits, models, strict=True)]
 
 
 def fit_residual_quantiles(
-    examples: Examples, point_model: GBTRegressionModel, levels: Mapping[str, float]
-) -> dict[str, GBTRegressionModel]:
+    examples: Examples, point_model: Sequence[Tree], levels: Mapping[str, float]
+) -> dict[str, list[Tree]]:
     """For each named level, trees that predict that quantile of the point model's residual.
 
-    They take one Newton step on the pinball loss from the overall quantile: the mean of its
-    gradient in a leaf, over the density of the residuals there (Firpo, Fortin and Lemieux, 2009).
+    From the overall quantile they take Newton steps on the pinball loss: the mean of its gradient
+    in a leaf, over the density of the residuals (Firpo, Fortin and Lemieux, 2009).
     """
-    spark, residual = examples.rows.sparkSession, F.col("residual")
-    remainder = (residual - F.col("prediction")).alias("residual")
-    rows = checkpoint(point_model.transform(examples.rows).select("features", remainder))
+    fitted = {0: Fit(examples, _QUANTILE_TREES, Loss(start=0.0))}
+    blocks, _ = _subtract(examples.blocks.withColumn("fit", F.lit(0)), fitted, {0: point_model})
+    residuals = replace(examples, blocks=blocks.drop("fit"))
     positions = {
         f"{side}_{name}": at_level(level + shift)
         for name, level in levels.items()
         for side, shift in {"below": -_DENSITY_REACH, "at": 0, "above": _DENSITY_REACH}.items()
     }
-    overall = exact_quantiles(rows, [], residual, positions).first()
+    each = blocks.select(F.explode("residual").alias("residual"))
+    overall = exact_quantiles(each, [], F.col("residual"), positions).first()
 
-    def fit_level(name: str) -> GBTRegressionModel:
-        start = overall[f"at_{name}"]
+    def pinball(name: str) -> Loss:
         sparsity = (overall[f"above_{name}"] - overall[f"below_{name}"]) / (2 * _DENSITY_REACH)
-        target = start + sparsity * (levels[name] - (residual <= start).cast("int"))
-        forest = _grow(rows, target, _QUANTILE_TREES, examples.bins, _SEED)
-        return join_forests(spark, [forest], 1 / _QUANTILE_TREES.trees_per_step)
-
-    fitted = concurrently(spark, [partial(fit_level, name) for name in levels])
-    return dict(zip(levels, fitted, strict=True))
+        return Loss(overall[f"at_{name}"], levels[name], sparsity)
+
+    models = boost([Fit(residuals, _QUANTILE_TREES, pinball(name)) for name in levels])
+    return dict(zip(levels, models, strict=True))
+
+
+def _deal(fits: Sequence[Fit]) -> tuple[DataFrame, int]:
+    """A copy of the blocks for each ``fit``, dealt round so that all tasks have as much to do."""
+    n_parts = [fit.examples.n_parts for fit in fits]
+    cores = fits[0].examples.blocks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(*n_parts, min(sum(n_parts), cores))
+    users = defaultdict(list)
+    for no, fit in enumerate(fits):
+        users[fit.examples].append(no)
+    copies = union_all(
+        examples.blocks.withColumn("fit", F.explode(F.lit(nos))).withColumn(
+            "part", F.spark_partition_id()
+        )
+        for examples, nos in users.items()
+    )
+    first_task = F.lit([0, *accumulate(n_parts)])[F.col("fit")]
+    dealt = copies.repartitionById(n_tasks, (first_task + F.col("part")) % n_tasks)
+    return checkpoint(dealt.drop("part")), n_tasks
 
 
 def _grow(
-    rows: DataFrame, target: Column, settings: TreeSettings, bins: int, seed: int
-) -> RandomForestRegressionModel:
-    learner = ForestLearner(
-        numTrees=settings.trees_per_step,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=bins,
-        bootstrap=False,
-        subsamplingRate=_ROW_SHARE,
-        featureSubsetStrategy=str(_FEATURE_SHARE),
-        seed=seed,
+    blocks: DataFrame, n_tasks: int, fits: Mapping[int, Fit], n_grown: Sequence[int]
+) -> dict[int, list[Tree]]:
+    """Each fit's trees for its next step, one level per pass."""
+    trees: dict[tuple[int, int], Tree] = {
+        (no, tree_no): ()
+        for no, fit in fits.items()
+        for tree_no in range(n_grown[no], fit.settings.max_trees)[: fit.settings.trees_per_step]
+    }
+    for depth in range(max(fit.settings.depth for fit in fits.values())):
+        growing = {key: tree for key, tree in trees.items() if depth < fits[key[0]].settings.depth}
+        drawn = {key: _draw(fits[key[0]].examples.features, key[1], depth) for key in growing}
+        histograms = _histograms(blocks, fits, growing, drawn).repartition(n_tasks, "fit", "tree")
+        for row in _best_levels(histograms, fits, growing, drawn).toArrow().to_pylist():
+            trees[row["fit"], row["tree"]] += (Level.from_row(row),)
+    return {no: [tree for key, tree in trees.items() if key[0] == no] for no in fits}
+
+
+def _draw(features: Sequence[Feature], tree_no: int, depth: int) -> list[Feature]:
+    """The features that one level of one tree may choose from."""
+    shuffled = np.random.default_rng([_SEED, tree_no, depth]).permutation(len(features))
+    return [features[line] for line in shuffled[: max(1, round(len(features) * _FEATURE_SHARE))]]
+
+
+def _histograms(
+    blocks: DataFrame,
+    fits: Mapping[int, Fit],
+    trees: Mapping[tuple[int, int], Tree],
+    drawn: Mapping[tuple[int, int], Sequence[Feature]],
+) -> DataFrame:
+    """One row per task and tree, however many blocks the task has."""
+    losses = {no: fits[no].loss for no, _ in trees}
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for block, bins, residual in read_blocks(batches):
+            tallies = 1 + 1j * losses[block["fit"]].gradient(residual)
+            for key, tree in trees.items():
+                if key[0] == block["fit"]:
+                    sums[key] = sums.get(key, 0) + histogram(tree, drawn[key], bins, tallies)
+        if sums:
+            nos, tree_nos = zip(*sums, strict=True)
+            cells = [cells.tobytes() for cells in sums.values()]
+            yield pa.record_batch({"fit": nos, "tree": tree_nos, "cells": cells})
+
+    training = blocks.where(F.col("fit").isin(list(losses)) & ~F.col("set_aside"))
+    return training.mapInArrow(sum_up, "fit bigint, tree bigint, cells binary")
+
+
+def _best_levels(
+    histograms: DataFrame,
+    fits: Mapping[int, Fit],
+    trees: Mapping[tuple[int, int], Tree],
+    drawn: Mapping[tuple[int, int], Sequence[Feature]],
+) -> DataFrame:
+    """One row per tree. Its histograms are added up as they stream in."""
+    rules = {}
+    for key, tree in trees.items():
+        settings = fits[key[0]].settings
+        rules[key] = (settings.fan_out(tree), settings.min_leaf_rows, settings.learning_rate)
+
+    def choose(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        no, tree_no = key = tuple(part.as_py() for part in group)
+        parts = (part.as_buffer() for batch in batches for part in batch["cells"])
+        cells = sum(np.frombuffer(part, complex) for part in parts)
+        level = best_level(cells, drawn[key], *rules[key])
+        yield pa.RecordBatch.from_pylist([{"fit": no, "tree": tree_no, **level.to_row()}])
+
+    schema = f"fit bigint, tree bigint, {LEVEL_SCHEMA}"
+    return histograms.groupBy("fit", "tree").applyInArrow(choose, schema)
+
+
+def _subtract(
+    blocks: DataFrame, fits: Mapping[int, Fit], forests: Mapping[int, Sequence[Tree]]
+) -> tuple[DataFrame, dict[int, float]]:
+    """Store what the forests leave of the residuals, and say what share of each loss remains."""
+    judges = {no: (fit.loss, fit.examples.validate) for no, fit in fits.items()}
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, bins, residual in read_blocks(batches):
+            left = residual - predict(forests[block["fit"]], bins)
+            loss, validate = judges[block["fit"]]
+            counts = block["set_aside"] == validate
+            losses = {"before": counts * loss.total(residual), "after": counts * loss.total(left)}
+            updated = {**block, "bins": bins.tobytes(), "residual": left, **losses}
+            yield pa.RecordBatch.from_pylist([updated])
+
+    schema = f"fit bigint, {BLOCK_SCHEMA}, before double, after double"
+    ratio = "nvl(try_divide(sum(if(fit = {0}, after, 0)), sum(if(fit = {0}, before, 0))), 1)"
+    updated, ratios = observed(
+        blocks.where(F.col("fit").isin(list(fits))).mapInArrow(subtract, schema),
+        **{f"fit_{no}": F.expr(ratio.format(no)) for no in fits},
     )
-    return learner.fit(rows.select("features", target.alias("label")))
+    return checkpoint(updated.drop("before", "after")), dict(zip(fits, ratios.get.values()))
+
+
+def _starting_at(start: float, trees: Sequence[Tree]) -> list[Tree]:
+    """A model has no intercept, so the leaves of its first tree carry the starting value."""
+    (*upper, last), *others = trees
+    return [(*upper, last._replace(value=last.value + start)), *others]

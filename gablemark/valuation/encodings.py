@@ -18,7 +18,7 @@ from gablemark.sources.tables import small_table
 
 CATEGORICAL = ("district", "bizcircle", "renovation")
 TARGET_ENCODED = ("community", "bizcircle")
-_NAME_COLUMNS = sorted({*CATEGORICAL, *TARGET_ENCODED})
+NAME_COLUMNS = sorted({*CATEGORICAL, *TARGET_ENCODED})
 
 # Values that fewer listings have than this share the category RARE.
 MIN_CATEGORY_ROWS = 30
@@ -110,7 +110,7 @@ class Encodings:
             name: F.count_if(_is_common() & (F.col("feature") == name)) for name in CATEGORICAL
         }
         tallies, figures = observed(
-            price_tallies(listings, _NAME_COLUMNS), prior=mean_price(), n=F.sum("n"), **n_common
+            price_tallies(listings, NAME_COLUMNS), prior=mean_price(), n=F.sum("n"), **n_common
         )
         tallies = scratch_table(tallies)
         found = figures.get
@@ -118,7 +118,7 @@ class Encodings:
             categories=scratch_table(category_lists(tallies)),
             targets=target_encodings(tallies, F.lit(found["prior"])),
             prior=found["prior"],
-            n_listings=(found["n"] or 0) // len(_NAME_COLUMNS),
+            n_listings=(found["n"] or 0) // len(NAME_COLUMNS),
             n_categories={name: found[name] + 1 for name in CATEGORICAL},
         )
 
@@ -128,7 +128,7 @@ class Encodings:
         Null and unseen names get the prior and the index of RARE. ``key`` identifies a home.
         """
         defaults = {}
-        for name in _NAME_COLUMNS:
+        for name in NAME_COLUMNS:
             if f"te_{name}" in features:
                 prices = _entries_of(self.targets, name, F.col("encoded").alias(f"te_{name}"))
                 homes = lookup(homes, prices, [name], spread_by=key)

@@ -2,13 +2,15 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any, Self
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.evaluation.calibration import served_interval
@@ -17,101 +19,14 @@ from gablemark.sources import files
 from gablemark.sources.store import Store, Version
 from gablemark.sources.tables import small_table
 from gablemark.valuation import boosting
-from gablemark.valuation.encodings import (
-    CATEGORIES_SCHEMA,
-    SMOOTHING,
-    TARGET_ENCODED,
-    TARGETS_SCHEMA,
-    Encodings,
-)
-from gablemark.valuation.features import MAY_BE_NULL, input_name, with_model_inputs
+from gablemark.valuation.blocks import Examples
+from gablemark.valuation.inputs import TrainingSet, TreeInputs
+from gablemark.valuation.trees import LEVEL_SCHEMA, Level, Tree, predict
 
 QUANTILE_LEVELS = {"q10": 0.1, "q90": 0.9}
 ARTIFACTS = ("main", *QUANTILE_LEVELS, "cat_maps", "te_maps", "metadata.json")
 
-# Spark's trees take no nulls. A value below all real ones lets them split the unknown ones off.
-_UNKNOWN_NUMBERS = dict.fromkeys(MAY_BE_NULL, -10_000.0)
-
-
-@dataclass(frozen=True)
-class TreeInputs:
-    """What the trees see of a home: which features, in which order, and how names are encoded.
-
-    A categorical feature with more categories than a tree can take goes in as their mean price.
-    """
-
-    features: Sequence[str]
-    encodings: Encodings
-
-    @property
-    def categorical(self) -> dict[str, int]:
-        """The features that go in as categories, and how many each has."""
-        return {
-            name: n
-            for name, n in self.encodings.n_categories.items()
-            if name in self.features and n <= boosting.MAX_CATEGORIES
-        }
-
-    def with_vector(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
-        """Add the vector ``features``."""
-        too_varied = self.encodings.n_categories.keys() - self.categorical
-        slots = [f"te_{name}" if name in too_varied else name for name in self.features]
-        inputs = with_model_inputs(homes, self.encodings, sorted(set(slots)), _UNKNOWN_NUMBERS, key)
-        assembler = VectorAssembler(inputCols=[*map(input_name, slots)], outputCol="features")
-        return assembler.transform(inputs).select(*homes.columns, "features")
-
-    def describe(self) -> dict[str, Any]:
-        """The metadata from which ``load`` restores these inputs, given their tables."""
-        encodings = self.encodings
-        lists = {name: [] for name in self.categorical}
-        listed = encodings.categories.where(F.col("feature").isin(list(lists))).collect()
-        for row in sorted(listed, key=lambda row: row.category_index):
-            lists[row.feature].append(row.category)
-        encoded = [name for name in TARGET_ENCODED if f"te_{name}" in self.features]
-        return {
-            "feature_cols": list(self.features),
-            "cat_maps": lists,
-            "te": {"cols": encoded, "k": SMOOTHING} if encoded else None,
-            "encodings": {
-                "prior": encodings.prior,
-                "n_listings": encodings.n_listings,
-                "n_categories": dict(encodings.n_categories),
-            },
-        }
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, metadata: Mapping[str, Any]) -> Self:
-        """The inputs of the model saved in a folder."""
-        encodings = Encodings(
-            categories=spark.read.schema(CATEGORIES_SCHEMA).parquet(f"{folder}/cat_maps"),
-            targets=spark.read.schema(TARGETS_SCHEMA).parquet(f"{folder}/te_maps"),
-            **metadata["encodings"],
-        )
-        return cls(metadata["feature_cols"], encodings)
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Encoded training listings, ready for any number of fits."""
-
-    inputs: TreeInputs
-    examples: boosting.Examples
-
-    @classmethod
-    def of(cls, training: DataFrame, features: Sequence[str]) -> Self:
-        """Fit the encodings on the listings and apply them. Pass a stored table."""
-        encodings = Encodings.fit(training)
-        if encodings.n_listings == 0:
-            raise ValueError("there are no listings to train on")
-        inputs = TreeInputs(features, encodings)
-        examples = boosting.prepare_examples(
-            inputs.with_vector(training),
-            label=F.log1p("unit_price"),
-            key="hhid",
-            n=encodings.n_listings,
-            arity=max(inputs.categorical.values(), default=0),
-        )
-        return cls(inputs, examples)
+_TREES_SCHEMA = f"tree bigint, depth bigint, {LEVEL_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -119,22 +34,27 @@ class BoostedModel:
     """Trees for ln(1 + unit price) under 'main', and for its residual quantiles under their names.
 
     The pricing methods keep the columns of the homes, which may be listings or valuation forms.
-    ``key`` names a column that tells the homes apart.
+    ``key`` names a column that tells the homes apart. Only a newly fitted model has ``examples``.
     """
 
     inputs: TreeInputs
-    trees: Mapping[str, GBTRegressionModel]
+    trees: Mapping[str, Sequence[Tree]]
     metadata: Mapping[str, Any] = field(default_factory=dict)
+    examples: Examples | None = None
 
     @classmethod
-    def fit(
-        cls, data: TrainingSet, settings: boosting.TreeSettings, intervals: bool = False
-    ) -> Self:
-        """Fit the point model and, with ``intervals``, the two quantile models."""
-        trees = {"main": boosting.boost(data.examples, settings)}
-        if intervals:
-            trees |= boosting.fit_residual_quantiles(data.examples, trees["main"], QUANTILE_LEVELS)
-        return cls(data.inputs, trees)
+    def fit_each(cls, sets: Sequence[TrainingSet], settings: boosting.TreeSettings) -> list[Self]:
+        """Fit a point model to each training set, all in the same passes."""
+        fitted = boosting.boost([data.least_squares(settings) for data in sets])
+        return [
+            cls(data.inputs, {"main": trees}, examples=data.examples)
+            for data, trees in zip(sets, fitted, strict=True)
+        ]
+
+    def with_intervals(self) -> Self:
+        """Fit the two quantile models to what the point model leaves of its examples."""
+        bounds = boosting.fit_residual_quantiles(self.examples, self.trees["main"], QUANTILE_LEVELS)
+        return replace(self, trees={**self.trees, **bounds})
 
     def predict(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
         """Add ``y_pred``, the unit price in yuan."""
@@ -165,7 +85,10 @@ class BoostedModel:
 
     def importance(self) -> DataFrame:
         """Each feature's share of the point model's split gain, and its rank by that."""
-        shares = self.trees["main"].featureImportances.toArray().round(4).tolist()
+        totals = np.zeros(len(self.inputs.features))
+        for level in chain.from_iterable(self.trees["main"]):
+            np.add.at(totals, level.feature, level.gain)
+        shares = (totals / (totals.sum() or 1)).round(4).tolist()
         gains = dict(zip(self.inputs.features, shares, strict=True))
         ranked = sorted(gains, key=lambda feature: (-gains[feature], feature))
         return small_table(
@@ -177,13 +100,13 @@ class BoostedModel:
     def save(self, version: Version) -> None:
         """Write the trees, the encodings, the importances and the metadata."""
         tables = {
+            **{name: _trees_table(version.spark, trees) for name, trees in self.trees.items()},
             "cat_maps": self.inputs.encodings.categories,
             "te_maps": self.inputs.encodings.targets,
             "importance": self.importance(),
         }
-        saves = [partial(self.trees[name].save, f"{version.path}/{name}") for name in self.trees]
-        concurrently(version.spark, [*saves, partial(version.write_all, tables)])
-        metadata = {**self.metadata, **self.inputs.describe()}
+        jobs = [self.inputs.describe, partial(version.write_all, tables)]
+        metadata = {**self.metadata, **concurrently(version.spark, jobs)[0]}
         document = json.dumps(metadata, ensure_ascii=False, indent=2)
         files.create_text(version.spark, f"{version.path}/metadata.json", document)
 
@@ -196,15 +119,29 @@ class BoostedModel:
             raise FileNotFoundError(f"the model at {folder} lacks {', '.join(missing)}")
         metadata = read_metadata(spark, folder)
         names = ["main", *QUANTILE_LEVELS]
-        loads = [partial(GBTRegressionModel.load, f"{folder}/{name}") for name in names]
+        loads = [partial(_read_trees, spark, f"{folder}/{name}") for name in names]
         trees = dict(zip(names, concurrently(spark, loads), strict=True))
         return cls(TreeInputs.load(spark, folder, metadata), trees, metadata)
 
     def _outputs(self, homes: DataFrame, names: Sequence[str], key: str) -> DataFrame:
-        rows = self.inputs.with_vector(homes, key)
-        for name in names:
-            rows = self.trees[name].transform(rows).withColumnRenamed("prediction", name)
-        return rows
+        outputs = tree_outputs([self.trees[name] for name in names], self.inputs.bins())
+        named = {name: outputs[index] for index, name in enumerate(names)}
+        return self.inputs.encode(homes, key).withColumns(named)
+
+
+def tree_outputs(models: Sequence[Sequence[Tree]], bins: Sequence[Column]) -> Column:
+    """The array of what each model predicts from a row's bins.
+
+    The trees go to every task. Their settings bound their size, by default to a few megabytes.
+    """
+
+    @F.arrow_udf("array<double>")
+    def outputs(*lines: pa.Array) -> pa.Array:
+        binned = np.array([line.to_numpy() for line in lines])
+        values = np.column_stack([predict(trees, binned) for trees in models]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(models)), values)
+
+    return outputs(*bins)
 
 
 def model_folder(spark: SparkSession, location: str) -> str:
@@ -216,3 +153,18 @@ def model_folder(spark: SparkSession, location: str) -> str:
 def read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
     """The metadata of a saved model, without loading it."""
     return json.loads(files.read_text(spark, f"{model_folder(spark, location)}/metadata.json"))
+
+
+def _trees_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
+    levels = [
+        {"tree": tree_no, "depth": depth, **level.to_row()}
+        for tree_no, tree in enumerate(trees)
+        for depth, level in enumerate(tree)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(levels), _TREES_SCHEMA).coalesce(1)
+
+
+def _read_trees(spark: SparkSession, path: str) -> list[Tree]:
+    levels = spark.read.schema(_TREES_SCHEMA).parquet(path).toArrow().to_pylist()
+    by_tree = groupby(sorted(levels, key=itemgetter("tree", "depth")), key=itemgetter("tree"))
+    return [tuple(map(Level.from_row, rows)) for _, rows in by_tree]

@@ -1,6 +1,7 @@
 """Training runs: fit, cross-validate, test on the holdout, calibrate, save and record."""
 
 import time
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -20,14 +21,17 @@ from gablemark.session import concurrently
 from gablemark.sources.store import Store, Version
 from gablemark.valuation.boosting import TreeSettings
 from gablemark.valuation.features import FEATURE_SETS, SOURCE_COLUMNS
+from gablemark.valuation.inputs import TrainingSet
 from gablemark.valuation.linear import LinearModel
-from gablemark.valuation.model import BoostedModel, TrainingSet
+from gablemark.valuation.model import BoostedModel
 from gablemark.valuation.split import modelled_listings
 from gablemark.warehouse.state import Warehouse
 
 # The columns of the listings that training reads.
 LISTING_COLUMNS = ("hhid", "city", "unit_price", "last_seen", *SOURCE_COLUMNS)
 
+Model = LinearModel | BoostedModel
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -41,14 +45,19 @@ class Recipe:
         """The names of the features, in the order in which the model takes them."""
         return FEATURE_SETS[self.feature_set]
 
-    def fit(
-        self, listings: DataFrame, trains: Column, intervals: bool = False
-    ) -> LinearModel | BoostedModel:
+    def fit(self, listings: DataFrame, trains: Column, intervals: bool = False) -> Model:
         """Fit encodings and model on the listings for which ``trains`` holds."""
+        [model] = self.fit_each(listings, [trains])
+        return model.with_intervals() if intervals else model
+
+    def fit_each(self, listings: DataFrame, selections: Sequence[Column]) -> list[Model]:
+        """``fit`` a point model to each of several selections of the listings, side by side."""
+        spark, features = listings.sparkSession, self.features
         if self.trees is None:
-            return LinearModel.fit(listings, trains, self.features)
-        data = TrainingSet.of(listings.where(trains), self.features)
-        return BoostedModel.fit(data, self.trees, intervals)
+            fits = [partial(LinearModel.fit, listings, trains, features) for trains in selections]
+            return concurrently(spark, fits)
+        sets = [partial(TrainingSet.of, listings.where(trains), features) for trains in selections]
+        return BoostedModel.fit_each(concurrently(spark, sets), self.trees)
 
     def describe(self) -> dict[str, Any]:
         """How the ledger and a model's metadata name this recipe."""
@@ -70,7 +79,7 @@ VALUATION = Recipe("full+te", TreeSettings(num_leaves=127))
 class TrainingRun:
     """A fitted model, its predictions for the holdout, and the ``facts`` of the run."""
 
-    model: LinearModel | BoostedModel
+    model: Model
     holdout: DataFrame
     facts: dict[str, Any]
 
@@ -134,11 +143,14 @@ def run_training(
     """Fit a recipe on a ``training_table`` and test it. Nothing is published."""
     spark, started = listings.sparkSession, time.monotonic()
     intervals = intervals and recipe.trees is not None
+    folds = _other_folds(listings) if with_cv else {}
+    model, *fold_models = recipe.fit_each(listings, [~F.col("is_holdout"), *folds.values()])
+    by_fold = dict(zip(folds, fold_models, strict=True))
     (model, holdout), cv = concurrently(
         spark,
         [
-            partial(_fit_and_test, listings, recipe, intervals),
-            lambda: _cv_facts(cross_validate(listings, recipe)) if with_cv else None,
+            partial(_test_on_holdout, listings, model, intervals),
+            lambda: _cv_facts(_score_folds(listings, by_fold)) if with_cv else None,
         ],
     )
     n_train, metrics, conformal = concurrently(
@@ -167,25 +179,32 @@ def run_training(
 
 def cross_validate(listings: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``fold_metrics`` of a recipe. No fold is predicted by a fit that saw its prices."""
+    folds = _other_folds(listings)
+    models = recipe.fit_each(listings, list(folds.values()))
+    return _score_folds(listings, dict(zip(folds, models, strict=True)))
+
+
+def _other_folds(listings: DataFrame) -> dict[int, Column]:
+    """For each fold that has a listing, the condition that selects all other folds."""
     folds = sorted(row.fold for row in listings.select("fold").dropna().distinct().collect())
     if len(folds) < 2:
         raise ValueError("there are too few listings to cross-validate")
+    return {fold: F.col("fold") != fold for fold in folds}
+
 
+def _score_folds(listings: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     def predict_fold(fold: int) -> DataFrame:
-        model = recipe.fit(listings, F.col("fold") != fold)
-        predicted = model.predict(listings.where(F.col("fold") == fold))
+        predicted = models[fold].predict(listings.where(F.col("fold") == fold))
         return checkpoint(predicted.select("fold", F.col("unit_price").alias("y_true"), "y_pred"))
 
-    fits = [partial(predict_fold, fold) for fold in folds]
-    return fold_metrics(union_all(concurrently(listings.sparkSession, fits)))
+    predictions = [partial(predict_fold, fold) for fold in models]
+    return fold_metrics(union_all(concurrently(listings.sparkSession, predictions)))
 
 
-def _fit_and_test(
-    listings: DataFrame, recipe: Recipe, intervals: bool
-) -> tuple[LinearModel | BoostedModel, DataFrame]:
-    model = recipe.fit(listings, ~F.col("is_holdout"), intervals)
+def _test_on_holdout(listings: DataFrame, model: Model, intervals: bool) -> tuple[Model, DataFrame]:
     unseen = listings.where("is_holdout").withColumnRenamed("unit_price", "y_true")
     if intervals:
+        model = model.with_intervals()
         predicted = model.predict_interval(unseen)
     else:
         no_bound = F.lit(None).cast("double")
