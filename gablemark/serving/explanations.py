@@ -5,11 +5,17 @@ the request. Each difference is what that factor adds. Factors interact, so the
 not add up to the estimate.
 """
 
+from functools import reduce
+from itertools import starmap
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.domain import UNKNOWN
 from gablemark.market.profiles import MEDIAN_OF, MODE_OF
 from gablemark.operators.joins import lookup
+from gablemark.valuation.features import FIELD_OF
 from gablemark.valuation.model import BoostedModel
 
 BASELINE = "baseline"
@@ -23,57 +29,51 @@ FACTORS = {
     "装修": ("renovation",),
     "商圈/小区": ("bizcircle", "community"),
 }
+_FACTOR_OF = {field: factor for factor, fields in FACTORS.items() for field in fields}
 
 
 def scenarios(requests: DataFrame, typical_homes: DataFrame) -> DataFrame:
     """Per accepted request: the baseline home, and one home for each factor that the form gives."""
-    typical = {
-        "bizcircle": F.lit(None).cast("string"),
-        "community": F.lit(None).cast("string"),
-        **{field: F.col(name) for field, name in (MEDIAN_OF | MODE_OF).items()},
-    }
-    factor_of = {field: factor for factor, fields in FACTORS.items() for field in fields}
-
-    def if_given(factor: str) -> Column:
-        values = [F.col(field).cast("string") for field in FACTORS[factor]]
-        return F.when(F.coalesce(*values).isNotNull(), factor)
+    typical = _typical_fields()
+    names = F.array(F.lit(BASELINE), *[F.when(_is_given(factor), factor) for factor in FACTORS])
 
     def value(field: str) -> Column:
-        restored = F.when(F.col("scenario") == factor_of[field], F.col(field))
+        restored = F.when(F.col("scenario") == _FACTOR_OF[field], F.col(field))
         return F.coalesce(restored, typical[field]).alias(field)
 
     return (
         lookup(requests, typical_homes, ["district"], spread_by="request_id", how="inner")
-        .withColumn("scenario", F.explode(F.array(F.lit(BASELINE), *map(if_given, FACTORS))))
+        .withColumn("scenario", F.explode(names))
         .dropna(subset="scenario")
         .select("request_id", "scenario", "district", *map(value, typical), "dir_main")
     )
 
 
 def explain(requests: DataFrame, typical_homes: DataFrame, model: BoostedModel) -> DataFrame:
-    """Per request: ``baseline_p50``, and its ``factors`` with their ``delta``, weightiest first.
+    """Add ``baseline_p50``, and the ``factors`` with their ``delta``, weightiest first.
 
-    All scenarios of all requests are priced in one pass.
+    Each of the ``scenarios`` is a blend of just two homes, the request and the typical one. So all
+    are priced within the request's own row, and no rows have to be multiplied and gathered again.
+    Both columns are null for a district without a typical home.
     """
-    priced = model.predict(scenarios(requests, typical_homes), key="request_id")
-    is_baseline = F.col("scenario") == BASELINE
-    prices = priced.groupBy("request_id").agg(
-        F.max(F.when(is_baseline, F.col("y_pred"))).alias("baseline"),
-        F.collect_list(F.when(~is_baseline, F.struct("scenario", "y_pred"))).alias("variants"),
+    forms = typical_homes.withColumns({**_typical_fields(), "dir_main": F.lit(UNKNOWN)})
+    typical = model.inputs.with_bins(forms, key="district").select(
+        "district", F.col("bins").alias("typical_bins")
     )
-
-    def weighed(variant: Column) -> Column:
-        delta = F.bround(variant["y_pred"] - F.col("baseline")).cast("long")
-        return F.struct(
-            -F.abs(delta),
-            F.array_position(F.lit(list(FACTORS)), variant["scenario"]),
-            F.struct(variant["scenario"].alias("factor"), delta.alias("delta")).alias("effect"),
-        )
-
-    return prices.select(
-        "request_id",
-        F.bround("baseline").cast("long").alias("baseline_p50"),
-        F.sort_array(F.transform("variants", weighed))["effect"].alias("factors"),
+    binned = model.inputs.with_bins(requests, key="request_id")
+    paired = lookup(binned, typical, ["district"], spread_by="request_id")
+    has_typical, baseline = F.col("typical_bins").isNotNull(), F.col("prices")[0]
+
+    def weighed(place: int, factor: str) -> Column:
+        delta = F.bround(F.col("prices")[place] - baseline).cast("long")
+        effect = F.struct(F.lit(factor).alias("factor"), delta.alias("delta")).alias("effect")
+        return F.when(_is_given(factor), F.struct(-F.abs(delta), F.lit(place), effect))
+
+    effects = F.array_compact(F.array(*starmap(weighed, enumerate(FACTORS, start=1))))
+    return paired.withColumn("prices", _scenario_prices(model)).select(
+        *requests.columns,
+        F.when(has_typical, F.bround(baseline).cast("long")).alias("baseline_p50"),
+        F.when(has_typical, F.sort_array(effects)["effect"]).alias("factors"),
     )
 
 
@@ -82,3 +82,25 @@ def factor_rows(explained: DataFrame) -> DataFrame:
     effects = explained.select("*", F.posexplode("factors").alias("index", "effect"))
     rank = (F.col("index") + 1).alias("factor_rank")
     return effects.select("request_id", "effect.factor", "baseline_p50", "effect.delta", rank)
+
+
+def _typical_fields() -> dict[str, Column]:
+    nowhere = dict.fromkeys(["bizcircle", "community"], F.lit(None).cast("string"))
+    return nowhere | {field: F.col(name) for field, name in (MEDIAN_OF | MODE_OF).items()}
+
+
+def _is_given(factor: str) -> Column:
+    return reduce(or_, [F.col(field).isNotNull() for field in FACTORS[factor]])
+
+
+def _scenario_prices(model: BoostedModel) -> Column:
+    """From ``bins`` and ``typical_bins``: the price of the baseline, then that of each factor."""
+    fields = {feature: FIELD_OF.get(feature, feature) for feature in model.inputs.features}
+    own, typical = F.col("bins"), F.coalesce("typical_bins", "bins")
+    given = [F.nvl2(field, own[line], typical[line]) for line, field in enumerate(fields.values())]
+    # What belongs to no factor is the request's own in every scenario.
+    swaps = [
+        {feature for feature, field in fields.items() if _FACTOR_OF.get(field) in (None, scenario)}
+        for scenario in (BASELINE, *FACTORS)
+    ]
+    return model.price_blends(typical, F.array(*given), swaps)

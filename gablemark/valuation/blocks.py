@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from itertools import batched
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.digests import seeded_number
 from gablemark.operators.lineage import checkpoint
-from gablemark.valuation.trees import Feature
+from gablemark.valuation.trees import Feature, as_lines
 
 BLOCK_SCHEMA = "set_aside boolean, bins binary, residual array<double>"
 
@@ -28,27 +28,15 @@ _ARROW_BATCHES_PER_BLOCK = 4
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """Stored ``blocks`` of binned rows in ``n_parts`` partitions. The label is their ``residual``.
-
-    If the examples ``validate``, some blocks are ``set_aside`` for that.
-    """
+    """Stored ``blocks`` of binned rows in ``n_parts`` partitions, with the label as residual."""
 
     blocks: DataFrame
     features: Sequence[Feature]
     n_parts: int
-    validate: bool
 
     @classmethod
-    def pack(
-        cls,
-        rows: DataFrame,
-        bins: Sequence[Column],
-        features: Sequence[Feature],
-        label: Column,
-        key: str,
-        n_rows: int,
-    ) -> Self:
-        """Share the rows evenly among tasks by their ``key``, and store them as blocks."""
+    def pack(cls, rows: DataFrame, features: Sequence[Feature], key: str, n_rows: int) -> Self:
+        """Share rows with ``bins`` and a ``label`` evenly among tasks, and store them as blocks."""
         fewest, most = _ROWS_PER_TASK
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_parts = math.ceil(max(min(n_rows / fewest, cores), n_rows / most))
@@ -56,15 +44,17 @@ class Examples:
         drawn = seeded_number("validation", F.col(key)) % _VALIDATE_ONE_IN == 0
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in batched(batches, _ARROW_BATCHES_PER_BLOCK):
-                is_aside, labels, *lines = map(np.asarray, pa.Table.from_batches(some).columns)
-                for set_aside in np.unique(is_aside).tolist():
-                    chosen = is_aside == set_aside
-                    packed = np.array(lines, "<u2")[:, chosen].tobytes()
-                    block = {"set_aside": set_aside, "bins": packed, "residual": labels[chosen]}
+            for some in map(pa.concat_batches, batched(batches, _ARROW_BATCHES_PER_BLOCK)):
+                for set_aside in some["set_aside"].unique().to_pylist():
+                    chosen = some.filter(pc.equal(some["set_aside"], set_aside))
+                    bins, labels = as_lines(chosen["bins"]).tobytes(), chosen["label"].to_numpy()
+                    block = {"set_aside": set_aside, "bins": bins, "residual": labels}
                     yield pa.RecordBatch.from_pylist([block])
 
-        named = [column.alias(f"line_{line}") for line, column in enumerate(bins)]
-        binned = rows.select(key, (drawn & validate).alias("aside"), label.alias("label"), *named)
-        blocks = binned.repartition(n_parts, key).drop(key).mapInArrow(to_blocks, BLOCK_SCHEMA)
-        return cls(checkpoint(blocks), features, n_parts, validate)
+        blocks = (
+            rows.select(key, "bins", "label")
+            .repartition(n_parts, key)
+            .select("bins", "label", (drawn & validate).alias("set_aside"))
+            .mapInArrow(to_blocks, BLOCK_SCHEMA)
+        )
+        return cls(checkpoint(blocks), features, n_parts)

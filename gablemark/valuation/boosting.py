@@ -1,8 +1,5 @@
 """Gradient boosting as passes over distributed rows, for any number of models at once.
 
-In a pass, each task sums its rows' gradients into a histogram per tree. The histograms are shuffled
-to their tree, added up and turned into its next level. Only those levels reach the application.
-
 Spark's ``GBTRegressor`` would need thousands of passes per model, and has no quantile loss and no
 limit on leaves. Here some twenty passes do, for three reasons. A node splits several ways, so three
 levels give a hundred leaves. At a small learning rate neighbouring trees see almost the same
@@ -11,30 +8,21 @@ settings of a study share their passes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
+from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.operators.lineage import checkpoint, observed
-from gablemark.operators.quantiles import at_level, exact_quantiles
+from gablemark.operators.lineage import checkpoint
 from gablemark.operators.unions import union_all
-from gablemark.valuation.blocks import BLOCK_SCHEMA, Examples
-from gablemark.valuation.trees import (
-    LEVEL_SCHEMA,
-    Feature,
-    Level,
-    Loss,
-    Tree,
-    best_level,
-    histogram,
-    predict,
-    read_blocks,
-)
+from gablemark.valuation.blocks import Examples
+from gablemark.valuation.passes import Growth, next_levels, subtract_trees
+from gablemark.valuation.trees import MISS, Loss, Tree, best_level, leaf_quantiles
 
 # A histogram has a cell per category at every node, so a feature can't have more than these.
 MAX_CATEGORIES = 1024
@@ -58,8 +46,8 @@ class TreeSettings:
     tolerance: float = 0.01
 
     def __post_init__(self) -> None:
-        for name in ("num_leaves", "learning_rate", "min_leaf_rows", "max_trees", "depth"):
-            if getattr(self, name) <= 0:
+        for name, value in vars(self).items():
+            if value <= 0:
                 raise ValueError(f"{name} must be above 0")
 
     @property
@@ -76,9 +64,6 @@ class TreeSettings:
 # A tail holds a tenth of a leaf's rows, so quantile trees need larger leaves than mean trees do.
 _QUANTILE_TREES = TreeSettings(num_leaves=16, min_leaf_rows=200, depth=2)
 
-# The density of the residuals at a quantile is measured between the levels this far to each side.
-_DENSITY_REACH = 0.05
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -95,15 +80,16 @@ def boost(fits: Sequence[Fit]) -> list[list[Tree]]:
     The residuals are checkpointed after each step, so a lost executor costs one pass at most.
     """
     blocks, n_tasks = _deal(fits)
+    losses = {no: fit.loss for no, fit in enumerate(fits)}
     models: list[list[Tree]] = [[] for _ in fits]
     running = dict(enumerate(fits))
     while running:
-        forests = _grow(blocks, n_tasks, running, n_grown=[len(trees) for trees in models])
-        blocks, loss_ratios = _subtract(blocks, running, forests)
+        forests = _grow_step(blocks, n_tasks, running, n_grown=[len(trees) for trees in models])
+        blocks, remaining = subtract_trees(blocks, losses, forests)
         for no, fit in list(running.items()):
-            if loss_ratios[no] < 1 or not models[no]:
+            if remaining[no] < 1 or not models[no]:
                 models[no] += forests[no]
-            has_stalled = loss_ratios[no] >= 1 - fit.settings.tolerance
+            has_stalled = remaining[no] >= 1 - fit.settings.tolerance
             if has_stalled or len(models[no]) >= fit.settings.max_trees:
                 del running[no]
     return [_starting_at(fit.loss.start, trees) for fit, trees in zip(fits, models, strict=True)]
@@ -114,30 +100,19 @@ def fit_residual_quantiles(
 ) -> dict[str, list[Tree]]:
     """For each named level, trees that predict that quantile of the point model's residual.
 
-    From the overall quantile they take Newton steps on the pinball loss: the mean of its gradient
-    in a leaf, over the density of the residuals (Firpo, Fortin and Lemieux, 2009).
+    They start where the quantile would lie if the residuals were normal and the same everywhere.
     """
-    fitted = {0: Fit(examples, _QUANTILE_TREES, Loss(start=0.0))}
-    blocks, _ = _subtract(examples.blocks.withColumn("fit", F.lit(0)), fitted, {0: point_model})
+    blocks = examples.blocks.withColumn("fit", F.lit(0))
+    blocks, _ = subtract_trees(blocks, {0: Loss(start=0.0)}, {0: point_model})
+    [spread] = blocks.select(F.explode("residual")).agg(F.round(F.stddev_pop("col"), 3)).first()
     residuals = replace(examples, blocks=blocks.drop("fit"))
-    positions = {
-        f"{side}_{name}": at_level(level + shift)
-        for name, level in levels.items()
-        for side, shift in {"below": -_DENSITY_REACH, "at": 0, "above": _DENSITY_REACH}.items()
-    }
-    each = blocks.select(F.explode("residual").alias("residual"))
-    overall = exact_quantiles(each, [], F.col("residual"), positions).first()
-
-    def pinball(name: str) -> Loss:
-        sparsity = (overall[f"above_{name}"] - overall[f"below_{name}"]) / (2 * _DENSITY_REACH)
-        return Loss(overall[f"at_{name}"], levels[name], sparsity)
-
-    models = boost([Fit(residuals, _QUANTILE_TREES, pinball(name)) for name in levels])
+    losses = [Loss(spread * NormalDist().inv_cdf(level), level) for level in levels.values()]
+    models = boost([Fit(residuals, _QUANTILE_TREES, loss) for loss in losses])
     return dict(zip(levels, models, strict=True))
 
 
 def _deal(fits: Sequence[Fit]) -> tuple[DataFrame, int]:
-    """A copy of the blocks for each ``fit``, dealt round so that all tasks have as much to do."""
+    """A copy of the blocks for each ``fit``, dealt out so that all tasks have as much to do."""
     n_parts = [fit.examples.n_parts for fit in fits]
     cores = fits[0].examples.blocks.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(*n_parts, min(sum(n_parts), cores))
@@ -145,110 +120,64 @@ def _deal(fits: Sequence[Fit]) -> tuple[DataFrame, int]:
     for no, fit in enumerate(fits):
         users[fit.examples].append(no)
     copies = union_all(
-        examples.blocks.withColumn("fit", F.explode(F.lit(nos))).withColumn(
-            "part", F.spark_partition_id()
-        )
-        for examples, nos in users.items()
+        examples.blocks.withColumn("fit", F.explode(F.lit(nos))) for examples, nos in users.items()
     )
-    first_task = F.lit([0, *accumulate(n_parts)])[F.col("fit")]
-    dealt = copies.repartitionById(n_tasks, (first_task + F.col("part")) % n_tasks)
-    return checkpoint(dealt.drop("part")), n_tasks
+    if len(users) == 1 and n_tasks == n_parts[0]:
+        return copies, n_tasks
+    fit = F.col("fit")
+    part = F.spark_partition_id() % F.lit(n_parts)[fit]
+    turns = copies.withColumn("turn", F.lit([0, *accumulate(n_parts)])[fit] + part)
+    return checkpoint(turns.repartitionById(n_tasks, "turn").drop("turn")), n_tasks
 
 
-def _grow(
+def _grow_step(
     blocks: DataFrame, n_tasks: int, fits: Mapping[int, Fit], n_grown: Sequence[int]
 ) -> dict[int, list[Tree]]:
-    """Each fit's trees for its next step, one level per pass."""
+    """Each fit's next trees, one level per pass.
+
+    The pinball gradient only tells on which side a row lies. It shapes a tree, and one more pass
+    then finds the quantile in each leaf (Friedman, 2001).
+    """
+    losses = {no: fit.loss for no, fit in fits.items()}
     trees: dict[tuple[int, int], Tree] = {
         (no, tree_no): ()
         for no, fit in fits.items()
         for tree_no in range(n_grown[no], fit.settings.max_trees)[: fit.settings.trees_per_step]
     }
-    for depth in range(max(fit.settings.depth for fit in fits.values())):
-        growing = {key: tree for key, tree in trees.items() if depth < fits[key[0]].settings.depth}
-        drawn = {key: _draw(fits[key[0]].examples.features, key[1], depth) for key in growing}
-        histograms = _histograms(blocks, fits, growing, drawn).repartition(n_tasks, "fit", "tree")
-        for row in _best_levels(histograms, fits, growing, drawn).toArrow().to_pylist():
-            trees[row["fit"], row["tree"]] += (Level.from_row(row),)
+    for depth in range(max(fit.settings.depth for fit in fits.values()) + 1):
+        growths = {}
+        for (no, tree_no), tree in trees.items():
+            if depth < fits[no].settings.depth:
+                growths[no, tree_no] = _split_leaves(no, fits[no], tree_no, tree)
+            elif depth == fits[no].settings.depth and losses[no].quantile is not None:
+                growths[no, tree_no] = _revalue_leaves(no, fits[no], tree)
+                trees[no, tree_no] = tree[:-1]
+        levels = next_levels(blocks, losses, list(growths.values()), n_tasks)
+        for key, level in zip(growths, levels, strict=True):
+            trees[key] += (level,)
     return {no: [tree for key, tree in trees.items() if key[0] == no] for no in fits}
 
 
-def _draw(features: Sequence[Feature], tree_no: int, depth: int) -> list[Feature]:
-    """The features that one level of one tree may choose from."""
-    shuffled = np.random.default_rng([_SEED, tree_no, depth]).permutation(len(features))
-    return [features[line] for line in shuffled[: max(1, round(len(features) * _FEATURE_SHARE))]]
-
-
-def _histograms(
-    blocks: DataFrame,
-    fits: Mapping[int, Fit],
-    trees: Mapping[tuple[int, int], Tree],
-    drawn: Mapping[tuple[int, int], Sequence[Feature]],
-) -> DataFrame:
-    """One row per task and tree, however many blocks the task has."""
-    losses = {no: fits[no].loss for no, _ in trees}
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for block, bins, residual in read_blocks(batches):
-            tallies = 1 + 1j * losses[block["fit"]].gradient(residual)
-            for key, tree in trees.items():
-                if key[0] == block["fit"]:
-                    sums[key] = sums.get(key, 0) + histogram(tree, drawn[key], bins, tallies)
-        if sums:
-            nos, tree_nos = zip(*sums, strict=True)
-            cells = [cells.tobytes() for cells in sums.values()]
-            yield pa.record_batch({"fit": nos, "tree": tree_nos, "cells": cells})
-
-    training = blocks.where(F.col("fit").isin(list(losses)) & ~F.col("set_aside"))
-    return training.mapInArrow(sum_up, "fit bigint, tree bigint, cells binary")
-
-
-def _best_levels(
-    histograms: DataFrame,
-    fits: Mapping[int, Fit],
-    trees: Mapping[tuple[int, int], Tree],
-    drawn: Mapping[tuple[int, int], Sequence[Feature]],
-) -> DataFrame:
-    """One row per tree. Its histograms are added up as they stream in."""
-    rules = {}
-    for key, tree in trees.items():
-        settings = fits[key[0]].settings
-        rules[key] = (settings.fan_out(tree), settings.min_leaf_rows, settings.learning_rate)
-
-    def choose(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        no, tree_no = key = tuple(part.as_py() for part in group)
-        parts = (part.as_buffer() for batch in batches for part in batch["cells"])
-        cells = sum(np.frombuffer(part, complex) for part in parts)
-        level = best_level(cells, drawn[key], *rules[key])
-        yield pa.RecordBatch.from_pylist([{"fit": no, "tree": tree_no, **level.to_row()}])
-
-    schema = f"fit bigint, tree bigint, {LEVEL_SCHEMA}"
-    return histograms.groupBy("fit", "tree").applyInArrow(choose, schema)
-
-
-def _subtract(
-    blocks: DataFrame, fits: Mapping[int, Fit], forests: Mapping[int, Sequence[Tree]]
-) -> tuple[DataFrame, dict[int, float]]:
-    """Store what the forests leave of the residuals, and say what share of each loss remains."""
-    judges = {no: (fit.loss, fit.examples.validate) for no, fit in fits.items()}
-
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, bins, residual in read_blocks(batches):
-            left = residual - predict(forests[block["fit"]], bins)
-            loss, validate = judges[block["fit"]]
-            counts = block["set_aside"] == validate
-            losses = {"before": counts * loss.total(residual), "after": counts * loss.total(left)}
-            updated = {**block, "bins": bins.tobytes(), "residual": left, **losses}
-            yield pa.RecordBatch.from_pylist([updated])
-
-    schema = f"fit bigint, {BLOCK_SCHEMA}, before double, after double"
-    ratio = "nvl(try_divide(sum(if(fit = {0}, after, 0)), sum(if(fit = {0}, before, 0))), 1)"
-    updated, ratios = observed(
-        blocks.where(F.col("fit").isin(list(fits))).mapInArrow(subtract, schema),
-        **{f"fit_{no}": F.expr(ratio.format(no)) for no in fits},
+def _split_leaves(no: int, fit: Fit, tree_no: int, tree: Tree) -> Growth:
+    """Add a level that chooses among a draw of the features."""
+    features, settings = fit.examples.features, fit.settings
+    shuffled = np.random.default_rng([_SEED, tree_no, len(tree)]).permutation(len(features))
+    drawn = [features[line] for line in shuffled[: max(1, round(len(features) * _FEATURE_SHARE))]]
+    make_level = partial(
+        best_level,
+        features=drawn,
+        fan_out=settings.fan_out(tree),
+        min_rows=settings.min_leaf_rows,
+        weight=settings.learning_rate,
     )
-    return checkpoint(updated.drop("before", "after")), dict(zip(fits, ratios.get.values()))
+    return Growth(no, tree, drawn, make_level)
+
+
+def _revalue_leaves(no: int, fit: Fit, tree: Tree) -> Growth:
+    """Make the last level anew, to go as far towards each quantile as others do towards a mean."""
+    weight = 2 * fit.settings.learning_rate
+    make_level = partial(leaf_quantiles, last=tree[-1], quantile=fit.loss.quantile, weight=weight)
+    return Growth(no, tree, [MISS], make_level)
 
 
 def _starting_at(start: float, trees: Sequence[Tree]) -> list[Tree]:

@@ -1,6 +1,6 @@
 """The model features. Training and serving both get them here, so the two can't drift apart."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,14 @@ SOURCE_COLUMNS = (
     "dir_count", *CATEGORICAL, "community",
 )
 
-MAY_BE_NULL = ("total_floors", "building_age")
+# The field of a form that a feature comes from, where that has another name.
+FIELD_OF = {
+    "halls_per_room": "halls",
+    "floor_ordinal": "floor_pos",
+    **dict.fromkeys(["building_age", "age_missing"], "build_year"),
+    **dict.fromkeys([*COMPASS, "dir_count"], "dir_main"),
+    **{f"te_{name}": name for name in TARGET_ENCODED},
+}
 
 
 def with_numeric_features(homes: DataFrame) -> DataFrame:
@@ -54,30 +61,3 @@ def feature_matrix(homes: DataFrame, encodings: Encodings, keep: Sequence[str])
     features = FEATURE_SETS["full+te"]
     encoded = encodings.apply(with_numeric_features(homes), features, keep[0])
     return encoded.select(*keep, *map(readable, features))
-
-
-def with_model_inputs(
-    homes: DataFrame,
-    encodings: Encodings,
-    features: Sequence[str],
-    fill: Mapping[str, float],
-    key: str,
-) -> DataFrame:
-    """Add each feature as a double named by ``input_name``, with nulls replaced from ``fill``.
-
-    Categories are marked as such, so that Spark ML reads no order into their numbers.
-    """
-
-    def model_input(name: str) -> Column:
-        if name in CATEGORICAL:
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": encodings.n_categories[name]}}
-            return F.col(f"{name}_index").cast("double").alias(input_name(name), metadata=nominal)
-        return F.coalesce(F.col(name).cast("double"), F.lit(fill.get(name))).alias(input_name(name))
-
-    encoded = encodings.apply(with_numeric_features(homes), features, key)
-    return encoded.select(*homes.columns, *map(model_input, features))
-
-
-def input_name(feature: str) -> str:
-    """The column that holds a feature as the models take it."""
-    return f"input_{feature}"

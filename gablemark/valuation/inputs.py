@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.domain import COMPASS
@@ -37,12 +37,12 @@ class Grid(NamedTuple):
         """How many different numbers ``bin_of`` can give."""
         return self.steps + 3
 
-    def bin_of(self, column: str) -> Column:
-        """The bin of a column's value."""
+    def bin_of(self, column: str) -> str:
+        """The SQL for the bin of a column's value."""
         value, low, high = f"double({column})", float(self.low), float(self.high)
         if self.logarithmic:
             value, low, high = f"ln({value})", math.log(low), math.log(high)
-        return F.expr(f"nvl(width_bucket({value}, {low}D, {high}D, {self.steps}) + 1, 0)")
+        return f"coalesce(width_bucket({value}, {low}D, {high}D, {self.steps}) + 1, 0)"
 
 
 def _each_integer(low: int, high: int) -> Grid:
@@ -85,18 +85,17 @@ class TreeInputs:
             if name in self.features and n <= boosting.MAX_CATEGORIES
         }
 
-    def encode(self, homes: DataFrame, key: str) -> DataFrame:
-        """Add the columns that ``bins`` reads."""
-        return self.encodings.apply(with_numeric_features(homes), self._slots, key)
-
-    def bins(self) -> list[Column]:
-        """Each feature's bin."""
-        return [
-            (self.grids[name].bin_of(name) if name in self.grids else F.col(f"{name}_index")).cast(
-                "short"
-            )
+    def with_bins(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
+        """Add ``bins``, an array with each feature's bin, unless the homes have it already."""
+        if "bins" in homes.columns:
+            return homes
+        bins = [
+            f"{name}_index" if name in self.categorical else self.grids[name].bin_of(name)
             for name in self._slots
         ]
+        array = F.expr(f"array({', '.join(bins)})").cast("array<short>")
+        encoded = self.encodings.apply(with_numeric_features(homes), self._slots, key)
+        return encoded.select(*homes.columns, array.alias("bins"))
 
     def layout(self) -> list[Feature]:
         """What the trees have to know about each of the ``bins``."""
@@ -157,15 +156,8 @@ class TrainingSet:
         if encodings.n_listings == 0:
             raise ValueError("there are no listings to train on")
         inputs = TreeInputs(features, encodings)
-        examples = Examples.pack(
-            inputs.encode(training, "hhid"),
-            inputs.bins(),
-            inputs.layout(),
-            label=F.log1p("unit_price"),
-            key="hhid",
-            n_rows=encodings.n_listings,
-        )
-        return cls(inputs, examples)
+        rows = inputs.with_bins(training).withColumn("label", F.log1p("unit_price"))
+        return cls(inputs, Examples.pack(rows, inputs.layout(), "hhid", encodings.n_listings))
 
     def least_squares(self, settings: boosting.TreeSettings) -> boosting.Fit:
         """A fit of the label that starts from the mean price."""

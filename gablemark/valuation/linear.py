@@ -1,7 +1,9 @@
 """The least-squares baseline that every other model has to beat."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,16 +12,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.operators.lineage import checkpoint
+from gablemark.operators.lineage import scratch_table
 from gablemark.operators.quantiles import exact_medians
+from gablemark.session import concurrently
 from gablemark.valuation.encodings import CATEGORICAL, Encodings
-from gablemark.valuation.features import (
-    MAY_BE_NULL,
-    NUMERIC,
-    input_name,
-    with_model_inputs,
-    with_numeric_features,
-)
+from gablemark.valuation.features import NUMERIC, with_numeric_features
+
+_MAY_BE_NULL = ("total_floors", "building_age")
 
 # Some features are exact sums of others. A penalty this small only picks one of the equally good
 # solutions: that in which a category unseen in training gets no weight.
@@ -36,29 +35,67 @@ class LinearModel:
     regression: PipelineModel
 
     @classmethod
-    def fit(cls, listings: DataFrame, trains: Column, features: Sequence[str]) -> Self:
-        """Fit on the listings for which ``trains`` holds. Names are counted on all of them."""
+    def fit_each(
+        cls, listings: DataFrame, selections: Sequence[Column], features: Sequence[str]
+    ) -> list[Self]:
+        """Fit a model to each selection of the listings. Names are counted once, on all of them."""
         if not {*NUMERIC, *CATEGORICAL}.issuperset(features):
             raise ValueError("the linear baseline takes no target encodings")
-        training = listings.where(trains)
         encodings = Encodings.fit(listings)
-        gaps = {name: F.col(name) for name in MAY_BE_NULL}
-        medians = exact_medians(with_numeric_features(training), [], gaps).fillna(0.0)
-        medians = medians.first().asDict()
-        numbers = [input_name(name) for name in features if name in NUMERIC]
-        categories = [input_name(name) for name in features if name in CATEGORICAL]
+        labels = [F.log1p("unit_price").alias("label"), F.array(*selections).alias("trains")]
+        examples = scratch_table(_inputs(listings, encodings, features, "hhid", keep=labels))
+        medians = _medians_by_selection(examples)
+        numbers = [_input(name) for name in features if name in NUMERIC]
+        categories = [_input(name) for name in features if name in CATEGORICAL]
         indicators = [f"{name}_indicators" for name in categories]
-        stages = [
-            OneHotEncoder(inputCols=categories, outputCols=indicators, dropLast=False),
-            VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
-            LinearRegression(solver="normal", regParam=_TIE_BREAKING_PENALTY),
-        ]
-        inputs = with_model_inputs(training, encodings, features, medians, "hhid")
-        examples = inputs.select(*numbers, *categories, F.log1p("unit_price").alias("label"))
-        return cls(features, encodings, medians, Pipeline(stages=stages).fit(checkpoint(examples)))
+
+        def fit(selection: int) -> Self:
+            stages = [
+                OneHotEncoder(inputCols=categories, outputCols=indicators, dropLast=False),
+                VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
+                LinearRegression(solver="normal", regParam=_TIE_BREAKING_PENALTY),
+            ]
+            training = examples.where(F.col("trains")[selection]).fillna(medians[selection])
+            regression = Pipeline(stages=stages).fit(training)
+            return cls(features, encodings, medians[selection], regression)
+
+        fits = [partial(fit, selection) for selection in range(len(selections))]
+        return concurrently(listings.sparkSession, fits)
 
     def predict(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
         """Add ``y_pred``, the unit price in yuan."""
-        inputs = with_model_inputs(homes, self.encodings, self.features, self.medians, key)
-        price = F.expm1("prediction").alias("y_pred")
-        return self.regression.transform(inputs).select(*homes.columns, price)
+        inputs = _inputs(homes, self.encodings, self.features, key, keep=homes.columns)
+        predicted = self.regression.transform(inputs.fillna(dict(self.medians)))
+        return predicted.select(*homes.columns, F.expm1("prediction").alias("y_pred"))
+
+
+def _input(feature: str) -> str:
+    return f"input_{feature}"
+
+
+def _inputs(
+    homes: DataFrame,
+    encodings: Encodings,
+    features: Sequence[str],
+    key: str,
+    keep: Sequence[Column | str],
+) -> DataFrame:
+    """Each feature as a double. Categories say how many they are, which saves Spark ML a pass."""
+
+    def model_input(name: str) -> Column:
+        if name in NUMERIC:
+            return F.col(name).cast("double").alias(_input(name))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": encodings.n_categories[name]}}
+        return F.col(f"{name}_index").cast("double").alias(_input(name), metadata=nominal)
+
+    encoded = encodings.apply(with_numeric_features(homes), features, key)
+    return encoded.select(*keep, *map(model_input, features))
+
+
+def _medians_by_selection(examples: DataFrame) -> Mapping[int, dict[str, float]]:
+    """What fills the gaps in each selection, found together; 0 where it has no value at all."""
+    gaps = {_input(name): F.col(_input(name)) for name in _MAY_BE_NULL}
+    selected = examples.select(*gaps, F.posexplode("trains").alias("selection", "holds"))
+    found = exact_medians(selected.where("holds"), ["selection"], gaps).fillna(0.0).collect()
+    medians = {row.selection: {name: row[name] for name in gaps} for row in found}
+    return defaultdict(lambda: dict.fromkeys(gaps, 0.0), medians)

@@ -1,7 +1,7 @@
 """The boosted price model: fitting it, pricing homes with it, and its files."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import chain, groupby
@@ -21,7 +21,7 @@ from gablemark.sources.tables import small_table
 from gablemark.valuation import boosting
 from gablemark.valuation.blocks import Examples
 from gablemark.valuation.inputs import TrainingSet, TreeInputs
-from gablemark.valuation.trees import LEVEL_SCHEMA, Level, Tree, predict
+from gablemark.valuation.trees import LEVEL_SCHEMA, Level, Tree, as_lines, predict
 
 QUANTILE_LEVELS = {"q10": 0.1, "q90": 0.9}
 ARTIFACTS = ("main", *QUANTILE_LEVELS, "cat_maps", "te_maps", "metadata.json")
@@ -83,6 +83,19 @@ class BoostedModel:
             F.greatest(high, price).alias("p90"),
         )
 
+    def price_blends(self, base: Column, other: Column, swaps: Sequence[Collection[str]]) -> Column:
+        """From the bins of two homes, an array of unit prices of the ``base`` home.
+
+        For each price, it takes one of the ``swaps``, a set of features, from the ``other`` home.
+        """
+        names = self.inputs.features
+        picks = [
+            [line + len(names) * (name in swapped) for line, name in enumerate(names)]
+            for swapped in swaps
+        ]
+        outputs = tree_outputs([self.trees["main"]] * len(picks), F.concat(base, other), picks)
+        return F.array(*[F.expm1(outputs[index]) for index in range(len(picks))])
+
     def importance(self) -> DataFrame:
         """Each feature's share of the point model's split gain, and its rank by that."""
         totals = np.zeros(len(self.inputs.features))
@@ -114,8 +127,7 @@ class BoostedModel:
     def load(cls, spark: SparkSession, location: str) -> Self:
         """Load the model last published at a location, or the one whose files lie right in it."""
         folder = model_folder(spark, location)
-        present = files.list_names(spark, folder)
-        if missing := [name for name in ARTIFACTS if name not in present]:
+        if missing := missing_artifacts(spark, folder):
             raise FileNotFoundError(f"the model at {folder} lacks {', '.join(missing)}")
         metadata = read_metadata(spark, folder)
         names = ["main", *QUANTILE_LEVELS]
@@ -124,24 +136,27 @@ class BoostedModel:
         return cls(TreeInputs.load(spark, folder, metadata), trees, metadata)
 
     def _outputs(self, homes: DataFrame, names: Sequence[str], key: str) -> DataFrame:
-        outputs = tree_outputs([self.trees[name] for name in names], self.inputs.bins())
+        outputs = tree_outputs([self.trees[name] for name in names], F.col("bins"))
         named = {name: outputs[index] for index, name in enumerate(names)}
-        return self.inputs.encode(homes, key).withColumns(named)
+        return self.inputs.with_bins(homes, key).withColumns(named)
 
 
-def tree_outputs(models: Sequence[Sequence[Tree]], bins: Sequence[Column]) -> Column:
-    """The array of what each model predicts from a row's bins.
+def tree_outputs(
+    models: Sequence[Sequence[Tree]], bins: Column, picks: Sequence[list[int]] | None = None
+) -> Column:
+    """The array of what each model predicts from a row's bins, or from those that it ``picks``.
 
     The trees go to every task. Their settings bound their size, by default to a few megabytes.
     """
+    readers = list(zip(models, picks or [slice(None)] * len(models), strict=True))
 
     @F.arrow_udf("array<double>")
-    def outputs(*lines: pa.Array) -> pa.Array:
-        binned = np.array([line.to_numpy() for line in lines])
-        values = np.column_stack([predict(trees, binned) for trees in models]).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(models)), values)
+    def outputs(rows: pa.Array) -> pa.Array:
+        lines = as_lines(rows)
+        values = np.column_stack([predict(trees, lines[pick]) for trees, pick in readers]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(readers)), values)
 
-    return outputs(*bins)
+    return outputs(bins)
 
 
 def model_folder(spark: SparkSession, location: str) -> str:
@@ -150,6 +165,12 @@ def model_folder(spark: SparkSession, location: str) -> str:
     return published.path if published else location
 
 
+def missing_artifacts(spark: SparkSession, location: str) -> list[str]:
+    """What the model at a location lacks to be loaded."""
+    present = files.list_names(spark, model_folder(spark, location))
+    return [name for name in ARTIFACTS if name not in present]
+
+
 def read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
     """The metadata of a saved model, without loading it."""
     return json.loads(files.read_text(spark, f"{model_folder(spark, location)}/metadata.json"))

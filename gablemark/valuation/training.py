@@ -15,7 +15,7 @@ from gablemark.domain import AGE_REF_YEAR
 from gablemark.evaluation.calibration import conformal_calibration
 from gablemark.evaluation.metrics import METRICS, fold_metrics, holdout_metrics
 from gablemark.monitoring.ledger import Ledger
-from gablemark.operators.lineage import checkpoint
+from gablemark.operators.lineage import checkpoint, scratch_table
 from gablemark.operators.unions import union_all
 from gablemark.session import concurrently
 from gablemark.sources.store import Store, Version
@@ -54,8 +54,7 @@ class Recipe:
         """``fit`` a point model to each of several selections of the listings, side by side."""
         spark, features = listings.sparkSession, self.features
         if self.trees is None:
-            fits = [partial(LinearModel.fit, listings, trains, features) for trains in selections]
-            return concurrently(spark, fits)
+            return LinearModel.fit_each(listings, selections, features)
         sets = [partial(TrainingSet.of, listings.where(trains), features) for trains in selections]
         return BoostedModel.fit_each(concurrently(spark, sets), self.trees)
 
@@ -134,7 +133,7 @@ def publish_run(run: TrainingRun, location: str, ledger: Ledger) -> None:
 
 def training_table(warehouse: Warehouse) -> DataFrame:
     """The ``modelled_listings`` with just what models need, stored for the many reads to come."""
-    return checkpoint(modelled_listings(warehouse.listings.select(*LISTING_COLUMNS)))
+    return scratch_table(modelled_listings(warehouse.listings.select(*LISTING_COLUMNS)))
 
 
 def run_training(

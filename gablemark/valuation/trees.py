@@ -23,6 +23,9 @@ _GRADIENT_UNIT = 2.0**-16
 # A category's mean is pulled towards its node's as if by this many rows, before they are sorted.
 _CATEGORY_SMOOTHING = 10
 
+# The values that a leaf's quantile can take: from -15 to 15, about 3% apart.
+_MISSES = np.sinh(np.linspace(-8, 8, 513)) / 100
+
 
 class Level(NamedTuple):
     """The nodes at one depth. Each sends the bins of its ``feature`` to one ``child`` or another.
@@ -58,26 +61,36 @@ class Feature(NamedTuple):
     is_categorical: bool
 
 
-class Loss(NamedTuple):
-    """Squared error around ``start``, or with a ``level`` the pinball loss of that quantile.
+# A row's miss takes the last line of ``bins`` while the quantiles of the leaves are looked for.
+MISS = Feature(-1, len(_MISSES), is_categorical=False)
 
-    Times the ``sparsity``, one over the density there, the pinball loss curves like squared error.
-    """
+
+class Loss(NamedTuple):
+    """Squared error around ``start``, or with a ``quantile`` the pinball loss for that."""
 
     start: float
-    level: float | None = None
-    sparsity: float = 1.0
+    quantile: float | None = None
 
     def gradient(self, residual: np.ndarray) -> np.ndarray:
         """How steeply each row's loss falls as its prediction rises."""
         miss = residual - self.start
-        slope = miss if self.level is None else self.sparsity * (self.level - (miss <= 0))
-        return np.round(2 * slope / _GRADIENT_UNIT) * _GRADIENT_UNIT
+        slope = 2 * miss if self.quantile is None else self.quantile - (miss <= 0)
+        return np.round(slope / _GRADIENT_UNIT) * _GRADIENT_UNIT
 
     def total(self, residual: np.ndarray) -> float:
         """The loss of all rows, up to a constant factor."""
         return float(np.sum(self.gradient(residual) * (residual - self.start)))
 
+    def with_misses(self, bins: np.ndarray, residual: np.ndarray) -> np.ndarray:
+        """The bins with the line of ``MISS``."""
+        edges = self.start + (_MISSES[:-1] + _MISSES[1:]) / 2
+        return np.vstack([bins, edges.searchsorted(residual).astype(bins.dtype)])
+
+
+def as_lines(rows: pa.ListArray) -> np.ndarray:
+    """Rows that each hold a list of bins, turned into a line per feature."""
+    return np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), -1).T, "<u2")
+
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each stored block's ``fit`` and ``set_aside``, its bins and its residuals, without a copy."""
@@ -139,6 +152,13 @@ def best_level(
     return Level(lines[winner], gain, child, weight * leaves.imag / leaves.real)
 
 
+def leaf_quantiles(cells: np.ndarray, last: Level, quantile: float, weight: float) -> Level:
+    """From a ``histogram`` of ``MISS``: a tree's last level, with that quantile in each leaf."""
+    so_far = cells.real.reshape(-1, MISS.n_bins).cumsum(axis=1)
+    reached = (so_far >= quantile * so_far[:, -1:]).argmax(axis=1)
+    return last._replace(value=weight * _MISSES[reached])
+
+
 def _cut(
     feature: Feature, tallies: np.ndarray, pieces: int, min_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
