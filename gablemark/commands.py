@@ -16,11 +16,15 @@ from gablemark.market import catalog, dashboard
 from gablemark.market.catalog import Analyses
 from gablemark.monitoring.drift import write_drift_report
 from gablemark.monitoring.gate import TOLERANCE, ReleaseBlocked, judge_candidate
+from gablemark.monitoring.latency import latency_summary
 from gablemark.monitoring.ledger import Ledger
 from gablemark.monitoring.prediction_log import PredictionLog
-from gablemark.monitoring.usage import log_stats
+from gablemark.monitoring.usage import latest_entries, log_stats
 from gablemark.plans.refresh import Site
+from gablemark.serving.comparables import similar_listings
 from gablemark.serving.estimates import answer_requests
+from gablemark.serving.health import site_health
+from gablemark.serving.market import example_listings
 from gablemark.session import scratch_folder
 from gablemark.sources import schemas
 from gablemark.sources.lines import read_csv_records
@@ -30,8 +34,8 @@ from gablemark.streaming.experiments import Conversions
 from gablemark.streaming.listings import CurrentListings, PriceChanges, SnapshotIngest
 from gablemark.streaming.service import DistrictDrift, EstimateRequests, PredictionsByDay
 from gablemark.valuation import studies
-from gablemark.valuation.model import read_metadata
-from gablemark.valuation.training import train_model
+from gablemark.valuation.model import BoostedModel, read_metadata
+from gablemark.valuation.training import Recipe, train_model
 from gablemark.warehouse import loading
 from gablemark.warehouse.listings import freshness
 from gablemark.warehouse.state import Warehouse
@@ -41,6 +45,7 @@ _PANELS = {
     "insight_cards": dashboard.insight_cards,
     "price_change_report": dashboard.price_change_report,
 }
+_RECIPES = {**studies.MODEL_SERIES, "linear_full": Recipe("full", trees=None)}
 _STREAMS = {
     "history": SnapshotIngest,
     "listings": CurrentListings,
@@ -81,6 +86,11 @@ def build_warehouse(spark: SparkSession, csv_folder: str, warehouse: str) -> Dat
     return freshness(loading.build_warehouse(spark, csv_folder, warehouse).history)
 
 
+def adopt(spark: SparkSession, history: str, warehouse: str) -> DataFrame:
+    """Start a warehouse on a Parquet history table that was cleaned elsewhere, without a copy."""
+    return freshness(loading.adopt_history(spark, history, warehouse).history)
+
+
 def merge(spark: SparkSession, csv_folder: str, warehouse: str) -> DataFrame:
     """Load the crawl files that a warehouse doesn't have yet."""
     listings = loading.merge_snapshots(_raw_rows(spark, csv_folder), warehouse)
@@ -119,7 +129,7 @@ def train(
     skip_cv: bool = False,
 ) -> None:
     """Train, test, calibrate and publish a model, and record the run."""
-    chosen = _choose("recipe", recipe, studies.MODEL_SERIES)
+    chosen = _choose("recipe", recipe, _RECIPES)
     state = Warehouse.open(spark, warehouse)
     train_model(state, exp_id, model, Ledger(spark, ledger), chosen, with_cv=not skip_cv)
 
@@ -140,6 +150,11 @@ def time_split(spark: SparkSession, warehouse: str, *, exp_id: str, ledger: str)
     return studies.evaluate_over_time(state, exp_id, Ledger(spark, ledger)).dropna(subset="y_pred")
 
 
+def importance(spark: SparkSession, model: str) -> DataFrame:
+    """Show how much each feature contributes to a saved model."""
+    return BoostedModel.load(spark, model).importance()
+
+
 def error_report(spark: SparkSession, predictions: str, warehouse: str, report: str) -> DataFrame:
     """Publish the error analysis of holdout predictions in Parquet, CSV or JSON lines."""
     holdout = read_rows(spark, predictions, schemas.HOLDOUT_PREDICTIONS)
@@ -173,11 +188,40 @@ def estimate(
     return estimates.select("request_id", "p10", "p50", "p90", "total_p50_wan", "factors")
 
 
+def similar(
+    spark: SparkSession, requests: str, *, warehouse: str | None = None, cache: str | None = None
+) -> DataFrame:
+    """Find the listings that are closest in size to each request's district and area."""
+    forms = read_rows(spark, requests, schemas.REQUESTS)
+    return similar_listings(forms, example_listings(Analyses.open(spark, warehouse, cache)))
+
+
+def health(
+    spark: SparkSession, model: str, *, warehouse: str | None = None, cache: str | None = None
+) -> DataFrame:
+    """Say whether a model can be served, how good it is, and how fresh the data beside it is."""
+    return site_health(Analyses.open(spark, warehouse, cache), model)
+
+
+def usage(spark: SparkSession, log: str) -> DataFrame:
+    """Summarise a prediction log: volume, typical estimate and busiest districts."""
+    return log_stats(PredictionLog(spark, log).read())
+
+
+def recent(spark: SparkSession, log: str, *, limit: int = 5) -> DataFrame:
+    """Show the estimates that were logged last."""
+    return latest_entries(PredictionLog(spark, log).read(), limit)
+
+
+def latency(spark: SparkSession, events: str) -> DataFrame:
+    """Summarise the valuation endpoint's latency, errors and throughput from its events."""
+    return latency_summary(read_rows(spark, events, schemas.VISITOR_EVENTS))
+
+
 def import_log(spark: SparkSession, jsonl: str, log: str) -> DataFrame:
     """Import old JSON-lines prediction logs, each line once, and summarise the log."""
-    stored = PredictionLog(spark, log)
-    stored.import_files(jsonl)
-    return log_stats(stored.read())
+    PredictionLog(spark, log).import_files(jsonl)
+    return usage(spark, log)
 
 
 def drift_report(
@@ -258,9 +302,10 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = (
-    plan_fetch, check_upstream, inspect, build_warehouse, merge, show, sql, export_cache, train,
-    tune, compare_models, time_split, error_report, gate, estimate, import_log, drift_report,
-    readout, launch, refresh, stream, stream_drift, stream_estimates, query,
+    plan_fetch, check_upstream, inspect, build_warehouse, adopt, merge, show, sql, export_cache,
+    train, tune, compare_models, time_split, importance, error_report, gate, estimate, similar,
+    health, usage, recent, latency, import_log, drift_report, readout, launch, refresh, stream,
+    stream_drift, stream_estimates, query,
 )
 
 

@@ -22,7 +22,7 @@ def prediction_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five estimates that were logged last."""
-    return usage.recent(read_table(spark, data_dir, "predictions"))
+    return usage.latest_entries(read_table(spark, data_dir, "predictions"))
 
 
 def predictions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

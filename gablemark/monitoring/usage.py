@@ -30,7 +30,7 @@ def log_stats(predictions: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def recent(predictions: DataFrame, k: int = 5) -> DataFrame:
+def latest_entries(predictions: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` entries inserted last, whatever their timestamps."""
     latest = top_rows(predictions, [F.desc("log_id")], k, "recency_rank")
     return latest.select("log_id", "recency_rank", *schemas.column_names(schemas.PREDICTION))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.plans.refresh import Site
 from gablemark.session import scratch_folder
-from gablemark.sources.tables import read_table
+from gablemark.sources.tables import read_table, table_path
 from gablemark.warehouse.loading import adopt_history
 
 
@@ -14,6 +14,6 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The gate only looks at the holdout, so the models are not cross-validated.
     """
     site = Site(spark, scratch_folder(spark, "site"), with_cv=False)
-    adopt_history(read_table(spark, data_dir, "listings_all"), site.warehouse_location)
+    adopt_history(spark, table_path(data_dir, "listings_all"), site.warehouse_location)
     site.launch()
     return site.refresh(read_table(spark, data_dir, "listings_raw"))

@@ -52,4 +52,11 @@ class Market:
         )
         no_circles = small_table(districts.sparkSession, [], CIRCLES_SCHEMA)
         comparables = Comparables(districts, no_circles)
-        return cls(comparables, analyses["district_stats"], examples=analyses["similar_sample"])
+        return cls(comparables, analyses["district_stats"], example_listings(analyses))
+
+
+def example_listings(analyses: Analyses) -> DataFrame:
+    """The listings that can be shown as similar: all in the warehouse, or the few in the cache."""
+    if analyses.warehouse is None:
+        return analyses["similar_sample"]
+    return analyses.warehouse.main_city_listings

@@ -12,13 +12,14 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def get_session(app_name: str = "gablemark") -> SparkSession:
-    """Start a session, or join the running one. All about the cluster is left to the submitter.
+    """Start a session that serves no web page, or join the running one.
 
     Recording where in Python each column was made costs several calls to the JVM per column, and
     these jobs make thousands of columns, so it is turned off.
     """
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that any other job can follow it."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
     file_system, target = _resolve(spark, f"{folder}/{pattern}")
@@ -23,6 +29,8 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file, without any byte-order mark."""
     file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        raise FileNotFoundError(f"no file at {path}")
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")

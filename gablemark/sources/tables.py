@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 from gablemark.sources.schemas import TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``. A declared column that its files lack is null."""
-    return read_rows(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    """Read a table of a data folder. A declared column that its files lack is null."""
+    return read_rows(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.session import scratch_folder
 from gablemark.sources.store import Store
-from gablemark.sources.tables import read_table
+from gablemark.sources.tables import read_table, table_path
 from gablemark.warehouse import listings, loading, repricing
 
 
@@ -23,7 +23,7 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current listings after the newly arrived files are merged into a stored warehouse."""
     location = scratch_folder(spark, "warehouse")
-    loading.adopt_history(read_table(spark, data_dir, "listings_all"), location)
+    loading.adopt_history(spark, table_path(data_dir, "listings_all"), location)
     return loading.merge_snapshots(read_table(spark, data_dir, "listings_raw"), location)
 
 

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from gablemark.operators.lineage import scratch_table
 from gablemark.operators.unions import union_all
-from gablemark.sources import schemas
+from gablemark.sources import files, schemas
 from gablemark.sources.store import Store, Version
 from gablemark.sources.tables import read_table
 from gablemark.warehouse import repricing
 from gablemark.warehouse.listings import in_city, latest_sightings
 
 
+# In a load that took over a history table where it lay, this file holds that table's path.
+HISTORY_LINK = "history.link"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The ``history`` of all sightings, and the current ``listings`` of all cities."""
 
     history: DataFrame
     listings: DataFrame
+    stored_price_changes: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, as_of: int | None = None) -> Self:
@@ -48,6 +53,10 @@ class Warehouse:
         """Work out these columns of the listings once, for several analyses to share."""
         return replace(self, listings=scratch_table(self.listings.select(*sorted(set(columns)))))
 
+    def with_stored_price_changes(self) -> Self:
+        """Work out the price changes once, for several analyses to share."""
+        return replace(self, stored_price_changes=scratch_table(self.price_changes))
+
     @property
     def main_city_listings(self) -> DataFrame:
         """The listings that were last seen in the modelled city."""
@@ -56,6 +65,8 @@ class Warehouse:
     @property
     def price_changes(self) -> DataFrame:
         """The listings whose price differs between their last two dates."""
+        if self.stored_price_changes is not None:
+            return self.stored_price_changes
         return repricing.price_changes(self.history)
 
     def create_views(self) -> None:
@@ -71,6 +82,8 @@ def history_of(load: Version) -> DataFrame:
     Their ``row_id`` orders them by load and then by file, which needs no counter across tasks.
     Rows taken over from another history table have no file and keep the order they had there.
     """
-    rows = load.read("history", f"row_id bigint, {schemas.CLEAN_LISTINGS}")
+    spark, link = load.spark, f"{load.path}/{HISTORY_LINK}"
+    path = files.read_text(spark, link) if files.exists(spark, link) else f"{load.path}/history"
+    rows = spark.read.schema(f"row_id bigint, {schemas.CLEAN_LISTINGS}").parquet(path)
     order = F.struct(F.lit(load.number).alias("load"), "source_file", "row_id")
     return rows.select(order.alias("row_id"), *schemas.column_names(schemas.CLEAN_LISTINGS))

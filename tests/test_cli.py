@@ -8,7 +8,7 @@ import pytest
 from gablemark import cli
 from gablemark.commands import COMMANDS
 from gablemark.sources import schemas
-from tests.helpers import arrow_table
+from tests.helpers import arrow_table, records
 from tests.rows import crawl, prediction, scraped, write_crawl
 
 
@@ -50,6 +50,18 @@ def test_from_crawl_files_to_estimates_and_reports(run, tmp_path, model_location
     assert estimate["p10"] < estimate["p50"] < estimate["p90"]
     [drift] = run("drift-report", log, warehouse, tmp_path / "drift", "--ledger", tmp_path / "none")
     assert (drift["n_train"], drift["n_tested"], drift["n_runs"]) == (2, 1, 0)
+    assert [row["hhid"] for row in run("similar", forms, "--warehouse", warehouse)] == [2]
+    assert run("usage", log)[0]["median_p50"] == run("recent", log)[0]["p50"] == estimate["p50"]
+
+
+def test_a_site_reports_its_health(run, tmp_path, market_dir, trained, model_location):
+    run("adopt", f"{market_dir}/listings_all.parquet", tmp_path)
+    [served] = run("health", model_location, "--warehouse", tmp_path)
+    assert (served["status"], served["exp_id"], served["n_snapshots"]) == ("ok", "shared", 2)
+    assert served["holdout_mae"] == trained.facts["holdout"]["mae"]
+    [broken] = run("health", tmp_path / "no model", "--warehouse", tmp_path)
+    assert (broken["status"], broken["missing"][0]) == ("unloadable", "main")
+    assert run("importance", model_location) == records(trained.model.importance())
 
 
 def test_a_stream_takes_in_what_has_arrived(run, tmp_path):
@@ -71,6 +83,7 @@ def test_the_gate_answers_with_its_exit_code(spark, tmp_path):
     arguments = ["gate", str(tmp_path / "old"), str(tmp_path / "new")]
     assert cli.main(arguments) == cli.EXIT_BLOCKED
     assert cli.main([*arguments, "--tolerance", "0.2"]) == 0
+    assert cli.main([*arguments[:2], str(tmp_path / "none")]) == cli.EXIT_BAD_INPUT
 
 
 def test_missing_snapshots_are_named(spark, tmp_path, caplog):

@@ -61,7 +61,7 @@ def test_old_log_files_are_imported_once(spark, tmp_path):
     assert stored.import_files(str(old)) == 1
     assert stored.import_files(str(old)) == 0
     assert stored.import_files(str(tmp_path / "missing.jsonl")) == 0
-    assert [row["p50"] for row in records(usage.recent(stored.read()))] == [2.0, 1.0]
+    assert [row["p50"] for row in records(usage.latest_entries(stored.read()))] == [2.0, 1.0]
 
 
 def test_a_district_that_nobody_asks_about_counts_as_drift(spark, tmp_path):

@@ -73,8 +73,9 @@ def test_a_rebuild_from_csv_files_replaces_the_warehouse(spark, tmp_path):
 
 def test_a_merge_that_is_stopped_or_repeated_counts_no_row_twice(spark, tmp_path, monkeypatch):
     history = numbered("row_id", [sighting(1), sighting(2, "2024-09-01"), sighting(3)])
-    location = str(tmp_path)
-    loading.adopt_history(table(spark, schemas.HISTORY, history), location)
+    adopted, location = str(tmp_path / "old history"), str(tmp_path / "warehouse")
+    table(spark, schemas.HISTORY, history).write.parquet(adopted)
+    loading.adopt_history(spark, adopted, location)
     arrived = crawl("2024-01-01", [scraped(hhid, unit_price="50000") for hhid in (1, 2, 4)])
     raw = table(spark, schemas.RAW_LISTINGS, arrived)
 
