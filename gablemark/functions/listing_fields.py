@@ -35,12 +35,13 @@ def floor(text: Column) -> dict[str, Column]:
     text, the first number is taken for the storeys.
     """
     text, positions = trim(text), "|".join(FLOOR_POSITIONS)
-    position = first_match(text, rf"\A({positions})(?:\p{{IsWhite_Space}}*{_STOREYS})?\z", 1)
-    storeys = first_match(text, rf"\A[^(（]*?{_STOREYS}\z", 1)
+    position = F.regexp_extract(text, rf"\A({positions})(?:\p{{IsWhite_Space}}*{_STOREYS})?\z", 1)
+    up_to_storeys = rf"[^(（]*?(?={_STOREYS}\z)"
+    storeys = first_match(text, rf"\A(?:{up_to_storeys})?[^0-9]*+([0-9]++)", 2)
     return {
-        "floor_pos": F.coalesce(position, F.lit(UNKNOWN)),
+        "floor_pos": F.when(position != "", position).otherwise(UNKNOWN),
         "floor_ordinal": floor_ordinal(position),
-        "total_floors": F.coalesce(storeys, first_match(text, "[0-9]+")).try_cast("int"),
+        "total_floors": storeys.try_cast("int"),
     }
 
 

@@ -49,6 +49,9 @@ ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
     "_meta": _provenance,
 }
 
+# The analyses that share the price changes, which take two shuffles of the history.
+_REPRICING = ("price_change_summary", "biggest_price_drops")
+
 
 def export_cache(warehouse: Warehouse, location: str, names: Iterable[str] = ANALYSES) -> Version:
     """Run the analyses on one state of the warehouse, and publish them as the new cache."""
@@ -59,14 +62,22 @@ def export_cache(warehouse: Warehouse, location: str, names: Iterable[str] = ANA
 
 def write_cache(warehouse: Warehouse, version: Version, names: Iterable[str] = ANALYSES) -> None:
     """Write each analysis as JSON lines under ``cache/section=<name>``, and their schemas."""
+    spark, names, schemas = version.spark, list(names), {}
 
-    def write_section(name: str) -> tuple[str, dict]:
-        rows = ANALYSES[name](warehouse)
-        rows.write.json(f"{version.path}/cache/section={name}", ignoreNullFields=False)
-        return name, rows.schema.jsonValue()
+    def write_sections(state: Warehouse, sections: Iterable[str]) -> None:
+        concurrently(spark, [partial(write_section, state, name) for name in sections])
 
-    schemas = dict(concurrently(version.spark, [partial(write_section, name) for name in names]))
-    files.create_text(version.spark, f"{version.path}/cache_schemas.json", json.dumps(schemas))
+    def write_section(state: Warehouse, name: str) -> None:
+        rows = ANALYSES[name](state)
+        rows.write.json(f"{version.path}/cache/section={name}", ignoreNullFields=False)
+        schemas[name] = rows.schema.jsonValue()
+
+    jobs = [partial(write_sections, warehouse, [name for name in names if name not in _REPRICING])]
+    if repricing := [name for name in names if name in _REPRICING]:
+        jobs.append(lambda: write_sections(warehouse.with_stored_price_changes(), repricing))
+    concurrently(spark, jobs)
+    document = json.dumps(schemas, sort_keys=True)
+    files.create_text(spark, f"{version.path}/cache_schemas.json", document)
 
 
 def cache_records(cache: Version) -> DataFrame:

@@ -126,4 +126,5 @@ def market_insight_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's repricing panel in one row: summary, steepest cuts and the cities."""
-    return dashboard.price_change_report(catalog.Analyses(Warehouse.from_tables(spark, data_dir)))
+    warehouse = Warehouse.from_tables(spark, data_dir).with_stored_price_changes()
+    return dashboard.price_change_report(catalog.Analyses(warehouse))

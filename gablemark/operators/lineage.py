@@ -35,4 +35,4 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     A filter on a plain derived column is pushed below it, and then repeats the whole expression
     for each mention. Filters on a generated column stay where they are.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -51,7 +51,7 @@ class PriceChanges(UpsertJob):
     whose two prices become equal keeps them, but no longer shows in the result.
     """
 
-    schema = schemas.HISTORY
+    schema = f"hhid bigint, {SIGHTING}"
     keys = ["hhid"]
     table_schema = f"hhid bigint, last struct<{SIGHTING}>, previous struct<{SIGHTING}>"
 
