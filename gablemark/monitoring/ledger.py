@@ -19,13 +19,11 @@ from gablemark.functions.numbers import percent_change
 from gablemark.functions.text import strip_byte_order_mark, trim
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import checkpoint, scratch_table, with_costly_column
-from gablemark.operators.ordering import running_totals
 from gablemark.operators.sizes import on_all_cores
 from gablemark.sources import files
-from gablemark.sources.lines import read_log_lines
+from gablemark.sources.lines import count_earlier, read_log_lines
 
 _RUN_SCHEMA = "exp_id string, ts string, features string, split string, holdout_mae double"
-_LINES_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,7 @@ def mae_history(lines: DataFrame) -> DataFrame:
     """Each deployment's runs that have a holdout error, with its change since the first of them."""
     runs = checkpoint(_runs(lines).dropna(subset="mae").drop("features", "split"))
     firsts = runs.groupBy("deployment").agg(F.min_by("mae", "line_no").alias("first_mae"))
-    numbered = _count_earlier(runs, F.lit(True))
+    numbered = count_earlier(runs, "deployment", F.lit(True))
     return lookup(numbered, firsts, ["deployment"], spread_by="line_no").select(
         "deployment",
         "line_no",
@@ -72,7 +70,7 @@ def time_split_gaps(lines: DataFrame, feature_set: str = "full+te") -> DataFrame
     """
     is_timed, is_random = F.col("split").eqNullSafe("time"), _is_random_run(feature_set)
     runs = checkpoint(_runs(lines).where(is_timed | is_random).drop("ts"))
-    runs = scratch_table(_count_earlier(runs, is_random))
+    runs = scratch_table(count_earlier(runs, "deployment", is_random))
     partners = runs.where(is_random).select(
         "deployment",
         (F.col("n_before") + 1).alias("n_before"),
@@ -105,9 +103,3 @@ def _runs(lines: DataFrame) -> DataFrame:
 
 def _is_random_run(feature_set: str) -> Column:
     return F.col("features").eqNullSafe(feature_set) & ~F.col("split").eqNullSafe("time")
-
-
-def _count_earlier(runs: DataFrame, counts: Column) -> DataFrame:
-    """Add ``n_before``: how many earlier runs of the deployment meet the condition."""
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    return running_totals(runs, ["deployment"], ["line_no"], block, {"n": counts.cast("int")})

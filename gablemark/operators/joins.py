@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.operators.lineage import scratch_table
-from gablemark.operators.sizes import fits_broadcast
+from gablemark.operators.sizes import fits_broadcast, measured
 
 _SALTS_PER_PARTITION = 4
 
@@ -21,15 +21,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Spark
-    takes an aggregate to be as large as its input, so a table that looks too large is written
-    out and measured first. If it really is, the join is shuffled with its hot keys salted by
-    ``spread_by``, a column that varies among the rows of one key.
+    The table is ``measured``, and broadcast only within ``spark.sql.autoBroadcastJoinThreshold``.
+    Beyond that, the join is shuffled with its hot keys salted by ``spread_by``, a column that
+    varies among the rows of one key. If it is part of the key, then no key can be hot.
     """
-    if not fits_broadcast(table):
-        table = scratch_table(table)
+    table = measured(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    if spread_by in on:
+        return rows.join(table, list(on), how)
     return _salted_join(rows, table, on, spread_by, how)
 
 

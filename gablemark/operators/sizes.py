@@ -2,8 +2,11 @@
 
 import math
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from gablemark.operators.lineage import scratch_table
+
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _COSTLY_TASK_BYTES = 256 * 1024
 
@@ -14,6 +17,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table in a form of which ``fits_broadcast`` gives a final answer.
+
+    Spark takes an aggregate or a selection to be as large as its input. So a table that looks too
+    large is written out, unless it is nothing but stored files already.
+    """
+    if fits_broadcast(table) or _plan(table).nodeName() == "LogicalRelation":
+        return table
+    return scratch_table(table)
+
+
 def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     """Share a modest input among the cores, ahead of costly work on each of its rows.
 
@@ -28,4 +42,8 @@ def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
 
 def _estimated_bytes(table: DataFrame) -> int:
     """The optimiser's estimate, which for a stored table is the size of its files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_plan(table).stats().sizeInBytes())
+
+
+def _plan(table: DataFrame) -> JavaObject:
+    return table._jdf.queryExecution().optimizedPlan()

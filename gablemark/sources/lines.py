@@ -2,17 +2,21 @@
 
 Which of two lines came first decides duplicates and run order, but Spark's readers don't number
 lines, and its multi-line CSV reader gives a whole file to one task. Here files are read in splits,
-and each split's numbers continue from the splits before it.
+and each split's numbers continue from the splits before it. Only the splits are put in order, not
+the lines.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import scratch_table
 from gablemark.operators.ordering import running_totals
 from gablemark.sources import files, schemas
 from gablemark.sources.tables import small_table
 
+_LINES_PER_BLOCK = 100_000
+
 
 def read_log_lines(spark: SparkSession, path: str, deployment: str | None = None) -> DataFrame:
     """The lines of a ``.jsonl`` file, or of a folder of them; no rows if the path is missing.
@@ -24,8 +28,7 @@ def read_log_lines(spark: SparkSession, path: str, deployment: str | None = None
         return small_table(spark, [], schemas.DEPLOYMENT_LINES)
     stem = F.regexp_replace(_file_name(), r"\.jsonl\z", "")
     source = stem if deployment is None else F.lit(deployment)
-    lines = _numbered(_text_files(spark, path, "*.jsonl"), source)
-    return lines.select(F.col("source").alias("deployment"), "line_no", "line_text")
+    return _numbered(_text_files(spark, path, "*.jsonl"), source, "deployment")
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,28 +41,37 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     text = _text_files(spark, folder, "*.csv") if files.exists(spark, folder) else None
     if text is None or text.isEmpty():
         raise FileNotFoundError(f"no CSV file in {folder}")
-    is_edge = F.regexp_count("line_text", F.lit('"')) % 2 == 1
-    record_no = F.floor(F.col("edges_before") / 2)
-    is_piece = is_edge | (F.col("edges_before") % 2 == 1)
-    is_closed = record_no < F.floor(F.col("edges_total") / 2)
-    lines = scratch_table(
-        _numbered(text, _file_name(), edges=is_edge.cast("int")).select(
-            F.col("source").alias("source_file"),
-            "line_no",
-            "line_text",
-            F.when(is_piece & is_closed, record_no).alias("piece_of"),
-        )
+    lines, place = _numbered(text, _file_name(), "source_file"), ["source_file", "line_no"]
+    pieces = scratch_table(_pieces_of_long_records(lines))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    long_records = scratch_table(
+        lookup(lines, pieces, place, spread_by="line_no", how="inner")
+        .groupBy("source_file", "opens")
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
+        .withColumnRenamed("opens", "line_no")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = (
-        lines.dropna(subset="piece_of")
-        .groupBy("source_file", "piece_of")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("line_text"))
-    )
-    records = lines.where(F.col("piece_of").isNull()).unionByName(joined).drop("piece_of")
+    records = lookup(lines, pieces, place, "line_no", how="left_anti").unionByName(long_records)
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
+def count_earlier(lines: DataFrame, source: str, counts: Column) -> DataFrame:
+    """Add ``n_before``: how many earlier lines of the same ``source`` meet a condition."""
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    return running_totals(lines, [source], ["line_no"], block, {"n": counts.cast("int")})
+
+
+def _pieces_of_long_records(lines: DataFrame) -> DataFrame:
+    """The lines that are only part of a record, each with the line that ``opens`` it."""
+    is_edge = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    edges = lines.where(F.col("line_text").contains('"') & is_edge).drop("line_text")
+    return (
+        count_earlier(scratch_table(edges), "source_file", F.lit(True))
+        .groupBy("source_file", F.floor(F.col("n_before") / 2))
+        .agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
+        .select("source_file", F.explode(F.sequence("opens", "closes")).alias("line_no"), "opens")
+    )
+
+
 def _text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
 
@@ -69,23 +81,27 @@ def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def _numbered(text: DataFrame, source: Column, **weights: Column) -> DataFrame:
-    """Each line with its ``line_no`` in its ``source``, and the ``running_totals`` of the weights.
+def _numbered(text: DataFrame, source: Column, name: str) -> DataFrame:
+    """Each line's source, under ``name``, its ``line_no`` there and its ``line_text``.
 
     A split is always read in file order. But where files are split depends on how many executors
     there are at the moment, so the lines are stored before they are read twice.
     """
-    located = text.select(
-        source.alias("source"),
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    split = [name, "file_name", "file_block_start"]
+    lines = scratch_table(
+        text.select(
+            source.alias(name),
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line_text"),
+        )
     )
-    counted = running_totals(
-        scratch_table(located),
-        by=["source"],
-        order=["position"],
-        block=F.col("split"),
-        weights={"lines": F.lit(1), **weights},
+    last_line_no = F.sum("n").over(Window.partitionBy(name).orderBy(*split))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n"), F.max("id").alias("last_id"))
+        .select(*split, (last_line_no - F.col("last_id")).alias("shift"))
     )
-    return counted.withColumn("line_no", F.col("lines_before") + 1)
+    line_no = (F.col("id") + F.col("shift")).alias("line_no")
+    return lookup(lines, shifts, split, spread_by="id").select(name, line_no, "line_text")

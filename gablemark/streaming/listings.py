@@ -18,8 +18,8 @@ class SnapshotIngest(StreamJob):
     schema = schemas.RAW_LISTINGS
 
     def write(self, batch: DataFrame, version: Version) -> None:
-        tables = {"history": cleaning.clean(batch), "load_stats": cleaning.load_stats(batch)}
-        version.write_all(tables)
+        kept = version.write("history", cleaning.clean(batch))
+        version.write("load_stats", cleaning.load_stats_of_kept(batch, kept))
 
     def result(self) -> DataFrame:
         return self.store.read("history", schemas.CLEAN_LISTINGS)

@@ -5,7 +5,7 @@ communities as the market has, so they are joined and never collected.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gablemark.domain import RARE
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import observed, scratch_table
+from gablemark.operators.sizes import measured
 from gablemark.sources.tables import small_table
 
 CATEGORICAL = ("district", "bizcircle", "renovation")
@@ -102,6 +103,7 @@ class Encodings:
     prior: float | None
     n_listings: int
     n_categories: Mapping[str, int]
+    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def fit(cls, listings: DataFrame) -> Self:
@@ -130,12 +132,10 @@ class Encodings:
         defaults = {}
         for name in NAME_COLUMNS:
             if f"te_{name}" in features:
-                prices = _entries_of(self.targets, name, F.col("encoded").alias(f"te_{name}"))
-                homes = lookup(homes, prices, [name], spread_by=key)
+                homes = lookup(homes, self._entries(name, f"te_{name}"), [name], spread_by=key)
                 defaults[f"te_{name}"] = self.prior
             if name in features:
-                index = F.col("category_index").alias(f"{name}_index")
-                homes = lookup(homes, _entries_of(self.categories, name, index), [name], key)
+                homes = lookup(homes, self._entries(name, f"{name}_index"), [name], spread_by=key)
                 defaults[f"{name}_index"] = self.rare_index(name)
         return homes.withColumns(
             {column: F.coalesce(column, F.lit(default)) for column, default in defaults.items()}
@@ -145,9 +145,16 @@ class Encodings:
         """The number of the category RARE, which comes last."""
         return self.n_categories[feature] - 1
 
-
-def _entries_of(fitted: DataFrame, feature: str, value: Column) -> DataFrame:
-    return fitted.where(F.col("feature") == feature).select(F.col("category").alias(feature), value)
+    def _entries(self, feature: str, column: str) -> DataFrame:
+        """The lookup table of one encoded column. It is measured once, however often it is used."""
+        if column not in self._tables:
+            is_price = column == f"te_{feature}"
+            fitted = self.targets if is_price else self.categories
+            entries = fitted.where(F.col("feature") == feature).select(
+                "category", "encoded" if is_price else "category_index"
+            )
+            self._tables[column] = measured(entries.toDF(feature, column))
+        return self._tables[column]
 
 
 def _size_and_sum() -> list[Column]:

@@ -3,6 +3,7 @@
 Both take blocks of examples with a column ``fit``, which says what model each block is for.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from gablemark.valuation.trees import (
     Level,
     Loss,
     Tree,
-    histogram,
+    histograms,
     predict,
     read_blocks,
 )
@@ -46,16 +47,18 @@ def next_levels(
     """
     if not growths:
         return []
-    nos, trees, features, makers = zip(*growths, strict=True)
+    makers, wanted = [growth.make_level for growth in growths], defaultdict(dict)
+    for at, growth in enumerate(growths):
+        wanted[growth.fit][at] = (growth.tree, growth.features)
 
     def sum_up(batches: Batches) -> Batches:
-        sums = {}
+        sums = defaultdict(int)
         for block, bins, residual in read_blocks(batches):
-            loss = losses[block["fit"]]
-            tallies = 1 + 1j * loss.gradient(residual)
+            loss, trees = losses[block["fit"]], wanted[block["fit"]]
             lines = bins if loss.quantile is None else loss.with_misses(bins, residual)
-            for at in np.flatnonzero(np.equal(nos, block["fit"])):
-                sums[at] = sums.get(at, 0) + histogram(trees[at], features[at], lines, tallies)
+            found = histograms(trees.values(), lines, tallies=1 + 1j * loss.gradient(residual))
+            for at, cells in zip(trees, found, strict=True):
+                sums[at] += cells
         if sums:
             rows = [{"growth": at, "cells": cells.tobytes()} for at, cells in sums.items()]
             yield pa.RecordBatch.from_pylist(rows)
@@ -67,7 +70,7 @@ def next_levels(
         yield pa.RecordBatch.from_pylist([{"growth": at, **level.to_row()}])
 
     levels = (
-        blocks.where(F.col("fit").isin(*set(nos)) & ~F.col("set_aside"))
+        blocks.where(F.col("fit").isin(*wanted) & ~F.col("set_aside"))
         .mapInArrow(sum_up, "growth bigint, cells binary")
         .repartition(min(n_tasks, len(growths)), "growth")
         .groupBy("growth")

@@ -6,6 +6,8 @@ of rows and, as its imaginary part, the sum of their gradients, so that one addi
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -103,9 +105,9 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.nd
 
 def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row ends in."""
-    n_rows = bins.shape[1]
-    node, row = np.zeros(n_rows, np.intp), np.arange(n_rows)
-    for level in tree:
+    (root, *lower), n_rows = tree, bins.shape[1]
+    node, row = root.child[0].astype(np.intp).take(bins[root.feature[0]]), np.arange(n_rows)
+    for level in lower:
         seen = bins.take((level.feature * n_rows).take(node) + row)
         node = level.child.take(node * level.child.shape[1] + seen).astype(np.intp)
     return node
@@ -116,23 +118,33 @@ def predict(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     return sum(tree[-1].value.take(route(tree, bins)) for tree in trees)
 
 
-def histogram(
-    tree: Tree, features: Sequence[Feature], bins: np.ndarray, tallies: np.ndarray
-) -> np.ndarray:
-    """The rows' tallies added up, with a line per leaf and a column per bin of each feature."""
-    n_leaves, width = len(tree[-1].value) if tree else 1, sum(f.n_bins for f in features)
-    cells, first_cell = np.zeros(n_leaves * width, complex), route(tree, bins) * width
-    offset = 0
-    for feature in features:
-        np.add.at(cells[offset:], first_cell + bins[feature.line], tallies)
-        offset += feature.n_bins
-    return cells.reshape(n_leaves, width)
+def histograms(
+    wanted: Iterable[tuple[Tree, Sequence[Feature]]], bins: np.ndarray, tallies: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each tree and its features: the rows' tallies, with a line per leaf and a column per bin.
+
+    Trees that have no level yet all see the same rows, and share their sums.
+    """
+
+    def add_up(leaf: np.ndarray, n_leaves: int, features: Sequence[Feature]) -> np.ndarray:
+        *offsets, width = accumulate([feature.n_bins for feature in features], initial=0)
+        cells, first_cell = np.zeros(n_leaves * width, complex), leaf * width
+        for feature, offset in zip(features, offsets, strict=True):
+            np.add.at(cells[offset:], first_cell + bins[feature.line], tallies)
+        return cells
+
+    at_root = cache(lambda feature: add_up(np.zeros(1, np.intp), 1, [feature]))
+    for tree, features in wanted:
+        if tree:
+            yield add_up(route(tree, bins), len(tree[-1].value), features)
+        else:
+            yield np.concatenate([at_root(feature) for feature in features])
 
 
 def best_level(
     cells: np.ndarray, features: Sequence[Feature], fan_out: int, min_rows: int, weight: float
 ) -> Level:
-    """Split each leaf of a ``histogram`` up to ``fan_out`` ways, by the feature of its best cut."""
+    """Split each leaf of a histogram up to ``fan_out`` ways, by the feature of its best cut."""
     widths = [feature.n_bins for feature in features]
     by_feature = np.split(cells.reshape(-1, sum(widths)), np.cumsum(widths)[:-1], axis=1)
     choices = list(zip(features, by_feature, strict=True))
@@ -153,7 +165,7 @@ def best_level(
 
 
 def leaf_quantiles(cells: np.ndarray, last: Level, quantile: float, weight: float) -> Level:
-    """From a ``histogram`` of ``MISS``: a tree's last level, with that quantile in each leaf."""
+    """From a histogram of ``MISS``: a tree's last level, with that quantile in each leaf."""
     so_far = cells.real.reshape(-1, MISS.n_bins).cumsum(axis=1)
     reached = (so_far >= quantile * so_far[:, -1:]).argmax(axis=1)
     return last._replace(value=weight * _MISSES[reached])

@@ -34,7 +34,7 @@ def packed(spark, bins: np.ndarray, labels: np.ndarray) -> Examples:
 
 
 def root_level(bins, labels, features, fan_out: int, min_rows: int) -> Level:
-    cells = trees.histogram((), features, bins, 1 + 1j * labels)
+    [cells] = trees.histograms([((), features)], bins, 1 + 1j * labels)
     return trees.best_level(cells, features, fan_out, min_rows, weight=1)
 
 

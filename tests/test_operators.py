@@ -14,7 +14,7 @@ from gablemark.operators.joins import lookup, only_row
 from gablemark.operators.nearest import nearest_neighbours
 from gablemark.operators.ordering import magnitude_block, running_totals, with_position
 from gablemark.operators.ranking import top_per_group
-from gablemark.operators.sizes import on_all_cores
+from gablemark.operators.sizes import measured, on_all_cores
 from gablemark.operators.votes import elect_labels
 from tests.helpers import assert_same_rows, evaluate, keyed, physical_plan, records, table
 
@@ -50,6 +50,12 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, labels, no_broadcast, set_c
     assert max(tasks.values()) < 0.2 * tasks.total()
 
 
+def test_a_lookup_table_is_written_at_most_once_to_be_measured(labels, no_broadcast):
+    stored = measured(labels)
+    assert stored.inputFiles()
+    assert measured(stored) is stored
+
+
 def test_only_an_input_that_would_leave_cores_idle_is_shuffled(spark):
     def is_shuffled(megabytes: float) -> bool:
         rows = spark.range(int(megabytes * 2**20 / 8), numPartitions=1)
