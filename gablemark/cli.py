@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from gablemark.commands import COMMANDS
 from gablemark.monitoring.gate import ReleaseBlocked
 from gablemark.session import get_session
+from gablemark.sources.tables import write_rows
 
 log = logging.getLogger("gablemark")
 
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", problem)
         return EXIT_BAD_INPUT
     if result is not None and out is not None:
-        result.write.parquet(out)
+        write_rows(result, out)
     elif result is not None:
         result.show(rows, truncate=False)
     return 0
@@ -45,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             _add_argument(subparser, parameter)
-        subparser.add_argument("--out", help="write the result to this new Parquet folder")
+        subparser.add_argument("--out", help="a new folder for the result: Parquet, .csv or .json")
         subparser.add_argument("--rows", type=int, default=40, help="how many rows to show")
         subparser.set_defaults(command=command)
     return parser

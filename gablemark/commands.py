@@ -15,7 +15,7 @@ from gablemark.ingest.snapshots import SnapshotFiles, write_raw_layer
 from gablemark.market import catalog, dashboard
 from gablemark.market.catalog import Analyses
 from gablemark.monitoring.drift import write_drift_report
-from gablemark.monitoring.gate import TOLERANCE, ReleaseBlocked, judge_candidate
+from gablemark.monitoring.gate import TOLERANCE, ReleaseBlocked, judge_candidate, require_pass
 from gablemark.monitoring.latency import latency_summary
 from gablemark.monitoring.ledger import Ledger
 from gablemark.monitoring.prediction_log import PredictionLog
@@ -31,7 +31,7 @@ from gablemark.sources.lines import read_csv_records
 from gablemark.sources.store import Store
 from gablemark.sources.tables import read_rows, small_table
 from gablemark.streaming.experiments import Conversions
-from gablemark.streaming.listings import CurrentListings, PriceChanges, SnapshotIngest
+from gablemark.streaming.listings import CrawlIngest, CurrentListings, PriceChanges, SnapshotIngest
 from gablemark.streaming.service import DistrictDrift, EstimateRequests, PredictionsByDay
 from gablemark.valuation import studies
 from gablemark.valuation.model import BoostedModel, read_metadata
@@ -47,6 +47,7 @@ _PANELS = {
 }
 _RECIPES = {**studies.MODEL_SERIES, "linear_full": Recipe("full", trees=None)}
 _STREAMS = {
+    "crawls": CrawlIngest,
     "history": SnapshotIngest,
     "listings": CurrentListings,
     "price-changes": PriceChanges,
@@ -167,9 +168,7 @@ def gate(
 ) -> None:
     """Fail if a candidate model's holdout error is too far above the published model's."""
     documents = [read_metadata(spark, location) for location in (published, candidate)]
-    verdict = judge_candidate(spark, *documents, tolerance)
-    if not verdict.passed:
-        raise ReleaseBlocked(f"the error rose from {verdict.old_mae:.0f} to {verdict.new_mae:.0f}")
+    require_pass(judge_candidate(spark, *documents, tolerance))
 
 
 def estimate(
@@ -266,7 +265,7 @@ def refresh(
 def stream(
     spark: SparkSession, table: str, inbox: str, location: str, *, every: str | None = None
 ) -> DataFrame:
-    """Maintain a table from the Parquet files that land in an inbox."""
+    """Maintain a table from the files that land in an inbox: CSV for crawls, else Parquet."""
     return _choose("table", table, _STREAMS)(spark, location).run(inbox, every)
 
 

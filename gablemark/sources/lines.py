@@ -6,8 +6,9 @@ and each split's numbers continue from the splits before it. Only the splits are
 the lines.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import scratch_table
@@ -18,6 +19,15 @@ from gablemark.sources.tables import small_table
 _LINES_PER_BLOCK = 100_000
 
 
+def located_lines(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
+    """Each ``line_text`` of the matching files, with its file's name and the start of its split."""
+    # Spark gives the name as in a URL, where a plus stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(path, lineSep="\n", pathGlobFilter=pattern).select(
+        name.alias("file_name"), "_metadata.file_block_start", F.col("value").alias("line_text")
+    )
+
+
 def read_log_lines(spark: SparkSession, path: str, deployment: str | None = None) -> DataFrame:
     """The lines of a ``.jsonl`` file, or of a folder of them; no rows if the path is missing.
 
@@ -26,22 +36,27 @@ def read_log_lines(spark: SparkSession, path: str, deployment: str | None = None
     """
     if not files.exists(spark, path):
         return small_table(spark, [], schemas.DEPLOYMENT_LINES)
-    stem = F.regexp_replace(_file_name(), r"\.jsonl\z", "")
+    stem = F.regexp_replace("file_name", r"\.jsonl\z", "")
     source = stem if deployment is None else F.lit(deployment)
-    return _numbered(_text_files(spark, path, "*.jsonl"), source, "deployment")
+    return _numbered(located_lines(spark.read, path, "*.jsonl"), source, "deployment")
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's CSV files: ``source_file``, ``line_no`` and ``line_text``.
+    """The ``csv_records`` of a folder, which must hold a CSV file."""
+    text = located_lines(spark.read, folder, "*.csv") if files.exists(spark, folder) else None
+    if text is None or text.isEmpty():
+        raise FileNotFoundError(f"no CSV file in {folder}")
+    return csv_records(text)
+
+
+def csv_records(text: DataFrame) -> DataFrame:
+    """From ``located_lines``: each record's ``source_file``, ``line_no`` and ``line_text``.
 
     A line with an odd number of quotes opens or closes a record that spans several lines. Such a
     record is put together again, and has the number of its first line. One that is never closed,
     in a file that was cut off, is left as separate lines.
     """
-    text = _text_files(spark, folder, "*.csv") if files.exists(spark, folder) else None
-    if text is None or text.isEmpty():
-        raise FileNotFoundError(f"no CSV file in {folder}")
-    lines, place = _numbered(text, _file_name(), "source_file"), ["source_file", "line_no"]
+    lines, place = _numbered(text, F.col("file_name"), "source_file"), ["source_file", "line_no"]
     pieces = scratch_table(_pieces_of_long_records(lines))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     long_records = scratch_table(
@@ -72,15 +87,6 @@ def _pieces_of_long_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
-
-
-def _file_name() -> Column:
-    """The name of a line's file. Spark gives it as in a URL, where a plus stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def _numbered(text: DataFrame, source: Column, name: str) -> DataFrame:
     """Each line's source, under ``name``, its ``line_no`` there and its ``line_text``.
 
@@ -88,15 +94,7 @@ def _numbered(text: DataFrame, source: Column, name: str) -> DataFrame:
     there are at the moment, so the lines are stored before they are read twice.
     """
     split = [name, "file_name", "file_block_start"]
-    lines = scratch_table(
-        text.select(
-            source.alias(name),
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = scratch_table(text.withColumns({name: source, "id": F.monotonically_increasing_id()}))
     last_line_no = F.sum("n").over(Window.partitionBy(name).orderBy(*split))
     shifts = (
         lines.groupBy(*split)

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from gablemark.sources.schemas import TABLES
 
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -32,6 +34,19 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def write_rows(rows: DataFrame, path: str) -> None:
+    """Write a new folder in the format that ``read_rows`` takes the path for."""
+    if path.endswith((".json", ".jsonl")):
+        rows.write.option("timestampNTZFormat", _TIME_FORMAT).json(path, ignoreNullFields=False)
+    elif path.endswith(".csv"):
+        nested = {name: F.to_json(name) for name, kind in rows.dtypes if "<" in kind}
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer = rows.withColumns(nested).write.option("timestampNTZFormat", _TIME_FORMAT)
+        writer.csv(path, header=True, escape='"', **untrimmed)
+    else:
+        rows.write.parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few literal rows. Unlike ``createDataFrame``, this needs no Python on the executors."""
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gablemark.ingest import cleaning
+from gablemark.ingest.snapshots import write_raw_layer
 from gablemark.sources import schemas
+from gablemark.sources.lines import csv_records, located_lines
 from gablemark.sources.store import Version
 from gablemark.streaming.job import StreamJob
 from gablemark.streaming.upserts import UpsertJob
 from gablemark.warehouse.listings import current_listings
-from gablemark.warehouse.repricing import SIGHTING, changes_between, last_two_sightings
+from gablemark.warehouse.repricing import DATED_PRICE, SIGHTING, changes_between, last_two_sightings
 
 
 class SnapshotIngest(StreamJob):
@@ -29,6 +32,16 @@ class SnapshotIngest(StreamJob):
         return self.store.read("load_stats", schemas.LOAD_STATS)
 
 
+class CrawlIngest(SnapshotIngest):
+    """``SnapshotIngest`` straight from CSV files. Move each into the inbox once it is complete."""
+
+    def read(self, source: DataStreamReader, inbox: str) -> DataFrame:
+        return located_lines(source, inbox, "*.csv")
+
+    def write(self, batch: DataFrame, version: Version) -> None:
+        super().write(write_raw_layer(csv_records(batch), version), version)
+
+
 class CurrentListings(UpsertJob):
     """Maintains each listing's current state from arriving history rows."""
 
@@ -53,15 +66,19 @@ class PriceChanges(UpsertJob):
 
     schema = f"hhid bigint, {SIGHTING}"
     keys = ["hhid"]
-    table_schema = f"hhid bigint, last struct<{SIGHTING}>, previous struct<{SIGHTING}>"
+    table_schema = f"hhid bigint, last struct<{SIGHTING}>, previous struct<{DATED_PRICE}>"
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
+        # A previous sighting can never become the last again, so it needs no place of its own.
+        previous = F.col("last")
+        for name in schemas.column_names(DATED_PRICE):
+            previous = previous.withField(name, F.col("previous")[name])
         known = (
             self.stored_rows(matching=batch.select("hhid"))
-            .select("hhid", F.inline(F.array("last", "previous")))
+            .select("hhid", F.inline(F.array("last", previous)))
             .dropna(subset="row_id")
         )
-        return last_two_sightings(known.unionByName(batch.select(*known.columns)))
+        return last_two_sightings(known.unionByName(batch))
 
     def result(self) -> DataFrame:
         return changes_between(self.stored_rows())

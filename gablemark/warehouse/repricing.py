@@ -12,7 +12,8 @@ from gablemark.operators.ranking import first_per_group, top_per_group
 from gablemark.sources.schemas import column_names
 
 _PLACE = "city string, district string, bizcircle string, community string"
-SIGHTING = f"snapshot_date date, row_id bigint, unit_price double, {_PLACE}"
+DATED_PRICE = "snapshot_date date, row_id bigint, unit_price double"
+SIGHTING = f"{DATED_PRICE}, {_PLACE}"
 
 
 def price_changes(history: DataFrame) -> DataFrame:
@@ -21,10 +22,10 @@ def price_changes(history: DataFrame) -> DataFrame:
 
 
 def last_two_sightings(history: DataFrame) -> DataFrame:
-    """Each listing's sighting on its ``last`` date, and on the ``previous`` one if it has two."""
+    """Each listing's sighting on its ``last`` date, and its ``previous`` price if it has two."""
     latest_first = [F.desc("snapshot_date")]
-    sighting = F.struct(*column_names(SIGHTING))
-    previous = F.lead(sighting).over(Window.partitionBy("hhid").orderBy(*latest_first))
+    sighting, price = F.struct(*column_names(SIGHTING)), F.struct(*column_names(DATED_PRICE))
+    previous = F.lead(price).over(Window.partitionBy("hhid").orderBy(*latest_first))
     return (
         top_per_group(_daily_prices(history), ["hhid"], latest_first, 2, "rank")
         .withColumns({"last": sighting, "previous": previous})

@@ -75,6 +75,7 @@ def test_a_load_accounts_for_each_raw_row_once(spark, odd_dir):
     cleaned = cleaning.clean_with_accounts(raw)
     assert_same_rows(cleaned.listings, run_sql(sql.CLEAN_SNAPSHOTS, odd_dir))
     assert_same_rows(cleaned.load_stats, run_sql(sql.SNAPSHOT_LOAD_STATS, odd_dir))
+    assert_same_rows(cleaning.load_stats_of_kept(raw, cleaned.listings), cleaned.load_stats)
     assert cleaned.listings.count() + cleaned.rejected.count() == raw.count()
 
 

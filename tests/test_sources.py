@@ -11,8 +11,9 @@ from gablemark.session import concurrently, shared_folder
 from gablemark.sources import schemas
 from gablemark.sources.lines import read_csv_records, read_log_lines
 from gablemark.sources.store import Store
-from gablemark.sources.tables import read_rows
-from tests.helpers import assert_same_rows, records
+from gablemark.sources.tables import read_rows, write_rows
+from tests.helpers import assert_same_rows, records, table
+from tests.rows import numbered, prediction
 
 
 def ids(store: Store, **when) -> list[int]:
@@ -102,6 +103,14 @@ def test_text_formats_are_bound_to_the_schema_by_name(spark, tmp_path, name, con
     assert records(rows) == [{"hhid": 7, "y_true": 3.0, "y_pred": 2.5, "p10": None, "p90": None}]
 
 
+@pytest.mark.parametrize("name", ["log", "log.csv", "log.json"])
+def test_written_rows_are_read_back_unchanged(spark, tmp_path, name):
+    entries = [prediction(days=1 / 7, district=' a,"b" '), {}]
+    rows = table(spark, schemas.PREDICTIONS, numbered("log_id", entries))
+    write_rows(rows.withColumn("nested", F.array("rooms")), str(tmp_path / name))
+    assert_same_rows(read_rows(spark, str(tmp_path / name), schemas.PREDICTIONS), rows)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
