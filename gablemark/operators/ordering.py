@@ -4,13 +4,14 @@ A window sorts each group in one task. Here a group is cut into blocks that foll
 its order. Blocks are sorted in parallel, and only their totals, one row each, meet in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.operators.lineage import checkpoint
 from gablemark.operators.ranking import Order
+from gablemark.operators.sizes import fits_broadcast, measured
 
 _BLOCKS_PER_E_FOLD = 1024
 _LOG_OF_SMALLEST_DOUBLE = -745
@@ -24,6 +25,7 @@ def running_totals(
     block: Column,
     weights: Mapping[str, Column],
     only_blocks: Column | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Sum each weight over a group's earlier rows (``<name>_before``) and all (``<name>_total``).
 
@@ -31,19 +33,24 @@ def running_totals(
 
     ``block`` must never fall along ``order``. ``only_blocks`` is a condition on a block's
     ``<name>_start``, ``<name>_end`` and ``<name>_total``: blocks that fail it still count, but
-    their rows are neither sorted nor returned. The rows are read twice, so they must be repeatable.
+    their rows are dropped, if possible before any shuffle. ``condense`` may merge equal rows before
+    they are sorted. The rows are read twice, so they must be repeatable.
     """
     placed = rows.withColumn("_cell", F.struct(*by, block.alias("_block")))
     blocks = _block_bounds(placed, by, weights)
     if only_blocks is not None:
-        blocks = blocks.where(only_blocks)
+        blocks = measured(blocks.where(only_blocks))
+    if only_blocks is not None and fits_broadcast(blocks):
+        placed = condense(placed.join(F.broadcast(blocks), "_cell"))
+    else:
+        placed = condense(placed).join(blocks, "_cell")
     inside = Window.partitionBy("_cell").orderBy(*order).rowsBetween(*_SO_FAR)
     befores = [
         (F.col(f"{name}_start") + F.sum(weight).over(inside) - weight).alias(f"{name}_before")
         for name, weight in weights.items()
     ]
     totals = [f"{name}_total" for name in weights]
-    return placed.join(blocks, "_cell").select(*rows.columns, *befores, *totals)
+    return placed.select(*rows.columns, *befores, *totals)
 
 
 def magnitude_block(value: Column) -> Column:

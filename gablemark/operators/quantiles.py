@@ -1,7 +1,8 @@
 """Quantiles per group, exact or sketched.
 
 Spark's ``percentile`` and ``median`` gather all of a group's distinct values in one task. The exact
-quantiles here count values by block, and sort only the blocks in which a wanted position falls.
+quantiles here read the rows twice instead: to count them by block, and to fetch the few blocks in
+which a wanted position falls. Only those are shuffled and sorted.
 
 Where a function takes a ``weight``, that column says how many rows each row stands for, so that it
 can work on a table that is already aggregated.
@@ -37,15 +38,6 @@ def upper_median(n: Column) -> Column:
     return F.floor(n / 2)
 
 
-def value_counts(
-    rows: DataFrame, by: Sequence[str], value: Column, weight: str | None = None
-) -> DataFrame:
-    """Each group's distinct non-null ``value``s and how often, ``n``, each occurs."""
-    times = F.lit(1) if weight is None else F.col(weight)
-    values = rows.select(*by, value.cast("double").alias("value"), times.alias("n"))
-    return values.dropna(subset="value").groupBy(*by, "value").agg(F.sum("n").alias("n"))
-
-
 def exact_quantiles(
     rows: DataFrame,
     by: Sequence[str],
@@ -60,13 +52,16 @@ def exact_quantiles(
     """
     places = {name: position(F.col("n_total")) for name, position in positions.items()}
     in_block = [(at > F.col("n_start") - 1) & (at < F.col("n_end")) for at in places.values()]
+    times = F.lit(1) if weight is None else F.col(weight)
+    values = rows.select(*by, value.cast("double").alias("value"), times.alias("n"))
     candidates = running_totals(
-        value_counts(rows, by, value, weight),
+        values.dropna(subset="value"),
         by,
         order=["value"],
         block=magnitude_block(F.col("value")),
         weights={"n": F.col("n")},
         only_blocks=reduce(or_, in_block),
+        condense=_merge_equal_values,
     )
 
     def value_at(index: Column) -> Column:
@@ -105,3 +100,8 @@ def sketched_quantiles(
     groups = rows.dropna(subset=value).groupBy(*by).agg(F.count("*").alias("n"), sketch.alias("at"))
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "at")).alias("pct", value)
     return groups.select(*by, "n", estimates).select(*by, "pct", "n", value)
+
+
+def _merge_equal_values(values: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in ``n``, and add that up."""
+    return values.groupBy(*values.drop("n").columns).agg(F.sum("n").alias("n"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gablemark.domain import UNKNOWN
 from gablemark.market.profiles import MEDIAN_OF, MODE_OF
 from gablemark.operators.joins import lookup
+from gablemark.operators.lineage import with_costly_column
 from gablemark.valuation.features import FIELD_OF
 from gablemark.valuation.model import BoostedModel
 
@@ -70,7 +71,7 @@ def explain(requests: DataFrame, typical_homes: DataFrame, model: BoostedModel)
         return F.when(_is_given(factor), F.struct(-F.abs(delta), F.lit(place), effect))
 
     effects = F.array_compact(F.array(*starmap(weighed, enumerate(FACTORS, start=1))))
-    return paired.withColumn("prices", _scenario_prices(model)).select(
+    return with_costly_column(paired, "prices", _scenario_prices(model)).select(
         *requests.columns,
         F.when(has_typical, F.bround(baseline).cast("long")).alias("baseline_p50"),
         F.when(has_typical, F.sort_array(effects)["effect"]).alias("factors"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.evaluation.calibration import served_interval
+from gablemark.operators.lineage import with_costly_column
 from gablemark.session import concurrently
 from gablemark.sources import files
 from gablemark.sources.store import Store, Version
@@ -137,8 +138,8 @@ class BoostedModel:
 
     def _outputs(self, homes: DataFrame, names: Sequence[str], key: str) -> DataFrame:
         outputs = tree_outputs([self.trees[name] for name in names], F.col("bins"))
-        named = {name: outputs[index] for index, name in enumerate(names)}
-        return self.inputs.with_bins(homes, key).withColumns(named)
+        rows = with_costly_column(self.inputs.with_bins(homes, key), "outputs", outputs)
+        return rows.withColumns({name: F.col("outputs")[at] for at, name in enumerate(names)})
 
 
 def tree_outputs(

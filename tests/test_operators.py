@@ -102,7 +102,9 @@ def test_top_per_group_limits_rows_before_the_shuffle(skewed):
     assert "Partial" in plan.split("Exchange hashpartitioning")[1]
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_exact_quantiles_match_numpy(spark, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     draw = np.random.default_rng(1)
     groups = {
         "wide": draw.normal(0, 1e4, 2_001).tolist(),
