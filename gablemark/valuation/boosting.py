@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gablemark.operators.lineage import checkpoint
 from gablemark.operators.unions import union_all
 from gablemark.valuation.blocks import Examples
-from gablemark.valuation.passes import Growth, next_levels, subtract_trees
+from gablemark.valuation.passes import Growth, next_levels, remaining_losses, subtract_trees
 from gablemark.valuation.trees import MISS, Loss, Tree, best_level, leaf_quantiles
 
 # A histogram has a cell per category at every node, so a feature can't have more than these.
@@ -29,6 +29,7 @@ MAX_CATEGORIES = 1024
 
 _FEATURE_SHARE = 0.5
 _SEED = 42
+_STEPS_PER_CHECKPOINT = 6
 
 
 @dataclass(frozen=True)
@@ -77,21 +78,27 @@ class Fit:
 def boost(fits: Sequence[Fit]) -> list[list[Tree]]:
     """The trees of each fit, whose outputs add up to its prediction. No fit affects another.
 
-    The residuals are checkpointed after each step, so a lost executor costs one pass at most.
+    Each step's residuals are cached and now and then checkpointed, so a lost executor only has to
+    apply the last few steps to its own blocks again.
     """
     blocks, n_tasks = _deal(fits)
     losses = {no: fit.loss for no, fit in enumerate(fits)}
     models: list[list[Tree]] = [[] for _ in fits]
-    running = dict(enumerate(fits))
+    running, n_steps = dict(enumerate(fits)), 0
     while running:
         forests = _grow_step(blocks, n_tasks, running, n_grown=[len(trees) for trees in models])
-        blocks, remaining = subtract_trees(blocks, losses, forests)
+        updated, n_steps = subtract_trees(blocks, losses, forests), n_steps + 1
+        updated = updated.persist() if n_steps % _STEPS_PER_CHECKPOINT else checkpoint(updated)
+        remaining = remaining_losses(updated)
+        blocks.unpersist()
+        blocks = updated
         for no, fit in list(running.items()):
             if remaining[no] < 1 or not models[no]:
                 models[no] += forests[no]
             has_stalled = remaining[no] >= 1 - fit.settings.tolerance
             if has_stalled or len(models[no]) >= fit.settings.max_trees:
                 del running[no]
+    blocks.unpersist()
     return [_starting_at(fit.loss.start, trees) for fit, trees in zip(fits, models, strict=True)]
 
 
@@ -103,9 +110,9 @@ def fit_residual_quantiles(
     They start where the quantile would lie if the residuals were normal and the same everywhere.
     """
     blocks = examples.blocks.withColumn("fit", F.lit(0))
-    blocks, _ = subtract_trees(blocks, {0: Loss(start=0.0)}, {0: point_model})
+    blocks = checkpoint(subtract_trees(blocks, {0: Loss(start=0.0)}, {0: point_model}))
     [spread] = blocks.select(F.explode("residual")).agg(F.round(F.stddev_pop("col"), 3)).first()
-    residuals = replace(examples, blocks=blocks.drop("fit"))
+    residuals = replace(examples, blocks=blocks.select(*examples.blocks.columns))
     losses = [Loss(spread * NormalDist().inv_cdf(level), level) for level in levels.values()]
     models = boost([Fit(residuals, _QUANTILE_TREES, loss) for loss in losses])
     return dict(zip(levels, models, strict=True))

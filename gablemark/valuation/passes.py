@@ -9,10 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.operators.lineage import checkpoint, observed
 from gablemark.valuation.blocks import BLOCK_SCHEMA
 from gablemark.valuation.trees import (
     LEVEL_SCHEMA,
@@ -81,11 +80,8 @@ def next_levels(
 
 def subtract_trees(
     blocks: DataFrame, losses: Mapping[int, Loss], forests: Mapping[int, Sequence[Tree]]
-) -> tuple[DataFrame, dict[int, float]]:
-    """Store what each fit's trees leave of its residuals, and say what share of its loss remains.
-
-    The loss is that of the rows that are set aside, or of all rows if none are.
-    """
+) -> DataFrame:
+    """What each fit's trees leave of its residuals, with each block's loss before and after."""
 
     def subtract(batches: Batches) -> Batches:
         for block, bins, residual in read_blocks(batches):
@@ -94,17 +90,15 @@ def subtract_trees(
             updated = {**block, "bins": bins.tobytes(), "residual": left, **totals}
             yield pa.RecordBatch.from_pylist([updated])
 
-    def remaining(rows: str) -> str:
-        return f"try_divide(sum(if({rows}, after, NULL)), sum(if({rows}, before, NULL)))"
-
-    shares = {
-        no: f"coalesce({remaining(f'fit = {no} AND set_aside')}, {remaining(f'fit = {no}')}, 1)"
-        for no in forests
-    }
     schema = f"fit bigint, {BLOCK_SCHEMA}, before double, after double"
-    updated, found = observed(
-        blocks.where(F.col("fit").isin(*forests)).mapInArrow(subtract, schema),
-        **{f"fit_{no}": F.expr(share) for no, share in shares.items()},
-    )
-    stored, found = checkpoint(updated.drop("before", "after")), found.get
-    return stored, {no: found[f"fit_{no}"] for no in forests}
+    return blocks.where(F.col("fit").isin(*forests)).mapInArrow(subtract, schema)
+
+
+def remaining_losses(subtracted: DataFrame) -> dict[int, float]:
+    """The share of each fit's loss that is left, on the rows set aside or, if none are, on all."""
+
+    def remaining(counts: Column) -> Column:
+        return F.try_divide(*[F.sum(F.when(counts, F.col(loss))) for loss in ("after", "before")])
+
+    share = F.coalesce(remaining(F.col("set_aside")), remaining(F.lit(True)), F.lit(1.0))
+    return dict(subtracted.groupBy("fit").agg(share).collect())
