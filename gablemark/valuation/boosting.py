@@ -84,21 +84,23 @@ def boost(fits: Sequence[Fit]) -> list[list[Tree]]:
     blocks, n_tasks = _deal(fits)
     losses = {no: fit.loss for no, fit in enumerate(fits)}
     models: list[list[Tree]] = [[] for _ in fits]
-    running, n_steps = dict(enumerate(fits)), 0
-    while running:
-        forests = _grow_step(blocks, n_tasks, running, n_grown=[len(trees) for trees in models])
-        updated, n_steps = subtract_trees(blocks, losses, forests), n_steps + 1
-        updated = updated.persist() if n_steps % _STEPS_PER_CHECKPOINT else checkpoint(updated)
-        remaining = remaining_losses(updated)
+    running, previous, n_steps = dict(enumerate(fits)), blocks, 0
+    try:
+        while running:
+            forests = _grow_step(blocks, n_tasks, running, [len(trees) for trees in models])
+            updated, n_steps = subtract_trees(blocks, losses, forests), n_steps + 1
+            is_due = n_steps % _STEPS_PER_CHECKPOINT == 0
+            previous, blocks = blocks, checkpoint(updated) if is_due else updated.persist()
+            for no, remaining in remaining_losses(blocks).items():
+                limits = fits[no].settings
+                if remaining < 1 or not models[no]:
+                    models[no] += forests[no]
+                if remaining >= 1 - limits.tolerance or len(models[no]) >= limits.max_trees:
+                    del running[no]
+            previous.unpersist()
+    finally:
+        previous.unpersist()
         blocks.unpersist()
-        blocks = updated
-        for no, fit in list(running.items()):
-            if remaining[no] < 1 or not models[no]:
-                models[no] += forests[no]
-            has_stalled = remaining[no] >= 1 - fit.settings.tolerance
-            if has_stalled or len(models[no]) >= fit.settings.max_trees:
-                del running[no]
-    blocks.unpersist()
     return [_starting_at(fit.loss.start, trees) for fit, trees in zip(fits, models, strict=True)]
 
 
@@ -140,11 +142,7 @@ def _deal(fits: Sequence[Fit]) -> tuple[DataFrame, int]:
 def _grow_step(
     blocks: DataFrame, n_tasks: int, fits: Mapping[int, Fit], n_grown: Sequence[int]
 ) -> dict[int, list[Tree]]:
-    """Each fit's next trees, one level per pass.
-
-    The pinball gradient only tells on which side a row lies. It shapes a tree, and one more pass
-    then finds the quantile in each leaf (Friedman, 2001).
-    """
+    """Each fit's next trees, after the ``n_grown`` that it has. Every level takes one pass."""
     losses = {no: fit.loss for no, fit in fits.items()}
     trees: dict[tuple[int, int], Tree] = {
         (no, tree_no): ()
@@ -181,7 +179,10 @@ def _split_leaves(no: int, fit: Fit, tree_no: int, tree: Tree) -> Growth:
 
 
 def _revalue_leaves(no: int, fit: Fit, tree: Tree) -> Growth:
-    """Make the last level anew, to go as far towards each quantile as others do towards a mean."""
+    """Make the last level anew, with the quantile of each leaf as its value (Friedman, 2001).
+
+    The pinball gradient can shape a tree, but only tells on which side a row lies, not how far.
+    """
     weight = 2 * fit.settings.learning_rate
     make_level = partial(leaf_quantiles, last=tree[-1], quantile=fit.loss.quantile, weight=weight)
     return Growth(no, tree, [MISS], make_level)

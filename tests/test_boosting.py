@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gablemark.valuation import blocks, trees
+from gablemark.valuation import blocks, boosting, trees
 from gablemark.valuation.blocks import Examples
 from gablemark.valuation.boosting import Fit, TreeSettings, boost, fit_residual_quantiles
 from gablemark.valuation.inputs import GRIDS
+from gablemark.valuation.passes import next_levels
 from gablemark.valuation.trees import Feature, Level, Loss
 from tests.helpers import table
 
@@ -115,6 +116,19 @@ def test_neither_the_layout_nor_other_fits_change_a_model(spark, model, monkeypa
     assert trees.predict(of_few, bins) == pytest.approx(labels[:3].mean(), abs=1e-4)
 
 
+def test_lost_residuals_are_worked_out_again(spark, examples, model, monkeypatch):
+    def lose_cache(*arguments):
+        spark.catalog.clearCache()
+        return next_levels(*arguments)
+
+    monkeypatch.setattr(boosting, "next_levels", lose_cache)
+    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 3)
+    [again] = boost([Fit(examples, SETTINGS, Loss(start=0.0))])
+    bins, _ = made_up_rows(100, seed=6)
+    assert trees.predict(again, bins).tolist() == trees.predict(model, bins).tolist()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_quantiles_hold_their_share_of_calm_and_of_noisy_rows(examples, model):
     levels = {"low": 0.1, "high": 0.9}
     bins, labels = made_up_rows(6_000, seed=5)
