@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import checkpoint, scratch_table
+from gablemark.operators.lineage import checkpoint, observed, scratch_table
 from gablemark.operators.ordering import magnitude_block, running_totals
 from gablemark.operators.ranking import top_per_group
 
+_WIDENING = 16
+
 
 def nearest_neighbours(
     probes: DataFrame, points: DataFrame, by: Sequence[str], value: str, tie_break: str, k: int
@@ -21,7 +23,8 @@ def nearest_neighbours(
 
     Each distinct value of a group's points is a stop on an axis, and keeps its first ``k`` points.
     A probe is placed on the same axis, and only has to look at the ``k`` stops on either side of
-    it: a point beyond them has ``k`` closer ones. That holds however large the group is.
+    it: a point beyond them has ``k`` closer ones. That holds however large the group is. One more
+    stop serves as a check, as gaps can round to the same double. If they do, the probe looks again.
     """
     place = [*by, value]
     stops = (
@@ -40,15 +43,28 @@ def nearest_neighbours(
             weights={"stops": is_stop.cast("int")},
         )
     )
-    around = F.explode(F.sequence(stop_no - k, stop_no + k - 1))
-    candidates = lookup(
-        axis.where(~is_stop).select(*place, around.alias("stop_no")),
-        axis.where(is_stop).select(*by, stop_no.alias("stop_no"), "_points"),
-        on=[*by, "stop_no"],
-        spread_by=value,
-        how="inner",
-    ).select(*place, F.explode("_points").alias("point"))
-    gap = F.abs(F.col("point")[value] - F.col(value))
-    closest = top_per_group(candidates, place, [gap, F.col("point")[tie_break]], k, "_rank")
+    numbered = axis.where(is_stop).select(*by, stop_no.alias("stop_no"), "_points")
+    gap, is_outermost = F.abs(F.col("point")[value] - F.col(value)), F.col("is_outermost")
+    closest_first = [gap, is_outermost.desc(), F.col("point")[tie_break]]
     in_order = F.sort_array(F.collect_list(F.struct("_rank", "point")))["point"]
-    return closest.groupBy(*place).agg(in_order.alias("neighbours"))
+
+    def search(pending: DataFrame, reach: int) -> DataFrame:
+        probe, step = [*place, "stops_before"], F.col("step")
+        steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach - 1))).alias("step")
+        around = pending.select(*probe, steps).withColumns(
+            {"stop_no": stop_no + step, "is_outermost": step.isin(-reach, reach - 1)}
+        )
+        reached = lookup(around, numbered, [*by, "stop_no"], spread_by=value, how="inner")
+        candidates = reached.select(*probe, is_outermost, F.explode("_points").alias("point"))
+        found, figures = observed(
+            top_per_group(candidates, place, closest_first, k, "_rank")
+            .groupBy(*probe)
+            .agg(in_order.alias("neighbours"), F.bool_or(is_outermost).alias("in_doubt")),
+            doubts=F.count_if("in_doubt"),
+        )
+        found = scratch_table(found)
+        if not figures.get["doubts"]:
+            return found
+        return found.where("NOT in_doubt").union(search(found.where("in_doubt"), reach * _WIDENING))
+
+    return search(axis.where(~is_stop), k + 1).select(*place, "neighbours")

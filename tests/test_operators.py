@@ -149,7 +149,7 @@ def test_nearest_neighbours_match_brute_force(spark, no_broadcast):
     probes = [
         {"group": group, "x": x}
         for group in ("hot", "few", "none", None)
-        for x in (None, -1e6, 1e6, *[half / 2 for half in range(-50, 170, 3)])
+        for x in (None, -1e300, -1e6, 1e6, 1e17, *[half / 2 for half in range(-50, 170, 3)])
     ]
     schema = "id int, group string, x double"
     nearest = nearest_neighbours(

@@ -115,6 +115,28 @@ def test_neither_holdout_prices_nor_row_order_reach_the_model(trained, listings)
     assert_same_rows(predicted.select("hhid", "y_pred"), trained.holdout.select("hhid", "y_pred"))
 
 
+def test_a_fold_is_scored_by_a_fit_that_never_saw_its_prices(listings):
+    folds = keyed(training.cross_validate(listings, QUICK_VALUATION), "fold")
+    assert sorted(folds) == [*"01234", "mean", "std"]
+    assert folds["mean"]["mae"] == pytest.approx(fmean(folds[fold]["mae"] for fold in "01234"))
+    alone = QUICK_VALUATION.fit(listings.where("fold != 3"), F.lit(True))
+    predicted = records(alone.predict(listings.where("fold = 3")))
+    assert folds["3"]["n"] == len(predicted)
+    assert folds["3"]["mape_pct"] == pytest.approx(mape(predicted, "unit_price"))
+
+
+def test_each_model_of_the_series_that_knows_more_places_is_better(market, ledger):
+    series = {
+        name: replace(recipe, trees=recipe.trees and QUICK_TREES)
+        for name, recipe in studies.MODEL_SERIES.items()
+    }
+    models = keyed(studies.compare_series(market, "series", ledger, series), "model")
+    linear, core, full, encoded = [models[name]["mae_vs_linear_pct"] for name in series]
+    assert encoded < full < min(core, linear)
+    assert linear == 0
+    assert [models[name]["n_features"] for name in series] == [15, 15, 16, 18]
+
+
 def test_intervals_are_wider_where_prices_vary_more(spark):
     calm = homes(range(1_500), "2024-01-01", noise=0.02)
     wild = [home | {"halls": 2} for home in homes(range(1_500, 3_000), "2024-01-01", noise=0.2)]
