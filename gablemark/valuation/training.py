@@ -1,7 +1,7 @@
 """Training runs: fit, cross-validate, test on the holdout, calibrate, save and record."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -140,75 +140,60 @@ def run_training(
     listings: DataFrame, recipe: Recipe, exp_id: str, with_cv: bool = True, intervals: bool = True
 ) -> TrainingRun:
     """Fit a recipe on a ``training_table`` and test it. Nothing is published."""
-    spark, started = listings.sparkSession, time.monotonic()
-    intervals = intervals and recipe.trees is not None
-    folds = _other_folds(listings) if with_cv else {}
-    model, *fold_models = recipe.fit_each(listings, [~F.col("is_holdout"), *folds.values()])
-    by_fold = dict(zip(folds, fold_models, strict=True))
-    (model, holdout), cv = concurrently(
-        spark,
-        [
-            partial(_test_on_holdout, listings, model, intervals),
-            lambda: _cv_facts(_score_folds(listings, by_fold)) if with_cv else None,
-        ],
-    )
-    n_train, metrics, conformal = concurrently(
-        spark,
+    started = time.monotonic()
+    run, cv, n_train = concurrently(
+        listings.sparkSession,
         [
+            partial(_fit_and_test, listings, recipe, intervals and recipe.trees is not None),
+            lambda: _cv_facts(cross_validate(listings, recipe)) if with_cv else None,
             listings.where(~F.col("is_holdout")).count,
-            lambda: holdout_metrics(holdout).first().asDict(),
-            lambda: conformal_calibration(holdout).first().asDict() if intervals else None,
         ],
     )
-    facts = {
-        "model_version": __version__,
-        "exp_id": exp_id,
+    return run.with_facts(
+        model_version=__version__,
+        exp_id=exp_id,
         **recipe.describe(),
-        "n_train": n_train,
-        "n_test": metrics["n"],
-        "cv": cv,
-        "holdout": metrics,
-        "conformal": conformal,
-        "age_ref_year": AGE_REF_YEAR,
-        "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
-        "train_seconds": round(time.monotonic() - started, 1),
-    }
-    return TrainingRun(model, holdout, {}).with_facts(**facts)
+        n_train=n_train,
+        cv=cv,
+        age_ref_year=AGE_REF_YEAR,
+        trained_at=datetime.now(UTC).isoformat(timespec="seconds"),
+        train_seconds=round(time.monotonic() - started, 1),
+    )
 
 
 def cross_validate(listings: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``fold_metrics`` of a recipe. No fold is predicted by a fit that saw its prices."""
-    folds = _other_folds(listings)
-    models = recipe.fit_each(listings, list(folds.values()))
-    return _score_folds(listings, dict(zip(folds, models, strict=True)))
-
-
-def _other_folds(listings: DataFrame) -> dict[int, Column]:
-    """For each fold that has a listing, the condition that selects all other folds."""
     folds = sorted(row.fold for row in listings.select("fold").dropna().distinct().collect())
     if len(folds) < 2:
         raise ValueError("there are too few listings to cross-validate")
-    return {fold: F.col("fold") != fold for fold in folds}
-
+    models = recipe.fit_each(listings, [F.col("fold") != fold for fold in folds])
 
-def _score_folds(listings: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    def predict_fold(fold: int) -> DataFrame:
-        predicted = models[fold].predict(listings.where(F.col("fold") == fold))
+    def predict_fold(fold: int, model: Model) -> DataFrame:
+        predicted = model.predict(listings.where(F.col("fold") == fold))
         return checkpoint(predicted.select("fold", F.col("unit_price").alias("y_true"), "y_pred"))
 
-    predictions = [partial(predict_fold, fold) for fold in models]
+    predictions = [partial(predict_fold, *pair) for pair in zip(folds, models, strict=True)]
     return fold_metrics(union_all(concurrently(listings.sparkSession, predictions)))
 
 
-def _test_on_holdout(listings: DataFrame, model: Model, intervals: bool) -> tuple[Model, DataFrame]:
+def _fit_and_test(listings: DataFrame, recipe: Recipe, intervals: bool) -> TrainingRun:
+    model = recipe.fit(listings, ~F.col("is_holdout"), intervals)
     unseen = listings.where("is_holdout").withColumnRenamed("unit_price", "y_true")
     if intervals:
-        model = model.with_intervals()
         predicted = model.predict_interval(unseen)
     else:
         no_bound = F.lit(None).cast("double")
         predicted = model.predict(unseen).withColumns({"p10": no_bound, "p90": no_bound})
-    return model, checkpoint(predicted.select("hhid", "y_true", "y_pred", "p10", "p90"))
+    holdout = checkpoint(predicted.select("hhid", "y_true", "y_pred", "p10", "p90"))
+    metrics, conformal = concurrently(
+        listings.sparkSession,
+        [
+            lambda: holdout_metrics(holdout).first().asDict(),
+            lambda: conformal_calibration(holdout).first().asDict() if intervals else None,
+        ],
+    )
+    facts = {"n_test": metrics["n"], "holdout": metrics, "conformal": conformal}
+    return TrainingRun(model, holdout, facts)
 
 
 def _cv_facts(folds: DataFrame) -> dict[str, float]:
