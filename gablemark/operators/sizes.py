@@ -14,7 +14,7 @@ _COSTLY_TASK_BYTES = 256 * 1024
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     Spark gives a task at least 4 MB of files, which can be a million well compressed lines. An
     input that keeps half of the cores busy anyway is not shuffled.
     """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     splits, worthwhile = math.ceil(size / _SMALLEST_SPLIT_BYTES), size // _COSTLY_TASK_BYTES
     tasks = min(cores, worthwhile)
     return rows.repartition(tasks, spread_by) if tasks > 2 * splits else rows
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The optimiser's estimate, which for a stored table is the size of its files."""
     return int(_plan(table).stats().sizeInBytes())
 

@@ -1,9 +1,11 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gablemark-"))
     return context.getCheckpointDir()
@@ -45,8 +47,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package from wherever it was loaded.
+
+    On a cluster, the package is installed on the executors or passed with ``--py-files``.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if _is_local(spark) and home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once and return their results in the order given."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
