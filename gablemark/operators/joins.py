@@ -17,25 +17,40 @@ def only_row(summary: DataFrame) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     The table is ``measured``, and broadcast only within ``spark.sql.autoBroadcastJoinThreshold``.
     Beyond that, the join is shuffled with its hot keys salted by ``spread_by``, a column that
     varies among the rows of one key. If it is part of the key, then no key can be hot.
+
+    In a chain of lookups, ``count_on`` the first table, so that finding the hot keys of one doesn't
+    repeat the joins before it.
     """
     table = measured(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if spread_by in on:
         return rows.join(table, list(on), how)
-    return _salted_join(rows, table, on, spread_by, how)
+    hot = _hot_keys(rows if count_on is None else count_on, on)
+    salts = F.coalesce("_salts", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str
-) -> DataFrame:
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Share a fixed number of salts among the most frequent keys, in proportion to their rows.
 
     A key outside the ``budget`` most frequent holds less than 1 / budget of the rows, a fraction
@@ -45,13 +60,4 @@ def _salted_join(
     key = F.struct(*on).alias("_key")
     frequent = scratch_table(rows.groupBy(key).count().orderBy(F.desc("count")).limit(budget))
     total = frequent.agg(F.sum("count")).scalar()
-    hot = frequent.select("_key", F.ceil(F.col("count") / total * budget).alias("_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    return frequent.select("_key", F.ceil(F.col("count") / total * budget).alias("_salts"))

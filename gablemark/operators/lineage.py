@@ -1,10 +1,20 @@
 """Computing an intermediate result once, in a way that outlives any executor."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.functions.columns import aliased
 from gablemark.session import scratch_folder, shared_folder
+from gablemark.sources import files
+
+# The folders that ``scratch_table`` has made in this process. No others are ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -17,7 +27,38 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later plans prune its columns and know its size."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(table)
+    return table
+
+
+def reopened(table: DataFrame, session: SparkSession) -> DataFrame:
+    """A ``scratch_table`` in another session of the same application."""
+    return session.read.schema(table.schema).parquet(_FOLDERS[table])
+
+
+def discard(table: DataFrame) -> None:
+    """Free the files of a ``scratch_table``. Any other table is left alone."""
+    if folder := _FOLDERS.pop(table, None):
+        files.remove(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope(*, lasting: bool = False) -> Iterator[None]:
+    """Free the scratch tables made in a block when it ends, so store its results elsewhere.
+
+    Those made in a ``lasting`` block are kept instead, even if it lies within another.
+    """
+    tables: list[DataFrame] = []
+    outer = _SCOPE.set(None if lasting else tables)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for table in tables:
+            discard(table)
 
 
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

@@ -10,11 +10,19 @@ from gablemark.operators.lineage import scratch_table
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _COSTLY_TASK_BYTES = 256 * 1024
 
+# Files of over this size have their rows counted before a broadcast, since they may unpack to far
+# more. Unpacked, they may take this many times the threshold.
+_COUNTED_FROM_BYTES = 8 * 1024 * 1024
+_MAX_UNPACKING = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``, and unpacks modestly."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    size, limit = estimated_bytes(table), settings.autoBroadcastJoinThreshold()
+    if _COUNTED_FROM_BYTES < size <= limit:
+        return table.count() * table._jdf.schema().defaultSize() <= _MAX_UNPACKING * limit
+    return size <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -17,12 +18,14 @@ def get_session(app_name: str = "gablemark") -> SparkSession:
     """Start a session that serves no web page, or join the running one.
 
     Recording where in Python each column was made costs several calls to the JVM per column, and
-    these jobs make thousands of columns, so it is turned off.
+    these jobs make thousands of columns, so it is turned off. Python workers are reached by Unix
+    sockets, on which a short task doesn't wait for delayed acknowledgements.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
         .getOrCreate()
     )
 
@@ -61,7 +64,8 @@ def share_library(spark: SparkSession) -> None:
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once and return their results in the order given."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in futures]
 
 

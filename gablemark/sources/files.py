@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in file_system.globStatus(target))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that it holds. Only for one that this run has made itself."""
+    file_system, target = _resolve(spark, folder)
+    file_system.delete(target, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file, without any byte-order mark."""
     file_system, target = _resolve(spark, path)

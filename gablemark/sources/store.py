@@ -7,6 +7,7 @@ a location at a time.
 
     <location>/00000001-full-3fa1c2d4/<table>/   replaces all earlier versions
     <location>/00000002-part-9be07a11/<table>/   adds to them
+    <location>/00000003-part-51d0e2b7-<label>/   adds to them, and says what piece of work it is
     <location>/_published/<version name>
 """
 
@@ -30,6 +31,11 @@ class Version:
     path: str
     number: int
     full: bool
+    label: str = ""
+
+    def holds(self, table: str) -> bool:
+        """Whether the run wrote a table."""
+        return files.exists(self.spark, f"{self.path}/{table}")
 
     def read(self, table: str, schema: str) -> DataFrame:
         """One of the tables that the run wrote."""
@@ -65,25 +71,36 @@ class Store:
     def state(self, as_of: int | None = None) -> list[Version]:
         """The versions that count, now or as of a number: the last full one and all after it."""
         known = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        start = max((index for index, version in enumerate(known) if version.full), default=0)
-        return known[start:]
+        return known[_last_full(known) :]
 
     def read(self, table: str, schema: str, as_of: int | None = None) -> DataFrame:
         """An unpartitioned table's rows in all versions that count; no rows before the first."""
         paths = [f"{version.path}/{table}" for version in self.state(as_of)]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def superseded(self) -> list[Version]:
+        """The versions that a later full one has replaced. Their owner may delete these folders."""
+        versions = self.versions()
+        return versions[: _last_full(versions)]
+
     def has(self, number: int) -> bool:
         """Whether a version with this number is published."""
         return bool(files.list_names(self.spark, self._markers, f"{number:08d}-*"))
 
+    def has_label(self, label: str) -> bool:
+        """Whether a version with this label is published."""
+        return bool(files.list_names(self.spark, self._markers, f"*-{label}"))
+
     @contextmanager
-    def publish(self, *, full: bool, number: int | None = None) -> Iterator[Version]:
+    def publish(
+        self, *, full: bool, number: int | None = None, label: str = ""
+    ) -> Iterator[Version]:
         """Open a new version, and publish it if the block ends without an error."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
         name = f"{number:08d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        name += f"-{label}" if label else ""
         yield self._version(name)
         if self.has(number):
             raise RuntimeError(f"another job has published version {number} of {self.location}")
@@ -104,5 +121,9 @@ class Store:
         return f"{self.location}/_published"
 
     def _version(self, name: str) -> Version:
-        number, kind, _ = name.split("-")
-        return Version(self.spark, f"{self.location}/{name}", int(number), kind == "full")
+        number, kind, _, *label = name.split("-", maxsplit=3)
+        return Version(self.spark, f"{self.location}/{name}", int(number), kind == "full", *label)
+
+
+def _last_full(versions: Sequence[Version]) -> int:
+    return max((index for index, version in enumerate(versions) if version.full), default=0)

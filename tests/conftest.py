@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.shuffle.partitions", "4")
         # No result may depend on the session's time zone, so the tests don't run in UTC.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
