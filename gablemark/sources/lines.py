@@ -10,14 +10,22 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from gablemark.functions.text import strip_byte_order_mark
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import scratch_table
 from gablemark.operators.ordering import running_totals
 from gablemark.sources import files, schemas
 from gablemark.sources.tables import small_table
 
+MAX_RECORD_LINES = 1_000
+
 _LINES_PER_BLOCK = 100_000
 
+# Whole fields, and then one that begins with a quote which nothing closes. A quote anywhere else
+# in a field is ordinary text.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
 
 def located_lines(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
     """Each ``line_text`` of the matching files, with its file's name and the start of its split."""
@@ -52,9 +60,9 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 def csv_records(text: DataFrame) -> DataFrame:
     """From ``located_lines``: each record's ``source_file``, ``line_no`` and ``line_text``.
 
-    A line with an odd number of quotes opens or closes a record that spans several lines. Such a
-    record is put together again, and has the number of its first line. One that is never closed,
-    in a file that was cut off, is left as separate lines.
+    A record whose quoted field spans several lines is put together again, and has the number of
+    its first line. If the quote is never closed, or not within ``MAX_RECORD_LINES``, it is taken
+    for a slip, and the lines are left as separate records.
     """
     lines, place = _numbered(text, F.col("file_name"), "source_file"), ["source_file", "line_no"]
     pieces = scratch_table(_pieces_of_long_records(lines))
@@ -77,16 +85,47 @@ def count_earlier(lines: DataFrame, source: str, counts: Column) -> DataFrame:
 
 def _pieces_of_long_records(lines: DataFrame) -> DataFrame:
     """The lines that are only part of a record, each with the line that ``opens`` it."""
-    is_edge = F.regexp_count("line_text", F.lit('"')) % 2 == 1
-    edges = lines.where(F.col("line_text").contains('"') & is_edge).drop("line_text")
     return (
-        count_earlier(scratch_table(edges), "source_file", F.lit(True))
+        count_earlier(scratch_table(_record_edges(lines)), "source_file", F.lit(True))
         .groupBy("source_file", F.floor(F.col("n_before") / 2))
         .agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
+        .where(F.col("closes") - F.col("opens") < MAX_RECORD_LINES)
         .select("source_file", F.explode(F.sequence("opens", "closes")).alias("line_no"), "opens")
     )
 
 
+def _record_edges(lines: DataFrame) -> DataFrame:
+    """The lines that begin outside a quoted field and end inside one, or the other way round.
+
+    Each line is read both as if it began outside and inside. It then keeps that state, flips it,
+    or ends the same either way. So a line's true state is what the last line of the third kind
+    left, turned by each flip since, and two running counts give that without a walk of the file.
+    """
+    text = strip_byte_order_mark(F.col("line_text"))
+    readings = {
+        "opens": text.rlike(_ENDS_IN_OPEN_FIELD),
+        "closes": ~F.concat(F.lit('"'), text).rlike(_ENDS_IN_OPEN_FIELD),
+    }
+    opens, closes = F.col("opens"), F.col("closes")
+    marks = lines.where(F.col("line_text").contains('"')).withColumns(readings).drop("line_text")
+    counted = running_totals(
+        scratch_table(marks),
+        ["source_file"],
+        ["line_no"],
+        block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
+        weights={"resets": (opens != closes).cast("int"), "flips": (opens & closes).cast("int")},
+    )
+    counted, stretch = scratch_table(counted), ["source_file", "resets_before"]
+    resets = counted.where(opens != closes).select(
+        "source_file",
+        (F.col("resets_before") + 1).alias("resets_before"),
+        (F.col("flips_before") + opens.cast("int")).alias("turned"),
+    )
+    is_inside = (F.col("flips_before") + F.zeroifnull("turned")) % 2 == 1
+    placed = lookup(counted, resets, stretch, spread_by="line_no")
+    return placed.where(F.when(is_inside, closes).otherwise(opens)).select("source_file", "line_no")
+
+
 def _numbered(text: DataFrame, source: Column, name: str) -> DataFrame:
     """Each line's source, under ``name``, its ``line_no`` there and its ``line_text``.
 

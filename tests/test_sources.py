@@ -1,15 +1,17 @@
 """Reading files, publishing outputs and the shared scratch space."""
 
 import csv
+import random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gablemark.functions import text
+from gablemark.operators.lineage import discard, scratch_scope, scratch_table
 from gablemark.session import concurrently, shared_folder
-from gablemark.sources import schemas
-from gablemark.sources.lines import read_csv_records, read_log_lines
+from gablemark.sources import files, schemas
+from gablemark.sources.lines import MAX_RECORD_LINES, read_csv_records, read_log_lines
 from gablemark.sources.store import Store
 from gablemark.sources.tables import read_rows, write_rows
 from tests.helpers import assert_same_rows, records, table
@@ -30,6 +32,7 @@ def test_versions_add_up_until_a_full_one_replaces_them(spark, tmp_path):
     store.replace("numbers", spark.range(9, 10))
     assert ids(store) == [9]
     assert ids(store, as_of=2) == [0, 1, 5]
+    assert [version.number for version in store.superseded()] == [1, 2]
 
 
 def test_a_stopped_run_publishes_nothing(spark, tmp_path):
@@ -69,6 +72,21 @@ def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path):
     assert read_csv_records(spark, str(tmp_path)).count() == 4
 
 
+def test_records_begin_where_a_serial_reader_begins_them(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1024")
+    content = "".join(random.Random(1).choices('ab,,""\n', k=12_000)) + 'x",\n'
+    (tmp_path / "noise.csv").write_text(content)
+    reader = csv.reader(content.splitlines(keepends=True))
+    starts = [1, *[reader.line_num + 1 for _ in reader]][:-1]
+    found = read_csv_records(spark, str(tmp_path)).orderBy("line_no")
+    assert [record["line_no"] for record in records(found)] == starts
+
+
+def test_a_quote_that_closes_too_late_gathers_nothing(spark, tmp_path):
+    (tmp_path / "far.csv").write_text('"a\n' + "b\n" * MAX_RECORD_LINES + 'c"\n"d\ne"\n')
+    assert read_csv_records(spark, str(tmp_path)).count() == MAX_RECORD_LINES + 3
+
+
 @pytest.mark.parametrize("folder", [".", "missing"])
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path, folder):
     (tmp_path / "crawl.xlsx").write_text("no crawl")
@@ -121,3 +139,15 @@ def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(n).count for n in (30, 1, 2)]) == [30, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    stored = Store(spark, str(tmp_path)).replace("numbers", spark.range(1))
+    with scratch_scope():
+        [passing] = concurrently(spark, [lambda: scratch_table(stored)])
+        [its_file] = passing.inputFiles()
+        with scratch_scope(lasting=True):
+            lasting = scratch_table(stored)
+        discard(stored)
+    assert not files.exists(spark, its_file)
+    assert lasting.count() == stored.count() == 1

@@ -2,7 +2,8 @@
 
 import pytest
 
-from gablemark.sources import schemas
+from gablemark.session import shared_folder
+from gablemark.sources import files, schemas
 from gablemark.sources.store import Store
 from gablemark.warehouse import loading, queries, sql
 from gablemark.warehouse.listings import current_listings
@@ -100,3 +101,21 @@ def test_a_merge_that_is_stopped_or_repeated_counts_no_row_twice(spark, tmp_path
 def test_opening_a_missing_warehouse_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
         Warehouse.open(spark, str(tmp_path))
+
+
+def test_stray_quotes_lose_no_listing_and_a_load_leaves_no_scratch(spark, tmp_path):
+    titles = {10: "with 55 inch TV", 500: "two\nlines", 900: "with 55 inch TV"}
+    raw = crawl("2024-01-01", [scraped(n, title=titles.get(n, "plain")) for n in range(1_000)])
+    write_crawl(tmp_path / "crawls", raw)
+    [file], overlong = (tmp_path / "crawls").iterdir(), "x," * 20
+    file.write_text(file.read_text().replace(" inch", '"') + overlong)
+
+    before = files.list_names(spark, shared_folder(spark), "table-*")
+    warehouse = loading.build_warehouse(spark, str(file.parent), str(tmp_path / "warehouse"))
+    assert files.list_names(spark, shared_folder(spark), "table-*") == before
+    listings = keyed(warehouse.listings, "hhid")
+    assert len(listings) == 1_000
+    assert [listings[n]["title"] for n in titles] == ['with 55" TV', "two\nlines", 'with 55" TV']
+    load = Store(spark, str(tmp_path / "warehouse"))
+    unread = load.read("unread", "line_text string, reason string")
+    assert unread.collect() == [(overlong, "overlong")]
