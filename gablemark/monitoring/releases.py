@@ -15,6 +15,7 @@ from gablemark.operators.sizes import on_all_cores
 _METADATA_SCHEMA = (
     "model_version string, exp_id string, trained_at string, feature_cols array<string>, "
     "cat_maps struct<bizcircle array<string>>, te map<string, string>, "
+    "encodings struct<n_categories struct<bizcircle int>>, "
     "conformal struct<q_lo_adj double, q_hi_adj double>, holdout struct<mae double>"
 )
 
@@ -31,6 +32,11 @@ def release_catalog(releases: DataFrame) -> DataFrame:
             "te_maps": ~uses_encodings | F.array_contains("artifacts", "te_maps"),
         }
     )
+    # Older metadata lists the categories, and newer only counts them, RARE included.
+    n_bizcircles = F.coalesce(
+        F.array_size(F.array_remove("meta.cat_maps.bizcircle", RARE)),
+        F.col("meta.encodings.n_categories.bizcircle") - 1,
+    )
     return with_costly_column(on_all_cores(releases, "release_id"), "meta", metadata).select(
         "release_id",
         "deployment",
@@ -38,7 +44,7 @@ def release_catalog(releases: DataFrame) -> DataFrame:
         "meta.exp_id",
         utc_timestamp(F.col("meta.trained_at")).alias("trained_at"),
         F.array_size("meta.feature_cols").alias("n_features"),
-        F.array_size(F.array_remove("meta.cat_maps.bizcircle", RARE)).alias("n_bizcircles"),
+        n_bizcircles.alias("n_bizcircles"),
         F.col("meta.holdout.mae").alias("holdout_mae"),
         "meta.conformal.*",
         missing.alias("missing"),

@@ -58,12 +58,12 @@ def explain(requests: DataFrame, typical_homes: DataFrame, model: BoostedModel)
     Both columns are null for a district without a typical home.
     """
     forms = typical_homes.withColumns({**_typical_fields(), "dir_main": F.lit(UNKNOWN)})
-    typical = model.inputs.with_bins(forms, key="district").select(
-        "district", F.col("bins").alias("typical_bins")
+    typical = model.inputs.with_values(forms, key="district").select(
+        "district", F.col("values").alias("typical_values")
     )
-    binned = model.inputs.with_bins(requests, key="request_id")
-    paired = lookup(binned, typical, ["district"], spread_by="request_id")
-    has_typical, baseline = F.col("typical_bins").isNotNull(), F.col("prices")[0]
+    encoded = model.inputs.with_values(requests, key="request_id")
+    paired = lookup(encoded, typical, ["district"], spread_by="request_id")
+    has_typical, baseline = F.col("typical_values").isNotNull(), F.col("prices")[0]
 
     def weighed(place: int, factor: str) -> Column:
         delta = F.bround(F.col("prices")[place] - baseline).cast("long")
@@ -95,9 +95,9 @@ def _is_given(factor: str) -> Column:
 
 
 def _scenario_prices(model: BoostedModel) -> Column:
-    """From ``bins`` and ``typical_bins``: the price of the baseline, then that of each factor."""
+    """From ``values`` and ``typical_values``: the baseline's price, then that of each factor."""
     fields = {feature: FIELD_OF.get(feature, feature) for feature in model.inputs.features}
-    own, typical = F.col("bins"), F.coalesce("typical_bins", "bins")
+    own, typical = F.col("values"), F.coalesce("typical_values", "values")
     given = [F.nvl2(field, own[line], typical[line]) for line, field in enumerate(fields.values())]
     # What belongs to no factor is the request's own in every scenario.
     swaps = [

@@ -92,7 +92,7 @@ def estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, logged answer to each accepted request, from a newly trained and saved model."""
     warehouse, site = _stored_warehouse(spark, data_dir), scratch_folder(spark, "service")
     model, ledger = f"{site}/model", Ledger(spark, f"{site}/ledger")
-    training.train_model(warehouse, "valuation", model, ledger, with_cv=False)
+    training.train_model(warehouse, "valuation", model, ledger)
     answers = estimates.answer_requests(
         _requests(spark, data_dir), Analyses(warehouse), model, f"{site}/log", f"{site}/answers"
     )

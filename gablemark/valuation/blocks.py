@@ -1,60 +1,69 @@
 """Training rows packed into blocks, so that a pass over them spends no time on single rows."""
 
+import io
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.digests import seeded_number
-from gablemark.operators.lineage import checkpoint
-from gablemark.valuation.trees import Feature, as_lines
+from gablemark.operators.lineage import scratch_table
+from gablemark.session import share_library
+from gablemark.valuation.binning import Binning
+from gablemark.valuation.trees import Feature
 
-BLOCK_SCHEMA = "set_aside boolean, bins binary, residual array<double>"
-
-# One row in ten grows no trees and tells when to stop, if there are enough to spare them.
 _VALIDATE_ONE_IN = 10
-_MIN_ROWS_TO_VALIDATE = 200
 
-# Every task sends a full set of histograms, which only pays if it has enough rows to sum up.
-_ROWS_PER_TASK = (16_000, 16_000_000)
-_ARROW_BATCHES_PER_BLOCK = 4
+# Every block sends a full set of histograms, which only pays if it has enough rows to sum up.
+_ROWS_PER_BLOCK = (28_000, 500_000)
 
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """Stored ``blocks`` of binned rows in ``n_parts`` partitions, with the label as residual."""
+    """A stored table with a row per ``block``: its ``bins``, ``labels``, and who ``validates``."""
 
     blocks: DataFrame
     features: Sequence[Feature]
-    n_parts: int
+    n_blocks: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, features: Sequence[Feature], key: str, n_rows: int) -> Self:
-        """Share rows with ``bins`` and a ``label`` evenly among tasks, and store them as blocks."""
-        fewest, most = _ROWS_PER_TASK
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_parts = math.ceil(max(min(n_rows / fewest, cores), n_rows / most))
-        validate = n_rows >= _MIN_ROWS_TO_VALIDATE
-        drawn = seeded_number("validation", F.col(key)) % _VALIDATE_ONE_IN == 0
-
-        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in map(pa.concat_batches, batched(batches, _ARROW_BATCHES_PER_BLOCK)):
-                for set_aside in some["set_aside"].unique().to_pylist():
-                    chosen = some.filter(pc.equal(some["set_aside"], set_aside))
-                    bins, labels = as_lines(chosen["bins"]).tobytes(), chosen["label"].to_numpy()
-                    block = {"set_aside": set_aside, "bins": bins, "residual": labels}
-                    yield pa.RecordBatch.from_pylist([block])
+    def pack(cls, rows: DataFrame, binning: Binning, key: str, n_rows: int) -> Self:
+        """Share rows with ``values`` and a ``label`` evenly among blocks, and store those."""
+        share_library(rows.sparkSession)
+        fewest, most = _ROWS_PER_BLOCK
+        n_blocks = math.ceil(max(math.sqrt(n_rows / fewest), n_rows / most))
+
+        def to_block(some: pa.Table) -> pa.Table:
+            arrays = {
+                "bins": binning.bins(some["values"].combine_chunks()),
+                "labels": some["label"].to_numpy(),
+                "validates": some["validates"].to_numpy(),
+            }
+            cells = {name: [to_bytes(array)] for name, array in arrays.items()}
+            return pa.table({"block": some["block"][:1], **cells})
 
+        block = F.pmod(F.xxhash64(key), n_blocks).cast("int")
+        validates = seeded_number("validation", F.col(key)) % _VALIDATE_ONE_IN == 0
         blocks = (
-            rows.select(key, "bins", "label")
-            .repartition(n_parts, key)
-            .select("bins", "label", (drawn & validate).alias("set_aside"))
-            .mapInArrow(to_blocks, BLOCK_SCHEMA)
+            rows.select(block.alias("block"), "values", "label", validates.alias("validates"))
+            .groupBy("block")
+            .applyInArrow(to_block, "block int, bins binary, labels binary, validates binary")
         )
-        return cls(checkpoint(blocks), features, n_parts)
+        return cls(scratch_table(blocks), binning.layout(), n_blocks)
+
+
+def to_bytes(array: np.ndarray) -> bytes:
+    """An array as one cell of a table."""
+    file = io.BytesIO()
+    np.save(file, array)
+    return file.getvalue()
+
+
+def from_bytes(cell: bytes) -> np.ndarray:
+    """The array that ``to_bytes`` wrote."""
+    return np.load(io.BytesIO(cell))

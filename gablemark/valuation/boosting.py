@@ -1,69 +1,26 @@
 """Gradient boosting as passes over distributed rows, for any number of models at once.
 
 Spark's ``GBTRegressor`` would need thousands of passes per model, and has no quantile loss and no
-limit on leaves. Here some twenty passes do, for three reasons. A node splits several ways, so three
-levels give a hundred leaves. At a small learning rate neighbouring trees see almost the same
-residuals, so a step grows several together, each on its own draws of the features. And all folds or
-settings of a study share their passes.
+limit on leaves. Here a few dozen do. Trees are built as on a conveyor: each pass begins some, adds
+a level to all that are under way, and finishes those that are fully grown. Finished trees get their
+values one after the other, so each moves the residuals by the learning rate, no more. And all folds
+or settings of a study share their passes.
+
+Every model learns from all of its rows. When to stop is told by a scout, a twin that is fitted
+alongside on nine tenths of them and tested on the rest.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import accumulate
+from dataclasses import dataclass, field
 from statistics import NormalDist
+from typing import Any, NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from gablemark.operators.lineage import checkpoint
-from gablemark.operators.unions import union_all
+from gablemark.operators.lineage import discard
 from gablemark.valuation.blocks import Examples
-from gablemark.valuation.passes import Growth, next_levels, remaining_losses, subtract_trees
-from gablemark.valuation.trees import MISS, Loss, Tree, best_level, leaf_quantiles
-
-# A histogram has a cell per category at every node, so a feature can't have more than these.
-MAX_CATEGORIES = 1024
-
-_FEATURE_SHARE = 0.5
-_SEED = 42
-_STEPS_PER_CHECKPOINT = 6
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """Upper limits on the trees, and the weight of each."""
-
-    num_leaves: int = 63
-    # Means what ``stepSize`` means in Spark ML: a tree fits the gradient, twice the residual.
-    learning_rate: float = 0.05
-    min_leaf_rows: int = 40
-    max_trees: int = 600
-    # How many features can interact in a tree. Each costs a pass per step.
-    depth: int = 3
-    # Boosting ends with the first step that lowers the validation error by less than this share.
-    tolerance: float = 0.01
-
-    def __post_init__(self) -> None:
-        for name, value in vars(self).items():
-            if value <= 0:
-                raise ValueError(f"{name} must be above 0")
-
-    @property
-    def trees_per_step(self) -> int:
-        """As many trees as can aim at the same residuals without overshooting them together."""
-        return max(1, int(0.5 / self.learning_rate))
-
-    def fan_out(self, tree: Tree) -> int:
-        """How many ways each leaf may split next, leaving the later levels as much room."""
-        room = self.num_leaves / (len(tree[-1].value) if tree else 1)
-        return int(round(room ** (1 / (self.depth - len(tree))), 6))
-
-
-# A tail holds a tenth of a leaf's rows, so quantile trees need larger leaves than mean trees do.
-_QUANTILE_TREES = TreeSettings(num_leaves=16, min_leaf_rows=200, depth=2)
+from gablemark.valuation.orders import ERRORS, VALUES, Order, TreeSettings
+from gablemark.valuation.passes import Passes, with_residuals_as_labels
+from gablemark.valuation.trees import Loss, Tree
 
 
 @dataclass(frozen=True)
@@ -75,120 +32,104 @@ class Fit:
     loss: Loss
 
 
-def boost(fits: Sequence[Fit]) -> list[list[Tree]]:
-    """The trees of each fit, whose outputs add up to its prediction. No fit affects another.
-
-    Each step's residuals are cached and now and then checkpointed, so a lost executor only has to
-    apply the last few steps to its own blocks again.
-    """
-    blocks, n_tasks = _deal(fits)
-    losses = {no: fit.loss for no, fit in enumerate(fits)}
-    models: list[list[Tree]] = [[] for _ in fits]
-    running, previous, n_steps = dict(enumerate(fits)), blocks, 0
-    try:
-        while running:
-            forests = _grow_step(blocks, n_tasks, running, [len(trees) for trees in models])
-            updated, n_steps = subtract_trees(blocks, losses, forests), n_steps + 1
-            is_due = n_steps % _STEPS_PER_CHECKPOINT == 0
-            previous, blocks = blocks, checkpoint(updated) if is_due else updated.persist()
-            for no, remaining in remaining_losses(blocks).items():
-                limits = fits[no].settings
-                if remaining < 1 or not models[no]:
-                    models[no] += forests[no]
-                if remaining >= 1 - limits.tolerance or len(models[no]) >= limits.max_trees:
-                    del running[no]
-            previous.unpersist()
-    finally:
-        previous.unpersist()
-        blocks.unpersist()
-    return [_starting_at(fit.loss.start, trees) for fit, trees in zip(fits, models, strict=True)]
+class Validation(NamedTuple):
+    """A scout's mean error on rows that it never saw and on its own, after some trees."""
+
+    unseen_error: float
+    n_trees: int
+    seen_error: float
+
+
+class Fitted(NamedTuple):
+    """Trees whose outputs add up to the prediction, and the validation that chose their number."""
+
+    trees: list[Tree]
+    validation: Validation
+
+
+@dataclass
+class _Conveyor:
+    """One model's trees in their stages."""
+
+    fit: Fit
+    is_scout: bool
+    n_begun: int = 0
+    growing: dict[int, Tree] = field(default_factory=dict)
+    grown: list[Tree] = field(default_factory=list)
+    finished: list[Tree] = field(default_factory=list)
+    validations: list[Validation] = field(default_factory=list)
+
+    def next_order(self) -> Order:
+        fit, limits = self.fit, self.fit.settings
+        begun = range(self.n_begun, limits.max_trees)[: limits.trees_per_pass]
+        self.growing |= dict.fromkeys(begun, Tree())
+        self.n_begun += len(begun)
+        trees = self.growing, self.grown
+        return Order(fit.examples.features, limits, fit.loss, self.is_scout, *trees)
+
+    def advance(self, outcomes: Mapping[int, Any]) -> list[Tree]:
+        """Move every tree on by a stage, and return those that this finishes."""
+        limits = self.fit.settings
+        if self.is_scout and self.finished:
+            seen_error, unseen_error = outcomes[ERRORS]
+            self.validations.append(Validation(unseen_error, len(self.finished), seen_error))
+        valued = zip(self.grown, outcomes.get(VALUES, []), strict=True)
+        finished = [Tree(tree.levels, *leaves) for tree, leaves in valued]
+        self.finished += finished
+        before, self.growing, self.grown = self.growing, {}, []
+        for number in before:
+            tree = outcomes[number]
+            if len(tree.rows) > len(before[number].rows) and len(limits.open_leaves(tree)):
+                self.growing[number] = tree
+            else:
+                self.grown.append(tree)
+        return finished
+
+    def verdict(self) -> Validation | None:
+        """A scout's best validation, once no better one is to be expected."""
+        if self.validations:
+            best, limits = min(self.validations), self.fit.settings
+            enough = min(best.n_trees + limits.patience, limits.max_trees)
+            if self.validations[-1].n_trees >= enough:
+                return best
+        return None
+
+
+def boost(fits: Sequence[Fit]) -> list[Fitted]:
+    """Fit the models side by side. No fit affects another."""
+    conveyors = [_Conveyor(fit, is_scout) for fit in fits for is_scout in (True, False)]
+    twins = list(zip(conveyors[::2], conveyors[1::2], strict=True))
+
+    def is_running(number: int) -> bool:
+        verdict = twins[number // 2][0].verdict()
+        return verdict is None or len(conveyors[number].finished) < verdict.n_trees
+
+    with Passes([conveyor.fit.examples for conveyor in conveyors]) as passes:
+        while running := [no for no in range(len(conveyors)) if is_running(no)]:
+            outcomes = passes.run({no: conveyors[no].next_order() for no in running})
+            passes.subtract({no: conveyors[no].advance(outcomes[no]) for no in running})
+    return [_concluded(model, scout.verdict()) for scout, model in twins]
 
 
 def fit_residual_quantiles(
-    examples: Examples, point_model: Sequence[Tree], levels: Mapping[str, float]
+    fit: Fit, point_model: Fitted, levels: Mapping[str, float]
 ) -> dict[str, list[Tree]]:
-    """For each named level, trees that predict that quantile of the point model's residual.
+    """For each named level, trees of the fit's settings for that quantile of its residuals.
 
-    They start where the quantile would lie if the residuals were normal and the same everywhere.
+    A model misses its own rows by less than new ones, so the residuals are first widened by that
+    ratio of its scout's. The trees start where a normal distribution of them has its quantile.
     """
-    blocks = examples.blocks.withColumn("fit", F.lit(0))
-    blocks = checkpoint(subtract_trees(blocks, {0: Loss(start=0.0)}, {0: point_model}))
-    [spread] = blocks.select(F.explode("residual")).agg(F.round(F.stddev_pop("col"), 3)).first()
-    residuals = replace(examples, blocks=blocks.select(*examples.blocks.columns))
+    unseen_error, _, seen_error = point_model.validation
+    scale = max(unseen_error / seen_error, 1) if seen_error else 1
+    spread = scale * seen_error * math.sqrt(math.pi / 2)
+    residuals = with_residuals_as_labels(fit.examples, point_model.trees, scale)
     losses = [Loss(spread * NormalDist().inv_cdf(level), level) for level in levels.values()]
-    models = boost([Fit(residuals, _QUANTILE_TREES, loss) for loss in losses])
-    return dict(zip(levels, models, strict=True))
-
-
-def _deal(fits: Sequence[Fit]) -> tuple[DataFrame, int]:
-    """A copy of the blocks for each ``fit``, dealt out so that all tasks have as much to do."""
-    n_parts = [fit.examples.n_parts for fit in fits]
-    cores = fits[0].examples.blocks.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(*n_parts, min(sum(n_parts), cores))
-    users = defaultdict(list)
-    for no, fit in enumerate(fits):
-        users[fit.examples].append(no)
-    copies = union_all(
-        examples.blocks.withColumn("fit", F.explode(F.lit(nos))) for examples, nos in users.items()
-    )
-    if len(users) == 1 and n_tasks == n_parts[0]:
-        return copies, n_tasks
-    fit = F.col("fit")
-    part = F.spark_partition_id() % F.lit(n_parts)[fit]
-    turns = copies.withColumn("turn", F.lit([0, *accumulate(n_parts)])[fit] + part)
-    return checkpoint(turns.repartitionById(n_tasks, "turn").drop("turn")), n_tasks
-
-
-def _grow_step(
-    blocks: DataFrame, n_tasks: int, fits: Mapping[int, Fit], n_grown: Sequence[int]
-) -> dict[int, list[Tree]]:
-    """Each fit's next trees, after the ``n_grown`` that it has. Every level takes one pass."""
-    losses = {no: fit.loss for no, fit in fits.items()}
-    trees: dict[tuple[int, int], Tree] = {
-        (no, tree_no): ()
-        for no, fit in fits.items()
-        for tree_no in range(n_grown[no], fit.settings.max_trees)[: fit.settings.trees_per_step]
-    }
-    for depth in range(max(fit.settings.depth for fit in fits.values()) + 1):
-        growths = {}
-        for (no, tree_no), tree in trees.items():
-            if depth < fits[no].settings.depth:
-                growths[no, tree_no] = _split_leaves(no, fits[no], tree_no, tree)
-            elif depth == fits[no].settings.depth and losses[no].quantile is not None:
-                growths[no, tree_no] = _revalue_leaves(no, fits[no], tree)
-                trees[no, tree_no] = tree[:-1]
-        levels = next_levels(blocks, losses, list(growths.values()), n_tasks)
-        for key, level in zip(growths, levels, strict=True):
-            trees[key] += (level,)
-    return {no: [tree for key, tree in trees.items() if key[0] == no] for no in fits}
-
-
-def _split_leaves(no: int, fit: Fit, tree_no: int, tree: Tree) -> Growth:
-    """Add a level that chooses among a draw of the features."""
-    features, settings = fit.examples.features, fit.settings
-    shuffled = np.random.default_rng([_SEED, tree_no, len(tree)]).permutation(len(features))
-    drawn = [features[line] for line in shuffled[: max(1, round(len(features) * _FEATURE_SHARE))]]
-    make_level = partial(
-        best_level,
-        features=drawn,
-        fan_out=settings.fan_out(tree),
-        min_rows=settings.min_leaf_rows,
-        weight=settings.learning_rate,
-    )
-    return Growth(no, tree, drawn, make_level)
-
-
-def _revalue_leaves(no: int, fit: Fit, tree: Tree) -> Growth:
-    """Make the last level anew, with the quantile of each leaf as its value (Friedman, 2001).
-
-    The pinball gradient can shape a tree, but only tells on which side a row lies, not how far.
-    """
-    weight = 2 * fit.settings.learning_rate
-    make_level = partial(leaf_quantiles, last=tree[-1], quantile=fit.loss.quantile, weight=weight)
-    return Growth(no, tree, [MISS], make_level)
+    models = boost([Fit(residuals, fit.settings, loss) for loss in losses])
+    discard(residuals.blocks)
+    return {name: model.trees for name, model in zip(levels, models, strict=True)}
 
 
-def _starting_at(start: float, trees: Sequence[Tree]) -> list[Tree]:
+def _concluded(model: _Conveyor, validation: Validation) -> Fitted:
     """A model has no intercept, so the leaves of its first tree carry the starting value."""
-    (*upper, last), *others = trees
-    return [(*upper, last._replace(value=last.value + start)), *others]
+    first, *others = model.finished[: validation.n_trees]
+    return Fitted([first._replace(value=first.value + model.fit.loss.start), *others], validation)

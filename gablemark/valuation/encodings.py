@@ -6,6 +6,7 @@ communities as the market has, so they are joined and never collected.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gablemark.domain import RARE
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import observed, scratch_table
+from gablemark.operators.lineage import observed, scratch_scope, scratch_table
 from gablemark.operators.sizes import measured
 from gablemark.sources.tables import small_table
 
@@ -129,13 +130,13 @@ class Encodings:
 
         Null and unseen names get the prior and the index of RARE. ``key`` identifies a home.
         """
-        defaults = {}
+        attach, defaults = partial(lookup, spread_by=key, count_on=homes), {}
         for name in NAME_COLUMNS:
             if f"te_{name}" in features:
-                homes = lookup(homes, self._entries(name, f"te_{name}"), [name], spread_by=key)
+                homes = attach(homes, self._entries(name, f"te_{name}"), [name])
                 defaults[f"te_{name}"] = self.prior
             if name in features:
-                homes = lookup(homes, self._entries(name, f"{name}_index"), [name], spread_by=key)
+                homes = attach(homes, self._entries(name, f"{name}_index"), [name])
                 defaults[f"{name}_index"] = self.rare_index(name)
         return homes.withColumns(
             {column: F.coalesce(column, F.lit(default)) for column, default in defaults.items()}
@@ -153,7 +154,8 @@ class Encodings:
             entries = fitted.where(F.col("feature") == feature).select(
                 "category", "encoded" if is_price else "category_index"
             )
-            self._tables[column] = measured(entries.toDF(feature, column))
+            with scratch_scope(lasting=True):
+                self._tables[column] = measured(entries.toDF(feature, column))
         return self._tables[column]
 
 

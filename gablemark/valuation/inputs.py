@@ -2,126 +2,58 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple, Self
+from dataclasses import dataclass
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemark.domain import COMPASS
-from gablemark.ingest.cleaning import AREA_RANGE, MAX_ROOMS, UNIT_PRICE_RANGE
-from gablemark.valuation import boosting
+from gablemark.operators.lineage import discard, scratch_table
+from gablemark.valuation.binning import Binning
 from gablemark.valuation.blocks import Examples
+from gablemark.valuation.boosting import Fit
 from gablemark.valuation.encodings import (
+    CATEGORICAL,
     CATEGORIES_SCHEMA,
-    NAME_COLUMNS,
     SMOOTHING,
     TARGET_ENCODED,
     TARGETS_SCHEMA,
     Encodings,
 )
 from gablemark.valuation.features import with_numeric_features
-from gablemark.valuation.trees import Feature, Loss
-
-
-class Grid(NamedTuple):
-    """Equal ``steps`` from ``low`` to ``high``, after a bin for nulls and between two open ones."""
-
-    low: float
-    high: float
-    steps: int
-    logarithmic: bool = False
-
-    @property
-    def n_bins(self) -> int:
-        """How many different numbers ``bin_of`` can give."""
-        return self.steps + 3
-
-    def bin_of(self, column: str) -> str:
-        """The SQL for the bin of a column's value."""
-        value, low, high = f"double({column})", float(self.low), float(self.high)
-        if self.logarithmic:
-            value, low, high = f"ln({value})", math.log(low), math.log(high)
-        return f"coalesce(width_bucket({value}, {low}D, {high}D, {self.steps}) + 1, 0)"
-
-
-def _each_integer(low: int, high: int) -> Grid:
-    return Grid(low - 0.5, high + 0.5, high - low + 1)
-
-
-# Cleaning bounds the numeric features, so their bins need no pass over the data. Sizes are binned
-# in steps of 3.5% and prices in steps of 1.5%.
-GRIDS = {
-    "area_sqm": Grid(*AREA_RANGE, 128, logarithmic=True),
-    "rooms": _each_integer(0, MAX_ROOMS),
-    "halls": _each_integer(0, MAX_ROOMS),
-    "halls_per_room": Grid(0, 2, 24),
-    "total_floors": _each_integer(1, 50),
-    "floor_ordinal": Grid(-0.05, 1.05, 11),
-    "building_age": _each_integer(0, 75),
-    "dir_count": _each_integer(0, len(COMPASS)),
-    **dict.fromkeys(["age_missing", *COMPASS], _each_integer(0, 1)),
-    **{f"te_{name}": Grid(*UNIT_PRICE_RANGE, 256, logarithmic=True) for name in NAME_COLUMNS},
-}
+from gablemark.valuation.orders import TreeSettings
+from gablemark.valuation.trees import Loss
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """Which features the trees take, in which order, and how names and numbers become bins.
-
-    A categorical feature with more categories than a tree can take goes in as their mean price.
-    """
+    """Which features the trees take, in which order, and how names and numbers become bins."""
 
     features: Sequence[str]
     encodings: Encodings
-    grids: Mapping[str, Grid] = field(default_factory=GRIDS.copy)
+    binning: Binning
 
-    @property
-    def categorical(self) -> dict[str, int]:
-        """The features that go in as categories, and how many each has."""
-        return {
-            name: n
-            for name, n in self.encodings.n_categories.items()
-            if name in self.features and n <= boosting.MAX_CATEGORIES
-        }
-
-    def with_bins(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
-        """Add ``bins``, an array with each feature's bin, unless the homes have it already."""
-        if "bins" in homes.columns:
+    def with_values(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
+        """Add ``values``, an array with each feature's, unless the homes have it already."""
+        if "values" in homes.columns:
             return homes
-        bins = [
-            f"{name}_index" if name in self.categorical else self.grids[name].bin_of(name)
-            for name in self._slots
-        ]
-        array = F.expr(f"array({', '.join(bins)})").cast("array<short>")
-        encoded = self.encodings.apply(with_numeric_features(homes), self._slots, key)
-        return encoded.select(*homes.columns, array.alias("bins"))
-
-    def layout(self) -> list[Feature]:
-        """What the trees have to know about each of the ``bins``."""
-        sizes = {name: grid.n_bins for name, grid in self.grids.items()} | self.categorical
-        return [
-            Feature(line, sizes[name], name in self.categorical)
-            for line, name in enumerate(self._slots)
-        ]
+        return _with_values(homes, self.features, self.encodings, key)
 
     def describe(self) -> dict[str, Any]:
-        """The metadata from which ``load`` restores these inputs, given their tables."""
-        encodings = self.encodings
-        lists = {name: [] for name in self.categorical}
-        listed = encodings.categories.where(F.col("feature").isin(list(lists))).collect()
-        for row in sorted(listed, key=lambda row: row.category_index):
-            lists[row.feature].append(row.category)
+        """The metadata from which ``load`` restores these inputs, given their tables.
+
+        The category lists can be of any length, so they stay in the table ``cat_maps``.
+        """
         encoded = [name for name in TARGET_ENCODED if f"te_{name}" in self.features]
         return {
             "feature_cols": list(self.features),
-            "cat_maps": lists,
-            "grids": {name: self.grids[name] for name in self._slots if name in self.grids},
+            "categorical_cols": [name for name in self.features if name in CATEGORICAL],
+            "bins": dict(zip(self.features, self.binning.scales, strict=True)),
             "te": {"cols": encoded, "k": SMOOTHING} if encoded else None,
             "encodings": {
-                "prior": encodings.prior,
-                "n_listings": encodings.n_listings,
-                "n_categories": dict(encodings.n_categories),
+                "prior": self.encodings.prior,
+                "n_listings": self.encodings.n_listings,
+                "n_categories": dict(self.encodings.n_categories),
             },
         }
 
@@ -133,13 +65,8 @@ class TreeInputs:
             targets=spark.read.schema(TARGETS_SCHEMA).parquet(f"{folder}/te_maps"),
             **metadata["encodings"],
         )
-        grids = {name: Grid(*grid) for name, grid in metadata["grids"].items()}
-        return cls(metadata["feature_cols"], encodings, grids)
-
-    @property
-    def _slots(self) -> list[str]:
-        too_varied = self.encodings.n_categories.keys() - self.categorical
-        return [f"te_{name}" if name in too_varied else name for name in self.features]
+        features = metadata["feature_cols"]
+        return cls(features, encodings, Binning([metadata["bins"][name] for name in features]))
 
 
 @dataclass(frozen=True)
@@ -151,15 +78,26 @@ class TrainingSet:
 
     @classmethod
     def of(cls, training: DataFrame, features: Sequence[str]) -> Self:
-        """Fit the encodings on the listings and apply them. Pass a stored table."""
+        """Fit the encodings and the bins on the listings, and apply them. Pass a stored table."""
         encodings = Encodings.fit(training)
         if encodings.n_listings == 0:
             raise ValueError("there are no listings to train on")
-        inputs = TreeInputs(features, encodings)
-        rows = inputs.with_bins(training).withColumn("label", F.log1p("unit_price"))
-        return cls(inputs, Examples.pack(rows, inputs.layout(), "hhid", encodings.n_listings))
-
-    def least_squares(self, settings: boosting.TreeSettings) -> boosting.Fit:
+        rows = _with_values(training, features, encodings, "hhid")
+        rows = scratch_table(rows.select("hhid", "values", F.log1p("unit_price").alias("label")))
+        binning = Binning.fit(rows, [encodings.n_categories.get(name) for name in features])
+        examples = Examples.pack(rows, binning, "hhid", encodings.n_listings)
+        discard(rows)
+        return cls(TreeInputs(features, encodings, binning), examples)
+
+    def least_squares(self, settings: TreeSettings) -> Fit:
         """A fit of the label that starts from the mean price."""
-        start = round(math.log1p(self.inputs.encodings.prior), 3)
-        return boosting.Fit(self.examples, settings, Loss(start))
+        return Fit(self.examples, settings, Loss(round(math.log1p(self.inputs.encodings.prior), 3)))
+
+
+def _with_values(
+    homes: DataFrame, features: Sequence[str], encodings: Encodings, key: str
+) -> DataFrame:
+    columns = [f"{name}_index" if name in CATEGORICAL else name for name in features]
+    values = F.expr(f"array({', '.join(f'double({column})' for column in columns)})")
+    encoded = encodings.apply(with_numeric_features(homes), features, key)
+    return encoded.select(*homes.columns, values.alias("values"))

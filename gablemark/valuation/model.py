@@ -4,30 +4,34 @@ import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gablemark.evaluation.calibration import served_interval
 from gablemark.operators.lineage import with_costly_column
-from gablemark.session import concurrently
+from gablemark.session import concurrently, share_library
 from gablemark.sources import files
 from gablemark.sources.store import Store, Version
 from gablemark.sources.tables import small_table
 from gablemark.valuation import boosting
-from gablemark.valuation.blocks import Examples
 from gablemark.valuation.inputs import TrainingSet, TreeInputs
-from gablemark.valuation.trees import LEVEL_SCHEMA, Level, Tree, as_lines, predict
+from gablemark.valuation.orders import TreeSettings
+from gablemark.valuation.trees import Level, Tree, narrowed, predict
 
 QUANTILE_LEVELS = {"q10": 0.1, "q90": 0.9}
 ARTIFACTS = ("main", *QUANTILE_LEVELS, "cat_maps", "te_maps", "metadata.json")
 
-_TREES_SCHEMA = f"tree bigint, depth bigint, {LEVEL_SCHEMA}"
+_TREES_SCHEMA = (
+    "tree bigint, rows array<double>, value array<double>, levels array<struct<"
+    "feature array<bigint>, offset array<bigint>, child array<int>, gain array<double>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -35,26 +39,31 @@ class BoostedModel:
     """Trees for ln(1 + unit price) under 'main', and for its residual quantiles under their names.
 
     The pricing methods keep the columns of the homes, which may be listings or valuation forms.
-    ``key`` names a column that tells the homes apart. Only a newly fitted model has ``examples``.
+    ``key`` names a column that tells the homes apart. Only a newly fitted model has an ``origin``.
     """
 
     inputs: TreeInputs
     trees: Mapping[str, Sequence[Tree]]
     metadata: Mapping[str, Any] = field(default_factory=dict)
-    examples: Examples | None = None
+    origin: tuple[boosting.Fit, boosting.Fitted] | None = None
 
     @classmethod
-    def fit_each(cls, sets: Sequence[TrainingSet], settings: boosting.TreeSettings) -> list[Self]:
+    def fit_each(cls, sets: Sequence[TrainingSet], settings: TreeSettings) -> list[Self]:
         """Fit a point model to each training set, all in the same passes."""
-        fitted = boosting.boost([data.least_squares(settings) for data in sets])
+        fits = [data.least_squares(settings) for data in sets]
         return [
-            cls(data.inputs, {"main": trees}, examples=data.examples)
-            for data, trees in zip(sets, fitted, strict=True)
+            cls(data.inputs, {"main": fitted.trees}, origin=(fit, fitted))
+            for data, fit, fitted in zip(sets, fits, boosting.boost(fits), strict=True)
         ]
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether the model has all the trees that ``load`` asks for."""
+        return self.trees.keys() >= {"main", *QUANTILE_LEVELS}
+
     def with_intervals(self) -> Self:
         """Fit the two quantile models to what the point model leaves of its examples."""
-        bounds = boosting.fit_residual_quantiles(self.examples, self.trees["main"], QUANTILE_LEVELS)
+        bounds = boosting.fit_residual_quantiles(*self.origin, QUANTILE_LEVELS)
         return replace(self, trees={**self.trees, **bounds})
 
     def predict(self, homes: DataFrame, key: str = "hhid") -> DataFrame:
@@ -85,22 +94,25 @@ class BoostedModel:
         )
 
     def price_blends(self, base: Column, other: Column, swaps: Sequence[Collection[str]]) -> Column:
-        """From the bins of two homes, an array of unit prices of the ``base`` home.
+        """From the values of two homes, an array of unit prices of the ``base`` home.
 
         For each price, it takes one of the ``swaps``, a set of features, from the ``other`` home.
         """
-        names = self.inputs.features
-        picks = [
-            [line + len(names) * (name in swapped) for line, name in enumerate(names)]
-            for swapped in swaps
-        ]
-        outputs = tree_outputs([self.trees["main"]] * len(picks), F.concat(base, other), picks)
-        return F.array(*[F.expm1(outputs[index]) for index in range(len(picks))])
+        shared = _shared(self.inputs, [self.trees["main"]])
+        masks = [np.isin(self.inputs.features, list(swapped))[:, None] for swapped in swaps]
+
+        @F.arrow_udf("array<double>")
+        def blends(base_values: pa.Array, other_values: pa.Array) -> pa.Array:
+            binning, [trees] = shared.value
+            own, taken = binning.bins(base_values), binning.bins(other_values)
+            return _as_lists([predict(trees, np.where(mask, taken, own)) for mask in masks])
+
+        return F.transform(blends(base, other), lambda output: F.expm1(output))
 
     def importance(self) -> DataFrame:
         """Each feature's share of the point model's split gain, and its rank by that."""
         totals = np.zeros(len(self.inputs.features))
-        for level in chain.from_iterable(self.trees["main"]):
+        for level in (level for tree in self.trees["main"] for level in tree.levels):
             np.add.at(totals, level.feature, level.gain)
         shares = (totals / (totals.sum() or 1)).round(4).tolist()
         gains = dict(zip(self.inputs.features, shares, strict=True))
@@ -119,8 +131,9 @@ class BoostedModel:
             "te_maps": self.inputs.encodings.targets,
             "importance": self.importance(),
         }
-        jobs = [self.inputs.describe, partial(version.write_all, tables)]
-        metadata = {**self.metadata, **concurrently(version.spark, jobs)[0]}
+        version.write_all(tables)
+        n_trees = {name: len(trees) for name, trees in self.trees.items()}
+        metadata = {**self.metadata, "n_trees": n_trees, **self.inputs.describe()}
         document = json.dumps(metadata, ensure_ascii=False, indent=2)
         files.create_text(version.spark, f"{version.path}/metadata.json", document)
 
@@ -137,27 +150,22 @@ class BoostedModel:
         return cls(TreeInputs.load(spark, folder, metadata), trees, metadata)
 
     def _outputs(self, homes: DataFrame, names: Sequence[str], key: str) -> DataFrame:
-        outputs = tree_outputs([self.trees[name] for name in names], F.col("bins"))
-        rows = with_costly_column(self.inputs.with_bins(homes, key), "outputs", outputs)
+        outputs = tree_outputs(self.inputs, [self.trees[name] for name in names])
+        rows = with_costly_column(self.inputs.with_values(homes, key), "outputs", outputs)
         return rows.withColumns({name: F.col("outputs")[at] for at, name in enumerate(names)})
 
 
-def tree_outputs(
-    models: Sequence[Sequence[Tree]], bins: Column, picks: Sequence[list[int]] | None = None
-) -> Column:
-    """The array of what each model predicts from a row's bins, or from those that it ``picks``.
-
-    The trees go to every task. Their settings bound their size, by default to a few megabytes.
-    """
-    readers = list(zip(models, picks or [slice(None)] * len(models), strict=True))
+def tree_outputs(inputs: TreeInputs, models: Sequence[Sequence[Tree]]) -> Column:
+    """The array of what each model predicts from a row's ``values``."""
+    shared = _shared(inputs, models)
 
     @F.arrow_udf("array<double>")
-    def outputs(rows: pa.Array) -> pa.Array:
-        lines = as_lines(rows)
-        values = np.column_stack([predict(trees, lines[pick]) for trees, pick in readers]).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(readers)), values)
+    def outputs(values: pa.Array) -> pa.Array:
+        binning, forests = shared.value
+        bins = binning.bins(values)
+        return _as_lists([predict(trees, bins) for trees in forests])
 
-    return outputs(bins)
+    return outputs("values")
 
 
 def model_folder(spark: SparkSession, location: str) -> str:
@@ -177,16 +185,34 @@ def read_metadata(spark: SparkSession, location: str) -> dict[str, Any]:
     return json.loads(files.read_text(spark, f"{model_folder(spark, location)}/metadata.json"))
 
 
+def _shared(inputs: TreeInputs, models: Sequence[Sequence[Tree]]) -> Broadcast:
+    """Settings and categories bound the trees' size, usually to a few megabytes. Rows don't."""
+    spark = inputs.encodings.categories.sparkSession
+    share_library(spark)
+    return spark.sparkContext.broadcast((inputs.binning, models))
+
+
+def _as_lists(columns: Sequence[np.ndarray]) -> pa.Array:
+    values = np.column_stack(columns).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
+
+
 def _trees_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
-    levels = [
-        {"tree": tree_no, "depth": depth, **level.to_row()}
-        for tree_no, tree in enumerate(trees)
-        for depth, level in enumerate(tree)
+    rows = [
+        tree._asdict() | {"tree": number, "levels": [level._asdict() for level in tree.levels]}
+        for number, tree in enumerate(trees)
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(levels), _TREES_SCHEMA).coalesce(1)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(_TREES_SCHEMA)))
+    return spark.createDataFrame(table, _TREES_SCHEMA).coalesce(1)
 
 
 def _read_trees(spark: SparkSession, path: str) -> list[Tree]:
-    levels = spark.read.schema(_TREES_SCHEMA).parquet(path).toArrow().to_pylist()
-    by_tree = groupby(sorted(levels, key=itemgetter("tree", "depth")), key=itemgetter("tree"))
-    return [tuple(map(Level.from_row, rows)) for _, rows in by_tree]
+    def level(fields: pa.StructScalar) -> Level:
+        feature, offset, child, gain = (field.values.to_numpy() for field in fields.values())
+        return Level(feature, offset, narrowed(child), gain)
+
+    trees = spark.read.schema(_TREES_SCHEMA).parquet(path).toArrow().sort_by("tree")
+    return [
+        Tree(tuple(map(level, levels)), rows.values.to_numpy(), value.values.to_numpy())
+        for levels, rows, value in zip(*trees.select(Tree._fields).columns, strict=True)
+    ]

@@ -1,104 +1,187 @@
-"""The two Spark jobs that boosting repeats: growing trees by a level, and applying them.
+"""The Spark job that boosting repeats: sum up all rows as some orders say, and act on the sums.
 
-Both take blocks of examples with a column ``fit``, which says what model each block is for.
+The bins of a training set are stored and cached once, however many models use them. Only the
+residuals are kept per model, in a second table that is partitioned alike.
 """
 
-from collections import defaultdict
+import math
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import replace
+from functools import cache, reduce
+from itertools import accumulate, batched, groupby
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.valuation.blocks import BLOCK_SCHEMA
-from gablemark.valuation.trees import (
-    LEVEL_SCHEMA,
-    Feature,
-    Level,
-    Loss,
-    Tree,
-    histograms,
-    predict,
-    read_blocks,
-)
+from gablemark.operators.lineage import discard, reopened, scratch_table
+from gablemark.operators.unions import union_all
+from gablemark.valuation.blocks import Examples, from_bytes, to_bytes
+from gablemark.valuation.orders import Order
+from gablemark.valuation.trees import Sums, Tree, predict
 
 Batches = Iterator[pa.RecordBatch]
 
+# In between, every pass takes the newer trees off the stored residuals again.
+_PASSES_PER_STORE = 4
 
-class Growth(NamedTuple):
-    """A tree of one fit, the features to tally in its leaves, and what to make of the tallies."""
+# No task adds up the sums of more blocks than this. With more, they are added up in stages.
+_FAN_IN = 32
+_SUMS_PER_BATCH = 16
+_SUMS_SCHEMA = "fit bigint, subject bigint, part bigint, payload binary"
+_SUMS_KEY = ("fit", "subject", "part")
 
-    fit: int
-    tree: Tree
-    features: Sequence[Feature]
-    make_level: Callable[[np.ndarray], Level]
 
+class Passes:
+    """The rows of several fits, which are numbered by their place in ``examples``.
 
-def next_levels(
-    blocks: DataFrame, losses: Mapping[int, Loss], growths: Sequence[Growth], n_tasks: int
-) -> list[Level]:
-    """The level that each growth makes of all rows of its fit.
-
-    A task sends one histogram per tree, however many blocks it has. They are shuffled by tree and
-    added up as they stream in, and just one small row per tree is collected.
+    Both tables are cached on top of files in the shared folder, so a lost executor costs no more
+    than reading its blocks again.
     """
-    if not growths:
-        return []
-    makers, wanted = [growth.make_level for growth in growths], defaultdict(dict)
-    for at, growth in enumerate(growths):
-        wanted[growth.fit][at] = (growth.tree, growth.features)
-
-    def sum_up(batches: Batches) -> Batches:
-        sums = defaultdict(int)
-        for block, bins, residual in read_blocks(batches):
-            loss, trees = losses[block["fit"]], wanted[block["fit"]]
-            lines = bins if loss.quantile is None else loss.with_misses(bins, residual)
-            found = histograms(trees.values(), lines, tallies=1 + 1j * loss.gradient(residual))
-            for at, cells in zip(trees, found, strict=True):
-                sums[at] += cells
-        if sums:
-            rows = [{"growth": at, "cells": cells.tobytes()} for at, cells in sums.items()]
-            yield pa.RecordBatch.from_pylist(rows)
-
-    def make_level(key: tuple, batches: Batches) -> Batches:
-        at = key[0].as_py()
-        parts = (part.as_buffer() for batch in batches for part in batch["cells"])
-        level = makers[at](sum(np.frombuffer(part, complex) for part in parts))
-        yield pa.RecordBatch.from_pylist([{"growth": at, **level.to_row()}])
-
-    levels = (
-        blocks.where(F.col("fit").isin(*wanted) & ~F.col("set_aside"))
-        .mapInArrow(sum_up, "growth bigint, cells binary")
-        .repartition(min(n_tasks, len(growths)), "growth")
-        .groupBy("growth")
-        .applyInArrow(make_level, f"growth bigint, {LEVEL_SCHEMA}")
-    )
-    return [Level.from_row(row) for row in levels.toArrow().sort_by("growth").to_pylist()]
-
-
-def subtract_trees(
-    blocks: DataFrame, losses: Mapping[int, Loss], forests: Mapping[int, Sequence[Tree]]
-) -> DataFrame:
-    """What each fit's trees leave of its residuals, with each block's loss before and after."""
-
-    def subtract(batches: Batches) -> Batches:
-        for block, bins, residual in read_blocks(batches):
-            loss, left = losses[block["fit"]], residual - predict(forests[block["fit"]], bins)
-            totals = {"before": loss.total(residual), "after": loss.total(left)}
-            updated = {**block, "bins": bins.tobytes(), "residual": left, **totals}
-            yield pa.RecordBatch.from_pylist([updated])
-
-    schema = f"fit bigint, {BLOCK_SCHEMA}, before double, after double"
-    return blocks.where(F.col("fit").isin(*forests)).mapInArrow(subtract, schema)
-
-
-def remaining_losses(subtracted: DataFrame) -> dict[int, float]:
-    """The share of each fit's loss that is left, on the rows set aside or, if none are, on all."""
-
-    def remaining(counts: Column) -> Column:
-        return F.try_divide(*[F.sum(F.when(counts, F.col(loss))) for loss in ("after", "before")])
-
-    share = F.coalesce(remaining(F.col("set_aside")), remaining(F.lit(True)), F.lit(1.0))
-    return dict(subtracted.groupBy("fit").agg(share).collect())
+
+    def __init__(self, examples: Sequence[Examples]) -> None:
+        sets = list(dict.fromkeys(examples))
+        *firsts, n_blocks = accumulate([data.n_blocks for data in sets], initial=0)
+        self._most_blocks = max(data.n_blocks for data in sets)
+        # Adaptive execution has nothing to adapt here, and would forget that the tables match.
+        self._spark = sets[0].blocks.sparkSession.newSession()
+        self._spark.conf.set("spark.sql.adaptive.enabled", "false")
+        self._cores = self._spark.sparkContext.defaultParallelism
+        self._n_tasks = min(max(n_blocks, 2), 4 * self._cores)
+        numbered = (
+            reopened(data.blocks, self._spark).withColumns(
+                {
+                    "place": F.col("block") + first,
+                    "fits": F.lit([fit for fit, used in enumerate(examples) if used is data]),
+                }
+            )
+            for data, first in zip(sets, firsts, strict=True)
+        )
+        self._blocks = self._rows = self._cached(union_all(numbered))
+        self._stored = self._residuals = None
+        self._pending: dict[int, list[bytes]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._drop_residuals()
+        self._blocks.unpersist()
+
+    def run(self, orders: Mapping[int, Order]) -> dict[int, dict[int, Any]]:
+        """The outcomes of each fit's order, by subject."""
+        # Each fit's part travels pickled, so that a task only unpacks those that it works on.
+        packed = {fit: (pickle.dumps(orders[fit]), self._pending.get(fit, [])) for fit in orders}
+        shared = self._spark.sparkContext.broadcast(packed)
+
+        def sum_up(batches: Batches) -> Iterator[tuple]:
+            for block, bins, residuals in _read_blocks(batches):
+                validates = from_bytes(block["validates"])
+                for fit in residuals.keys() & shared.value.keys():
+                    order, pending = shared.value[fit]
+                    residual = _left_of(residuals[fit], pending, bins)
+                    for subject, sums in pickle.loads(order).sums(bins, residual, validates):
+                        yield fit, subject, block["block"] // _FAN_IN, sums
+
+        def pass_on(batches: Batches) -> Iterator[tuple]:
+            for (fit, subject, part), sums in _added_up(batches):
+                yield fit, subject, part // _FAN_IN, sums
+
+        def conclude(batches: Batches) -> Iterator[tuple]:
+            order_of = cache(lambda fit: pickle.loads(shared.value[fit][0]))
+            for (fit, subject, part), sums in _added_up(batches):
+                yield fit, subject, part, order_of(fit).outcome(subject, sums)
+
+        n_middle_stages = max(math.ceil(math.log(self._most_blocks, _FAN_IN)) - 1, 0)
+        sums = _mapped(self._rows, sum_up)
+        for stage in [*[pass_on] * n_middle_stages, conclude]:
+            dealt = sums.repartition(self._cores, *_SUMS_KEY).sortWithinPartitions(*_SUMS_KEY)
+            sums = _mapped(dealt, stage)
+        outcomes = {fit: {} for fit in orders}
+        for row in sums.toArrow().to_pylist():
+            outcomes[row["fit"]][row["subject"]] = pickle.loads(row["payload"])
+        shared.destroy()
+        return outcomes
+
+    def subtract(self, trees: Mapping[int, Sequence[Tree]]) -> None:
+        """Take new trees off the residuals of their fits, and forget all other fits."""
+        self._pending = {
+            fit: self._pending.get(fit, []) + [pickle.dumps(new)] * bool(new)
+            for fit, new in trees.items()
+        }
+        if any(len(pending) >= _PASSES_PER_STORE for pending in self._pending.values()):
+            self._store_residuals(self._pending)
+            self._pending = {}
+
+    def _store_residuals(self, pending: Mapping[int, Sequence[bytes]]) -> None:
+        def update(batches: Batches) -> Batches:
+            for block, bins, residuals in _read_blocks(batches):
+                left = {
+                    fit: _left_of(residuals[fit], pending[fit], bins)
+                    for fit in residuals.keys() & pending.keys()
+                }
+                place = pa.array([block["place"]], pa.int32())
+                yield pa.record_batch({"place": place, "residuals": [pickle.dumps(left)]})
+
+        stored = scratch_table(self._rows.mapInArrow(update, "place int, residuals binary"))
+        self._drop_residuals()
+        self._stored, self._residuals = stored, self._cached(stored)
+        self._rows = self._blocks.join(self._residuals.hint("merge"), "place")
+
+    def _cached(self, table: DataFrame) -> DataFrame:
+        return table.repartitionById(self._n_tasks, "place").sortWithinPartitions("place").persist()
+
+    def _drop_residuals(self) -> None:
+        if self._stored is not None:
+            self._residuals.unpersist()
+            discard(self._stored)
+
+
+def with_residuals_as_labels(examples: Examples, trees: Sequence[Tree], scale: float) -> Examples:
+    """The same rows, labelled with ``scale`` times what the trees leave of their labels."""
+
+    def relabel(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = zip(batch["labels"].to_pylist(), batch["bins"].to_pylist(), strict=True)
+            left = [from_bytes(labels) - predict(trees, from_bytes(bins)) for labels, bins in rows]
+            labels = pa.array([to_bytes(scale * residual) for residual in left], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("labels"), "labels", labels)
+
+    blocks = examples.blocks.mapInArrow(relabel, examples.blocks.schema)
+    return replace(examples, blocks=scratch_table(blocks))
+
+
+def _read_blocks(batches: Batches) -> Iterator[tuple[dict, np.ndarray, dict[int, np.ndarray]]]:
+    """Each block, its bins and its residuals by fit, which at first are its labels."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        if "residuals" in block:
+            residuals = pickle.loads(block["residuals"])
+        else:
+            residuals = dict.fromkeys(block["fits"], from_bytes(block["labels"]))
+        yield block, from_bytes(block["bins"]), residuals
+
+
+def _left_of(residual: np.ndarray, pending: Sequence[bytes], bins: np.ndarray) -> np.ndarray:
+    return reduce(np.subtract, (predict(pickle.loads(trees), bins) for trees in pending), residual)
+
+
+def _mapped(rows: DataFrame, stage: Callable[[Batches], Iterator[tuple]]) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        for some in batched(stage(batches), _SUMS_PER_BATCH):
+            *keys, payloads = map(list, zip(*some, strict=True))
+            pickled = [pickle.dumps(payload, pickle.HIGHEST_PROTOCOL) for payload in payloads]
+            yield pa.record_batch([*keys, pickled], [*_SUMS_KEY, "payload"])
+
+    return rows.mapInArrow(run, _SUMS_SCHEMA)
+
+
+def _added_up(batches: Batches) -> Iterator[tuple[tuple, Sums]]:
+    def add(total: Sums, more: Sums) -> Sums:
+        return [np.add(*pair, dtype=float) for pair in zip(total, more, strict=True)]
+
+    rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    for key, parts in groupby(rows, lambda row: row[:-1]):
+        yield key, reduce(add, (pickle.loads(row[-1]) for row in parts))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gablemark.monitoring.ledger import Ledger
 from gablemark.operators.lineage import checkpoint
+from gablemark.operators.unions import union_all
 from gablemark.session import scratch_folder
 from gablemark.sources.store import Store
 from gablemark.sources.tables import read_table
@@ -104,12 +105,41 @@ def score_listings_with_saved_model(spark: SparkSession, data_dir: str) -> DataF
     """Every current listing's calibrated price interval, from a model loaded from its files."""
     listings = training.training_table(Warehouse.from_tables(spark, data_dir))
     location = scratch_folder(spark, "model")
-    run = training.run_training(listings, training.VALUATION, "valuation", with_cv=False)
+    run = training.run_training(listings, training.VALUATION, "valuation")
     training.publish_run(run, location, _new_ledger(spark))
     priced = BoostedModel.load(spark, location).price(listings)
     return priced.select("hhid", "unit_price", "is_holdout", "p10", "p50", "p90")
 
 
+def train_without_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two trials' holdout predictions, beside the served model's prices before and after each."""
+    warehouse = Warehouse.from_tables(spark, data_dir)
+    warehouse = warehouse.with_stored_listings(training.LISTING_COLUMNS)
+    location, ledger = scratch_folder(spark, "model"), _new_ledger(spark)
+    unseen = modelled_listings(warehouse.listings).where("is_holdout")
+
+    def served_prices(name: str) -> DataFrame:
+        model = BoostedModel.load(spark, location)
+        exp_id = F.lit(model.metadata["exp_id"]).alias("served_exp_id")
+        return checkpoint(model.price(unseen).select("hhid", F.col("p50").alias(name), exp_id))
+
+    def trial(name: str) -> DataFrame:
+        training.train_model(warehouse, name, location, ledger, studies.MODEL_SERIES[name])
+        return (
+            training.trial_predictions(spark, location)
+            .select(F.lit(name).alias("trial"), "hhid", "y_true", "y_pred")
+            .join(before, "hhid")
+            .join(served_prices("served_after"), "hhid")
+            .withColumnRenamed("y_pred", "trial_pred")
+            .withColumn("n_ledger_runs", F.lit(ledger.lines().count()).cast("long"))
+        )
+
+    training.train_model(warehouse, "served", location, ledger)
+    before = served_prices("served_before").drop("served_exp_id")
+    trials = union_all([trial("linear_core"), trial("boosted_core")])
+    return trials.select("trial", *trials.drop("trial").columns)
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelled_listings(Warehouse.from_tables(spark, data_dir).listings)
 

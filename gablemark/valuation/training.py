@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark import __version__
@@ -18,12 +18,13 @@ from gablemark.monitoring.ledger import Ledger
 from gablemark.operators.lineage import checkpoint, scratch_table
 from gablemark.operators.unions import union_all
 from gablemark.session import concurrently
+from gablemark.sources import schemas
 from gablemark.sources.store import Store, Version
-from gablemark.valuation.boosting import TreeSettings
 from gablemark.valuation.features import FEATURE_SETS, SOURCE_COLUMNS
 from gablemark.valuation.inputs import TrainingSet
 from gablemark.valuation.linear import LinearModel
 from gablemark.valuation.model import BoostedModel
+from gablemark.valuation.orders import TreeSettings
 from gablemark.valuation.split import modelled_listings
 from gablemark.warehouse.state import Warehouse
 
@@ -45,6 +46,11 @@ class Recipe:
         """The names of the features, in the order in which the model takes them."""
         return FEATURE_SETS[self.feature_set]
 
+    @property
+    def is_for_serving(self) -> bool:
+        """Whether it is a candidate for release, rather than a baseline to compare those with."""
+        return self.trees is not None and self.feature_set != "core"
+
     def fit(self, listings: DataFrame, trains: Column, intervals: bool = False) -> Model:
         """Fit encodings and model on the listings for which ``trains`` holds."""
         [model] = self.fit_each(listings, [trains])
@@ -96,6 +102,12 @@ class TrainingRun:
             saves.append(partial(self.model.save, version))
         concurrently(version.spark, saves)
 
+    def release(self, version: Version) -> None:
+        """``save`` to a version that is to be served, which only a loadable model may become."""
+        if not (isinstance(self.model, BoostedModel) and self.model.is_complete):
+            raise ValueError("only a boosted model with its intervals can be published")
+        self.save(version)
+
     def ledger_record(self) -> dict[str, Any]:
         """The run as one flat line of the ledger."""
         facts, cv = self.facts, self.facts["cv"] or {}
@@ -117,17 +129,32 @@ def train_model(
     ledger: Ledger,
     recipe: Recipe = VALUATION,
     with_cv: bool = True,
+    publish: bool | None = None,
 ) -> TrainingRun:
-    """Train on the warehouse, publish the result at ``location`` and record it in the ledger."""
+    """Train on the warehouse, save the result at ``location`` and record it in the ledger.
+
+    By default a run is published if its recipe ``is_for_serving``. Any other is a trial, which is
+    saved beside the served model and leaves that as it is.
+    """
     run = run_training(training_table(warehouse), recipe, exp_id, with_cv)
-    publish_run(run, location, ledger)
+    if recipe.is_for_serving if publish is None else publish:
+        publish_run(run, location, ledger)
+    else:
+        with _trials(run.holdout.sparkSession, location).publish(full=True) as version:
+            run.save(version)
+        ledger.append(run.ledger_record())
     return run
 
 
+def trial_predictions(spark: SparkSession, location: str) -> DataFrame:
+    """The holdout predictions of the latest trial at a model's location; no rows before one."""
+    return _trials(spark, location).read("holdout_predictions", schemas.HOLDOUT_PREDICTIONS)
+
+
 def publish_run(run: TrainingRun, location: str, ledger: Ledger) -> None:
     """Publish a run's model in place of the one at ``location``, and record the run."""
     with Store(run.holdout.sparkSession, location).publish(full=True) as version:
-        run.save(version)
+        run.release(version)
     ledger.append(run.ledger_record())
 
 
@@ -176,6 +203,10 @@ def cross_validate(listings: DataFrame, recipe: Recipe) -> DataFrame:
     return fold_metrics(union_all(concurrently(listings.sparkSession, predictions)))
 
 
+def _trials(spark: SparkSession, location: str) -> Store:
+    return Store(spark, f"{location}/trials")
+
+
 def _fit_and_test(listings: DataFrame, recipe: Recipe, intervals: bool) -> TrainingRun:
     model = recipe.fit(listings, ~F.col("is_holdout"), intervals)
     unseen = listings.where("is_holdout").withColumnRenamed("unit_price", "y_true")

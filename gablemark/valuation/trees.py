@@ -1,70 +1,54 @@
-"""The NumPy steps that a task takes for ``boosting``: on a block of rows, or on a tree's sums.
+"""Regression trees on binned rows, and the sums that a task makes of a block of rows for them.
 
-``bins`` has a line per feature and a column per row. A tally is a complex number that holds a count
-of rows and, as its imaginary part, the sum of their gradients, so that one addition updates both.
+``bins`` has a line per feature and a column per row.
 """
 
-import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 
-# This module travels with the tasks, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Sums of multiples of this are exact, so trees don't depend on how rows are shared among tasks.
+UNIT = 2.0**-18
 
-LEVEL_SCHEMA = "feature array<bigint>, gain array<double>, child binary, value array<double>"
+# The values that a leaf's quantile can take: from -15 to 15, about 6% apart.
+MISSES = np.sinh(np.linspace(-8, 8, 257)) / 100
 
-# Sums of multiples of this are exact, so trees don't depend on how rows are shared among tasks.
-_GRADIENT_UNIT = 2.0**-16
+type Sums = list[np.ndarray]
 
-# A category's mean is pulled towards its node's as if by this many rows, before they are sorted.
-_CATEGORY_SMOOTHING = 10
 
-# The values that a leaf's quantile can take: from -15 to 15, about 3% apart.
-_MISSES = np.sinh(np.linspace(-8, 8, 513)) / 100
+class Feature(NamedTuple):
+    """A feature's line in ``bins``, its number of bins, and whether their order means nothing."""
+
+    line: int
+    n_bins: int
+    is_categorical: bool
 
 
 class Level(NamedTuple):
-    """The nodes at one depth. Each sends the bins of its ``feature`` to one ``child`` or another.
+    """The nodes at one depth. A node sends bin b of its ``feature`` to ``child[offset + b]``.
 
-    ``value`` is the output of each child. A node that isn't worth splitting has a single child.
+    A node that isn't worth splitting has a single child and no ``gain``.
     """
 
     feature: np.ndarray
-    gain: np.ndarray
+    offset: np.ndarray
     child: np.ndarray
-    value: np.ndarray
-
-    def to_row(self) -> dict[str, Any]:
-        """The level as a row of ``LEVEL_SCHEMA``."""
-        return self._asdict() | {"child": self.child.astype("<u2").tobytes()}
-
-    @classmethod
-    def from_row(cls, row: Mapping[str, Any]) -> "Level":
-        """The level that ``to_row`` wrote."""
-        feature, gain, value = (np.array(row[name]) for name in ("feature", "gain", "value"))
-        child = np.frombuffer(row["child"], "<u2").reshape(len(feature), -1)
-        return cls(feature, gain, child, value)
-
-
-Tree = tuple[Level, ...]
-
+    gain: np.ndarray
 
-class Feature(NamedTuple):
-    """A feature's line in ``bins``, its number of bins, and whether their order means nothing."""
 
-    line: int
-    n_bins: int
-    is_categorical: bool
+class Tree(NamedTuple):
+    """Its ``levels`` from the root down, and each leaf's training ``rows`` and output ``value``."""
 
+    levels: tuple[Level, ...] = ()
+    rows: np.ndarray = np.array([np.inf])
+    value: np.ndarray = np.zeros(1)
 
-# A row's miss takes the last line of ``bins`` while the quantiles of the leaves are looked for.
-MISS = Feature(-1, len(_MISSES), is_categorical=False)
+    def open_leaves(self, min_rows: int, max_leaves: int) -> np.ndarray:
+        """The leaves to split next: the largest with enough rows, as many as there is room for."""
+        largest = np.argsort(-self.rows, kind="stable")[: max_leaves - len(self.rows)]
+        return largest[self.rows[largest] >= 2 * min_rows]
 
 
 class Loss(NamedTuple):
@@ -73,129 +57,83 @@ class Loss(NamedTuple):
     start: float
     quantile: float | None = None
 
-    def gradient(self, residual: np.ndarray) -> np.ndarray:
+    def gradient(self, miss: np.ndarray) -> np.ndarray:
         """How steeply each row's loss falls as its prediction rises."""
-        miss = residual - self.start
-        slope = 2 * miss if self.quantile is None else self.quantile - (miss <= 0)
-        return np.round(slope / _GRADIENT_UNIT) * _GRADIENT_UNIT
-
-    def total(self, residual: np.ndarray) -> float:
-        """The loss of all rows, up to a constant factor."""
-        return float(np.sum(self.gradient(residual) * (residual - self.start)))
+        return _in_units(miss if self.quantile is None else self.quantile - (miss <= 0))
 
-    def with_misses(self, bins: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        """The bins with the line of ``MISS``."""
-        edges = self.start + (_MISSES[:-1] + _MISSES[1:]) / 2
-        return np.vstack([bins, edges.searchsorted(residual).astype(bins.dtype)])
+    def error(self, miss: np.ndarray) -> float:
+        """What a model is judged by, summed over the rows: the absolute error or pinball loss."""
+        errors = np.abs(miss) if self.quantile is None else self.gradient(miss) * miss
+        return _in_units(errors).sum()
 
 
-def as_lines(rows: pa.ListArray) -> np.ndarray:
-    """Rows that each hold a list of bins, turned into a line per feature."""
-    return np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), -1).T, "<u2")
-
-
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-    """Each stored block's ``fit`` and ``set_aside``, its bins and its residuals, without a copy."""
-    for batch in batches:
-        heads = batch.select(["fit", "set_aside"]).to_pylist()
-        for head, bins, residual in zip(heads, batch["bins"], batch["residual"], strict=True):
-            lines = np.frombuffer(bins.as_buffer(), "<u2").reshape(-1, len(residual))
-            yield head, lines, residual.values.to_numpy()
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    low, high = int(counts.min(initial=0)), int(counts.max(initial=0))
+    return counts.astype(np.min_scalar_type(min(low, -high - 1) if low else high))
 
 
 def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row ends in."""
-    (root, *lower), n_rows = tree, bins.shape[1]
-    node, row = root.child[0].astype(np.intp).take(bins[root.feature[0]]), np.arange(n_rows)
-    for level in lower:
-        seen = bins.take((level.feature * n_rows).take(node) + row)
-        node = level.child.take(node * level.child.shape[1] + seen).astype(np.intp)
+    n_rows = bins.shape[1]
+    node, row = np.zeros(n_rows, np.intp), np.arange(n_rows)
+    for level in tree.levels:
+        if len(level.feature) == 1:
+            place = bins[level.feature[0]]
+        else:
+            place = level.offset.take(node) + bins.take((level.feature * n_rows).take(node) + row)
+        node = level.child.astype(np.intp).take(place)
     return node
 
 
 def predict(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     """The sum of the trees' outputs for each row."""
-    return sum(tree[-1].value.take(route(tree, bins)) for tree in trees)
+    return sum((tree.value.take(route(tree, bins)) for tree in trees), np.zeros(bins.shape[1]))
 
 
-def histograms(
-    wanted: Iterable[tuple[Tree, Sequence[Feature]]], bins: np.ndarray, tallies: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each tree and its features: the rows' tallies, with a line per leaf and a column per bin.
+def histogram(
+    tree: Tree, leaves: np.ndarray, features: Sequence[Feature], bins: np.ndarray, tally: np.ndarray
+) -> Sums:
+    """The rows, and their summed gradients, with a line per given leaf and a column per bin.
 
-    Trees that have no level yet all see the same rows, and share their sums.
+    A row's tally is 1 plus its gradient as the imaginary part, so one addition updates both. The
+    sums of gradients are given as multiples of ``UNIT``.
     """
-
-    def add_up(leaf: np.ndarray, n_leaves: int, features: Sequence[Feature]) -> np.ndarray:
-        *offsets, width = accumulate([feature.n_bins for feature in features], initial=0)
-        cells, first_cell = np.zeros(n_leaves * width, complex), leaf * width
-        for feature, offset in zip(features, offsets, strict=True):
-            np.add.at(cells[offset:], first_cell + bins[feature.line], tallies)
-        return cells
-
-    at_root = cache(lambda feature: add_up(np.zeros(1, np.intp), 1, [feature]))
-    for tree, features in wanted:
-        if tree:
-            yield add_up(route(tree, bins), len(tree[-1].value), features)
-        else:
-            yield np.concatenate([at_root(feature) for feature in features])
-
-
-def best_level(
-    cells: np.ndarray, features: Sequence[Feature], fan_out: int, min_rows: int, weight: float
-) -> Level:
-    """Split each leaf of a histogram up to ``fan_out`` ways, by the feature of its best cut."""
-    widths = [feature.n_bins for feature in features]
-    by_feature = np.split(cells.reshape(-1, sum(widths)), np.cumsum(widths)[:-1], axis=1)
-    choices = list(zip(features, by_feature, strict=True))
-    winner = np.argmax([_cut(*choice, 2, min_rows)[1] for choice in choices], axis=0)
-
-    shape = len(winner), max(widths)
-    tallies, child, gain = np.zeros(shape, complex), np.zeros(shape, int), np.zeros(len(winner))
-    for index in np.unique(winner):
-        wins, width = winner == index, widths[index]
-        tallies[wins, :width] = chosen = by_feature[index][wins]
-        child[wins, :width], gain[wins] = _cut(features[index], chosen, fan_out, min_rows)
-    n_children = child.max(axis=1) + 1
-    child += (n_children.cumsum() - n_children)[:, None]
-    leaves = np.zeros(n_children.sum(), complex)
-    np.add.at(leaves, child.ravel(), tallies.ravel())
-    lines = np.array([feature.line for feature in features])
-    return Level(lines[winner], gain, child, weight * leaves.imag / leaves.real)
-
-
-def leaf_quantiles(cells: np.ndarray, last: Level, quantile: float, weight: float) -> Level:
-    """From a histogram of ``MISS``: a tree's last level, with that quantile in each leaf."""
-    so_far = cells.real.reshape(-1, MISS.n_bins).cumsum(axis=1)
-    reached = (so_far >= quantile * so_far[:, -1:]).argmax(axis=1)
-    return last._replace(value=weight * _MISSES[reached])
-
-
-def _cut(
-    feature: Feature, tallies: np.ndarray, pieces: int, min_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each node's bins into runs, best cut first. Returns each bin's run, and the gains."""
-    node, place = np.indices(tallies.shape, sparse=True)
-    order = place
-    if feature.is_categorical:
-        whole = tallies.sum(axis=1, keepdims=True)
-        excess = tallies.imag - tallies.real * (whole.imag / whole.real)
-        order = np.argsort(excess / (tallies.real + _CATEGORY_SMOOTHING), kind="stable")
-    so_far = tallies[node, order].cumsum(axis=1)
-    run_start, run_end, run, gain = 0, so_far[:, -1:], np.zeros(tallies.shape, int), 0 * node
-    for _ in range(pieces - 1):
-        left, right = so_far - run_start, run_end - so_far
-        gains = _explained(left) + _explained(right) - _explained(left + right)
-        gains[np.minimum(left.real, right.real) < min_rows] = 0
-        at = gains.argmax(axis=1, keepdims=True)
-        pays, is_after = gains[node, at] > 0, place > at
-        is_cut = pays & (run == run[node, at])
-        run_start = np.where(is_cut & is_after, so_far[node, at], run_start)
-        run_end = np.where(is_cut & ~is_after, so_far[node, at], run_end)
-        run, gain = run + (pays & is_after), gain + gains[node, at]
-    run[node, order] = run.copy()
-    return run, gain.ravel()
-
-
-def _explained(tallies: np.ndarray) -> np.ndarray:
-    return tallies.imag**2 / np.maximum(tallies.real, 1)
+    *offsets, width = accumulate([feature.n_bins for feature in features], initial=0)
+    lines = np.full(len(tree.rows), len(leaves))
+    lines[leaves] = np.arange(len(leaves))
+    cells = np.zeros((len(leaves) + 1) * width, complex)
+    first_cell = (lines * width).take(route(tree, bins))
+    for feature, offset in zip(features, offsets, strict=True):
+        np.add.at(cells[offset:], first_cell + bins[feature.line], tally)
+    cells = cells.reshape(-1, width)[:-1]
+    return [narrowed(cells.real), narrowed(cells.imag / UNIT)]
+
+
+def leaf_sums(trees: Sequence[Tree], loss: Loss, bins: np.ndarray, miss: np.ndarray) -> Sums:
+    """What the values of some trees in a row follow from, as three arrays for each.
+
+    They hold, per leaf: its rows; their summed misses, or for a quantile their counts by
+    ``MISSES``; and how many of them lie in each leaf of each tree before it.
+    """
+    if loss.quantile is None:
+        column, weights, width = 0, loss.gradient(miss), 1
+    else:
+        edges = (MISSES[:-1] + MISSES[1:]) / 2
+        column, weights, width = edges.searchsorted(miss), None, len(MISSES)
+    sums, earlier, n_earlier = [], np.empty((len(trees), len(miss)), np.intp), 0
+    for at, tree in enumerate(trees):
+        leaf, n_leaves = route(tree, bins), len(tree.rows)
+        misses = np.bincount(leaf * width + column, weights, n_leaves * width)
+        shared = np.bincount((leaf * n_earlier + earlier[:at]).ravel(), None, n_leaves * n_earlier)
+        sums += [
+            np.bincount(leaf, minlength=n_leaves),
+            narrowed(misses) if weights is None else misses,
+            narrowed(shared),
+        ]
+        earlier[at], n_earlier = leaf + n_earlier, n_earlier + n_leaves
+    return sums
+
+
+def _in_units(values: np.ndarray) -> np.ndarray:
+    return np.round(values / UNIT) * UNIT

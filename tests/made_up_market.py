@@ -7,14 +7,14 @@ Some listings lack a circle, a community, a year or a number of floors. All of i
 import math
 import random
 
-from gablemark.valuation.boosting import TreeSettings
+from gablemark.valuation.orders import TreeSettings
 from gablemark.valuation.training import Recipe
 from tests.rows import crawl, numbered, request, scraped, sighting
 
 DISTRICT_PRICES = {"西城": 110_000, "海淀": 85_000, "朝阳": 65_000, "房山": 30_000}
 
-# Three boosting steps are plenty for so simple a law, and keep the tests short.
-QUICK_TREES = TreeSettings(max_trees=30, min_leaf_rows=20)
+# A few large steps are plenty for so simple a law, and keep the tests short.
+QUICK_TREES = TreeSettings(max_trees=32, learning_rate=0.25, min_leaf_rows=20)
 QUICK_VALUATION = Recipe("full+te", QUICK_TREES)
 
 

@@ -7,36 +7,39 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gablemark.valuation import blocks, boosting, trees
+from gablemark.valuation import blocks, passes, trees
+from gablemark.valuation.binning import MAX_BINS, Binning
 from gablemark.valuation.blocks import Examples
-from gablemark.valuation.boosting import Fit, TreeSettings, boost, fit_residual_quantiles
-from gablemark.valuation.inputs import GRIDS
-from gablemark.valuation.passes import next_levels
-from gablemark.valuation.trees import Feature, Level, Loss
-from tests.helpers import table
+from gablemark.valuation.boosting import Fit, Fitted, boost, fit_residual_quantiles
+from gablemark.valuation.orders import TreeSettings
+from gablemark.valuation.passes import Passes
+from gablemark.valuation.splits import split_leaves
+from gablemark.valuation.trees import Loss, Tree
+from tests.helpers import physical_plan
 
-FEATURES = [Feature(0, 30, False), Feature(1, 6, True), Feature(2, 2, False), Feature(3, 3, False)]
-SETTINGS = TreeSettings(num_leaves=20, min_leaf_rows=25, max_trees=35)
+BINNING = Binning([[step + 0.5 for step in range(1, 30)], 6, [1.5], [1.5]])
+FEATURES = BINNING.layout()
+SETTINGS = TreeSettings(num_leaves=20, learning_rate=0.15, min_leaf_rows=25, max_trees=70)
+FROM_ZERO = Loss(start=0.0)
 
 
 def made_up_rows(n_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A wave along one feature plus a jump per category. A third sets the noise; one is idle."""
     draw = np.random.default_rng(seed)
-    bins = np.array([draw.integers(0, feature.n_bins, n_rows) for feature in FEATURES])
-    bins[3] = 1
+    bins = np.array([draw.integers(*span, n_rows) for span in [(1, 31), (0, 6), (1, 3), (1, 2)]])
     signal = np.sin(bins[0] / 5) + np.array([0, 2, -1, 2, 0, -1])[bins[1]]
-    return bins, signal + draw.normal(0, np.where(bins[2], 0.4, 0.1))
+    return bins, signal + draw.normal(0, np.where(bins[2] == 2, 0.4, 0.1))
 
 
-def packed(spark, bins: np.ndarray, labels: np.ndarray) -> Examples:
-    rows = pa.table({"id": range(len(labels)), "bins": bins.T.tolist(), "label": labels})
-    typed = spark.createDataFrame(rows, "id bigint, bins array<short>, label double")
-    return Examples.pack(typed, FEATURES, "id", len(labels))
+def packed(spark, bins: np.ndarray, labels: np.ndarray, binning: Binning = BINNING) -> Examples:
+    rows = pa.table({"id": range(len(labels)), "values": (1.0 * bins).T.tolist(), "label": labels})
+    return Examples.pack(spark.createDataFrame(rows), binning, "id", len(labels))
 
 
-def root_level(bins, labels, features, fan_out: int, min_rows: int) -> Level:
-    [cells] = trees.histograms([((), features)], bins, 1 + 1j * labels)
-    return trees.best_level(cells, features, fan_out, min_rows, weight=1)
+def one_level(bins, labels, features, branches: int, min_rows: int) -> Tree:
+    tally = 1 + 1j * FROM_ZERO.gradient(labels)
+    sums = trees.histogram(Tree(), np.array([0]), features, bins, tally)
+    return split_leaves(Tree(), sums, features, min_rows, branches, size=100)
 
 
 def squared_error(labels: np.ndarray, groups: np.ndarray) -> float:
@@ -48,7 +51,7 @@ def test_each_cut_of_a_number_is_the_best_one_left(min_rows):
     bins, labels = made_up_rows(600, seed=1)
     cuts = []
     for _ in range(3):
-        groupings = {cut: np.digitize(bins[0], sorted([*cuts, cut])) for cut in range(1, 30)}
+        groupings = {cut: np.digitize(bins[0], sorted([*cuts, cut])) for cut in range(2, 31)}
         allowed = [
             cut
             for cut, groups in groupings.items()
@@ -57,85 +60,131 @@ def test_each_cut_of_a_number_is_the_best_one_left(min_rows):
         cuts += sorted(allowed, key=lambda cut, of=groupings: squared_error(labels, of[cut]))[:1]
     expected = np.digitize(bins[0], sorted(cuts))
 
-    level = root_level(bins, labels, FEATURES[:1], fan_out=4, min_rows=min_rows)
-    assert trees.route((level,), bins).tolist() == expected.tolist()
-    assert level.gain[0] == pytest.approx(600 * labels.var() - squared_error(labels, expected))
-    assert level.value == pytest.approx(np.bincount(expected, labels) / np.bincount(expected))
+    tree = one_level(bins, labels, FEATURES[:1], branches=4, min_rows=min_rows)
+    assert trees.route(tree, bins).tolist() == expected.tolist()
+    assert tree.rows.tolist() == (np.bincount(expected).tolist() if cuts else [np.inf])
+    gain = sum(level.gain.sum() for level in tree.levels)
+    assert gain == pytest.approx(600 * labels.var() - squared_error(labels, expected))
 
 
 def test_a_cut_of_categories_is_the_best_of_all_subsets():
     bins, labels = made_up_rows(600, seed=2)
     subsets = [subset for size in (1, 2, 3) for subset in combinations(range(6), size)]
     least = min(squared_error(labels, np.isin(bins[1], subset)) for subset in subsets)
-    level = root_level(bins, labels, FEATURES, fan_out=2, min_rows=1)
-    assert level.feature.tolist() == [1]
-    assert squared_error(labels, trees.route((level,), bins)) == pytest.approx(least)
+    tree = one_level(bins, labels, FEATURES, branches=2, min_rows=1)
+    assert tree.levels[0].feature.tolist() == [1]
+    assert squared_error(labels, trees.route(tree, bins)) == pytest.approx(least)
 
 
-def test_bins_rise_with_the_value_and_keep_nulls_apart(spark):
-    grid = GRIDS["area_sqm"]
-    sizes = table(spark, "x double", [{"x": x} for x in (None, 5.5, 10, 88, 92, 799, 800, 1e9)])
-    found = [row[0] for row in sizes.orderBy("x").selectExpr(grid.bin_of("x")).collect()]
-    assert found[:-1] == sorted(set(found))
-    assert (found[0], found[-1]) == (0, grid.n_bins - 1)
+def test_learned_bins_clip_nothing_and_keep_nulls_apart(spark):
+    sizes = np.random.default_rng(0).lognormal(4.4, 0.3, 5_000).tolist()
+    rare = [[None, None], [-3.0, 10.0], [6.0, 88.0], [55.0, 92.0], [100.0, 500.0], [120.0, 800.0]]
+    rows = pa.table({"values": [*rare, *[[6.0, size] for size in sizes]]})
+    binning = Binning.fit(spark.createDataFrame(rows), [None, None])
+    for line in binning.bins(pa.array(rare)).tolist():
+        assert line == sorted({0, *line})
+    assert MAX_BINS / 2 < binning.layout()[1].n_bins <= MAX_BINS + 1
 
 
 @pytest.fixture(scope="module")
-def examples(spark) -> Examples:
-    return packed(spark, *made_up_rows(6_000, seed=3))
+def fit(spark) -> Fit:
+    return Fit(packed(spark, *made_up_rows(6_000, seed=3)), SETTINGS, FROM_ZERO)
 
 
 @pytest.fixture(scope="module")
-def model(examples) -> list[trees.Tree]:
-    return boost([Fit(examples, SETTINGS, Loss(start=0.0))])[0]
+def model(fit) -> Fitted:
+    return boost([fit])[0]
 
 
 def test_unseen_rows_are_predicted_down_to_their_noise(model):
     bins, labels = made_up_rows(6_000, seed=4)
     noise = (0.4**2 + 0.1**2) / 2
-    assert np.mean((trees.predict(model, bins) - labels) ** 2) < 1.1 * noise
+    assert np.mean((trees.predict(model.trees, bins) - labels) ** 2) < 1.1 * noise
 
 
-def test_trees_keep_to_their_settings(model):
+def test_trees_keep_to_their_settings_and_hold_every_row(model):
     bins, _ = made_up_rows(6_000, seed=3)
-    leaves = [np.bincount(trees.route(tree, bins)) for tree in model]
-    assert SETTINGS.trees_per_step < len(model) <= SETTINGS.max_trees
-    assert SETTINGS.num_leaves / 2 < max(map(len, leaves)) <= SETTINGS.num_leaves
+    leaves = [np.bincount(trees.route(tree, bins)).tolist() for tree in model.trees]
+    assert leaves == [tree.rows.tolist() for tree in model.trees]
+    assert SETTINGS.trees_per_pass < len(model.trees) <= SETTINGS.max_trees
+    assert max(map(len, leaves)) == SETTINGS.num_leaves
     assert min(map(min, leaves)) >= SETTINGS.min_leaf_rows
 
 
-def test_neither_the_layout_nor_other_fits_change_a_model(spark, model, monkeypatch, set_conf):
-    monkeypatch.setattr(blocks, "_ROWS_PER_TASK", (500, 1_000))
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+def test_every_tree_moves_what_those_before_it_left_by_the_rate(model):
+    bins, residual = made_up_rows(6_000, seed=3)
+    for tree in model.trees:
+        leaf = trees.route(tree, bins)
+        step = SETTINGS.learning_rate * np.bincount(leaf, residual) / np.bincount(leaf)
+        assert tree.value == pytest.approx(step, abs=1e-6)
+        residual = residual - tree.value[leaf]
+
+
+def test_half_the_rate_gives_half_the_first_update_and_depth_has_no_limit(fit):
+    deep = replace(SETTINGS, max_trees=1, branches=2, feature_share=1)
+    both = [replace(deep, learning_rate=rate) for rate in (0.1, 0.05)]
+    whole, half = boost([replace(fit, settings=settings) for settings in both])
+    assert half.trees[0].value == pytest.approx(whole.trees[0].value / 2)
+    assert len(whole.trees[0].levels) == 5
+
+
+def test_boosting_stops_once_the_validation_error_no_longer_falls(spark):
+    bins, labels = made_up_rows(2_000, seed=7)
+    noise = packed(spark, bins, np.random.default_rng(0).permutation(labels))
+    [fitted] = boost([Fit(noise, replace(SETTINGS, max_trees=600), Loss(labels.mean()))])
+    assert len(fitted.trees) < 3 * SETTINGS.trees_per_pass
+
+
+def test_categories_beyond_16_bits_stay_apart(spark):
+    bins = np.tile([[3, 65_539, 69_999]], 300)
+    examples = packed(spark, bins, np.tile([0.0, 1.0, 2.0], 300), Binning([70_000]))
+    [fitted] = boost([Fit(examples, TreeSettings(learning_rate=1, max_trees=1), FROM_ZERO)])
+    assert trees.predict(fitted.trees, bins[:, :3]) == pytest.approx([0, 1, 2])
+
+
+def test_neither_the_layout_nor_other_fits_change_a_model(spark, model, monkeypatch):
+    monkeypatch.setattr(blocks, "_ROWS_PER_BLOCK", (500, 1_000))
+    monkeypatch.setattr(passes, "_FAN_IN", 2)
     bins, labels = made_up_rows(6_000, seed=3)
     scattered, few = packed(spark, bins, labels), packed(spark, bins[:, :3], labels[:3])
-    shallow = replace(SETTINGS, depth=1, learning_rate=0.1)
-    fits = [(few, SETTINGS), (scattered, shallow), (scattered, SETTINGS)]
-    of_few, _, again = boost([Fit(*fit, Loss(start=0.0)) for fit in fits])
-    assert trees.predict(again, bins).tolist() == trees.predict(model, bins).tolist()
-    assert trees.predict(of_few, bins) == pytest.approx(labels[:3].mean(), abs=1e-4)
+    hasty = replace(SETTINGS, num_leaves=2, learning_rate=1)
+    fits = [(few, hasty), (scattered, hasty), (scattered, SETTINGS)]
+    of_few, _, again = boost([Fit(*fit, FROM_ZERO) for fit in fits])
+    assert trees.predict(again.trees, bins).tolist() == trees.predict(model.trees, bins).tolist()
+    assert trees.predict(of_few.trees, bins) == pytest.approx(labels[:3].mean(), abs=1e-4)
+
+
+def test_bins_are_not_shuffled_again_to_meet_the_residuals(fit, model):
+    with Passes([fit.examples] * 3) as shared:
+        for tree in model.trees[:4]:
+            shared.subtract(dict.fromkeys(range(3), [tree]))
+        above_the_cache = physical_plan(shared._rows).split("InMemoryRelation")[0]
+        assert "Join" in above_the_cache
+        assert "Exchange" not in above_the_cache
+        assert shared._rows.count() == fit.examples.n_blocks
 
 
-def test_lost_residuals_are_worked_out_again(spark, examples, model, monkeypatch):
-    def lose_cache(*arguments):
+def test_lost_blocks_are_read_again(spark, fit, model, monkeypatch):
+    def lose_cache(*arguments, run=Passes.run):
         spark.catalog.clearCache()
-        return next_levels(*arguments)
+        return run(*arguments)
 
-    monkeypatch.setattr(boosting, "next_levels", lose_cache)
-    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 3)
-    [again] = boost([Fit(examples, SETTINGS, Loss(start=0.0))])
+    monkeypatch.setattr(Passes, "run", lose_cache)
+    [again] = boost([fit])
     bins, _ = made_up_rows(100, seed=6)
-    assert trees.predict(again, bins).tolist() == trees.predict(model, bins).tolist()
+    assert trees.predict(again.trees, bins).tolist() == trees.predict(model.trees, bins).tolist()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_quantiles_hold_their_share_of_calm_and_of_noisy_rows(examples, model):
+def test_quantiles_follow_the_settings_and_hold_their_share_of_calm_and_noisy_rows(fit, model):
     levels = {"low": 0.1, "high": 0.9}
     bins, labels = made_up_rows(6_000, seed=5)
-    residuals = labels - trees.predict(model, bins)
-    for name, bound in fit_residual_quantiles(examples, model, levels).items():
+    residuals = labels - trees.predict(model.trees, bins)
+    for name, bound in fit_residual_quantiles(fit, model, levels).items():
+        assert max(len(tree.rows) for tree in bound) == SETTINGS.num_leaves
+        assert 1 <= min(min(tree.rows) for tree in bound) / SETTINGS.min_leaf_rows < 2
         is_below = residuals <= trees.predict(bound, bins)
-        shares = [is_below[bins[2] == noisy].mean() for noisy in (0, 1)]
+        shares = [is_below[bins[2] == noisy].mean() for noisy in (1, 2)]
         assert shares == pytest.approx([levels[name]] * 2, abs=0.03)
 
 

@@ -1,6 +1,7 @@
 """Features against their SQL, and models by their accuracy on listings that they never saw."""
 
 from dataclasses import replace
+from functools import partial
 from statistics import fmean
 
 import numpy as np
@@ -12,7 +13,7 @@ from gablemark.monitoring.ledger import Ledger, mae_history, time_split_gaps
 from gablemark.sources import schemas
 from gablemark.sources.store import Store
 from gablemark.sources.tables import read_table
-from gablemark.valuation import boosting, queries, sql, studies, training
+from gablemark.valuation import queries, sql, studies, training
 from gablemark.valuation.model import BoostedModel, read_metadata
 from gablemark.valuation.split import TimeSplit
 from gablemark.valuation.training import Recipe
@@ -26,8 +27,9 @@ from tests.helpers import (
     table,
 )
 from tests.made_up_market import QUICK_TREES, QUICK_VALUATION, homes
+from tests.rows import sighting
 
-ONE_STEP = replace(QUICK_TREES, max_trees=10)
+FEW_TREES = replace(QUICK_TREES, max_trees=10)
 
 
 @each_with_its_sql(
@@ -147,11 +149,44 @@ def test_intervals_are_wider_where_prices_vary_more(spark):
     assert widths[2] > 1.5 * widths[1]
 
 
-def test_too_many_categories_go_in_as_mean_prices(listings, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_CATEGORIES", 4)
-    model = Recipe("full", QUICK_TREES).fit(listings, ~F.col("is_holdout"))
-    assert list(model.inputs.describe()["cat_maps"]) == ["renovation"]
-    assert mape(records(model.predict(listings.where("is_holdout"))), "unit_price") < 13
+def test_thousands_of_circles_stay_categories_and_tall_buildings_differ(spark, tmp_path):
+    circle, floors = F.col("id") % 1_100, F.when(F.col("id") % 7 < 3, 55).otherwise(100)
+    varied = {
+        "hhid": F.col("id"),
+        "bizcircle": circle.cast("string"),
+        "total_floors": floors,
+        "unit_price": 400.0 * floors * (1 + F.pmod(F.hash(circle), 2)),
+    }
+    home = table(spark, schemas.HISTORY, [sighting(0)])
+    many = home.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(33_000)))).withColumns(varied)
+    recipe = Recipe("full", replace(QUICK_TREES, feature_share=1))
+    with Store(spark, str(tmp_path)).publish(full=True) as version:
+        recipe.fit(many, F.lit(True), intervals=True).save(version)
+
+    model = BoostedModel.load(spark, str(tmp_path))
+    assert model.metadata["feature_cols"] == list(recipe.features) == list(model.metadata["bins"])
+    assert (model.metadata["bins"]["bizcircle"], model.metadata["te"]) == (1_101, None)
+    assert mape(records(model.predict(many.where("hhid < 2200"))), "unit_price") < 0.5
+
+
+def test_the_final_trees_hold_every_training_row(trained):
+    sizes = {tree.rows.sum() for trees in trained.model.trees.values() for tree in trees}
+    assert sizes == {trained.facts["n_train"]}
+
+
+def test_only_a_loadable_model_replaces_the_served_one(spark, market, trained, ledger, tmp_path):
+    location = str(tmp_path / "model")
+    train = partial(training.train_model, market, "next", location, ledger, with_cv=False)
+    training.publish_run(trained, location, ledger)
+    train(training.LINEAR_BASELINE)
+    trial = train(Recipe("full", FEW_TREES), publish=False)
+    with pytest.raises(ValueError, match="can be published"):
+        train(training.LINEAR_BASELINE, publish=True)
+
+    served, homes = BoostedModel.load(spark, location), market.main_city_listings
+    assert (served.metadata["exp_id"], ledger.lines().count()) == ("shared", 3)
+    assert_same_rows(served.price(homes), trained.model.price(homes))
+    assert_same_rows(training.trial_predictions(spark, location), trial.holdout)
 
 
 def test_there_must_be_listings_to_train_on(listings):
@@ -176,7 +211,7 @@ def test_the_linear_baseline_is_least_squares(listings):
 
 
 def test_tuning_publishes_the_best_setting(spark, market, ledger, tmp_path):
-    grid, location = [replace(ONE_STEP, num_leaves=2), ONE_STEP], str(tmp_path / "model")
+    grid, location = [replace(FEW_TREES, num_leaves=2), FEW_TREES], str(tmp_path / "model")
     results = keyed(studies.tune(market, "tuned", location, ledger, grid=grid), "num_leaves")
     assert results[63]["cv_mae"] < results[2]["cv_mae"]
     assert (results[63]["is_best"], results[2]["is_best"]) == (True, False)
