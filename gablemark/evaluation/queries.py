@@ -35,7 +35,17 @@ def prediction_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors by district, price, size, age, renovation and rooms, from a published report."""
+    return _publish_report(spark, data_dir, scratch_folder(spark, "errors"))["segments"]
+
+
+def read_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A published error report as its readers get it, with each dimension's worst segment first."""
+    location = scratch_folder(spark, "errors")
+    _publish_report(spark, data_dir, location)
+    return error_report.read_error_report(spark, location)
+
+
+def _publish_report(spark: SparkSession, data_dir: str, location: str) -> dict[str, DataFrame]:
     predictions = read_table(spark, data_dir, "holdout_predictions")
     listings = Warehouse.from_tables(spark, data_dir).main_city_listings
-    report = error_report.write_error_report(predictions, listings, scratch_folder(spark, "errors"))
-    return report["segments"]
+    return error_report.write_error_report(predictions, listings, location)

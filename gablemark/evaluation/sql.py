@@ -83,3 +83,18 @@ FROM described UNPIVOT (segment FOR dimension IN (
     overall, district, renovation, rooms, price_band, area_band, age_band))
 GROUP BY dimension, segment HAVING count(*) >= 30 OR dimension = 'overall'
 UNION ALL SELECT 'overall', 'all', 0, NULL, NULL, NULL, NULL WHERE NOT EXISTS (FROM errors)"""
+
+READ_ERROR_REPORT = f"""
+SELECT dimension, segment,
+    row_number() OVER (
+        PARTITION BY dimension
+        ORDER BY mape_pct DESC NULLS LAST, if(dimension = 'rooms', try_cast(segment AS INT), 0),
+            segment)::INT AS segment_rank,
+    * EXCLUDE (dimension, segment)
+FROM ({ERROR_ANALYSIS_REPORT})
+LEFT JOIN (
+    SELECT 'overall' AS dimension, {even_rounded("median_ape_pct", 2)} AS median_ape_pct,
+        {even_rounded("within_10pct", 4)} AS within_10pct,
+        {even_rounded("within_20pct", 4)} AS within_20pct,
+        {even_rounded("interval_coverage", 4)} AS interval_coverage
+    FROM ({HOLDOUT_METRICS})) USING (dimension)"""

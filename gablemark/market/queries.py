@@ -10,6 +10,7 @@ from gablemark.market import (
     profiles,
     rankings,
     trends,
+    turnover,
 )
 from gablemark.session import scratch_folder
 from gablemark.warehouse.state import Warehouse
@@ -128,3 +129,8 @@ def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's repricing panel in one row: summary, steepest cuts and the cities."""
     warehouse = Warehouse.from_tables(spark, data_dir).with_stored_price_changes()
     return dashboard.price_change_report(catalog.Analyses(warehouse))
+
+
+def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's new, stayed, returned and gone listings, and how long the gone ones lasted."""
+    return turnover.listing_turnover(Warehouse.from_tables(spark, data_dir).history)

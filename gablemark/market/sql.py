@@ -173,3 +173,26 @@ SELECT *,
     (SELECT coalesce(list(place ORDER BY rank_by_price, city), []) FROM ({CITY_COMPARE}) AS place)
         AS cities
 FROM ({PRICE_CHANGE_SUMMARY})"""
+
+LISTING_TURNOVER = """
+WITH sizes AS (
+    SELECT city, snapshot_date, count(*) AS n FROM listings_all GROUP BY 1, 2
+    QUALIFY NOT (n < 5000 AND n < max(n) OVER (PARTITION BY city) / 10)),
+crawls AS (
+    SELECT city, snapshot_date,
+        lag(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date) AS prev_date
+    FROM sizes),
+seen AS (
+    SELECT city, snapshot_date AS day, hhid
+    FROM listings_all JOIN crawls USING (city, snapshot_date)),
+states AS (
+    SELECT city, snapshot_date, prev_date, hhid, bool_or(day = snapshot_date) AS is_here,
+        coalesce(bool_or(day = prev_date), false) AS was_here, min(day) AS first_day
+    FROM crawls JOIN seen USING (city) WHERE day <= snapshot_date GROUP BY ALL)
+SELECT city, snapshot_date, prev_date, count(*) FILTER (is_here) AS n_listings,
+    count(*) FILTER (first_day = snapshot_date) AS n_new,
+    count(*) FILTER (is_here AND was_here) AS n_stayed,
+    count(*) FILTER (is_here AND NOT was_here AND first_day < snapshot_date) AS n_returned,
+    count(*) FILTER (was_here AND NOT is_here) AS n_gone,
+    median(prev_date - first_day) FILTER (was_here AND NOT is_here) AS median_days_listed
+FROM states GROUP BY ALL"""

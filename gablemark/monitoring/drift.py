@@ -1,17 +1,20 @@
 """Whether the homes that users ask about still resemble those that the model learned from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.numbers import percent
+from gablemark.functions.numbers import even_rounded, percent
 from gablemark.functions.statistics import SIGNIFICANCE, chi2_upper_tail
+from gablemark.market.catalog import Analyses
 from gablemark.monitoring import usage
 from gablemark.monitoring.ledger import mae_history
 from gablemark.operators.joins import only_row
 from gablemark.operators.lineage import checkpoint, scratch_table
 from gablemark.sources.store import Store
+from gablemark.sources.tables import small_table
+from gablemark.warehouse.listings import in_city
 
 
 def training_mix(listings: DataFrame) -> DataFrame:
@@ -19,6 +22,19 @@ def training_mix(listings: DataFrame) -> DataFrame:
     return scratch_table(listings.groupBy("district").agg(F.count("*").alias("n_train")))
 
 
+def site_mix(spark: SparkSession, analyses: Analyses) -> DataFrame:
+    """The ``training_mix`` of a site's warehouse, or else of its cache, or else an empty one.
+
+    The cache knows only the districts that have enough listings to be ranked.
+    """
+    if analyses.warehouse is not None:
+        return training_mix(analyses.warehouse.main_city_listings)
+    if analyses.cache is None:
+        return small_table(spark, [], "district string, n_train bigint")
+    ranked = in_city(analyses["districts_rank_all"])
+    return ranked.select("district", F.col("n_listings").alias("n_train"))
+
+
 def requested_mix(predictions: DataFrame) -> DataFrame:
     """The stored number ``n_pred`` of logged predictions in each district, null included."""
     return checkpoint(predictions.groupBy("district").agg(F.count("*").alias("n_pred")))
@@ -47,11 +63,15 @@ def mix_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def mix_shift(cells: DataFrame, trained: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mix_shift(
+    cells: DataFrame, trained: DataFrame, by: Sequence[str] = (), alpha: float = SIGNIFICANCE
+) -> DataFrame:
     """A chi-square test of each group's ``mix_cells`` against the training mix.
 
     Districts that training lacks have no expected count. They are reported as ``n_unseen``.
     """
+    if not 0 < alpha < 1:
+        raise ValueError("alpha must lie between 0 and 1")
     training = only_row(trained.agg(F.sum("n_train").alias("n"), F.count("*").alias("districts")))
     n_tested = F.sum("observed").over(Window.partitionBy(*by))
     gap = F.col("observed") - F.col("expected")
@@ -79,28 +99,69 @@ def mix_shift(cells: DataFrame, trained: DataFrame, by: Sequence[str] = ()) -> D
     ).withColumns(
         {
             "p_value": F.round(p_value, 4),
-            "significant": F.coalesce(p_value < SIGNIFICANCE, F.lit(False)),
+            "significant": F.coalesce(p_value < alpha, F.lit(False)),
         }
     )
 
 
+def drift_drivers(
+    trained: DataFrame, requested: DataFrame, alpha: float = SIGNIFICANCE
+) -> DataFrame:
+    """Each training district's expected and observed predictions, and its part of the statistic.
+
+    Every row has the verdict too. Parts and ranks are null if there is nothing to test.
+    """
+    verdict = only_row(_verdict(trained, requested, alpha))
+    share = F.col("n_train") / trained.agg(F.sum("n_train")).scalar()
+    gap, part = F.col("observed") - F.col("expected"), F.col("chi2_part")
+    is_tested = F.col("verdict.chi2").isNotNull()
+    rank = F.row_number().over(Window.orderBy(part.desc(), "district"))
+    return (
+        trained.join(requested, "district", "left")
+        .withColumns({"observed": F.zeroifnull("n_pred"), "share": share, "verdict": verdict})
+        .withColumn("expected", F.col("share") * F.col("verdict.n_tested"))
+        .withColumn("chi2_part", F.when(is_tested, gap * gap / F.col("expected")))
+        .select(
+            "district",
+            "n_train",
+            "observed",
+            even_rounded(F.col("share"), 4).alias("expected_share"),
+            "expected",
+            part,
+            F.when(is_tested, rank).alias("driver_rank"),
+            F.lit(alpha).alias("alpha"),
+            "verdict.p_value",
+            "verdict.significant",
+        )
+    )
+
+
 def write_drift_report(
-    predictions: DataFrame, listings: DataFrame, ledger_lines: DataFrame, location: str
+    predictions: DataFrame,
+    analyses: Analyses,
+    ledger_lines: DataFrame,
+    location: str,
+    alpha: float = SIGNIFICANCE,
 ) -> dict[str, DataFrame]:
-    """Publish and return ``by_day``, ``district_mix``, ``mae_history`` and ``summary``."""
-    trained, requested = training_mix(listings), requested_mix(predictions)
-    with Store(predictions.sparkSession, location).publish(full=True) as version:
+    """Publish and return ``by_day``, ``district_mix``, ``drivers``, ``mae_history``, ``summary``.
+
+    The predictions are tested against the ``site_mix``, so a cache can stand in for the warehouse.
+    """
+    spark = predictions.sparkSession
+    trained, requested = site_mix(spark, analyses), requested_mix(predictions)
+    with Store(spark, location).publish(full=True) as version:
         report = version.write_all(
             {
                 "by_day": usage.by_day(predictions),
                 "district_mix": compare_mixes(trained, requested),
+                "drivers": drift_drivers(trained, requested, alpha),
                 "mae_history": mae_history(ledger_lines),
             }
         )
         days = report["by_day"].agg(
             F.count("*").alias("n_days"), F.max("log_day").alias("last_day")
         )
-        verdict = mix_shift(mix_cells(requested.join(trained, "district", "left")), trained)
+        verdict = _verdict(trained, requested, alpha)
         summary = verdict.withColumn("days", only_row(days)).select(
             F.zeroifnull(trained.agg(F.sum("n_train")).scalar()).alias("n_train"),
             F.zeroifnull(requested.agg(F.sum("n_pred")).scalar()).alias("n_predictions"),
@@ -109,3 +170,16 @@ def write_drift_report(
             report["mae_history"].agg(F.count("*")).scalar().alias("n_runs"),
         )
         return report | {"summary": version.write("summary", summary)}
+
+
+def summary_with_districts(report: Mapping[str, DataFrame]) -> DataFrame:
+    """A report's summary, with each training district's predictions and expected share."""
+    entry = F.struct("district", "observed", "expected_share")
+    districts = report["drivers"].agg(F.sort_array(F.collect_list(entry))).scalar()
+    columns = report["summary"].columns
+    at = columns.index("chi2")
+    return report["summary"].select(*columns[:at], districts.alias("districts"), *columns[at:])
+
+
+def _verdict(trained: DataFrame, requested: DataFrame, alpha: float) -> DataFrame:
+    return mix_shift(mix_cells(requested.join(trained, "district", "left")), trained, alpha=alpha)

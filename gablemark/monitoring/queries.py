@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.market.catalog import Analyses
+from gablemark.market.catalog import Analyses, export_cache
 from gablemark.monitoring import drift, gate, latency, ledger, releases, usage
 from gablemark.monitoring.prediction_log import PredictionLog
 from gablemark.operators.lineage import checkpoint
@@ -58,13 +58,24 @@ def district_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a published drift report: has the mix of requested districts shifted?"""
-    report = drift.write_drift_report(
-        read_table(spark, data_dir, "predictions"),
-        Warehouse.from_tables(spark, data_dir).main_city_listings,
-        read_table(spark, data_dir, "ledger_lines"),
-        scratch_folder(spark, "drift"),
+    analyses = Analyses(Warehouse.from_tables(spark, data_dir))
+    return _publish_drift_report(spark, data_dir, analyses)["summary"]
+
+
+def drift_report_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift report of a site that has only the exported cache, with each district's share."""
+    cache = scratch_folder(spark, "cache")
+    export_cache(Warehouse.from_tables(spark, data_dir), cache)
+    report = _publish_drift_report(spark, data_dir, Analyses.open(spark, None, cache))
+    return drift.summary_with_districts(report)
+
+
+def drift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The districts by how much each adds to the drift statistic, with the test's verdict."""
+    return drift.drift_drivers(
+        drift.training_mix(Warehouse.from_tables(spark, data_dir).main_city_listings),
+        drift.requested_mix(read_table(spark, data_dir, "predictions")),
     )
-    return report["summary"]
 
 
 def ledger_mae_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +107,10 @@ def deployment_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's served model, whether it can be loaded, and the freshness of the data."""
     analyses = Analyses(Warehouse.from_tables(spark, data_dir))
     return releases.deployment_health(read_table(spark, data_dir, "model_releases"), analyses)
+
+
+def _publish_drift_report(
+    spark: SparkSession, data_dir: str, analyses: Analyses
+) -> dict[str, DataFrame]:
+    predictions, runs = (read_table(spark, data_dir, t) for t in ("predictions", "ledger_lines"))
+    return drift.write_drift_report(predictions, analyses, runs, scratch_folder(spark, "drift"))

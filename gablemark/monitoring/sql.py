@@ -73,11 +73,18 @@ FROM (FROM listings UNION ALL BY NAME FROM predictions)
 WHERE district IS NOT NULL GROUP BY district"""
 
 
-def mix_shift_by(period: str) -> str:
+def _shares(min_listings: int) -> str:
+    return f"""{LISTING_TABLES},
+shares AS (
+    SELECT district, count(*) AS n_train, count(*) / sum(count(*)) OVER () AS share,
+        (SELECT count(*) FROM predictions p WHERE p.district = listings.district) AS observed
+    FROM listings GROUP BY 1 HAVING count(*) >= {min_listings})"""
+
+
+def mix_shift_by(period: str, min_listings: int = 1) -> str:
     """The chi-square test of the district mix for each value of an expression over predictions."""
     return f"""
-WITH {LISTING_TABLES},
-shares AS (SELECT district, count(*) / sum(count(*)) OVER () AS share FROM listings GROUP BY 1),
+WITH {_shares(min_listings)},
 logged AS (SELECT {period} AS period, district FROM predictions WHERE period IS NOT NULL),
 periods AS (
     SELECT period, count(share) AS n_tested, count(district) - count(share) AS n_unseen
@@ -106,6 +113,29 @@ FROM (SELECT count(*) AS n_predictions, count(DISTINCT ts::DATE) AS n_days,
       FROM predictions)
 LEFT JOIN ({mix_shift_by("'all'")}) ON true"""
 
+DRIFT_REPORT_FROM_CACHE = f"""
+WITH {_shares(30)}
+SELECT (SELECT coalesce(sum(n_train), 0)::BIGINT FROM shares) AS n_train, n_predictions,
+    coalesce(n_tested, 0) AS n_tested, coalesce(n_unseen, 0) AS n_unseen,
+    array(
+        SELECT struct_pack(district, observed, expected_share := {even_rounded("share", 4)})
+        FROM shares ORDER BY district) AS districts,
+    chi2, dof, p_value, coalesce(significant, false) AS significant, n_days, last_day, n_runs
+FROM (SELECT n_predictions, n_days, last_day, n_runs FROM ({DRIFT_REPORT}))
+LEFT JOIN ({mix_shift_by("'all'", 30)}) ON true"""
+
+DRIFT_DRIVERS = f"""
+WITH {_shares(1)},
+parts AS (
+    SELECT *, share * coalesce(n_tested, 0) AS expected,
+        if(chi2 IS NULL, NULL, (observed - expected) ^ 2 / expected) AS chi2_part
+    FROM shares LEFT JOIN ({mix_shift_by("'all'")}) ON true)
+SELECT district, n_train, observed, {even_rounded("share", 4)} AS expected_share, expected,
+    chi2_part,
+    if(chi2 IS NULL, NULL, rank() OVER (ORDER BY chi2_part DESC, district))::INT AS driver_rank,
+    0.05::DOUBLE AS alpha, p_value, coalesce(significant, false) AS significant
+FROM parts"""
+
 _RELEASES = f"""
 releases AS (
     SELECT *, {json_object("metadata_json")} AS doc, (doc ->> '$.holdout.mae')::DOUBLE AS mae,

@@ -60,6 +60,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan that only scans and filters, and count the rows that came from its files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in schemas.TABLES:

@@ -19,6 +19,7 @@ from tests.helpers import assert_matches_sql, each_with_its_sql, keyed, records,
         queries.residual_histogram: sql.RESIDUAL_HISTOGRAM,
         queries.prediction_scatter_sample: sql.PREDICTION_SCATTER_SAMPLE,
         queries.error_analysis_report: sql.ERROR_ANALYSIS_REPORT,
+        queries.read_error_report: sql.READ_ERROR_REPORT,
     }
 )
 def test_query_matches_its_sql(spark, data_dirs, query, statement):
@@ -65,3 +66,8 @@ def test_the_report_lists_each_dimension_worst_first(spark, sample_dir, tmp_path
     n = report["overall"].first().n
     assert sum(row["n"] for row in records(report["residual_histogram"])) == n
     assert report["sample"].count() == n
+
+
+def test_a_missing_report_names_the_job_that_writes_it(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="error-report job"):
+        error_report.read_error_report(spark, str(tmp_path))

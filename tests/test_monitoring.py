@@ -3,15 +3,19 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from gablemark.market.catalog import Analyses
 from gablemark.monitoring import drift, gate, ledger, queries, sql, usage
 from gablemark.monitoring.prediction_log import PredictionLog
 from gablemark.sources import schemas
+from gablemark.warehouse.state import Warehouse
 from tests.helpers import (
     assert_matches_sql,
     assert_near_quantile,
     each_with_its_sql,
     records,
+    rows_scanned,
     run_sql,
     table,
 )
@@ -27,6 +31,8 @@ from tests.rows import log_lines, numbered, prediction, release
         queries.import_legacy_prediction_log: sql.IMPORT_LEGACY_PREDICTION_LOG,
         queries.district_mix_comparison: sql.DISTRICT_MIX_COMPARISON,
         queries.drift_report: sql.DRIFT_REPORT,
+        queries.drift_report_from_cache: sql.DRIFT_REPORT_FROM_CACHE,
+        queries.drift_drivers: sql.DRIFT_DRIVERS,
         queries.ledger_mae_history: sql.LEDGER_MAE_HISTORY,
         queries.ledger_time_split_gap: sql.LEDGER_TIME_SPLIT_GAP,
         queries.model_release_catalog: sql.MODEL_RELEASE_CATALOG,
@@ -64,14 +70,44 @@ def test_old_log_files_are_imported_once(spark, tmp_path):
     assert [row["p50"] for row in records(usage.latest_entries(stored.read()))] == [2.0, 1.0]
 
 
-def test_a_district_that_nobody_asks_about_counts_as_drift(spark, tmp_path):
-    listings = table(spark, "district string", [{"district": name} for name in "aabc"])
+def test_a_small_append_reads_little_of_a_long_log(spark, tmp_path):
+    def entries(first: int, n: int):
+        numbers = F.explode(F.sequence(F.lit(first), F.lit(first + n - 1)).cast("array<bigint>"))
+        entry = table(spark, schemas.PREDICTION, [prediction()]).withColumn("origin", F.lit("form"))
+        return entry.withColumn("origin_no", numbers)
+
+    stored = PredictionLog(spark, str(tmp_path))
+    assert [stored.append(entries(first, 1_000)) for first in (0, 1_000, 2_000)] == [1_000] * 3
+    assert rows_scanned(stored.logged_keys(entries(3_000, 5))) == 0
+    assert rows_scanned(stored.logged_keys(entries(2_998, 5))) == 1_000
+    assert stored.append(entries(2_998, 5)) == 3
+    assert stored.append(entries(0, 1).limit(0)) == 0
+
+
+@pytest.fixture
+def drift_summary(spark, tmp_path):
     asked = [prediction(district=name) for name in [*"a" * 30, *"b" * 10, "unknown", None]]
     predictions = table(spark, schemas.PREDICTIONS, asked)
     no_runs = ledger.Ledger(spark, str(tmp_path / "missing")).lines()
-    summary = drift.write_drift_report(predictions, listings, no_runs, str(tmp_path))["summary"]
-    found = summary.select("n_tested", "n_unseen", "chi2", "dof", "p_value", "n_runs").first()
-    assert found == (40, 1, 15.0, 2, 0.0006, 0)
+
+    def summary(analyses: Analyses, **options) -> tuple:
+        report = drift.write_drift_report(predictions, analyses, no_runs, str(tmp_path), **options)
+        columns = ["n_tested", "n_unseen", "chi2", "dof", "p_value", "significant", "n_runs"]
+        return report["summary"].select(*columns).first()
+
+    return summary
+
+
+def test_a_district_that_nobody_asks_about_counts_as_drift(spark, drift_summary):
+    homes = [{"city": "bj", "district": name} for name in "aabc"]
+    listings = table(spark, "city string, district string", homes)
+    analyses = Analyses(Warehouse(listings, listings))
+    assert drift_summary(analyses) == (40, 1, 15.0, 2, 0.0006, True, 0)
+    assert drift_summary(analyses, alpha=0.0001) == (40, 1, 15.0, 2, 0.0006, False, 0)
+
+
+def test_without_warehouse_and_cache_nothing_is_tested(drift_summary):
+    assert drift_summary(Analyses()) == (0, 41, None, None, None, False, 0)
 
 
 def test_the_ledger_keeps_runs_in_the_order_recorded(spark, tmp_path):
