@@ -26,6 +26,7 @@ class Conversions(UpsertJob):
     schema = schemas.VISITOR_EVENTS
     output_mode = "update"
     keys = [*VISITOR, "day"]
+    filed_by = "visitor_id"
     table_schema = (
         "experiment string, visitor_id string, day date, first_ts timestamp_ntz, "
         "last_ts timestamp_ntz, result struct<ts timestamp_ntz, event_id bigint, variant string>"

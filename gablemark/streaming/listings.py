@@ -48,6 +48,7 @@ class CurrentListings(UpsertJob):
     schema = schemas.HISTORY
     output_mode = "update"
     keys = ["hhid"]
+    filed_by = "hhid"
     table_schema = schemas.CURRENT_LISTINGS
 
     def plan(self, arrivals: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ class PriceChanges(UpsertJob):
 
     schema = f"hhid bigint, {SIGHTING}"
     keys = ["hhid"]
+    filed_by = "hhid"
     table_schema = f"hhid bigint, last struct<{SIGHTING}>, previous struct<{DATED_PRICE}>"
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablemark.market.catalog import Analyses
 from gablemark.monitoring.ledger import Ledger
 from gablemark.session import scratch_folder
 from gablemark.sources.tables import read_table
@@ -40,7 +41,7 @@ def stream_predictions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_district_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of a growing prediction log, flagged where their district mix has shifted."""
     warehouse = Warehouse.from_tables(spark, data_dir)
-    job = DistrictDrift(spark, scratch_folder(spark, "drift"), warehouse)
+    job = DistrictDrift(spark, scratch_folder(spark, "drift"), Analyses(warehouse))
     return replay(read_table(spark, data_dir, "predictions"), job, together="log_id")
 
 
@@ -48,7 +49,7 @@ def stream_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of estimates that a newly trained and saved model gives to arriving requests."""
     warehouse, site = Warehouse.from_tables(spark, data_dir), scratch_folder(spark, "service")
     ledger = Ledger(spark, f"{site}/ledger")
-    train_model(warehouse, "valuation", f"{site}/model", ledger, with_cv=False)
+    train_model(warehouse, "valuation", f"{site}/model", ledger)
     job = EstimateRequests(spark, f"{site}/log", warehouse, f"{site}/model")
     return replay(read_table(spark, data_dir, "valuation_requests"), job, together="request_id")
 

@@ -1,11 +1,13 @@
 """Streaming jobs that change a few keys of a large table with each batch."""
 
+from collections.abc import Collection
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.operators.ranking import first_per_group
+from gablemark.sources import files
 from gablemark.sources.store import Version
 from gablemark.streaming.job import StreamJob
 
@@ -13,12 +15,17 @@ from gablemark.streaming.job import StreamJob
 class UpsertJob(StreamJob):
     """A batch writes only the rows that it changes, and a key's newest row is the one that counts.
 
-    Now and then a batch writes the whole table, so that readers never have to go far back.
+    Now and then a batch writes the whole table, so that readers never have to go far back. Rows are
+    filed in buckets by a hash of ``filed_by``, and sorted by it, so that looking a few keys up
+    reads only their buckets' files, and of those only the row groups in their range.
     """
 
     keys: ClassVar[list[str]]
     table_schema: ClassVar[str]
+    filed_by: ClassVar[str]
     compact_every: ClassVar[int] = 20
+    # Fixed for the life of a location.
+    n_buckets: ClassVar[int] = 16
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         """The new row of each key that a batch touches. In update mode, that is the batch."""
@@ -31,17 +38,29 @@ class UpsertJob(StreamJob):
         rows = self.changed_rows(batch).withColumn("batch_no", F.lit(version.number))
         if version.full:
             rows = self._newest(self._written().unionByName(rows))
-        version.write("rows", rows)
+        filed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        version.write("rows", filed.sortWithinPartitions("bucket", self.filed_by), ["bucket"])
 
     def stored_rows(self, matching: DataFrame | None = None) -> DataFrame:
         """The table after the last finished batch, or only the rows ``matching`` some keys."""
-        rows = self._written()
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if matching is None:
+            return self._newest(self._written()).drop("batch_no")
+        key = F.col(self.filed_by)
+        buckets, *span = matching.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
+        rows = self._written(buckets).where(key.between(*span))
+        rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return self._newest(rows).drop("batch_no")
 
-    def _written(self) -> DataFrame:
-        return self.store.read("rows", f"{self.table_schema}, batch_no int")
+    def _written(self, buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [f"{version.path}/rows" for version in self.store.state()]
+        if buckets is not None and len(buckets) < self.n_buckets:
+            folders = (f"{path}/bucket={bucket}" for path in paths for bucket in buckets)
+            paths = [folder for folder in folders if files.exists(self.spark, folder)]
+        reader = self.spark.read.schema(f"{self.table_schema}, batch_no int")
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.filed_by), self.n_buckets)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc("batch_no")])
