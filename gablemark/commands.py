@@ -8,24 +8,26 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.evaluation.error_report import write_error_report
+from gablemark.evaluation.error_report import read_error_report, write_error_report
 from gablemark.experiments.readout import experiment_readout
+from gablemark.functions.statistics import SIGNIFICANCE
 from gablemark.ingest import manifest
 from gablemark.ingest.snapshots import SnapshotFiles, write_raw_layer
 from gablemark.market import catalog, dashboard
 from gablemark.market.catalog import Analyses
-from gablemark.monitoring.drift import write_drift_report
+from gablemark.market.turnover import listing_turnover
+from gablemark.monitoring.drift import summary_with_districts, write_drift_report
 from gablemark.monitoring.gate import TOLERANCE, ReleaseBlocked, judge_candidate, require_pass
 from gablemark.monitoring.latency import latency_summary
 from gablemark.monitoring.ledger import Ledger
 from gablemark.monitoring.prediction_log import PredictionLog
 from gablemark.monitoring.usage import latest_entries, log_stats
+from gablemark.operators.lineage import scratch_scope
 from gablemark.plans.refresh import Site
 from gablemark.serving.comparables import similar_listings
 from gablemark.serving.estimates import answer_requests
 from gablemark.serving.health import site_health
 from gablemark.serving.market import example_listings
-from gablemark.session import scratch_folder
 from gablemark.sources import schemas
 from gablemark.sources.lines import read_csv_records
 from gablemark.sources.store import Store
@@ -94,7 +96,7 @@ def adopt(spark: SparkSession, history: str, warehouse: str) -> DataFrame:
 
 def merge(spark: SparkSession, csv_folder: str, warehouse: str) -> DataFrame:
     """Load the crawl files that a warehouse doesn't have yet."""
-    listings = loading.merge_snapshots(_raw_rows(spark, csv_folder), warehouse)
+    listings = loading.merge_files(spark, csv_folder, warehouse)
     return listings.groupBy("merge_action").count()
 
 
@@ -106,6 +108,11 @@ def show(
     return _PANELS[name](analyses) if name in _PANELS else analyses[name]
 
 
+def turnover(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count the listings that are new, stayed, came back or left from each crawl to the next."""
+    return listing_turnover(Warehouse.open(spark, warehouse).history)
+
+
 def sql(
     spark: SparkSession, warehouse: str, statement: str, *, bind: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -119,6 +126,7 @@ def export_cache(spark: SparkSession, warehouse: str, cache: str) -> None:
     catalog.export_cache(Warehouse.open(spark, warehouse), cache)
 
 
+@scratch_scope()
 def train(
     spark: SparkSession,
     warehouse: str,
@@ -128,11 +136,13 @@ def train(
     ledger: str,
     recipe: str = "boosted_full_te",
     skip_cv: bool = False,
+    trial: bool = False,
+    publish: bool = False,
 ) -> None:
-    """Train, test, calibrate and publish a model, and record the run."""
-    chosen = _choose("recipe", recipe, _RECIPES)
+    """Train, test and record a model. It is published unless it is a baseline or a --trial."""
+    chosen, verdict = _choose("recipe", recipe, _RECIPES), False if trial else publish or None
     state = Warehouse.open(spark, warehouse)
-    train_model(state, exp_id, model, Ledger(spark, ledger), chosen, with_cv=not skip_cv)
+    train_model(state, exp_id, model, Ledger(spark, ledger), chosen, not skip_cv, verdict)
 
 
 def tune(spark: SparkSession, warehouse: str, model: str, *, exp_id: str, ledger: str) -> DataFrame:
@@ -160,7 +170,13 @@ def error_report(spark: SparkSession, predictions: str, warehouse: str, report:
     """Publish the error analysis of holdout predictions in Parquet, CSV or JSON lines."""
     holdout = read_rows(spark, predictions, schemas.HOLDOUT_PREDICTIONS)
     listings = Warehouse.open(spark, warehouse).main_city_listings
-    return write_error_report(holdout, listings, report)["overall"]
+    write_error_report(holdout, listings, report)
+    return show_errors(spark, report)
+
+
+def show_errors(spark: SparkSession, report: str) -> DataFrame:
+    """Show a published error report: the overall figures, and all segments from the worst down."""
+    return read_error_report(spark, report).orderBy("dimension", "segment_rank")
 
 
 def gate(
@@ -224,12 +240,21 @@ def import_log(spark: SparkSession, jsonl: str, log: str) -> DataFrame:
 
 
 def drift_report(
-    spark: SparkSession, log: str, warehouse: str, report: str, *, ledger: str
+    spark: SparkSession,
+    log: str,
+    report: str,
+    *,
+    ledger: str,
+    warehouse: str | None = None,
+    cache: str | None = None,
+    alpha: float = SIGNIFICANCE,
+    drivers: bool = False,
 ) -> DataFrame:
-    """Publish the drift report of a prediction log."""
+    """Publish the drift report of a prediction log. Shows its summary, or else its --drivers."""
     predictions, runs = PredictionLog(spark, log).read(), Ledger(spark, ledger).lines()
-    listings = Warehouse.open(spark, warehouse).main_city_listings
-    return write_drift_report(predictions, listings, runs, report)["summary"]
+    analyses = Analyses.open(spark, warehouse, cache)
+    tables = write_drift_report(predictions, analyses, runs, report, alpha)
+    return tables["drivers"].orderBy("driver_rank") if drivers else summary_with_districts(tables)
 
 
 def readout(spark: SparkSession, events: str, report: str) -> DataFrame:
@@ -238,11 +263,16 @@ def readout(spark: SparkSession, events: str, report: str) -> DataFrame:
     return Store(spark, report).replace("readout", results)
 
 
-def launch(spark: SparkSession, csv_folder: str, site: str, *, skip_cv: bool = False) -> None:
-    """Set up a site: build its warehouse, and publish its first model and cache."""
-    installation = Site(spark, site, with_cv=not skip_cv)
-    loading.build_warehouse(spark, csv_folder, installation.warehouse_location)
-    installation.launch()
+def launch(
+    spark: SparkSession,
+    csv_folder: str,
+    site: str,
+    *,
+    exp_id: str = "launch",
+    skip_cv: bool = False,
+) -> None:
+    """Set up a site: build its warehouse, and publish a model, its error report and the cache."""
+    Site(spark, site, with_cv=not skip_cv).build(csv_folder, exp_id)
 
 
 def refresh(
@@ -255,7 +285,9 @@ def refresh(
 ) -> DataFrame:
     """Run a site's monthly update. Fails, after loading the files, if the new model is blocked."""
     installation = Site(spark, site, with_cv=not skip_cv)
-    report = installation.refresh(_raw_rows(spark, csv_folder), tolerance=tolerance)
+    with scratch_scope(), Store(spark, f"{site}/arrivals").publish(full=True) as arrival:
+        raw = write_raw_layer(read_csv_records(spark, csv_folder), arrival)
+    report = installation.refresh(raw, tolerance=tolerance)
     outcome = report.first()
     if outcome.n_new_snapshots and not outcome.published:
         raise ReleaseBlocked(f"the error rose from {outcome.old_mae:.0f} to {outcome.new_mae:.0f}")
@@ -270,10 +302,16 @@ def stream(
 
 
 def stream_drift(
-    spark: SparkSession, inbox: str, location: str, *, warehouse: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    location: str,
+    *,
+    warehouse: str | None = None,
+    cache: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Maintain a drift verdict per day from arriving predictions."""
-    return DistrictDrift(spark, location, Warehouse.open(spark, warehouse)).run(inbox, every)
+    return DistrictDrift(spark, location, Analyses.open(spark, warehouse, cache)).run(inbox, every)
 
 
 def stream_estimates(
@@ -289,6 +327,12 @@ def stream_estimates(
     return EstimateRequests(spark, log, Warehouse.open(spark, warehouse), model).run(inbox, every)
 
 
+def superseded(spark: SparkSession, location: str) -> DataFrame:
+    """List the folders of the versions that a location no longer serves, so they can be deleted."""
+    versions = [(version.number, version.path) for version in Store(spark, location).superseded()]
+    return small_table(spark, versions, "version int, folder string")
+
+
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the named queries on a folder of Parquet tables."""
     queries = {}
@@ -301,18 +345,13 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = (
-    plan_fetch, check_upstream, inspect, build_warehouse, adopt, merge, show, sql, export_cache,
-    train, tune, compare_models, time_split, importance, error_report, gate, estimate, similar,
-    health, usage, recent, latency, import_log, drift_report, readout, launch, refresh, stream,
-    stream_drift, stream_estimates, query,
+    plan_fetch, check_upstream, inspect, build_warehouse, adopt, merge, show, turnover, sql,
+    export_cache, train, tune, compare_models, time_split, importance, error_report, show_errors,
+    gate, estimate, similar, health, usage, recent, latency, import_log, drift_report, readout,
+    launch, refresh, stream, stream_drift, stream_estimates, superseded, query,
 )
 
 
-def _raw_rows(spark: SparkSession, csv_folder: str) -> DataFrame:
-    with Store(spark, scratch_folder(spark, "raw")).publish(full=True) as version:
-        return write_raw_layer(read_csv_records(spark, csv_folder), version)
-
-
 def _choose[T](kind: str, name: str, choices: dict[str, T]) -> T:
     if name not in choices:
         raise LookupError(f"no {kind} is called {name}; there are {', '.join(sorted(choices))}")

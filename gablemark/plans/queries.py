@@ -1,19 +1,43 @@
 """End-to-end runs on the tables of a data folder. Outputs go to the shared scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gablemark.evaluation.error_report import read_error_report
+from gablemark.market.catalog import Analyses
+from gablemark.operators.joins import lookup
 from gablemark.plans.refresh import Site
 from gablemark.session import scratch_folder
 from gablemark.sources.tables import read_table, table_path
+from gablemark.valuation.model import BoostedModel
+from gablemark.valuation.split import modelled_listings
 from gablemark.warehouse.loading import adopt_history
+from gablemark.warehouse.state import Warehouse
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of updating a site, launched on the history table, with the raw crawl rows.
-
-    The gate only looks at the holdout, so the models are not cross-validated.
-    """
-    site = Site(spark, scratch_folder(spark, "site"), with_cv=False)
+    """The outcome of updating a site, launched on the history table, with the raw crawl rows."""
+    site = Site(spark, scratch_folder(spark, "site"))
     adopt_history(spark, table_path(data_dir, "listings_all"), site.warehouse_location)
     site.launch()
     return site.refresh(read_table(spark, data_dir, "listings_raw"))
+
+
+def build_site_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a site that is set up from the crawl files publishes about each holdout listing."""
+    site = Site(spark, scratch_folder(spark, "site"))
+    site.build_from_records(read_table(spark, data_dir, "snapshot_lines"))
+    release = site.releases.location
+
+    ranked = Analyses.open(spark, None, release)["districts_rank"]
+    errors = read_error_report(spark, release).where(F.col("dimension") == "district")
+    districts = (
+        ranked.join(errors, F.col("district") == F.col("segment"), "left")
+        .select("district", "n_listings", "avg_unit_price", "mae")
+        .toDF("district", "district_n", "district_avg_price", "district_mae")
+    )
+    listings = modelled_listings(Warehouse.open(spark, site.warehouse_location).listings)
+    unseen = lookup(listings.where("is_holdout"), districts, ["district"], spread_by="hhid")
+    model = BoostedModel.load(spark, release)
+    priced = model.price(unseen).withColumnRenamed("unit_price", "y_true")
+    return priced.select("hhid", "district", "y_true", "p10", "p50", "p90", *districts.columns[1:])

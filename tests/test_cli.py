@@ -39,6 +39,8 @@ def test_from_crawl_files_to_estimates_and_reports(run, tmp_path, model_location
     write_crawl(crawls, crawl("2024-02-01", [scraped(1, unit_price="42000")]))
     assert {"merge_action": "updated", "count": 1} in run("merge", crawls, warehouse)
     assert run("show", "biggest_price_drops", "--warehouse", warehouse)[0]["pct_change"] == -25
+    assert sorted(row["n_gone"] for row in run("turnover", warehouse)) == [0, 1]
+    assert run("superseded", warehouse) == []
     statement = "SELECT hhid FROM listings WHERE district = :name"
     assert run("sql", warehouse, statement, "--bind", "name=海淀") == [{"hhid": 2}]
 
@@ -48,7 +50,8 @@ def test_from_crawl_files_to_estimates_and_reports(run, tmp_path, model_location
     options = ["--model", model_location, "--log", log, "--warehouse", warehouse]
     [estimate] = run("estimate", forms, tmp_path / "answers", *options)
     assert estimate["p10"] < estimate["p50"] < estimate["p90"]
-    [drift] = run("drift-report", log, warehouse, tmp_path / "drift", "--ledger", tmp_path / "none")
+    options = ["--warehouse", warehouse, "--ledger", tmp_path / "none"]
+    [drift] = run("drift-report", log, tmp_path / "drift", *options)
     assert (drift["n_train"], drift["n_tested"], drift["n_runs"]) == (2, 1, 0)
     assert [row["hhid"] for row in run("similar", forms, "--warehouse", warehouse)] == [2]
     assert run("usage", log)[0]["median_p50"] == run("recent", log)[0]["p50"] == estimate["p50"]
