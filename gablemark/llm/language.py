@@ -1,7 +1,8 @@
 """Language identification by averaged subword embeddings and a softmax (Joulin et al., 2017).
 
 The model is fitted on a bounded sample, by stochastic gradient descent on passages of all lengths.
-Passages that it never saw then calibrate its confidence, and the point below which it rejects.
+Passages that it never saw then calibrate its probabilities, and a text is rejected if even its
+likeliest language is too improbable (Chow, 1970).
 """
 
 import math
@@ -23,15 +24,15 @@ UNDETERMINED = "und"
 _PASSAGE_WORDS = (1, 2, 4, 8, 16, 32, 64)
 _CALIBRATE_ONE_IN = 5
 _MIN_DOCS_TO_SPARE = 10
-_MIN_CONFIDENCE = 0.5
 
 # The sharpness of the softmax on a long text, and the number of subwords at which it is halved.
 _SHARPNESS_GRID = tuple(product(np.geomspace(0.25, 8, 11), (0, 8, 32, 128, 512)))
+_NOISE_GRID = (0.0001, 0.003, 0.01, 0.03, 0.1, 0.3)
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The size of the model and of its training, and the share of accepted texts to get right."""
+    """The size of the model and of its training, and the probability that a text must reach."""
 
     sample: SampleBound = SampleBound(max_rows=3000)
     subword_sizes: tuple[int, ...] = (1, 2, 3, 4)
@@ -40,7 +41,7 @@ class LanguageSettings:
     steps: int = 800
     batch_passages: int = 64
     learning_rate: float = 0.5
-    precision: float = 0.99
+    min_confidence: float = 0.5
     seed: int = 42
 
 
@@ -53,7 +54,6 @@ class LanguageModel:
     embeddings: np.ndarray
     weights: np.ndarray
     sharpness: tuple[float, float] = (1, 0)
-    reject_below: float = _MIN_CONFIDENCE
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its calibrated probability.
@@ -114,7 +114,7 @@ def identify_languages(
 
     def predict(texts: pa.Array) -> Columns:
         languages, scores = shared.value.predict(texts)
-        return languages, scores, scores <= shared.value.reject_below
+        return languages, scores, scores < shared.value.settings.min_confidence
 
     return map_texts(docs, predict, "lang_pred string, score double, rejected boolean", keep)
 
@@ -186,19 +186,18 @@ def _descend(
 def _calibrated(
     model: LanguageModel, logits: np.ndarray, n_subwords: np.ndarray, classes: np.ndarray
 ) -> LanguageModel:
-    """Choose the likeliest sharpness, and the lowest confidence that still keeps the precision."""
+    """Choose the sharpness under which the passages' labels are likeliest.
+
+    A share of the labels is taken to be arbitrary, as for a foreign quotation or a mislabelled
+    document. That share is fitted too, so that such passages don't make the model doubt the rest.
+    """
 
     def log_likelihood(sharpness: tuple[float, float]) -> float:
         chances = _chances(logits, n_subwords, sharpness)[np.arange(len(classes)), classes]
-        return np.log(chances + np.finfo(float).tiny).sum()
-
-    sharpness = max(_SHARPNESS_GRID, key=log_likelihood)
-    confidence = _chances(logits, n_subwords, sharpness).max(axis=1)
-    surest_first = np.argsort(-confidence, kind="stable")
-    n_right = (logits.argmax(axis=1) == classes)[surest_first].cumsum()
-    precise = np.flatnonzero(n_right >= model.settings.precision * np.arange(1, len(classes) + 1))
-    doubtful = confidence[surest_first[precise[-1] + 1 :]] if len(precise) else confidence
-    return replace(model, sharpness=sharpness, reject_below=doubtful.max(initial=_MIN_CONFIDENCE))
+        guess = 1 / len(model.languages)
+        return max(np.log((1 - noise) * chances + noise * guess).sum() for noise in _NOISE_GRID)
+
+    return replace(model, sharpness=max(_SHARPNESS_GRID, key=log_likelihood))
 
 
 def _chances(logits: np.ndarray, n_subwords: np.ndarray, sharpness: tuple) -> np.ndarray:

@@ -63,12 +63,20 @@ def test_scores_are_calibrated_where_languages_share_words(spark):
     model, truth = train_language_model(documents(spark, rows)), np.array(["aa", "bb"] * 1000)
     tests = [blend(1000 + n, 1 + n % 7, lang) for n, lang in enumerate(truth)]
     languages, scores = model.predict(pa.array(tests))
-    is_right, is_accepted = languages == truth, scores > model.reject_below
+    is_right, is_accepted = languages == truth, scores > 0.8
     assert scores.mean() == pytest.approx(is_right.mean(), abs=0.05)
     assert is_right[is_accepted].mean() > 0.95
     assert is_right[~is_accepted].mean() < 0.65
 
 
+def test_wrong_labels_do_not_make_it_reject_clean_texts(spark):
+    rows = [row | {"lang": "aa"} if row["doc_id"] % 7 == 0 else row for row in LABELLED]
+    model = train_language_model(documents(spark, rows), QUICK)
+    found = keyed(identify_languages(documents(spark, rows), model), "doc_id")
+    outcomes = {doc_id: (row["lang_pred"], row["rejected"]) for doc_id, row in found.items()}
+    assert outcomes == {row["doc_id"]: (row["lang"], False) for row in LABELLED}
+
+
 def test_odd_documents(spark):
     docs = documents(spark, LABELLED + ODD_DOCUMENTS)
     found = records(identify_languages(docs, train_language_model(docs, QUICK)))
