@@ -35,6 +35,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
+        # The worker lives on, and Arrow would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

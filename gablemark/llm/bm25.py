@@ -18,7 +18,12 @@ K1, B = 1.2, 0.75
 
 # A term in more than one of this many documents has a posting for each: adding whole rows up is
 # faster than scattering so many entries.
-_DENSE_ONE_IN = 16
+_COMMON_ONE_IN = 8
+
+_POSTING = np.dtype([("doc", np.int32), ("gain", np.float32)])
+
+# Used documents are purged from the postings once they make up this share of those left in them.
+_PURGE_SHARE = 0.25
 
 
 def inverse_frequencies(docs: DataFrame, n_docs: int) -> np.ndarray:
@@ -44,7 +49,9 @@ class ShardIndex:
     """For each term of a shard, the documents that have it and what it adds to their scores."""
 
     def __init__(self, words: Words, weights: np.ndarray) -> None:
-        self._n_docs, lengths = len(words.of_texts), words.of_texts.lengths
+        n_docs, lengths = len(words.of_texts), words.of_texts.lengths
+        # Postings name a document by its place in this list.
+        self._listed = np.arange(n_docs)
         terms, counts = words.of_texts.tally()
         having = np.bincount(terms.values, minlength=len(words.hashes))
         damping = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
@@ -58,27 +65,38 @@ class ShardIndex:
             gains *= times * (K1 + 1) / (times + damping.take(docs))
             return Ragged((wanted.cumsum() - 1).take(found.values), found.bounds), docs, gains
 
-        is_common = having > max(self._n_docs // _DENSE_ONE_IN, 1)
+        is_common = having > max(n_docs // _COMMON_ONE_IN, 1)
         self._common_terms, docs, gains = postings(is_common)
-        self._common_gains = np.zeros((is_common.sum(), self._n_docs), np.float32)
+        self._common_gains = np.zeros((is_common.sum(), n_docs), np.float32)
         self._common_gains[self._common_terms.values, docs] = gains
 
         is_rare = (having > 1) & ~is_common
         self._rare_terms, docs, gains = postings(is_rare)
         by_term = np.sort(self._rare_terms.values << 32 | np.arange(len(docs))) & 0xFFFFFFFF
-        self._rare_docs = Ragged.of_lengths(docs.take(by_term), having[is_rare])
-        self._rare_gains = gains.take(by_term)
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every other document's score for the query that consists of all terms of the seed."""
-        places = self._rare_docs.places(self._rare_terms[seed]).values
-        docs, gains = self._rare_docs.values.take(places), self._rare_gains.take(places)
-        common = self._common_gains.take(self._common_terms[seed], axis=0).sum(axis=0)
-        return np.bincount(docs, gains, self._n_docs) + common
-
-    def neighbours(self, seed: int, is_used: np.ndarray) -> Iterator[int]:
-        """The unused documents from the best match of the seed down, earlier ones first on ties."""
-        scores = np.where(is_used, -1, self.scores(seed))
-        while scores[best := int(scores.argmax())] >= 0:
+        entries = np.empty(len(docs), _POSTING)
+        entries["doc"], entries["gain"] = docs, gains
+        self._rare_postings = Ragged.of_lengths(entries.take(by_term), having[is_rare])
+
+    def neighbours(self, seed: int, is_used: np.ndarray) -> Iterator[tuple[int, float]]:
+        """The unused documents and their scores for the query of all terms of the seed.
+
+        The best come first, and earlier ones on ties.
+        """
+        if np.count_nonzero(is_used[self._listed]) > _PURGE_SHARE * len(self._listed):
+            self._purge(~is_used[self._listed])
+        entries = self._rare_postings.take(self._rare_terms[seed]).values
+        scores = self._common_gains.take(self._common_terms[seed], axis=0).sum(axis=0)
+        np.add.at(scores, entries["doc"].astype(np.intp), entries["gain"])
+        scores[is_used[self._listed]] = -1
+        while len(scores) and scores[best := scores.argmax()] >= 0:
+            yield int(self._listed[best]), scores[best]
             scores[best] = -1
-            yield best
+
+    def _purge(self, stays: np.ndarray) -> None:
+        postings = self._rare_postings
+        kept = np.flatnonzero(stays.take(postings.values["doc"]))
+        entries = postings.values.take(kept)
+        entries["doc"] = (stays.cumsum() - 1).take(entries["doc"])
+        self._rare_postings = Ragged(entries, kept.searchsorted(postings.bounds))
+        self._common_gains = self._common_gains.compress(stays, axis=1)
+        self._listed = self._listed[stays]

@@ -19,7 +19,7 @@ from gablemark.llm.bm25 import ShardIndex, inverse_frequencies
 from gablemark.llm.ragged import Ragged
 from gablemark.llm.sampling import uniform
 from gablemark.llm.tokenizing import load_encoder
-from gablemark.llm.words import Words
+from gablemark.llm.words import Segments, Words
 
 PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -37,7 +37,7 @@ class PackingSettings:
 
     window: int = 1024
     end_id: int = 0
-    # A task needs some twenty times this much memory. Larger shards offer closer neighbours.
+    # A task needs some thirty times this much memory. Larger shards offer closer neighbours.
     shard_bytes: int = 8 * 1024 * 1024
     seed: int = 42
 
@@ -77,12 +77,13 @@ def pack_related(
             n_sequences = 0
             # Only rows that share an id can overfill a shard. It is then packed a part at a time.
             for rows in text_slices(shard, 2 * settings.shard_bytes):
-                ids = load_encoder(tokenizer).ids(rows["text"])
-                index = ShardIndex(Words.of(rows["text"]), weights.value)
-                order = fill_order(index, ids.lengths + 1, settings.window)
+                segments = Segments.of(rows["text"])
+                ids, words = load_encoder(tokenizer).ids_within(segments), Words.within(segments)
+                n_tokens = ids.lengths + 1
+                order = fill_order(ShardIndex(words, weights.value), n_tokens, settings.window)
                 first = rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD + n_sequences
                 yield _pieces(rows["doc_id"], ids, order, first, settings)
-                n_sequences += math.ceil((len(ids.values) + len(ids)) / settings.window)
+                n_sequences += math.ceil(n_tokens.sum() / settings.window)
 
     dealt = _with_shards(texts, sizes, settings).sortWithinPartitions("shard", "doc_id", "text")
     return map_batches(dealt, pack, PIECES_SCHEMA)
@@ -111,8 +112,8 @@ def fill_order(index: ShardIndex, n_tokens: np.ndarray, window: int) -> np.ndarr
     is_used, order, filled = np.zeros(len(n_tokens), bool), [], 0
     while len(order) < len(n_tokens):
         # A window that no document runs into takes the first unused one as its seed.
-        candidates = index.neighbours(order[-1], is_used) if filled else [int(is_used.argmin())]
-        for doc in candidates:
+        candidates = index.neighbours(order[-1], is_used) if filled else [(is_used.argmin(), 0)]
+        for doc, _ in candidates:
             order.append(doc)
             is_used[doc], filled = True, filled + n_tokens[doc]
             if filled >= window:
@@ -145,7 +146,6 @@ def _pieces(
     cuts = np.union1d(docs.bounds, np.arange(0, len(chained), settings.window))
     doc = docs.bounds.searchsorted(cuts[:-1], "right") - 1
     sequence, offset = np.divmod(cuts[:-1], settings.window)
-    buffers = [None, pa.py_buffer(cuts * _ID_TYPE.itemsize), pa.py_buffer(chained)]
     return (
         doc_ids.take(order[doc]),
         cuts[:-1] - docs.bounds[doc],
@@ -153,5 +153,5 @@ def _pieces(
         docs.lengths[doc],
         first + sequence,
         offset,
-        pa.Array.from_buffers(pa.large_binary(), len(doc), buffers),
+        Ragged(chained, cuts).as_bytes,
     )

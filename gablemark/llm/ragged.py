@@ -1,9 +1,11 @@
 """Rows of different lengths in one flat array."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,23 +31,22 @@ class Ragged:
         """The length of each row."""
         return np.diff(self.bounds)
 
+    @cached_property
+    def as_bytes(self) -> pa.Array:
+        """The rows as binary strings, which Arrow copies whole rather than value by value."""
+        offsets, data = self.bounds * self.values.itemsize, np.ascontiguousarray(self.values)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
     def owners(self) -> np.ndarray:
         """The row of each value."""
         return np.arange(len(self)).repeat(self.lengths)
 
-    def places(self, rows: np.ndarray) -> Self:
-        """For each of the given rows, where its values lie."""
-        starts = self.bounds.take(rows)
-        lengths = self.bounds[1:].take(rows) - starts
-        bounds = np.concatenate([[0], lengths.cumsum()])
-        places = (starts - bounds[:-1]).repeat(lengths)
-        places += np.arange(len(places))
-        return type(self)(places, bounds)
-
     def take(self, rows: np.ndarray) -> Self:
         """The given rows, in that order."""
-        places = self.places(rows)
-        return type(self)(self.values.take(places.values), places.bounds)
+        _, offsets, data = self.as_bytes.take(rows).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(rows) + 1) // self.values.itemsize
+        return type(self)(np.frombuffer(data, self.values.dtype, bounds[-1]), bounds)
 
     def expand(self, meanings: Self) -> Self:
         """Replace every value by that row of ``meanings``."""

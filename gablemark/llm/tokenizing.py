@@ -1,6 +1,7 @@
 """Public tokenizers inside tasks: ``.json`` files by tokenizers, ``.model`` by sentencepiece."""
 
 import os
+import re
 from abc import ABC, abstractmethod
 from functools import lru_cache
 from itertools import chain
@@ -21,6 +22,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How far the rules that cut a text into words look ahead, in characters, with room to spare.
 _LOOKAHEAD = 8
 
+# Visible ASCII without a comma or a full stop: no segment starts within such an added token.
+_UNCUT_TOKEN = re.compile(r"[!-+\-/-~]+")
+
 _REMEMBERED_SEGMENTS = 1_000_000
 _SEGMENTS_PER_CALL = 64
 
@@ -47,6 +51,10 @@ class Encoder(ABC):
             rows[row] = np.concatenate([*spliced_ids(text, self.chunk, self.margin, chunking)])
         return _as_ragged(rows)
 
+    def ids_within(self, segments: Segments) -> Ragged:
+        """The ids of texts that are cut into segments already."""
+        return self.ids(segments.texts)
+
     def counts(self, texts: pa.Array, chunking: Chunking = _LARGEST_CHUNKS) -> np.ndarray:
         """The number of ids of each text. Those of a long text are never held at once."""
         short, long = _split_by_length(texts, chunking)
@@ -128,24 +136,28 @@ class ByteLevelEncoder(JsonEncoder):
             and rules.use_regex
             and not rules.add_prefix_space
             and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
-            and all("!" <= letter <= "~" for token in added for letter in token.content)
-            and not any(token.lstrip or token.rstrip for token in added)
+            and all(_UNCUT_TOKEN.fullmatch(token.content) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
 
+    def ids_within(self, segments: Segments) -> Ragged:
+        if utf8(segments.distinct).lengths.max(initial=0) > _LARGEST_CHUNKS.chunk_chars:
+            return super().ids_within(segments)
+        return self._remembered(segments).expand(self._ids)
+
     def _short_ids(self, texts: pa.Array) -> Ragged:
-        return self._remembered(texts).expand(self._ids)
+        return self._remembered(Segments.of(texts)).expand(self._ids)
 
     def _short_counts(self, texts: pa.Array) -> np.ndarray:
-        return self._remembered(texts).sums(self._ids.lengths)
+        return self._remembered(Segments.of(texts)).sums(self._ids.lengths)
 
     def _forget(self) -> None:
         self._segments, self._ids = pa.array([], pa.large_string()), _as_ragged([])
 
-    def _remembered(self, texts: pa.Array) -> Ragged:
-        """Learn the texts' new segments, and give each text as numbers of remembered segments."""
+    def _remembered(self, segments: Segments) -> Ragged:
+        """Learn the new segments, and give each text as numbers of remembered segments."""
         if len(self._segments) > _REMEMBERED_SEGMENTS:
             self._forget()
-        segments = Segments.of(texts)
         places = pc.index_in(self._segments, segments.distinct).fill_null(-1).to_numpy()
         numbers = np.full(len(segments.distinct), -1, np.int32)
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
@@ -182,9 +194,9 @@ def load_encoder(path: str) -> Encoder:
 
 
 def _split_by_length(texts: pa.Array, chunking: Chunking) -> tuple[pa.Array, np.ndarray]:
-    """The texts with the long ones made empty, and the rows of those."""
-    is_long = pc.utf8_length(texts).to_numpy() > chunking.chunk_chars
-    return pc.if_else(is_long, "", texts), np.flatnonzero(is_long)
+    """The texts with those that may exceed a chunk made empty, and the rows of those."""
+    is_long = pc.binary_length(texts).to_numpy() > chunking.chunk_chars
+    return pc.if_else(is_long, "", texts) if is_long.any() else texts, np.flatnonzero(is_long)
 
 
 def _starts(spans: list[tuple[int, int]]) -> np.ndarray:

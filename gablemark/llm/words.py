@@ -35,14 +35,17 @@ def as_texts(rows: Ragged) -> pa.Array:
 
 
 def segment_starts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text: whether a blank or line feed follows a visible character there.
+    """For each place in UTF-8 text, whether a word certainly ends there.
 
-    All white space beyond ASCII begins with the byte C2 or E1 to E3, so no such character counts.
+    One does where a blank or a line feed follows a visible character, and where a comma or a full
+    stop follows a to z. White space beyond ASCII begins with the byte C2 or E1 to E3, so no such
+    character counts as visible.
     """
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    starts[2:] &= data[:-1] != 0xC2
-    starts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    before, after, starts = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    starts[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    starts[2:] &= before != 0xC2
+    starts[3:] &= ~_is_between(data[:-2], b"\xe1\xe3")
+    starts[1:-1] |= ((after == ord(",")) | (after == ord("."))) & _is_between(before, b"az")
     return starts
 
 
@@ -50,6 +53,7 @@ def segment_starts(data: np.ndarray) -> np.ndarray:
 class Segments:
     """Texts cut at their ``segment_starts``: each is a row of numbers of ``distinct`` segments."""
 
+    texts: pa.Array
     distinct: pa.Array
     of_texts: Ragged
 
@@ -62,7 +66,7 @@ class Segments:
         cuts = np.flatnonzero(starts)
         coded = as_texts(Ragged(data.values, cuts)).dictionary_encode()
         numbers = Ragged(coded.indices.to_numpy(), cuts.searchsorted(data.bounds))
-        return cls(coded.dictionary, numbers)
+        return cls(texts, coded.dictionary, numbers)
 
 
 @dataclass(frozen=True, eq=False)
@@ -127,6 +131,11 @@ class Words:
         return Ragged.of_lengths(slots[np.stack([left >= size for size in sizes], 1)], counts)
 
 
+def _is_between(data: np.ndarray, limits: bytes) -> np.ndarray:
+    low, high = limits
+    return data - np.uint8(low) <= high - low
+
+
 def _hashes(words: Ragged) -> np.ndarray:
     """The sum of a word's scrambled pairs of position and character."""
     pairs = (np.arange(len(words.values)) - words.bounds[:-1].repeat(words.lengths)).view(np.uint64)

@@ -51,9 +51,13 @@ def test_scores_follow_the_formula_with_weights_from_all_shards(spark):
         return weight * doc[word] * 2.2 / (doc[word] + damping)
 
     weights = inverse_frequencies(of_texts(spark, texts), len(texts))
-    scores = ShardIndex(Words.of(pa.array(texts[:60])), weights).scores(59)
-    expected = [sum(gain(word, doc) for word in shard[59]) for doc in shard[:59]]
-    assert scores[:59] == pytest.approx(expected, rel=1e-5)
+    index = ShardIndex(Words.of(pa.array(texts[:60])), weights)
+    expected = [sum(gain(word, doc) for word in shard[59]) for doc in shard]
+    for step in (1, 2, 6, 60):
+        unused = {doc: expected[doc] for doc in range(0, 59, step)}
+        found = dict(index.neighbours(59, ~np.isin(np.arange(60), list(unused))))
+        assert found == pytest.approx(unused, rel=1e-5)
+        assert list(found.values()) == sorted(found.values(), reverse=True)
 
 
 def test_a_seed_takes_its_best_unused_neighbours_and_ties_go_to_the_first():

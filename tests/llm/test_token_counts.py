@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, stored_rows
 
 AWKWARD_PARTS = [
-    *("the", " of", "we'll", "'", "ll", "'s", "1234567", ".", "!!!<|", "<|endoftext|>"),
+    *("the", " of", "we'll", "'", "ll", "'s", "1234567", ".", ",", "!!!<|", "<|endoftext|>"),
     *(" ", "   ", "\n", "\n\n", "\t", "\r\n", " ", "　", " ", "\x85", "\x1c", "\x00"),
     *("é", "é", "ß", "北京市", "😀", "a" * 70, " " * 50, "ha" * 30),
 ]
