@@ -18,6 +18,9 @@ from gablemark.session import share_library
 type Batches = Iterable[pa.RecordBatch]
 type Columns = Sequence[pa.Array | np.ndarray | list]
 
+# What a row weighs beside its text, so that a bound in bytes bounds the number of rows too.
+ROW_BYTES = 256
+
 _SLICE_BYTES = 4 * 1024 * 1024
 
 # Tables of this size are worth sharing among the cores, and are often a single Parquet row group.
@@ -74,12 +77,12 @@ def spread(rows: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def text_slices(batches: Batches, n_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches that hold ``n_bytes`` of ``text``, give or take one row."""
+    """Regroup rows into batches of ``n_bytes`` with their ``text``, give or take a row."""
 
     def numbered() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         seen = 0
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy() + np.int64(1)
+            sizes = pc.binary_length(batch["text"]).to_numpy() + np.int64(ROW_BYTES)
             yield from _cut(batch, [(seen + sizes.cumsum() - sizes) // n_bytes])
             seen += sizes.sum()
 

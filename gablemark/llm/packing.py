@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.llm.batches import Batches, Columns, map_batches, runs, text_slices, whole_texts
+from gablemark.llm.batches import (
+    ROW_BYTES,
+    Batches,
+    Columns,
+    map_batches,
+    runs,
+    text_slices,
+    whole_texts,
+)
 from gablemark.llm.bm25 import ShardIndex, inverse_frequencies
 from gablemark.llm.ragged import Ragged
 from gablemark.llm.sampling import uniform
@@ -66,7 +74,7 @@ def pack_related(
     group = F.pmod(F.xxhash64(F.lit(0) if affinity is None else affinity), _AFFINITY_GROUPS)
     texts = whole_texts(docs.select("doc_id", "text", group.alias("group")), "doc_id", "group")
     sizes = texts.groupBy("group").agg(
-        F.count("*").alias("n_docs"), F.sum(F.octet_length("text") + 1).alias("n_bytes")
+        F.count("*").alias("n_docs"), F.sum(F.octet_length("text") + ROW_BYTES).alias("n_bytes")
     )
     sizes = sizes.toArrow().sort_by("group")
     n_docs = int(sizes["n_docs"].to_numpy().sum())

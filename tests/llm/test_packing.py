@@ -91,6 +91,13 @@ def test_odd_documents_and_hot_groups_in_many_shards(spark):
     assert packed(documents(spark, [])).isEmpty()
 
 
+def test_empty_documents_cannot_crowd_a_shard(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    pieces = pack_related(docs, tokenizer_file(), None, PackingSettings(shard_bytes=2**20))
+    per_shard = pieces.groupBy(F.shiftright("sequence_id", 32)).count()
+    assert per_shard.agg(F.sum("count"), F.max("count") < 4_500).first() == (40_000, True)
+
+
 @pytest.mark.parametrize(("n_words", "n_padding"), [(19, 0), (20, 11)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, n_words, n_padding):
     text = " the" * n_words

@@ -6,7 +6,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gablemark.llm.batches import runs, text_slices
+from gablemark.llm.batches import ROW_BYTES, runs, text_slices
 from gablemark.llm.ragged import Ragged
 from gablemark.llm.words import Segments, Words
 
@@ -56,4 +56,4 @@ def test_ragged_rows_may_be_empty():
 def test_runs_and_slices_reach_across_batches():
     rows = pa.table({"key": [1, 1, 1, 2, 3, 3], "text": ["abcd"] * 6}).to_batches(2)
     assert [sum(map(len, run)) for run in runs(rows, ["key"])] == [3, 1, 2]
-    assert [len(some) for some in text_slices(rows, n_bytes=15)] == [3, 3]
+    assert [len(some) for some in text_slices(rows, 3 * (4 + ROW_BYTES))] == [3, 3]
