@@ -5,30 +5,32 @@ but the last return the columns of ``documents``; any others are dropped. An emp
 through every stage as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.llm.language import identify_languages, train_language_model
-from gablemark.llm.packing import pack_related
+from gablemark.llm.packing import assemble_sequences, pack_related
 from gablemark.llm.pii import mask_personal_data
 from gablemark.llm.queries import standard_mix, with_checksums
 from gablemark.llm.simhash import SimHashSettings, near_duplicate_groups
 from gablemark.llm.tables import DOCUMENT_COLUMNS, read_corpus
 from gablemark.llm.tokenizing import tokenizer_file
-from gablemark.operators.lineage import scratch_table
+from gablemark.operators.lineage import discard, scratch_scope, scratch_table
 from gablemark.operators.ranking import first_per_group
+from gablemark.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the language model rejects, and give the others its language.
+    """Drop the documents that the language model rejects, and fill in the missing languages.
 
-    The model learns from the rows that have a ``lang``, which thereby corrects stray labels and
-    fills in null ones. Null, empty and letterless texts are rejected, and so is every text if no
-    row has a language. Repeated rows and rows without an id are judged like any other.
+    The model learns from the rows that have a ``lang``. Null, empty and letterless texts are
+    rejected, and so is every text if no row has a language. Repeated rows and rows without an id
+    are judged like any other.
     """
-    model = train_language_model(docs)
-    judged = identify_languages(docs, model, keep=("doc_id", "text", "source", "n_chars"))
-    accepted = judged.where(~F.col("rejected")).withColumnRenamed("lang_pred", "lang")
+    judged = identify_languages(docs, train_language_model(docs), keep=DOCUMENT_COLUMNS)
+    accepted = judged.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return accepted.select(*DOCUMENT_COLUMNS)
 
 
@@ -80,15 +82,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a data folder's documents through all stages, storing each result as Parquet."""
+    """Take a data folder's documents through all stages, storing each result as Parquet.
+
+    A stage's scratch tables and its input are freed once it has ended, so that no more than two
+    copies of the corpus are held. The data folder itself is never touched.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            with scratch_scope(lasting=True):
+                stored = scratch_table(result)
+        discard(docs)
+        docs = stored
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the padded sequences")
+    arguments = parser.parse_args()
+    pieces = run(get_session("gablemark corpus"), arguments.data_dir)
+    assemble_sequences(pieces).write.parquet(arguments.out)
+    discard(pieces)
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for each chosen id. The texts are shuffled once, by id, for both steps."""
     order = [F.asc_nulls_last(name) for name in DOCUMENT_COLUMNS]
     single = first_per_group(docs.select(*DOCUMENT_COLUMNS), ["doc_id"], order)
     return single.join(scratch_table(chosen.select("doc_id").distinct()), "doc_id")
+
+
+if __name__ == "__main__":
+    main()
