@@ -34,8 +34,7 @@ def ids_lost(kept: list[dict]) -> Counter:
 def test_language_stage_drops_only_what_it_rejects(spark):
     kept = staged(spark, "language_id")
     assert ids_lost(kept) == Counter([1001, 1002, 1003, 1004])
-    languages = {row["doc_id"]: row["lang"] for row in kept}
-    assert (languages[1008], languages[2001]) == ("bb", "aa")
+    assert [(row["doc_id"], row["lang"]) for row in kept if row not in ROWS] == [(1008, "bb")]
 
 
 def test_dedup_stage_keeps_one_row_of_each_group(spark):
