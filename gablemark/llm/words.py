@@ -15,6 +15,7 @@ from gablemark.llm.ragged import Ragged
 
 _GAP, _DIGIT_OR_MARK, _LETTER = range(3)
 _LAST_MARK = 0x1FFFF
+_WORDS_AT_ONCE = 4096
 
 # Odd multipliers with well mixed bits: 2**64 and 2**32 divided by the golden ratio.
 _MIX_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -116,19 +117,26 @@ class Words:
 
     def subwords(self, sizes: Sequence[int], bits: int) -> Ragged:
         """For each word, the slots of its character n-grams. A blank marks its start and end."""
-        widths = self.spellings.lengths + 2
-        total = int(widths.sum())
-        left = (widths.cumsum().repeat(widths) - np.arange(total)).astype(np.int32)
-        marked = np.full(total + max(sizes), ord(" "), np.uint32)
-        marked[:total][(left > 1) & (left < widths.repeat(widths))] = self.spellings.values
-
-        slots, state = np.empty((total, len(sizes)), np.int32), np.zeros(total, np.uint32)
-        for size in range(1, max(sizes) + 1):
-            state = ((state ^ state >> 15) + marked[size - 1 : size - 1 + total]) * _MIX_32
-            if size in sizes:
-                slots[:, sizes.index(size)] = state >> (32 - bits)
-        counts = sum(np.maximum(widths - size + 1, 0) for size in sizes)
-        return Ragged.of_lengths(slots[np.stack([left >= size for size in sizes], 1)], counts)
+        everyone = np.arange(len(self.spellings))
+        steps = np.array_split(everyone, len(everyone) // _WORDS_AT_ONCE + 1)
+        parts = [_subword_slots(self.spellings.take(some), sizes, bits) for some in steps]
+        counts = sum(np.maximum(self.spellings.lengths + 3 - size, 0) for size in sizes)
+        return Ragged.of_lengths(np.concatenate(parts), counts)
+
+
+def _subword_slots(words: Ragged, sizes: Sequence[int], bits: int) -> np.ndarray:
+    widths = words.lengths + 2
+    total = int(widths.sum())
+    left = (widths.cumsum().repeat(widths) - np.arange(total)).astype(np.int32)
+    marked = np.full(total + max(sizes), ord(" "), np.uint32)
+    marked[:total][(left > 1) & (left < widths.repeat(widths))] = words.values
+
+    slots, state = np.empty((total, len(sizes)), np.int32), np.zeros(total, np.uint32)
+    for size in range(1, max(sizes) + 1):
+        state = ((state ^ state >> 15) + marked[size - 1 : size - 1 + total]) * _MIX_32
+        if size in sizes:
+            slots[:, sizes.index(size)] = state >> (32 - bits)
+    return slots[np.stack([left >= size for size in sizes], axis=1)]
 
 
 def _is_between(data: np.ndarray, limits: bytes) -> np.ndarray:
