@@ -37,6 +37,7 @@ PIECES_SCHEMA = (
 _ID_TYPE = np.dtype("<u4")
 _AFFINITY_GROUPS = 4096
 _SEQUENCES_PER_SHARD = 2**32
+_MOST_SHARDS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -80,18 +81,22 @@ def pack_related(
     n_docs = int(sizes["n_docs"].to_numpy().sum())
     weights = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(docs, n_docs))
 
+    def pack_shard(rows: pa.RecordBatch, first: int) -> Columns:
+        segments = Segments.of(rows["text"])
+        ids = load_encoder(tokenizer).ids_within(segments)
+        index = ShardIndex(Words.within(segments), weights.value)
+        order = fill_order(index, ids.lengths + 1, settings.window)
+        return _pieces(rows["doc_id"], ids, order, first, settings)
+
     def pack(batches: Batches) -> Iterator[Columns]:
+        next_free = 0
         for shard in runs(batches, ["shard"]):
-            n_sequences = 0
             # Only rows that share an id can overfill a shard. It is then packed a part at a time.
             for rows in text_slices(shard, 2 * settings.shard_bytes):
-                segments = Segments.of(rows["text"])
-                ids, words = load_encoder(tokenizer).ids_within(segments), Words.within(segments)
-                n_tokens = ids.lengths + 1
-                order = fill_order(ShardIndex(words, weights.value), n_tokens, settings.window)
-                first = rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD + n_sequences
-                yield _pieces(rows["doc_id"], ids, order, first, settings)
-                n_sequences += math.ceil(n_tokens.sum() / settings.window)
+                first = max(rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD, next_free)
+                *_, sequence_ids, _, _ = pieces = pack_shard(rows, first)
+                next_free = sequence_ids[-1] + 1
+                yield pieces
 
     dealt = _with_shards(texts, sizes, settings).sortWithinPartitions("shard", "doc_id", "text")
     return map_batches(dealt, pack, PIECES_SCHEMA)
@@ -137,10 +142,12 @@ def _with_shards(texts: DataFrame, sizes: pa.Table, settings: PackingSettings) -
     widths = n_bytes * (n_shards / max(n_bytes.sum(), 1))
     stretches = {"group": sizes["group"], "low": widths.cumsum() - widths, "width": widths}
     place = F.col("low") + F.col("width") * uniform(F.col("doc_id"), f"shard:{settings.seed}")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_shards, max(math.ceil(n_shards / _MOST_SHARDS_PER_TASK), 4 * cores))
     return (
         texts.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches))), "group")
         .select(F.least(place.cast("int"), F.lit(n_shards - 1)).alias("shard"), "doc_id", "text")
-        .repartitionById(n_shards, "shard")
+        .repartitionById(n_tasks, "shard")
     )
 
 
