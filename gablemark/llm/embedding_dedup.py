@@ -1,29 +1,34 @@
-"""Groups of nearly parallel embeddings, by random-hyperplane hashing (Charikar, 2002).
+"""Groups of nearly parallel embeddings, by random-hyperplane hashing in several tables.
 
-In each of several tables, a vector's bucket is the side on which it lies of a few random
-hyperplanes. Vectors that share a bucket are compared by their exact cosine, and the links are
-joined into components. Exact copies are compared once, and a crowded bucket is cut into tiles.
+Vectors that share a bucket are compared by their exact cosine, and the links are joined into
+components. A task gets one cell of a family of tables, and searches all of that family's buckets in
+it. Exact copies are compared once, a crowded cell is cut into tiles, and the members of a huge
+clique of near copies are compared only with the vectors outside it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gablemark.llm.batches import Batches, Columns, map_batches, runs
+from gablemark.llm.cliques import NO_CLIQUE, SAMPLED_MEMBERS, Cliques, clique_links
 from gablemark.llm.components import LINKS_SCHEMA, connected_components, local_roots
-from gablemark.llm.vectors import as_matrix, is_usable, one_per_id
+from gablemark.llm.hyperplanes import HashTables
+from gablemark.llm.sampling import uniform
+from gablemark.llm.tables import one_per_id
+from gablemark.llm.vectors import by_column, directions_of, is_usable
 from gablemark.operators.joins import lookup
 from gablemark.operators.lineage import scratch_table
 
-_PLANES_RANGE = (8, 31)
-_BUCKET = ("scope", "table", "bucket")
-_TILE = (*_BUCKET, "low", "high")
+_CELL = ("scope", "family", "cell")
+_TILE = (*_CELL, "low", "high")
 
 
 @dataclass(frozen=True)
@@ -35,20 +40,24 @@ class HashingSettings:
 
     threshold: float = 0.93
     recall: float = 0.995
-    # A bucket with more vectors is cut into parts of this size, and a task compares two at a time.
-    tile_rows: int = 1024
+    # A cell with more vectors is cut into parts of this size, and a task holds two at a time.
+    tile_rows: int = 32_768
+    # Within a bucket, this many vectors are compared with as many others at a time.
+    block_rows: int = 1024
+    # The most vectors that are sampled to find the centres of groups larger than a block.
+    sample_rows: int = 2048
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.tile_rows > 0):
-            raise ValueError("threshold and recall must lie between 0 and 1, tile_rows above 0")
+        if not (0 < self.threshold < 1 and 0 < self.recall < 1):
+            raise ValueError("threshold and recall must lie between 0 and 1")
+        if min(self.tile_rows, self.block_rows) < 1 or self.sample_rows < 0:
+            raise ValueError("tile_rows and block_rows must be above 0, sample_rows not below")
 
-    def layout(self, n_vectors: int) -> tuple[int, int]:
-        """The tables, and the planes in each, that keep buckets small at the wanted recall."""
-        fewest, most = _PLANES_RANGE
-        n_planes = min(max((4 * n_vectors // self.tile_rows).bit_length(), fewest), most)
-        collision = (1 - math.acos(self.threshold) / math.pi) ** n_planes
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-collision)), n_planes
+    def tables(self, n_vectors: int) -> HashTables:
+        """The tables that reach the recall, with cells that fill half a part at most on average."""
+        n_cells = math.ceil(2 * n_vectors / self.tile_rows)
+        return HashTables.cheapest(n_cells, self.threshold, self.recall, self.seed)
 
 
 def embedding_duplicates(
@@ -63,21 +72,27 @@ def embedding_duplicates(
     or non-finite component. Rows that share an id are one vector, rows without an id are left
     out, and an empty table gives no rows.
     """
-    rows = one_per_id(embeddings.select("vec_id", "label", "embedding"))
     content = F.array(*[F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)])
     can_link = F.col("label").isNotNull() & is_usable("embedding")
-    rows = scratch_table(rows.withColumn("content", F.when(can_link, content)))
-    linkable = rows.where(F.col("content").isNotNull())
-    distinct = scratch_table(
-        linkable.groupBy("content", "label", "embedding").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        )
+    rows = one_per_id(embeddings.select("vec_id", "label", "embedding"), "vec_id").select(
+        F.when(can_link, content).alias("content"),
+        F.concat_ws(":", F.size("embedding"), "label").alias("scope"),
+        F.col("vec_id").alias("node"),
+        "embedding",
     )
-    found = scratch_table(_verified(_tiles(_hashed(distinct, settings), settings), settings))
+    members = scratch_table(rows.drop("embedding"))
+    linkable = members.dropna(subset="content")
+    sizes = linkable.groupBy("scope").count().agg(F.max("count"), F.sum("count"))
+    largest, n_vectors = sizes.fillna(0).first()
+
+    tables, vectors = settings.tables(largest), rows.dropna(subset="content")
+    hashed = _hashed(vectors, tables, _sampled_cliques(vectors, n_vectors, settings))
+    verified = _verified(tiles_of(hashed, settings.tile_rows), tables, settings)
+    found = scratch_table(verified.union(clique_links(hashed)))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     outcomes = (
-        distinct.join(degrees, "node", "left")
+        hashed.join(degrees, "node", "left")
         .join(connected_components(found), "node", "left")
         .select(
             "content",
@@ -85,87 +100,142 @@ def embedding_duplicates(
             F.coalesce("root", "node").alias("component_id"),
         )
     )
-    linked = lookup(linkable.select("vec_id", "content"), outcomes, ["content"], "vec_id")
-    alone = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0), "vec_id")
-    answers = linked.select("vec_id", "n_links", "component_id").union(alone)
+    linked = lookup(linkable.select("node", "content"), outcomes, ["content"], "node")
+    alone = members.where(F.col("content").isNull()).select("node", F.lit(0), "node")
+    answers = linked.select(F.col("node").alias("vec_id"), "n_links", "component_id").union(alone)
     return answers.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _hashed(distinct: DataFrame, settings: HashingSettings) -> DataFrame:
-    """The vectors with their ``buckets``, and the ``scope`` within which they are compared."""
-    [largest] = distinct.groupBy("label").count().agg(F.max("count")).first()
-    n_tables, n_planes = settings.layout(largest or 0)
+def tiles_of(hashed: DataFrame, tile_rows: int) -> DataFrame:
+    """Each vector once per tile that its ``part`` of one of its ``cells`` is in, sorted by tile.
 
-    def sign(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for length in np.unique(lengths):
-                some, draws = batch.filter(lengths == length), np.random.default_rng(settings.seed)
-                planes = draws.standard_normal((length, n_tables * n_planes))
-                sides = (_directions(some["embedding"]) @ planes > 0).reshape(-1, n_planes)
-                buckets = (sides @ (1 << np.arange(n_planes))).astype(np.int32)
-                yield *some.columns, pa.FixedSizeListArray.from_arrays(buckets, n_tables)
-
-    scope = F.concat_ws(":", F.size("embedding"), "label").alias("scope")
-    vectors = distinct.select(scope, "node", "copies", "embedding")
-    schema = vectors.withColumn("buckets", F.lit(None).cast("array<int>")).schema
-    return scratch_table(map_batches(vectors, sign, schema))
-
-
-def _tiles(hashed: DataFrame, settings: HashingSettings) -> DataFrame:
-    """Each vector once per tile that its ``part`` of a bucket is in, sorted by tile."""
-    placed = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    n_parts = F.ceil(F.count("*") / settings.tile_rows).cast("int").alias("n_parts")
-    crowded = placed.groupBy(*_BUCKET).agg(n_parts).where(F.col("n_parts") > 1)
-    n_parts = F.coalesce("n_parts", F.lit(1))
+    A tile pairs the parts ``low`` and ``high``. The largest clique of a crowded cell gets parts of
+    its own, which are not paired with each other, so its tiles grow with it and not its square.
+    """
+
+    def parts_for(n_rows: Column) -> Column:
+        return F.ceil(n_rows / tile_rows).cast("int")
+
+    placed = hashed.select("*", F.posexplode("cells").alias("family", "cell"))
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    n_rows, n_members = F.col("n_rows"), F.zeroifnull("largest.count")
+    crowded = (
+        placed.groupBy(*_CELL, "clique")
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.sum("count").alias("n_rows"), largest.alias("largest"))
+        .where(n_rows > tile_rows)
+        .select(
+            *_CELL,
+            F.col("largest.clique").alias("set_apart"),
+            parts_for(n_members).alias("n_apart"),
+            parts_for(n_rows - n_members).alias("n_mixed"),
+        )
+    )
+    is_apart, draw = F.col("clique") == F.col("set_apart"), F.hash("node")
+    n_apart, n_mixed = F.zeroifnull("n_apart"), F.greatest("n_mixed", F.lit(1))
+    part = F.when(is_apart, n_mixed + F.pmod(draw, n_apart)).otherwise(F.pmod(draw, n_mixed))
+    n_partners = n_mixed + F.when(is_apart, 0).otherwise(n_apart)
     return (
-        lookup(placed, crowded, _BUCKET, spread_by="node")
-        .withColumn("part", F.pmod(F.hash("node"), n_parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        lookup(placed, crowded, _CELL, spread_by="node")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .withColumn("earlier", F.slice("buckets", 1, F.col("table")))
-        .select(*_TILE, "part", "node", "copies", "earlier", "embedding")
+        .select(*_TILE, "part", "clique", "node", "copies", "embedding")
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "node")
+        .sortWithinPartitions(*_TILE, "clique", "node")
     )
 
 
-def _verified(tiles: DataFrame, settings: HashingSettings) -> DataFrame:
-    """Per tile and linked vector: its ``n_links`` there, and the smallest node that it reaches.
+def _sampled_cliques(vectors: DataFrame, n_vectors: int, settings: HashingSettings) -> Cliques:
+    """Sample just enough to notice a group that fills a block, and never beyond the bound."""
+    enough = 2 * SAMPLED_MEMBERS / settings.block_rows
+    rate = min(enough, settings.sample_rows / max(n_vectors, 1))
+    draw = uniform(F.col("node"), f"cliques:{settings.seed}")
+    sample = vectors.where(draw < rate).orderBy(draw).limit(settings.sample_rows)
+    return Cliques.in_sample(sample.drop("content"), settings.threshold)
 
-    A pair counts only in the first table in which it shares a bucket.
-    """
+
+def _hashed(vectors: DataFrame, tables: HashTables, cliques: Cliques) -> DataFrame:
+    """The different vectors, each with its first ``node``, ``copies``, ``clique`` and ``cells``."""
+
+    def sign(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for _, some in by_column(batch, "length"):
+                directions = directions_of(some["embedding"])
+                numbers = cliques.numbers(some["scope"].to_numpy(zero_copy_only=False), directions)
+                cells = tables.cells(directions).T.ravel()
+                cells = pa.FixedSizeListArray.from_arrays(cells, tables.n_families)
+                yield *some.columns, numbers, cells
+
+    distinct = (
+        vectors.groupBy("content", "scope", "embedding")
+        .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        .withColumn("length", F.size("embedding"))
+    )
+    added = StructType.fromDDL("clique bigint, cells array<bigint>")
+    return scratch_table(map_batches(distinct, sign, StructType([*distinct.schema, *added])))
+
+
+def _verified(tiles: DataFrame, tables: HashTables, settings: HashingSettings) -> DataFrame:
+    """Per tile and linked vector: its ``n_links`` there, and a ``parent`` that its group shares."""
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for tile in map(pa.concat_batches, map(list, runs(batches, _TILE))):
             if len(tile) > 1:
-                yield from _links_in(tile, settings.threshold)
+                yield _links_in(tile, tables, settings)
 
     return map_batches(tiles, verify, f"{LINKS_SCHEMA}, n_links bigint")
 
 
-def _links_in(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
-    part, low, high = (tile[name].to_numpy() for name in ("part", "low", "high"))
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    directions = _directions(tile["embedding"])
-    linked = directions[left] @ directions[right].T >= threshold
-    if low[0] == high[0]:
-        linked = np.triu(linked, 1)
-    if not linked.any():
-        return
-    for buckets in tile["earlier"].flatten().to_numpy().reshape(len(tile), -1).T:
-        linked &= buckets[left, None] != buckets[right]
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.zeros(len(tile), np.int64)
-    n_links[left] += linked @ copies[right]
-    n_links[right] += copies[left] @ linked
-    first, second = linked.nonzero()
-    roots = nodes[local_roots(len(tile), left[first], right[second])]
-    yield nodes[n_links > 0], roots[n_links > 0], n_links[n_links > 0]
-
-
-def _directions(vectors: pa.Array) -> np.ndarray:
-    matrix = as_matrix(vectors)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _links_in(tile: pa.RecordBatch, tables: HashTables, settings: HashingSettings) -> Columns:
+    """A pair counts only where it first meets: in its clique, or else in the first such table."""
+    nodes, copies, clique = (tile[name].to_numpy() for name in ("node", "copies", "clique"))
+    directions, rows = directions_of(tile["embedding"]), np.arange(len(tile))
+    clique = np.where(clique == NO_CLIQUE, NO_CLIQUE - rows, clique)
+    families = range(tile["family"][0].as_py() + 1)
+    meetings = np.vstack([clique, *(tables.buckets(directions, family) for family in families)])
+
+    n_links, roots = np.zeros(len(tile), np.int64), rows
+    for table in range(len(meetings) - tables.n_tables, len(meetings)):
+        stars = [(rows, roots)]
+        for left, right in _block_pairs(tile, meetings[table], settings.block_rows):
+            if clique[left[0]] == clique[left[-1]] == clique[right[0]] == clique[right[-1]]:
+                continue
+            linked = directions[left] @ directions[right].T >= settings.threshold
+            if left is right:
+                linked &= left[:, None] < right
+            if not linked.any():
+                continue
+            for earlier in meetings[:table]:
+                linked &= earlier[left, None] != earlier[right]
+            n_links[left] += linked @ copies[right]
+            n_links[right] += copies[left] @ linked
+            both, (first, second) = np.concatenate([left, right]), linked.nonzero()
+            stars.append((both, both[local_roots(len(both), first, len(left) + second)]))
+        roots = local_roots(len(tile), *map(np.concatenate, zip(*stars, strict=True)))
+    return nodes[n_links > 0], nodes[roots[n_links > 0]], n_links[n_links > 0]
+
+
+def _block_pairs(
+    tile: pa.RecordBatch, buckets: np.ndarray, block_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of rows that share a bucket, one of the tile's low part and one of its high part."""
+
+    def blocks_of(part: int) -> dict[int, list[np.ndarray]]:
+        rows = np.flatnonzero(tile["part"].to_numpy() == part)
+        rows = rows[buckets[rows].argsort(kind="stable")]
+        names, starts = np.unique(buckets[rows], return_index=True)
+        return {
+            name: [rows[at : min(at + block_rows, end)] for at in range(start, end, block_rows)]
+            for name, (start, end) in zip(names, pairwise([*starts, len(rows)]), strict=True)
+        }
+
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    if low == high:
+        for blocks in blocks_of(low).values():
+            yield from combinations_with_replacement(blocks, 2)
+    else:
+        partners = blocks_of(high)
+        for name, blocks in blocks_of(low).items():
+            yield from product(blocks, partners.get(name, []))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.llm.batches import Batches, Columns, map_batches, runs
-from gablemark.llm.vectors import as_matrix, is_usable, one_per_id
+from gablemark.llm.tables import one_per_id
+from gablemark.llm.vectors import as_matrix, is_usable
 from gablemark.llm.vp_tree import VantageTree
 from gablemark.operators.ranking import top_per_group
 
@@ -53,8 +54,8 @@ def nearest_neighbours(
     n_blocks = math.ceil(queries.count() / settings.block_queries) or 1
 
     def dealt(rows: DataFrame, own: tuple[str, int], each: tuple[str, int]) -> DataFrame:
-        usable = one_per_id(rows.select("vec_id", "embedding").where(is_usable("embedding")))
-        return usable.select(
+        usable = rows.select("vec_id", "embedding").where(is_usable("embedding"))
+        return one_per_id(usable, "vec_id").select(
             "*",
             F.pmod(F.xxhash64("vec_id"), own[1]).alias(own[0]),
             F.explode(F.sequence(F.lit(0), F.lit(each[1] - 1))).alias(each[0]),

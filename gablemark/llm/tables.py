@@ -1,7 +1,9 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and their ids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gablemark.operators.ranking import first_per_group
 from gablemark.sources.tables import read_rows, table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -17,3 +19,14 @@ CORPUS_TABLES = {
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table of a data folder."""
     return read_rows(spark, table_path(data_dir, name), CORPUS_TABLES[name])
+
+
+def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows that have an id; of those that share one, the first by their values.
+
+    The ids alone are checked first, so texts and vectors are shuffled only if some id repeats.
+    """
+    named = rows.where(F.col(id_column).isNotNull())
+    if named.groupBy(id_column).count().where(F.col("count") > 1).isEmpty():
+        return named
+    return first_per_group(named, [id_column], [F.asc_nulls_last(name) for name in rows.columns])

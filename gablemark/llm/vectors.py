@@ -1,13 +1,13 @@
 """What the operators on embeddings share."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gablemark.operators.ranking import first_per_group
-
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector has only finite components, not all zero. Never null."""
@@ -15,13 +15,21 @@ def is_usable(vector: Column | str) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def one_per_id(rows: DataFrame) -> DataFrame:
-    """The rows that have a ``vec_id``; of those that share one, the first by their values."""
-    order = [F.asc_nulls_last(name) for name in rows.columns]
-    return first_per_group(rows.where(F.col("vec_id").isNotNull()), ["vec_id"], order)
+def by_column(rows: pa.RecordBatch, name: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Each value of a column without nulls, and the rows that have it."""
+    for value in rows[name].unique():
+        yield value.as_py(), rows.filter(pc.equal(rows[name], value))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more usable vectors of the same length, as rows of doubles."""
     values = pc.list_flatten(vectors).to_numpy()
     return values.astype(np.float64).reshape(len(vectors), -1)
+
+
+def directions_of(vectors: pa.Array) -> np.ndarray:
+    """Like ``as_matrix``, but scaled to the length 1, however large or small they are."""
+    matrix = as_matrix(vectors)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gablemark.llm import queries
-from gablemark.llm.embedding_dedup import HashingSettings, embedding_duplicates
+from gablemark.llm.cliques import NO_CLIQUE, Cliques
+from gablemark.llm.embedding_dedup import HashingSettings, embedding_duplicates, tiles_of
+from gablemark.llm.hyperplanes import OWN_PLANES
 from gablemark.llm.neighbours import SearchSettings, nearest_neighbours, recall
 from gablemark.llm.vp_tree import VantageTree
 from tests.helpers import assert_same_rows, keyed, records, table
@@ -83,9 +85,52 @@ def test_links_near_the_threshold_are_found_and_none_below_it(spark):
 
 @pytest.mark.parametrize("n_vectors", [0, 10**4, 10**7, 10**10])
 def test_the_recall_is_the_same_at_every_size(n_vectors):
-    n_tables, n_planes = HashingSettings().layout(n_vectors)
-    assert 1 - (1 - (1 - np.arccos(0.93) / np.pi) ** n_planes) ** n_tables >= 0.995
-    assert n_vectors / 2**n_planes <= 256
+    tables, agreement = HashingSettings().tables(n_vectors), 1 - np.arccos(0.93) / np.pi
+    in_cell = 1 - (1 - agreement**OWN_PLANES) ** tables.n_tables
+    assert 1 - (1 - agreement**tables.n_shared_planes * in_cell) ** tables.n_families >= 0.995
+    assert n_vectors / 2 ** (tables.n_shared_planes + OWN_PLANES) <= 256
+
+    axes, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((5000, 64, 2)))
+    left, right = axes[..., 0], axes @ [0.93, np.sqrt(1 - 0.93**2)]
+    met = [tables.buckets(left, no) == tables.buckets(right, no) for no in range(tables.n_families)]
+    assert np.vstack(met).any(axis=0).mean() >= 0.99
+
+
+@pytest.mark.parametrize("tile_rows", [64, 32_768])
+def test_cliques_keep_their_links_with_each_other_and_with_their_fringe(spark, tile_rows):
+    draws = np.random.default_rng(0)
+    angles = np.concatenate([[0.0] * 300, [0.36] * 100, draws.uniform(-1, 1.5, 200)])
+    on_a_circle = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 14)])
+    vectors = (on_a_circle + 0.02 * draws.standard_normal((600, 16))).astype(np.float32).tolist()
+    rows = as_rows(vectors + vectors[:5] * 3)
+    found = duplicates(spark, rows, tile_rows=tile_rows, block_rows=32, recall=1 - 1e-9)
+    assert_same_rows(found, all_links(rows))
+
+
+def test_all_members_of_a_clique_link(spark):
+    vectors = np.array(clusters([400, *[1] * 50], spread=0.19))
+    sample = [{"scope": "a", "node": at, "embedding": vectors[at].tolist()} for at in range(60)]
+    schema = "scope string, node bigint, embedding array<float>"
+    cliques = Cliques.in_sample(table(spark, schema, sample), 0.93)
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    members = directions[cliques.numbers(np.full(450, "a"), directions) == 0]
+    assert 50 < len(members) < 400
+    assert (members @ members.T).min() >= 0.93
+    assert set(cliques.numbers(np.full(450, "b"), directions)) == {NO_CLIQUE}
+
+
+def test_a_huge_clique_is_split_but_not_paired_with_itself(spark):
+    hashed = spark.range(100_050).selectExpr(
+        "'a' AS scope",
+        "id AS node",
+        "1L AS copies",
+        "array(1.0F) AS embedding",
+        f"IF(id < 100000, 0, {NO_CLIQUE}) AS clique",
+        "array(0L) AS cells",
+    )
+    sizes = [row["count"] for row in records(tiles_of(hashed, 100).groupBy("low", "high").count())]
+    assert (len(sizes), sum(sizes)) == (1001, 100_000 + 1001 * 50)
+    assert max(sizes) <= 200
 
 
 def test_odd_embeddings_link_with_nothing(spark):
