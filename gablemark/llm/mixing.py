@@ -8,23 +8,15 @@ factor, so that the product of a cell's factors, as a probability, meets all tar
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.llm.raking import RakingSettings, Target, rake_in_memory, rake_table
 from gablemark.llm.sampling import uniform
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import scratch_table
+from gablemark.operators.lineage import observed, scratch_table
 
-# Shares of the tokens by value, or the power of its present share that each value is to get.
-type Target = Mapping[str | None, float] | float
-
-# The fit holds one number per cell in one process. Finer dimensions have to be grouped first.
-MAX_CELLS = 2_000_000
-
-_MAX_SWEEPS = 500
-_TOLERANCE = 1e-9
-_MAX_FACTOR = 1e12
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -54,79 +46,26 @@ class Mixture:
         return chances.drop("_cell").withColumns({"probability": chance, "selected": selected})
 
 
-def fit_mixture(docs: DataFrame, targets: Mapping[str, Target], token_share: float) -> Mixture:
+def fit_mixture(
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    token_share: float,
+    settings: RakingSettings = RakingSettings(),
+) -> Mixture:
     """Calibrate probabilities that keep ``token_share`` of the documents' ``n_tokens``.
 
     ``targets`` has an entry per column to balance. A power of 1 keeps that column's shares and 0
     makes them equal. Given shares may leave values out, which divide the rest as they do now. No
     document is repeated: a value with too few tokens gives all, and the others make up for it.
+    There may be any number of cells, as when each of a crawl's hosts is a source.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("give at least one target, and a token_share above 0 and up to 1")
-    by_cell = docs.where(F.col("n_tokens") > 0).groupBy(*targets)
-    sums = by_cell.agg(F.sum("n_tokens").alias("n_tokens"))
-    cells = scratch_table(sums).limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"{', '.join(targets)} have over {MAX_CELLS:,} combinations")
-    cells = cells.sort_by([(name, "ascending") for name in targets])
-
-    tokens, codes, shares = cells["n_tokens"].to_numpy().astype(float), [], []
-    for name, target in targets.items():
-        coded = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        codes.append(coded.indices.to_numpy())
-        shares.append(_shares(target, coded.dictionary.to_pylist(), np.bincount(codes[-1], tokens)))
-    chances = rake(tokens, codes, shares, token_share * tokens.sum())
-
-    kept = tokens * chances / max((tokens * chances).sum(), 1)
-    gaps = np.concatenate([np.bincount(code, kept) for code in codes]) - np.concatenate(shares)
-    fitted = docs.sparkSession.createDataFrame(cells.append_column("probability", [chances]))
-    return Mixture(list(targets), fitted, float(np.abs(gaps).max(initial=0)))
-
-
-def rake(
-    tokens: np.ndarray, codes: Sequence[np.ndarray], shares: Sequence[np.ndarray], budget: float
-) -> np.ndarray:
-    """Each cell's probability, so that in every dimension each code gets its share of the budget.
-
-    Each sweep scales the cells of each value in turn by what it should get over what it gets. A
-    product of factors beyond 1 counts as 1, which later sweeps make up for in the value's other
-    cells. If the sweeps don't settle, the last dimension is the one that is met best.
-    """
-    goals = [
-        _within_supply(share, np.bincount(code, tokens), budget)
-        for code, share in zip(codes, shares, strict=True)
-    ]
-    factors = np.full(len(tokens), budget / max(tokens.sum(), 1))
-    for _ in range(_MAX_SWEEPS):
-        worst = 0
-        for code, goal in zip(codes, goals, strict=True):
-            reached = np.bincount(code, tokens * factors.clip(max=1))
-            correction = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
-            factors = (factors * correction[code]).clip(max=_MAX_FACTOR)
-            worst = np.abs(correction - 1).max(initial=worst)
-        if worst < _TOLERANCE:
-            break
-    return factors.clip(max=1)
-
-
-def _shares(target: Target, values: list, supply: np.ndarray) -> np.ndarray:
-    if isinstance(target, Mapping):
-        if min(target.values(), default=0) < 0 or sum(target.values()) > 1 + _TOLERANCE:
+    for shares in (target.values() for target in targets.values() if isinstance(target, Mapping)):
+        if min(shares, default=0) < 0 or sum(shares) > 1 + _ROUNDING:
             raise ValueError("target shares must not be negative or add up to more than 1")
-        others = supply * [value not in target for value in values]
-        rest = max(1 - sum(target.values()), 0) * others / max(others.sum(), 1)
-        weights = np.array([target.get(value, 0) for value in values]) + rest
-    else:
-        weights = supply**target
-    return weights / (weights.sum() or 1)
-
-
-def _within_supply(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Each value's tokens: in proportion to its share, except where its supply runs out."""
-    is_short = np.zeros(len(shares), bool)
-    while True:
-        per_share = (budget - supply[is_short].sum()) / (shares[~is_short].sum() or 1)
-        goals = np.where(is_short, supply, shares * per_share)
-        if not (goals > supply).any():
-            return goals
-        is_short |= goals > supply
+    by_cell = docs.where(F.col("n_tokens") > 0).groupBy(*targets)
+    sums, size = observed(by_cell.agg(F.sum("n_tokens").alias("n_tokens")), n_cells=F.count("*"))
+    cells = scratch_table(sums)
+    fit = rake_in_memory if size.get["n_cells"] <= settings.cells_in_memory else rake_table
+    return Mixture(list(targets), *fit(cells, targets, token_share, settings))

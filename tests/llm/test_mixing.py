@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from gablemark.llm import queries
-from gablemark.llm.mixing import fit_mixture, rake
+from gablemark.llm.mixing import fit_mixture
 from gablemark.llm.profiles import profile_documents
+from gablemark.llm.raking import RakingSettings, rake
 from gablemark.llm.tokenizing import tokenizer_file
 from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import ODD_DOCUMENTS, documents, of_texts
@@ -66,6 +67,24 @@ def test_a_source_that_runs_short_gives_all_and_the_miss_is_told(profiles):
     assert mixture.miss == pytest.approx(0.9 - shares(mixed, "source")["books"])
 
 
+@pytest.mark.parametrize(
+    ("targets", "max_sweeps", "broadcast_limit"),
+    [
+        ({"source": {"web": 0.5, None: 0.2}, "lang": {}, "topic": 0.3}, 2, "10m"),
+        ({"source": {"books": 0.9, None: 0}}, 500, "-1"),
+    ],
+)
+def test_joins_fit_what_arrays_fit(profiles, set_conf, targets, max_sweeps, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    by_joins, by_arrays = (
+        fit_mixture(profiles, targets, 0.5, RakingSettings(max_sweeps, cells_in_memory=n_cells))
+        for n_cells in (0, 100)
+    )
+    assert by_joins.cells.inputFiles() and not by_arrays.cells.inputFiles()
+    assert by_joins.miss == pytest.approx(by_arrays.miss)
+    assert_same_rows(by_joins.cells, by_arrays.cells)
+
+
 @pytest.mark.parametrize("target", [{"web": 0.7, "books": 0.7}, {"web": -0.1}])
 def test_impossible_shares_are_refused(profiles, target):
     with pytest.raises(ValueError, match="target shares"):
