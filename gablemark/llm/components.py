@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gablemark.llm.batches import Batches, Columns, map_batches
 from gablemark.operators.joins import lookup
-from gablemark.operators.lineage import observed, scratch_table
+from gablemark.operators.lineage import discard, observed, scratch_table
 
 LINKS_SCHEMA = "node bigint, parent bigint"
 
@@ -25,18 +25,24 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
 
     The root is the smallest node of a component, and has no row of its own. Links may repeat and
     point either way; loops and links with a null end say nothing. Every round is stored in the
-    shared folder. Hubs are aggregated before the shuffle and salted in the joins.
+    shared folder until the next one is. Hubs are aggregated before the shuffle and salted in joins.
     """
+    spent = []
     while True:
         links = links.select("node", "parent").where(F.col("node") != F.col("parent"))
         links, size = observed(links, n_links=F.count("*"))
-        links = scratch_table(links).coalesce(math.ceil(size.get["n_links"] / links_per_task) or 1)
-        stars = scratch_table(_contracted(links, 2 * links_per_task))
+        links = scratch_table(links)
+        n_tasks = math.ceil(size.get["n_links"] / links_per_task) or 1
+        stars = scratch_table(_contracted(links.coalesce(n_tasks), 2 * links_per_task))
+        for table in (*spent, links):
+            discard(table)
         hooks, state = observed(_hooks(stars), n_unsettled=F.count_if("is_unsettled"))
         hooks = scratch_table(hooks.select("node", "root"))
         if not state.get["n_unsettled"]:
+            discard(stars)
             return hooks
-        links = _rehooked(stars, hooks)
+        hooked = scratch_table(lookup(stars, hooks, ["node"], spread_by="parent"))
+        links, spent = _rehooked(hooked, hooks), [stars, hooks, hooked]
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -88,8 +94,7 @@ def _hooks(stars: DataFrame) -> DataFrame:
     )
 
 
-def _rehooked(stars: DataFrame, hooks: DataFrame) -> DataFrame:
-    own = scratch_table(lookup(stars, hooks, ["node"], spread_by="parent"))
-    both = lookup(own, hooks.toDF("parent", "beyond"), ["parent"], spread_by="node")
+def _rehooked(hooked: DataFrame, hooks: DataFrame) -> DataFrame:
+    both = lookup(hooked, hooks.toDF("parent", "beyond"), ["parent"], spread_by="node")
     node = F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("root"))
     return both.select(node, F.coalesce("beyond", "parent")).toDF("node", "parent").distinct()

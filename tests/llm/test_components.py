@@ -1,10 +1,13 @@
 """Distributed connected components against a plain loop."""
 
+import os
 import random
+from urllib.parse import urlparse
 
 import pytest
 
 from gablemark.llm.components import LINKS_SCHEMA, connected_components
+from gablemark.session import shared_folder
 from tests.helpers import keyed, table
 from tests.llm.corpus import smallest_reachable
 
@@ -29,3 +32,11 @@ def test_a_chain_and_hubs_that_no_task_sees_whole(spark, set_conf, broadcast_lim
 def test_loops_nulls_and_repeats_say_nothing_new(spark):
     assert roots_of(spark, [(1, 1), (2, None), (4, 3), (3, 4), (4, 3)]) == {4: 3}
     assert roots_of(spark, []) == {}
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    folder = urlparse(shared_folder(spark)).path
+    before = set(os.listdir(folder))
+    chain = [(node, node + 1) for node in range(5)]
+    assert roots_of(spark, chain, links_per_task=1) == dict.fromkeys(range(1, 6), 0)
+    assert len(set(os.listdir(folder)) - before) == 1
