@@ -81,14 +81,14 @@ def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
         if len(level.feature) == 1:
             place = bins[level.feature[0]]
         else:
-            place = level.offset.take(node) + bins.take((level.feature * n_rows).take(node) + row)
-        node = level.child.astype(np.intp).take(place)
+            place = _at(level.offset, node) + _at(bins, _at(level.feature * n_rows, node) + row)
+        node = _at(level.child.astype(np.intp), place)
     return node
 
 
 def predict(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     """The sum of the trees' outputs for each row."""
-    return sum((tree.value.take(route(tree, bins)) for tree in trees), np.zeros(bins.shape[1]))
+    return sum((_at(tree.value, route(tree, bins)) for tree in trees), np.zeros(bins.shape[1]))
 
 
 def histogram(
@@ -103,7 +103,7 @@ def histogram(
     lines = np.full(len(tree.rows), len(leaves))
     lines[leaves] = np.arange(len(leaves))
     cells = np.zeros((len(leaves) + 1) * width, complex)
-    first_cell = (lines * width).take(route(tree, bins))
+    first_cell = _at(lines * width, route(tree, bins))
     for feature, offset in zip(features, offsets, strict=True):
         np.add.at(cells[offset:], first_cell + bins[feature.line], tally)
     cells = cells.reshape(-1, width)[:-1]
@@ -135,5 +135,10 @@ def leaf_sums(trees: Sequence[Tree], loss: Loss, bins: np.ndarray, miss: np.ndar
     return sums
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. Not checking them about halves the time."""
+    return values.take(places, mode="wrap")
+
+
 def _in_units(values: np.ndarray) -> np.ndarray:
     return np.round(values / UNIT) * UNIT
