@@ -8,7 +8,7 @@ factor, so that the product of a cell's factors, as a probability, meets all tar
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.llm.raking import RakingSettings, Target, rake_in_memory, rake_table
@@ -38,12 +38,23 @@ class Mixture:
         of a cell that the fit never saw, has the probability 0. The draw depends on the id alone,
         so repeated rows share their fate, as do rows without an id. No rows give no rows.
         """
-        cell = F.struct(*self.dimensions).alias("_cell")
-        rows = docs.select("doc_id", *self.dimensions, "n_tokens", cell)
-        chances = lookup(rows, self.cells.select(cell, "probability"), ["_cell"], "doc_id")
+        chances = self._with_probability(docs, *self.dimensions, "n_tokens")
         chance = F.zeroifnull(F.when(F.col("n_tokens") > 0, F.col("probability")))
-        selected = uniform(F.col("doc_id"), f"mixture:{seed}") < chance
-        return chances.drop("_cell").withColumns({"probability": chance, "selected": selected})
+        return chances.withColumns({"probability": chance, "selected": _draw(seed) < chance})
+
+    def drawn(self, docs: DataFrame, seed: int = 42) -> DataFrame:
+        """Of documents that have tokens, those that ``sample`` selects, with all their columns.
+
+        A row needs only its ``doc_id`` and its cell, so it is decided where it is read: the texts
+        are not shuffled unless the cells are too many to broadcast.
+        """
+        chances = self._with_probability(docs, F.struct("*").alias("row"))
+        return chances.where(_draw(seed) < F.col("probability")).select("row.*")
+
+    def _with_probability(self, docs: DataFrame, *keep: Column | str) -> DataFrame:
+        cell = F.struct(*self.dimensions).alias("_cell")
+        rows, cells = docs.select("doc_id", *keep, cell), self.cells.select(cell, "probability")
+        return lookup(rows, cells, ["_cell"], spread_by="doc_id").drop("_cell")
 
 
 def fit_mixture(
@@ -69,3 +80,7 @@ def fit_mixture(
     cells = scratch_table(sums)
     fit = rake_in_memory if size.get["n_cells"] <= settings.cells_in_memory else rake_table
     return Mixture(list(targets), *fit(cells, targets, token_share, settings))
+
+
+def _draw(seed: int) -> Column:
+    return uniform(F.col("doc_id"), f"mixture:{seed}")

@@ -31,12 +31,21 @@ def profile_documents(
     The topic is the one whose words come most often in the whole text, the first on a tie, and
     ``general`` if none comes. A null or empty text has no tokens.
     """
-    patterns = [rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b" for words in topics.values()]
-    names = np.array([GENERAL_TOPIC, *topics])
 
     def profile(texts: pa.Array) -> Columns:
-        mentions = [pc.count_substring_regex(texts, pattern) for pattern in patterns]
-        topic = names[np.argmax([np.zeros(len(texts)), *mentions], axis=0)]
-        return topic, load_encoder(tokenizer).counts(texts)
+        return _topics_of(texts, topics), load_encoder(tokenizer).counts(texts)
 
     return map_texts(docs, profile, "topic string, n_tokens bigint", ("doc_id", "source", "lang"))
+
+
+def with_topics(
+    docs: DataFrame, keep: Sequence[str], topics: Mapping[str, Sequence[str]] = TOPIC_WORDS
+) -> DataFrame:
+    """The ``keep`` columns of every row, and the ``topic`` that ``profile_documents`` gives it."""
+    return map_texts(docs, lambda texts: [_topics_of(texts, topics)], "topic string", keep)
+
+
+def _topics_of(texts: pa.Array, topics: Mapping[str, Sequence[str]]) -> np.ndarray:
+    patterns = [rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b" for words in topics.values()]
+    mentions = [pc.count_substring_regex(texts, pattern) for pattern in patterns]
+    return np.array([GENERAL_TOPIC, *topics])[np.argmax([np.zeros(len(texts)), *mentions], axis=0)]

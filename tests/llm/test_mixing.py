@@ -8,11 +8,11 @@ import pytest
 
 from gablemark.llm import queries
 from gablemark.llm.mixing import fit_mixture
-from gablemark.llm.profiles import profile_documents
+from gablemark.llm.profiles import profile_documents, with_topics
 from gablemark.llm.raking import RakingSettings, rake
 from gablemark.llm.tokenizing import tokenizer_file
 from tests.helpers import assert_same_rows, records, table
-from tests.llm.corpus import ODD_DOCUMENTS, documents, of_texts
+from tests.llm.corpus import CLASHING_NAMES, ODD_DOCUMENTS, documents, of_texts
 
 PROFILES = "doc_id bigint, source string, lang string, topic string, n_tokens bigint"
 
@@ -106,6 +106,20 @@ def test_odd_documents(spark):
     assert queries.standard_mix(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_drawn_rows_are_the_selected_ones_with_all_their_columns(spark):
+    docs = documents(spark, ODD_DOCUMENTS).where("text != ''")
+    profiles = profile_documents(docs, tokenizer_file())
+    mixture = fit_mixture(profiles, queries.MIX_TARGETS, token_share=0.5)
+    candidates = with_topics(docs, keep=docs.columns)
+    drawn = mixture.drawn(candidates)
+    assert drawn.columns == candidates.columns
+    selected = records(mixture.sample(profiles).where("selected").select("doc_id"))
+    assert selected
+    wanted = [row | dict.fromkeys(CLASHING_NAMES, "clash") for row in selected]
+    assert_same_rows(drawn.select("doc_id", *CLASHING_NAMES), wanted)
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     mixed = queries.mixed_documents(spark, sample_dir).toArrow().to_pandas()
     assert mixed.doc_id.is_unique
