@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.llm.language import identify_languages, train_language_model
+from gablemark.llm.mixing import fit_mixture
 from gablemark.llm.packing import assemble_sequences, pack_related
 from gablemark.llm.pii import mask_personal_data
-from gablemark.llm.queries import standard_mix, with_checksums
+from gablemark.llm.profiles import profile_documents, with_topics
+from gablemark.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, with_checksums
 from gablemark.llm.simhash import SimHashSettings, near_duplicate_groups
-from gablemark.llm.tables import DOCUMENT_COLUMNS, read_corpus
+from gablemark.llm.tables import DOCUMENT_COLUMNS, one_per_id, read_corpus
 from gablemark.llm.tokenizing import tokenizer_file
 from gablemark.operators.lineage import discard, scratch_scope, scratch_table
 from gablemark.operators.ranking import first_per_group
@@ -41,7 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     of those that have no id, since no later result could name them.
     """
     groups = near_duplicate_groups(docs, SimHashSettings(shingle_words=3, max_distance=2))
-    return _only(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    # One shuffle of the texts, by id, serves both to pick a row per id and to join.
+    order = [F.asc_nulls_last(name) for name in DOCUMENT_COLUMNS]
+    single = first_per_group(docs.select(*DOCUMENT_COLUMNS), ["doc_id"], order)
+    return single.join(scratch_table(firsts), "doc_id")
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +65,12 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Keep the documents that the standard mix draws: half of the tokens, with evener shares.
 
     Null sources and languages are values of their own. Null and empty texts have no tokens and are
-    never drawn. One row stays of those that share a drawn id, and none of those without an id.
+    never drawn. Of rows that share an id only the first can stay, and none of those without one.
+    Unless an id repeats, no text is shuffled: each row is decided where it is read.
     """
-    return _only(docs, standard_mix(docs).where("selected"))
+    mixture = fit_mixture(profile_documents(docs, tokenizer_file()), MIX_TARGETS, MIX_TOKEN_SHARE)
+    candidates = one_per_id(docs.select(*DOCUMENT_COLUMNS), "doc_id").where(F.col("text") != "")
+    return mixture.drawn(with_topics(candidates, keep=DOCUMENT_COLUMNS)).drop("topic")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -109,12 +118,5 @@ def main() -> None:
     discard(pieces)
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row for each chosen id. The texts are shuffled once, by id, for both steps."""
-    order = [F.asc_nulls_last(name) for name in DOCUMENT_COLUMNS]
-    single = first_per_group(docs.select(*DOCUMENT_COLUMNS), ["doc_id"], order)
-    return single.join(scratch_table(chosen.select("doc_id").distinct()), "doc_id")
-
-
 if __name__ == "__main__":
     main()
