@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from gablemark.llm.queries import standard_mix
 from gablemark.llm.tables import CORPUS_TABLES, read_corpus
 from gablemark.operators.lineage import scratch_table
 from tests.helpers import assert_same_rows, records, table
@@ -52,6 +53,14 @@ def test_mixing_stage_keeps_rows_as_they_are(spark):
     assert 0 < len({row["doc_id"] for row in kept} - {None}) == len(kept) < len(ROWS)
 
 
+def test_mixing_stage_keeps_just_the_rows_drawn_and_shuffles_no_text(spark):
+    docs = scratch_table(documents(spark, LABELLED))
+    kept = STAGES["mixing"](spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+    assert_same_rows(kept.select("doc_id"), standard_mix(docs).where("selected").select("doc_id"))
+
+
 def test_packing_stage_packs_every_row(spark):
     pieces = records(STAGES["packing"](spark, documents(spark, ROWS), ""))
     assert max(sequence_lengths(pieces, ROWS)) == 1024
