@@ -76,13 +76,18 @@ def spread(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows
 
 
+def row_bytes(texts: pa.Array) -> np.ndarray:
+    """What the row of each text weighs."""
+    return pc.binary_length(texts).to_numpy() + np.int64(ROW_BYTES)
+
+
 def text_slices(batches: Batches, n_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches of ``n_bytes`` with their ``text``, give or take a row."""
 
     def numbered() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         seen = 0
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy() + np.int64(ROW_BYTES)
+            sizes = row_bytes(batch["text"])
             yield from _cut(batch, [(seen + sizes.cumsum() - sizes) // n_bytes])
             seen += sizes.sum()
 

@@ -1,12 +1,13 @@
-"""BM25 retrieval: term weights from the whole corpus, and an inverted index for each shard."""
+"""BM25 retrieval: statistics of the whole corpus, and an inverted index for each shard."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.llm.batches import Batches, Columns, map_batches, spread, text_slices, whole_texts
+from gablemark.llm.batches import Batches, Columns, map_batches, row_bytes, text_slices
 from gablemark.llm.ragged import Ragged
 from gablemark.llm.words import Words
 
@@ -26,42 +27,62 @@ _POSTING = np.dtype([("doc", np.int32), ("gain", np.float32)])
 _PURGE_SHARE = 0.25
 
 
-def inverse_frequencies(docs: DataFrame, n_docs: int) -> np.ndarray:
-    """The weight of each term slot, by how few of all ``n_docs`` documents have such a term."""
+class Statistics(NamedTuple):
+    """Of a whole corpus: the weight of each term slot, and the mean number of words of a text."""
+
+    weights: np.ndarray
+    mean_words: float
+
+
+def take_census(texts: DataFrame, n_groups: int) -> tuple[Statistics, np.ndarray]:
+    """In one pass over every ``text``: their statistics, and the bytes of each numbered ``group``.
+
+    Each task fills the same fixed set of counters, so what is gathered doesn't grow with the rows.
+    """
+
+    def new_counters() -> list[np.ndarray]:
+        counters = np.zeros(2**TERM_BITS + n_groups + 2, np.int64)
+        return [counters, *np.split(counters, [2**TERM_BITS, -2])]
 
     def count(batches: Batches) -> Iterator[Columns]:
-        counts = np.zeros(2**TERM_BITS, np.int64)
+        counters, having, group_bytes, docs_and_words = new_counters()
         for some in text_slices(batches):
             words = Words.of(some["text"])
             terms, _ = words.of_texts.tally()
-            np.add.at(counts, words.slots(TERM_BITS), np.bincount(terms.values))
-        slots = np.flatnonzero(counts)
-        yield slots, counts[slots]
-
-    by_task = map_batches(spread(whole_texts(docs), like=docs), count, "slot int, n bigint")
-    totals = by_task.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    having = np.zeros(2**TERM_BITS)
-    having[totals["slot"].to_numpy()] = totals["n"].to_numpy().clip(max=n_docs)
-    return np.log1p((n_docs - having + 0.5) / (having + 0.5)).astype(np.float32)
+            np.add.at(having, words.slots(TERM_BITS), np.bincount(terms.values))
+            np.add.at(group_bytes, some["group"].to_numpy(), row_bytes(some["text"]))
+            docs_and_words += len(some), len(words.of_texts.values)
+        used = np.flatnonzero(counters)
+        yield used, counters[used]
+
+    by_task = map_batches(texts, count, "counter int, n bigint")
+    totals = by_task.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counters, having, group_bytes, docs_and_words = new_counters()
+    counters[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+    n_docs, n_words = docs_and_words
+    # Terms that share a slot may have been counted in the same documents.
+    having = having.clip(max=n_docs)
+    weights = np.log1p((n_docs - having + 0.5) / (having + 0.5))
+    return Statistics(weights.astype(np.float32), n_words / max(n_docs, 1)), group_bytes
 
 
 class ShardIndex:
     """For each term of a shard, the documents that have it and what it adds to their scores."""
 
-    def __init__(self, words: Words, weights: np.ndarray) -> None:
+    def __init__(self, words: Words, corpus: Statistics) -> None:
         n_docs, lengths = len(words.of_texts), words.of_texts.lengths
         # Postings name a document by its place in this list.
         self._listed = np.arange(n_docs)
         terms, counts = words.of_texts.tally()
         having = np.bincount(terms.values, minlength=len(words.hashes))
-        damping = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
+        damping = K1 * (1 - B + B * lengths / max(corpus.mean_words, 1))
 
         def postings(wanted: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
             """Each document's wanted terms, numbered anew, with their documents and gains."""
             chosen = np.flatnonzero(wanted.take(terms.values))
             found = Ragged(terms.values.take(chosen), chosen.searchsorted(terms.bounds))
             docs, times = found.owners(), counts.take(chosen)
-            gains = weights[words.slots(TERM_BITS)].take(found.values)
+            gains = corpus.weights[words.slots(TERM_BITS)].take(found.values)
             gains *= times * (K1 + 1) / (times + damping.take(docs))
             return Ragged((wanted.cumsum() - 1).take(found.values), found.bounds), docs, gains
 

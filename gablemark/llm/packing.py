@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.llm.batches import (
-    ROW_BYTES,
     Batches,
     Columns,
     map_batches,
     runs,
+    spread,
     text_slices,
     whole_texts,
 )
-from gablemark.llm.bm25 import ShardIndex, inverse_frequencies
+from gablemark.llm.bm25 import ShardIndex, take_census
 from gablemark.llm.ragged import Ragged
 from gablemark.llm.sampling import uniform
 from gablemark.llm.tokenizing import load_encoder
@@ -74,17 +74,13 @@ def pack_related(
     """
     group = F.pmod(F.xxhash64(F.lit(0) if affinity is None else affinity), _AFFINITY_GROUPS)
     texts = whole_texts(docs.select("doc_id", "text", group.alias("group")), "doc_id", "group")
-    sizes = texts.groupBy("group").agg(
-        F.count("*").alias("n_docs"), F.sum(F.octet_length("text") + ROW_BYTES).alias("n_bytes")
-    )
-    sizes = sizes.toArrow().sort_by("group")
-    n_docs = int(sizes["n_docs"].to_numpy().sum())
-    weights = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(docs, n_docs))
+    statistics, group_bytes = take_census(spread(texts.drop("doc_id"), docs), _AFFINITY_GROUPS)
+    corpus = docs.sparkSession.sparkContext.broadcast(statistics)
 
     def pack_shard(rows: pa.RecordBatch, first: int) -> Columns:
         segments = Segments.of(rows["text"])
         ids = load_encoder(tokenizer).ids_within(segments)
-        index = ShardIndex(Words.within(segments), weights.value)
+        index = ShardIndex(Words.within(segments), corpus.value)
         order = fill_order(index, ids.lengths + 1, settings.window)
         return _pieces(rows["doc_id"], ids, order, first, settings)
 
@@ -98,8 +94,8 @@ def pack_related(
                 next_free = sequence_ids[-1] + 1
                 yield pieces
 
-    dealt = _with_shards(texts, sizes, settings).sortWithinPartitions("shard", "doc_id", "text")
-    return map_batches(dealt, pack, PIECES_SCHEMA)
+    dealt = _with_shards(texts, group_bytes, settings)
+    return map_batches(dealt.sortWithinPartitions("shard", "doc_id", "text"), pack, PIECES_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -135,12 +131,11 @@ def fill_order(index: ShardIndex, n_tokens: np.ndarray, window: int) -> np.ndarr
     return np.array(order)
 
 
-def _with_shards(texts: DataFrame, sizes: pa.Table, settings: PackingSettings) -> DataFrame:
+def _with_shards(texts: DataFrame, n_bytes: np.ndarray, settings: PackingSettings) -> DataFrame:
     """Lay the groups end to end, scatter each one's rows over its stretch, and cut that evenly."""
-    n_bytes = sizes["n_bytes"].to_numpy()
     n_shards = max(math.ceil(n_bytes.sum() / settings.shard_bytes), 1)
     widths = n_bytes * (n_shards / max(n_bytes.sum(), 1))
-    stretches = {"group": sizes["group"], "low": widths.cumsum() - widths, "width": widths}
+    stretches = {"group": np.arange(len(widths)), "low": widths.cumsum() - widths, "width": widths}
     place = F.col("low") + F.col("width") * uniform(F.col("doc_id"), f"shard:{settings.seed}")
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_shards, max(math.ceil(n_shards / _MOST_SHARDS_PER_TASK), 4 * cores))

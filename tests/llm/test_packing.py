@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gablemark.llm import queries
-from gablemark.llm.bm25 import TERM_BITS, ShardIndex, inverse_frequencies
+from gablemark.llm.batches import ROW_BYTES
+from gablemark.llm.bm25 import TERM_BITS, ShardIndex, Statistics, take_census
 from gablemark.llm.packing import PackingSettings, assemble_sequences, fill_order, pack_related
 from gablemark.llm.tokenizing import tokenizer_file
 from gablemark.llm.words import Words
@@ -39,19 +40,23 @@ def sequence_lengths(pieces: list[dict], docs: list[dict]) -> list[int]:
     return list(filled.values())
 
 
-def test_scores_follow_the_formula_with_weights_from_all_shards(spark):
+def test_scores_follow_the_formula_with_statistics_from_all_shards(spark):
     texts = [prose(seed, 5 + seed % 40) for seed in range(120)]
     having = Counter(word for text in texts for word in set(text.split()))
     shard = [Counter(text.split()) for text in texts[:60]]
-    mean_length = np.mean([doc.total() for doc in shard])
+    mean_length = np.mean([len(text.split()) for text in texts])
 
     def gain(word: str, doc: Counter) -> float:
         weight = math.log(1 + (len(texts) - having[word] + 0.5) / (having[word] + 0.5))
         damping = 1.2 * (0.25 + 0.75 * doc.total() / mean_length)
         return weight * doc[word] * 2.2 / (doc[word] + damping)
 
-    weights = inverse_frequencies(of_texts(spark, texts), len(texts))
-    index = ShardIndex(Words.of(pa.array(texts[:60])), weights)
+    grouped = of_texts(spark, texts).select("text", (F.col("doc_id") % 2).alias("group"))
+    corpus, group_bytes = take_census(grouped, n_groups=3)
+    sizes = [len(text.encode()) + ROW_BYTES for text in texts]
+    assert group_bytes.tolist() == [sum(sizes[::2]), sum(sizes[1::2]), 0]
+
+    index = ShardIndex(Words.of(pa.array(texts[:60])), corpus)
     expected = [sum(gain(word, doc) for word in shard[59]) for doc in shard]
     for step in (1, 2, 6, 60):
         unused = {doc: expected[doc] for doc in range(0, 59, step)}
@@ -62,7 +67,7 @@ def test_scores_follow_the_formula_with_weights_from_all_shards(spark):
 
 def test_a_seed_takes_its_best_unused_neighbours_and_ties_go_to_the_first():
     texts = ["red apple pie", "blue sea", "apple", "red apple pie", "blue sea", "", "sea"]
-    index = ShardIndex(Words.of(pa.array(texts)), np.ones(2**TERM_BITS, np.float32))
+    index = ShardIndex(Words.of(pa.array(texts)), Statistics(np.ones(2**TERM_BITS, np.float32), 2))
     assert fill_order(index, np.full(7, 2), window=6).tolist() == [0, 3, 2, 1, 4, 6, 5]
 
 
