@@ -21,7 +21,7 @@ K1, B = 1.2, 0.75
 # faster than scattering so many entries.
 _COMMON_ONE_IN = 8
 
-_POSTING = np.dtype([("doc", np.int32), ("gain", np.float32)])
+POSTING = np.dtype([("doc", np.int32), ("gain", np.float32)])
 
 # Used documents are purged from the postings once they make up this share of those left in them.
 _PURGE_SHARE = 0.25
@@ -94,7 +94,7 @@ class ShardIndex:
         is_rare = (having > 1) & ~is_common
         self._rare_terms, docs, gains = postings(is_rare)
         by_term = np.sort(self._rare_terms.values << 32 | np.arange(len(docs))) & 0xFFFFFFFF
-        entries = np.empty(len(docs), _POSTING)
+        entries = np.empty(len(docs), POSTING)
         entries["doc"], entries["gain"] = docs, gains
         self._rare_postings = Ragged.of_lengths(entries.take(by_term), having[is_rare])
 

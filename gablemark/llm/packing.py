@@ -1,8 +1,9 @@
 """Packing documents into training sequences so that related ones share a window.
 
-The corpus is dealt into shards of a bounded size, each with a BM25 index. A window starts with a
-seed document, whose terms are the query; the best unused matches fill the window. The last of them
-is cut at the window's end, and its rest is the seed of the next one.
+Every document is linked to its best BM25 match, wherever that lies, and the corpus is dealt along
+those links into shards of a bounded size, each with a BM25 index. A window starts with a seed
+document, whose terms are the query; the shard's best unused matches fill the window. The last of
+them is cut at the window's end, and its rest is the seed of the next one.
 """
 
 import math
@@ -11,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.llm.batches import (
+    ROW_BYTES,
     Batches,
     Columns,
     map_batches,
@@ -24,10 +27,14 @@ from gablemark.llm.batches import (
     whole_texts,
 )
 from gablemark.llm.bm25 import ShardIndex, take_census
+from gablemark.llm.matches import best_matches
 from gablemark.llm.ragged import Ragged
+from gablemark.llm.routes import line_up
 from gablemark.llm.sampling import uniform
 from gablemark.llm.tokenizing import load_encoder
 from gablemark.llm.words import Segments, Words
+from gablemark.operators.lineage import discard, scratch_table
+from gablemark.operators.ordering import running_totals
 
 PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -67,6 +74,7 @@ def pack_related(
     ``length`` of them from ``start`` on, as little-endian 32-bit ``token_ids``. Every sequence is
     full but the last of each shard. Documents with the same ``affinity``, such as a language or a
     topic, are dealt to the same shards; a value gets as many as its share of the text needs.
+    Each document's best match is sought in all of them, at a cost that grows with their square.
 
     A null text counts as empty and packs as the end id alone. A long text runs on through as many
     sequences as it needs. Equal scores go to the smaller id. Every row is packed, also if its id
@@ -87,14 +95,14 @@ def pack_related(
     def pack(batches: Batches) -> Iterator[Columns]:
         next_free = 0
         for shard in runs(batches, ["shard"]):
-            # Only rows that share an id can overfill a shard. It is then packed a part at a time.
+            # Repeated rows or a long text can overfill a shard. It is then packed in parts.
             for rows in text_slices(shard, 2 * settings.shard_bytes):
                 first = max(rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD, next_free)
                 *_, sequence_ids, _, _ = pieces = pack_shard(rows, first)
                 next_free = sequence_ids[-1] + 1
                 yield pieces
 
-    dealt = _with_shards(texts, group_bytes, settings)
+    dealt = _with_shards(texts, corpus, group_bytes, settings)
     return map_batches(dealt.sortWithinPartitions("shard", "doc_id", "text"), pack, PIECES_SCHEMA)
 
 
@@ -131,19 +139,47 @@ def fill_order(index: ShardIndex, n_tokens: np.ndarray, window: int) -> np.ndarr
     return np.array(order)
 
 
-def _with_shards(texts: DataFrame, n_bytes: np.ndarray, settings: PackingSettings) -> DataFrame:
-    """Lay the groups end to end, scatter each one's rows over its stretch, and cut that evenly."""
+def _with_shards(
+    texts: DataFrame, corpus: Broadcast, n_bytes: np.ndarray, settings: PackingSettings
+) -> DataFrame:
+    """Lay the groups end to end, with each row behind its best match, and cut that evenly."""
     n_shards = max(math.ceil(n_bytes.sum() / settings.shard_bytes), 1)
+    if n_shards == 1:
+        return _dealt(texts.select(F.lit(0).alias("shard"), "doc_id", "text"), n_shards)
+
+    # Ids may be null or repeated, so a row is known by all of its values.
+    named = texts.withColumn("node", F.xxhash64("doc_id", "text", "group"))
+    scattered = _dealt(_scattered(named, n_bytes, n_shards, settings), n_shards)
+    matches = best_matches(scattered, corpus, 2 * settings.shard_bytes)
+    size = F.sum(F.octet_length("text").cast("long") + ROW_BYTES).alias("n_bytes")
+    links = named.groupBy("node", "group").agg(size).join(matches, "node", "left")
+    lined_up = line_up(links, "group")
+    # A node is never split, so it weighs a shard at most and leaves its further room to others.
+    weight = F.least("n_bytes", F.lit(settings.shard_bytes))
+    totals = running_totals(lined_up, [], ["turn"], F.col("part"), {"bytes": weight})
+    place = F.col("bytes_before") / F.col("bytes_total") * n_shards
+    shards = scratch_table(totals.select("node", place.cast("int").alias("shard")))
+    for table in (matches, lined_up):
+        discard(table)
+    return _dealt(named.join(shards, "node").select("shard", "doc_id", "text"), n_shards)
+
+
+def _scattered(
+    texts: DataFrame, n_bytes: np.ndarray, n_shards: int, settings: PackingSettings
+) -> DataFrame:
+    """Even shards to search in: each group's rows are scattered over its share of them."""
     widths = n_bytes * (n_shards / max(n_bytes.sum(), 1))
     stretches = {"group": np.arange(len(widths)), "low": widths.cumsum() - widths, "width": widths}
-    place = F.col("low") + F.col("width") * uniform(F.col("doc_id"), f"shard:{settings.seed}")
-    cores = texts.sparkSession.sparkContext.defaultParallelism
+    place = F.col("low") + F.col("width") * uniform(F.col("node"), f"shard:{settings.seed}")
+    shard = F.least(place.cast("int"), F.lit(n_shards - 1)).alias("shard")
+    of_groups = F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches)))
+    return texts.join(of_groups, "group").select(shard, "group", "node", "text")
+
+
+def _dealt(rows: DataFrame, n_shards: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_shards, max(math.ceil(n_shards / _MOST_SHARDS_PER_TASK), 4 * cores))
-    return (
-        texts.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table(stretches))), "group")
-        .select(F.least(place.cast("int"), F.lit(n_shards - 1)).alias("shard"), "doc_id", "text")
-        .repartitionById(n_tasks, "shard")
-    )
+    return rows.repartitionById(n_tasks, "shard")
 
 
 def _pieces(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from gablemark.llm import queries
 from gablemark.llm.batches import ROW_BYTES
 from gablemark.llm.bm25 import TERM_BITS, ShardIndex, Statistics, take_census
+from gablemark.llm.matches import best_matches
 from gablemark.llm.packing import PackingSettings, assemble_sequences, fill_order, pack_related
+from gablemark.llm.routes import line_up
 from gablemark.llm.tokenizing import tokenizer_file
 from gablemark.llm.words import Words
 from tests.helpers import assert_same_rows, records
@@ -80,6 +82,47 @@ def test_windows_hold_documents_of_one_subject(spark):
     assert np.mean([max(map(own.count, own)) / len(own) for own in subjects.values()]) > 0.75
 
 
+def test_near_copies_meet_however_many_shards_there_are(spark):
+    texts = [f"{prose(doc % 150, 60)} {prose(1000 + doc, 3)}" for doc in range(300)]
+    settings = PackingSettings(window=64, shard_bytes=20_000)
+    pieces = records(pack_related(of_texts(spark, texts), tokenizer_file(), None, settings))
+    shards = {piece["doc_id"]: piece["sequence_id"] >> 32 for piece in pieces}
+    n_cuts = len(set(shards.values())) - 1
+    assert n_cuts >= 8
+    assert sum(shards[doc] != shards[doc + 150] for doc in range(150)) <= n_cuts
+    windows = defaultdict(set)
+    for piece in pieces:
+        windows[piece["doc_id"]].add(piece["sequence_id"])
+    assert np.mean([bool(windows[doc] & windows[doc + 150]) for doc in range(150)]) > 0.9
+
+
+def test_best_matches_are_those_of_one_index_of_the_whole_group(spark):
+    texts = [prose(seed, 5 + seed % 40) for seed in range(400)] + ["", "unmatched"]
+    node = F.col("doc_id")
+    shard = F.when(node < 400, node % 3).otherwise(node).cast("int")
+    rows = of_texts(spark, texts).select(shard, node % 2, node, "text")
+    rows = rows.toDF("shard", "group", "node", "text")
+    corpus, _ = take_census(rows, n_groups=2)
+    matches = best_matches(rows.repartition("shard"), spark.sparkContext.broadcast(corpus), 2**20)
+    found = {row["node"]: row for row in records(matches)}
+    assert sorted(found) == list(range(400))
+    words, docs = Words.of(pa.array(texts)), np.arange(len(texts))
+    for doc, row in found.items():
+        is_barred = (docs % 2 != doc % 2) | (docs == doc)
+        scores = dict(ShardIndex(words, corpus).neighbours(doc, is_barred))
+        best = pytest.approx(max(scores.values()), rel=1e-5)
+        assert (row["score"], scores[row["match"]]) == (best, best)
+
+
+def test_the_line_follows_cycles_chains_and_lone_nodes(spark, no_broadcast):
+    cycle = [(1, 2, 5.0), (2, 3, 9.0), (3, 1, 4.0), (4, 2, 6.0), (5, 2, 1.0)]
+    chain = [(node, node - 1, 2.0) for node in range(6, 15)]
+    rows = [*chain, *cycle, (0, None, None)]
+    links = spark.createDataFrame(rows, "node bigint, match bigint, score float")
+    line = [row["node"] for row in records(line_up(links).orderBy("turn"))]
+    assert line == [2, 4, 1, 3, *range(5, 15), 0]
+
+
 def test_odd_documents_and_hot_groups_in_many_shards(spark):
     rows = ODD_DOCUMENTS + [document(doc, prose(doc % 3, 300)) for doc in range(60)]
     rows += [document(77, prose(77, 300), "bb")] * 90
