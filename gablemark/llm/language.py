@@ -2,7 +2,8 @@
 
 The model is fitted on a bounded sample, by stochastic gradient descent on passages of all lengths.
 Passages that it never saw then calibrate its probabilities, and a text is rejected if even its
-likeliest language is too improbable (Chow, 1970).
+likeliest language is too improbable (Chow, 1970). How improbable is fitted on the whole documents
+that those passages come from.
 """
 
 import math
@@ -28,11 +29,18 @@ _MIN_DOCS_TO_SPARE = 10
 # The sharpness of the softmax on a long text, and the number of subwords at which it is halved.
 _SHARPNESS_GRID = tuple(product(np.geomspace(0.25, 8, 11), (0, 8, 32, 128, 512)))
 _NOISE_GRID = (0.0001, 0.003, 0.01, 0.03, 0.1, 0.3)
+_NOISE_STEPS = 30
+
+# Fits whose log-likelihoods differ by less pass a likelihood-ratio test at the 5% level.
+_LIKELIHOOD_MARGIN = 1.92
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The size of the model and of its training, and the probability that a text must reach."""
+    """The size of the model and of its training, and the share of accepted texts to get right.
+
+    The threshold that is fitted to that ``precision`` is never below ``min_confidence``.
+    """
 
     sample: SampleBound = SampleBound(max_rows=3000)
     subword_sizes: tuple[int, ...] = (1, 2, 3, 4)
@@ -43,6 +51,7 @@ class LanguageSettings:
     learning_rate: float = 0.5
     min_confidence: float = 0.5
     seed: int = 42
+    precision: float = 0.99
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +63,7 @@ class LanguageModel:
     embeddings: np.ndarray
     weights: np.ndarray
     sharpness: tuple[float, float] = (1, 0)
+    reject_below: float = 1
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its calibrated probability.
@@ -114,7 +124,7 @@ def identify_languages(
 
     def predict(texts: pa.Array) -> Columns:
         languages, scores = shared.value.predict(texts)
-        return languages, scores, scores < shared.value.settings.min_confidence
+        return languages, scores, scores < shared.value.reject_below
 
     return map_texts(docs, predict, "lang_pred string, score double, rejected boolean", keep)
 
@@ -140,7 +150,12 @@ def fit_language_model(
 
     _descend(model, passages.take(training), subwords, classes[doc[training]], draws)
     unseen = unseen if len(unseen) else training
-    return _calibrated(model, *model.logits(passages.take(unseen), subwords), classes[doc[unseen]])
+    model = _calibrated(model, *model.logits(passages.take(unseen), subwords), classes[doc[unseen]])
+
+    whole = np.unique(doc[unseen])
+    _, scores = model.predict(texts.take(whole))
+    rightness = _rightness(*model.logits(words.of_texts.take(whole), subwords), classes[whole])
+    return replace(model, reject_below=_threshold(scores, rightness, settings))
 
 
 def _subwords(words: Words, settings: LanguageSettings) -> Ragged:
@@ -200,6 +215,41 @@ def _calibrated(
     return replace(model, sharpness=max(_SHARPNESS_GRID, key=log_likelihood))
 
 
+def _rightness(logits: np.ndarray, n_subwords: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How probably each text is in its likeliest language, given a label that may be wrong.
+
+    How often each language gets each label is fitted by expectation maximisation. Disagreement
+    is put down to the labels, unless it is significantly more common among doubtful texts.
+    """
+    faultless, likeliest = np.eye(logits.shape[1]), logits.argmax(axis=1)
+
+    def fit(sharpness: tuple[float, float]) -> tuple[float, np.ndarray]:
+        chances = _chances(logits, n_subwords, sharpness)
+        joint = chances
+        for _ in range(_NOISE_STEPS):
+            counts = faultless[classes].T @ (joint / joint.sum(axis=1, keepdims=True)) + faultless
+            joint = chances * (counts / counts.sum(axis=0))[classes]
+        of_label, of_likeliest = joint.sum(axis=1), joint[np.arange(len(classes)), likeliest]
+        return np.log(of_label).sum(), of_likeliest / of_label
+
+    fits = [fit(sharpness) for sharpness in _SHARPNESS_GRID]
+    enough = max(likelihood for likelihood, _ in fits) - _LIKELIHOOD_MARGIN
+    return max((rightness for likelihood, rightness in fits if likelihood >= enough), key=np.sum)
+
+
+def _threshold(scores: np.ndarray, rightness: np.ndarray, settings: LanguageSettings) -> float:
+    """Accept as many of the surest texts as keep the precision, and cut halfway to the next.
+
+    If all of them keep it, that is halfway from the least sure one to ``min_confidence``.
+    """
+    eligible = np.flatnonzero(scores >= settings.min_confidence)
+    falling, levels = np.unique_inverse(-scores[eligible])
+    surplus = np.bincount(levels, rightness[eligible] - settings.precision).cumsum()
+    n_accepted = np.flatnonzero(surplus >= 0).max(initial=-1) + 1
+    edges = np.concatenate([[1], -falling, [settings.min_confidence]])
+    return float(edges[n_accepted : n_accepted + 2].mean())
+
+
 def _chances(logits: np.ndarray, n_subwords: np.ndarray, sharpness: tuple) -> np.ndarray:
     """A mean of few subwords proves less than a mean of many, so its softmax is flatter."""
     full, half_at = sharpness

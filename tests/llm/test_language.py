@@ -62,13 +62,28 @@ def test_scores_are_calibrated_where_languages_share_words(spark):
     rows = [document(n, blend(n, 400, lang), lang) for n, lang in enumerate(["aa", "bb"] * 100)]
     model, truth = train_language_model(documents(spark, rows)), np.array(["aa", "bb"] * 1000)
     tests = [blend(1000 + n, 1 + n % 7, lang) for n, lang in enumerate(truth)]
-    languages, scores = model.predict(pa.array(tests))
-    is_right, is_accepted = languages == truth, scores > 0.8
+    docs = documents(spark, [document(n, text) for n, text in enumerate(tests)])
+    found = identify_languages(docs, model).toArrow().sort_by("doc_id")
+    _, languages, scores, is_rejected = (column.to_numpy() for column in found.columns)
+    is_right, is_accepted = languages == truth, ~is_rejected
     assert scores.mean() == pytest.approx(is_right.mean(), abs=0.05)
     assert is_right[is_accepted].mean() > 0.95
     assert is_right[~is_accepted].mean() < 0.65
 
 
+def test_two_languages_reject_the_documents_that_could_be_either(spark):
+    def rows(numbers: range) -> list[dict]:
+        langs = {n: ["aa", "bb"][n % 2] for n in numbers}
+        return [document(n, prose(n, 80, langs[n] if n % 3 else "cc"), langs[n]) for n in numbers]
+
+    model = train_language_model(documents(spark, rows(range(600))))
+    unseen = rows(range(1000, 1300))
+    found = keyed(identify_languages(documents(spark, unseen), model), "doc_id")
+    accepted = [row for row in unseen if not found[row["doc_id"]]["rejected"]]
+    assert not any(row["rejected"] for doc_id, row in found.items() if doc_id % 3)
+    assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in accepted]) > 0.95
+
+
 def test_wrong_labels_do_not_make_it_reject_clean_texts(spark):
     rows = [row | {"lang": "aa"} if row["doc_id"] % 7 == 0 else row for row in LABELLED]
     model = train_language_model(documents(spark, rows), QUICK)
