@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gablemark.llm import queries
-from gablemark.llm.batches import ROW_BYTES
+from gablemark.llm.batches import ROW_BYTES, map_batches
 from gablemark.llm.bm25 import TERM_BITS, ShardIndex, Statistics, take_census
 from gablemark.llm.matches import best_matches
 from gablemark.llm.packing import PackingSettings, assemble_sequences, fill_order, pack_related
@@ -114,6 +114,24 @@ def test_best_matches_are_those_of_one_index_of_the_whole_group(spark):
         assert (row["score"], scores[row["match"]]) == (best, best)
 
 
+def test_a_task_is_not_handed_all_its_pairs_of_shards_at_once(spark, monkeypatch):
+    def watched(rows, work, schema):
+        def small(batch):
+            assert batch.nbytes < 2 * 2**20
+            return batch
+
+        return map_batches(rows, lambda batches: work(map(small, batches)), schema)
+
+    monkeypatch.setattr("gablemark.llm.matches.map_batches", watched)
+    rows = of_texts(spark, [prose(doc % 200, 200) for doc in range(400)]).selectExpr(
+        "int(doc_id / 20) AS shard", "0L AS group", "doc_id AS node", "text"
+    )
+    corpus, _ = take_census(rows, n_groups=1)
+    matches = best_matches(rows.coalesce(1), spark.sparkContext.broadcast(corpus), 2**20)
+    assert matches.sparkSession is spark
+    assert matches.where("match = (node + 200) % 400").count() == 400
+
+
 def test_the_line_follows_cycles_chains_and_lone_nodes(spark, no_broadcast):
     cycle = [(1, 2, 5.0), (2, 3, 9.0), (3, 1, 4.0), (4, 2, 6.0), (5, 2, 1.0)]
     chain = [(node, node - 1, 2.0) for node in range(6, 15)]
