@@ -97,6 +97,7 @@ class BoostedModel:
         """From the values of two homes, an array of unit prices of the ``base`` home.
 
         For each price, it takes one of the ``swaps``, a set of features, from the ``other`` home.
+        Blends of one base differ in few features, so many are alike. Those are priced once.
         """
         shared = _shared(self.inputs, [self.trees["main"]])
         masks = [np.isin(self.inputs.features, list(swapped))[:, None] for swapped in swaps]
@@ -105,7 +106,9 @@ class BoostedModel:
         def blends(base_values: pa.Array, other_values: pa.Array) -> pa.Array:
             binning, [trees] = shared.value
             own, taken = binning.bins(base_values), binning.bins(other_values)
-            return _as_lists([predict(trees, np.where(mask, taken, own)) for mask in masks])
+            homes = np.hstack([np.where(mask, taken, own) for mask in masks])
+            distinct, places = _distinct(homes)
+            return _as_lists(np.split(predict(trees, distinct)[places], len(masks)))
 
         return F.transform(blends(base, other), lambda output: F.expm1(output))
 
@@ -192,6 +195,13 @@ def _shared(inputs: TreeInputs, models: Sequence[Sequence[Tree]]) -> Broadcast:
     return spark.sparkContext.broadcast((inputs.binning, models))
 
 
+def _distinct(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bins of the different rows, and each row's place among those."""
+    rows = np.ascontiguousarray(bins.T).view(f"V{len(bins) * bins.itemsize}").ravel()
+    _, firsts, places = np.unique(rows, return_index=True, return_inverse=True)
+    return bins.take(firsts, axis=1), places
+
+
 def _as_lists(columns: Sequence[np.ndarray]) -> pa.Array:
     values = np.column_stack(columns).ravel()
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)

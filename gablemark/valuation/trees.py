@@ -4,7 +4,7 @@
 """
 
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,9 @@ UNIT = 2.0**-18
 # The values that a leaf's quantile can take: from -15 to 15, about 6% apart.
 MISSES = np.sinh(np.linspace(-8, 8, 257)) / 100
 
+# Working arrays of this length stay in the processor's cache, however large a block is.
+_AT_ONCE = 2**16
+
 type Sums = list[np.ndarray]
 
 
@@ -75,20 +78,15 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
 
 def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row ends in."""
-    n_rows = bins.shape[1]
-    node, row = np.zeros(n_rows, np.intp), np.arange(n_rows)
-    for level in tree.levels:
-        if len(level.feature) == 1:
-            place = bins[level.feature[0]]
-        else:
-            place = _at(level.offset, node) + _at(bins, _at(level.feature * n_rows, node) + row)
-        node = _at(level.child.astype(np.intp), place)
-    return node
+    return _by_leaf(narrowed(np.arange(len(tree.rows))), tree, bins)
 
 
 def predict(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     """The sum of the trees' outputs for each row."""
-    return sum((_at(tree.value, route(tree, bins)) for tree in trees), np.zeros(bins.shape[1]))
+    total = np.zeros(bins.shape[1])
+    for tree in trees:
+        total += _by_leaf(tree.value, tree, bins)
+    return total
 
 
 def histogram(
@@ -123,7 +121,7 @@ def leaf_sums(trees: Sequence[Tree], loss: Loss, bins: np.ndarray, miss: np.ndar
         column, weights, width = edges.searchsorted(miss), None, len(MISSES)
     sums, earlier, n_earlier = [], np.empty((len(trees), len(miss)), np.intp), 0
     for at, tree in enumerate(trees):
-        leaf, n_leaves = route(tree, bins), len(tree.rows)
+        leaf, n_leaves = route(tree, bins).astype(np.intp), len(tree.rows)
         misses = np.bincount(leaf * width + column, weights, n_leaves * width)
         shared = np.bincount((leaf * n_earlier + earlier[:at]).ravel(), None, n_leaves * n_earlier)
         sums += [
@@ -135,6 +133,37 @@ def leaf_sums(trees: Sequence[Tree], loss: Loss, bins: np.ndarray, miss: np.ndar
     return sums
 
 
+def _by_leaf(values: np.ndarray, tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """For each row, the value of its leaf.
+
+    A level splits on few features. Masking their narrow lines is faster than looking up each row's
+    own, which leaves one lookup per level: the next node's offset and feature in a single number.
+    """
+    if not tree.levels:
+        return values.repeat(bins.shape[1])
+    steps = []
+    for above, level in pairwise(tree.levels):
+        lines = np.flatnonzero(np.bincount(level.feature, level.gain))
+        asked = np.where(level.gain > 0, lines.searchsorted(level.feature), len(lines))
+        n_bits = len(lines).bit_length()
+        nodes = level.offset << n_bits | asked
+        nodes = nodes.astype(np.min_scalar_type(len(level.child) << n_bits))
+        steps.append((_at(nodes, above.child), n_bits, lines.tolist()))
+    ends, found = _at(values, tree.levels[-1].child), np.empty(bins.shape[1], values.dtype)
+    for first in range(0, len(found), _AT_ONCE):
+        some = slice(first, first + _AT_ONCE)
+        place = bins[tree.levels[0].feature[0], some]
+        for nodes, n_bits, lines in steps:
+            node = _at(nodes, place)
+            asked = node.astype(np.min_scalar_type(len(lines))) & (2**n_bits - 1)
+            own = np.zeros(len(node), bins.dtype)
+            for number, line in enumerate(lines):
+                own += bins[line, some] * (asked == number).view(np.uint8)
+            place = (node >> n_bits) + own
+        ends.take(place, out=found[some], mode="wrap")
+    return found
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values at places that are known to exist. Not checking them about halves the time."""
     return values.take(places, mode="wrap")

@@ -1,5 +1,6 @@
 """The tree arithmetic against brute force, and what boosting promises about its trees."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 
@@ -188,6 +189,26 @@ def test_quantiles_follow_the_settings_and_hold_their_share_of_calm_and_noisy_ro
         assert shares == pytest.approx([levels[name]] * 2, abs=0.03)
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_rows_are_routed_as_the_levels_say_in_little_memory(model):
+    bins = made_up_rows(300_000, seed=8)[0].astype(np.uint8)
+    rows = np.arange(bins.shape[1])
+    for tree in model.trees:
+        node = np.zeros_like(rows)
+        for level in tree.levels:
+            node = level.child[level.offset[node] + bins[level.feature[node], rows]]
+        assert np.array_equal(trees.route(tree, bins), node)
+    assert peak_bytes(lambda: trees.route(model.trees[0], bins)) < 8 * len(rows)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
