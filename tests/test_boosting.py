@@ -209,6 +209,28 @@ def test_many_rows_are_routed_as_the_levels_say_in_little_memory(model):
     assert peak_bytes(lambda: trees.route(model.trees[0], bins)) < 8 * len(rows)
 
 
+def test_features_that_are_tallied_together_keep_their_own_sums(model):
+    bins, labels = made_up_rows(20_000, seed=9)
+    tree, leaves, gradient = model.trees[0], np.array([4, 0, 2]), FROM_ZERO.gradient(labels)
+    sums = trees.histogram(tree, leaves, FEATURES, bins, 1 + 1j * gradient)
+    for table, weights in zip(sums, [1, gradient / trees.UNIT], strict=True):
+        for line, leaf in zip(table, leaves, strict=True):
+            own = weights * (trees.route(tree, bins) == leaf)
+            expected = [np.bincount(bins[of.line], own, of.n_bins) for of in FEATURES]
+            assert np.array_equal(line, np.concatenate(expected))
+
+
+def test_rows_that_leaves_share_are_counted_in_little_memory(model):
+    bins, labels = made_up_rows(300_000, seed=9)
+    some, sums = model.trees[:16], []
+    peak = peak_bytes(lambda: sums.extend(trees.leaf_sums(some, FROM_ZERO, bins, labels)))
+    assert peak < 64 * len(labels)
+    expected = [np.zeros((len(some[-1].rows), len(tree.rows)), int) for tree in some[:-1]]
+    for table, tree in zip(expected, some[:-1], strict=True):
+        np.add.at(table, (trees.route(some[-1], bins), trees.route(tree, bins)), 1)
+    assert np.array_equal(sums[-1], np.hstack(expected).ravel())
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
