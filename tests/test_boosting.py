@@ -12,7 +12,7 @@ from gablemark.valuation import blocks, passes, trees
 from gablemark.valuation.binning import MAX_BINS, Binning
 from gablemark.valuation.blocks import Examples
 from gablemark.valuation.boosting import Fit, Fitted, boost, fit_residual_quantiles
-from gablemark.valuation.orders import TreeSettings
+from gablemark.valuation.orders import Order, TreeSettings
 from gablemark.valuation.passes import Passes
 from gablemark.valuation.splits import split_leaves
 from gablemark.valuation.trees import Loss, Tree
@@ -231,6 +231,24 @@ def test_rows_that_leaves_share_are_counted_in_little_memory(model):
     assert np.array_equal(sums[-1], np.hstack(expected).ravel())
 
 
+def test_trees_of_one_shape_sum_each_feature_once(monkeypatch):
+    bins, labels = made_up_rows(600, seed=10)
+    summed = []
+
+    def sums_of(numbers) -> dict:
+        order = Order(FEATURES, SETTINGS, FROM_ZERO, False, dict.fromkeys(numbers, Tree()), [])
+        return dict(order.sums(bins, labels, np.zeros(600, bool)))
+
+    def counted(tree, leaves, features, *rows):
+        summed.extend(features)
+        return trees.histogram(tree, leaves, features, *rows)
+
+    monkeypatch.setattr("gablemark.valuation.orders.histogram", counted)
+    together = sums_of(range(16))
+    assert sorted(summed) == FEATURES
+    assert all(np.array_equal(together[no], sums_of([no])[no]) for no in range(16))
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
