@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -30,17 +30,32 @@ class Examples:
     blocks: DataFrame
     features: Sequence[Feature]
     n_blocks: int
+    n_rows: int
 
     @classmethod
     def pack(cls, rows: DataFrame, binning: Binning, key: str, n_rows: int) -> Self:
-        """Share rows with ``values`` and a ``label`` evenly among blocks, and store those."""
+        """Share rows with ``values`` and a ``label`` evenly among blocks, and store those.
+
+        Rows are binned in small batches on their way, as their values take eight times the room.
+        """
         share_library(rows.sparkSession)
         fewest, most = _ROWS_PER_BLOCK
         n_blocks = math.ceil(max(math.sqrt(n_rows / fewest), n_rows / most))
+        features = binning.layout()
+        kind = np.min_scalar_type(max(feature.n_bins for feature in features) - 1)
+
+        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins = binning.bins(batch["values"]).astype(kind).T.tobytes()
+                row = pa.binary(len(features) * kind.itemsize)
+                cells = pa.Array.from_buffers(row, len(batch), [None, pa.py_buffer(bins)])
+                yield batch.drop_columns("values").append_column("bins", cells.cast(pa.binary()))
 
         def to_block(some: pa.Table) -> pa.Table:
+            data = some["bins"].combine_chunks().buffers()[-1]
+            bins = np.frombuffer(data, kind, len(some) * len(features)).reshape(len(some), -1)
             arrays = {
-                "bins": binning.bins(some["values"].combine_chunks()),
+                "bins": np.ascontiguousarray(bins.T),
                 "labels": some["label"].to_numpy(),
                 "validates": some["validates"].to_numpy(),
             }
@@ -51,10 +66,11 @@ class Examples:
         validates = seeded_number("validation", F.col(key)) % _VALIDATE_ONE_IN == 0
         blocks = (
             rows.select(block.alias("block"), "values", "label", validates.alias("validates"))
+            .mapInArrow(to_bins, "block int, label double, validates boolean, bins binary")
             .groupBy("block")
             .applyInArrow(to_block, "block int, bins binary, labels binary, validates binary")
         )
-        return cls(scratch_table(blocks), binning.layout(), n_blocks)
+        return cls(scratch_table(blocks), features, n_blocks, n_rows)
 
 
 def to_bytes(array: np.ndarray) -> bytes:

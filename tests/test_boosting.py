@@ -249,6 +249,17 @@ def test_trees_of_one_shape_sum_each_feature_once(monkeypatch):
     assert all(np.array_equal(together[no], sums_of([no])[no]) for no in range(16))
 
 
+def test_rows_are_binned_before_a_block_gathers_them(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    monkeypatch.setattr(blocks, "scratch_table", lambda rows: rows)
+    bins, labels = made_up_rows(600, seed=11)
+    table = packed(spark, bins, labels).blocks
+    assert "values" not in physical_plan(table).split("Exchange")[0]
+    [block] = table.collect()
+    by_label = blocks.from_bytes(block.labels).argsort()
+    assert np.array_equal(blocks.from_bytes(block.bins)[:, by_label], bins[:, labels.argsort()])
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
