@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gablemark.operators.lineage import discard, reopened, scratch_table
 from gablemark.operators.unions import union_all
+from gablemark.session import for_large_cells
 from gablemark.valuation.blocks import Examples, from_bytes, to_bytes
 from gablemark.valuation.orders import Order
 from gablemark.valuation.trees import Sums, Tree, predict
@@ -47,7 +48,7 @@ class Passes:
         *firsts, n_blocks = accumulate([data.n_blocks for data in sets], initial=0)
         self._most_blocks = max(data.n_blocks for data in sets)
         # Adaptive execution has nothing to adapt here, and would forget that the tables match.
-        self._spark = sets[0].blocks.sparkSession.newSession()
+        self._spark = for_large_cells(sets[0].blocks.sparkSession)
         self._spark.conf.set("spark.sql.adaptive.enabled", "false")
         self._cores = self._spark.sparkContext.defaultParallelism
         self._n_tasks = min(max(n_blocks, 2), 4 * self._cores)
@@ -150,8 +151,8 @@ def with_residuals_as_labels(examples: Examples, trees: Sequence[Tree], scale: f
             labels = pa.array([to_bytes(scale * residual) for residual in left], pa.binary())
             yield batch.set_column(batch.schema.get_field_index("labels"), "labels", labels)
 
-    blocks = examples.blocks.mapInArrow(relabel, examples.blocks.schema)
-    return replace(examples, blocks=scratch_table(blocks))
+    blocks = reopened(examples.blocks, for_large_cells(examples.blocks.sparkSession))
+    return replace(examples, blocks=scratch_table(blocks.mapInArrow(relabel, blocks.schema)))
 
 
 def _read_blocks(batches: Batches) -> Iterator[tuple[dict, np.ndarray, dict[int, np.ndarray]]]:

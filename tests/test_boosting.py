@@ -260,6 +260,15 @@ def test_rows_are_binned_before_a_block_gathers_them(spark, set_conf, monkeypatc
     assert np.array_equal(blocks.from_bytes(block.bins)[:, by_label], bins[:, labels.argsort()])
 
 
+def test_a_pass_hands_python_one_large_block_at_a_time(fit):
+    def lengths(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    with Passes([fit.examples]) as shared:
+        large = shared._rows.selectExpr("explode(array_repeat(repeat(hex(labels), 30), 4))")
+        assert [row.n for row in large.mapInArrow(lengths, "n bigint").collect()] == [1] * 4
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
