@@ -269,6 +269,16 @@ def test_a_pass_hands_python_one_large_block_at_a_time(fit):
         assert [row.n for row in large.mapInArrow(lengths, "n bigint").collect()] == [1] * 4
 
 
+def test_many_fits_on_few_blocks_are_shared_among_tasks(fit, model, monkeypatch):
+    monkeypatch.setattr(passes, "_ROWS_PER_TASK", 12_000)
+    with Passes([fit.examples] * 6) as shared:
+        by_task = shared._rows.selectExpr("spark_partition_id()", "fits").collect()
+    assert dict(by_task) == {0: [0, 3], 1: [1, 4], 2: [2, 5]}
+    bins, _ = made_up_rows(100, seed=6)
+    for again in boost([fit, fit]):
+        assert np.array_equal(trees.predict(again.trees, bins), trees.predict(model.trees, bins))
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
