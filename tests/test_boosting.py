@@ -279,6 +279,20 @@ def test_many_fits_on_few_blocks_are_shared_among_tasks(fit, model, monkeypatch)
         assert np.array_equal(trees.predict(again.trees, bins), trees.predict(model.trees, bins))
 
 
+def test_large_fits_store_their_residuals_sooner_with_the_same_outcome(fit, model, monkeypatch):
+    def after_two_passes() -> tuple[bool, dict]:
+        with Passes([fit.examples]) as shared:
+            for tree in model.trees[:2]:
+                shared.subtract({0: [tree]})
+            scout = Order(FEATURES, SETTINGS, FROM_ZERO, True, {}, [])
+            return "residuals" in shared._rows.columns, shared.run({0: scout})
+
+    is_stored, errors = after_two_passes()
+    assert not is_stored
+    monkeypatch.setattr(passes, "_MANY_ROWS_PER_CORE", 6_000)
+    assert after_two_passes() == (True, errors)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
