@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 
 from gablemark.valuation.splits import leaf_values, split_leaves
-from gablemark.valuation.trees import Feature, Loss, Sums, Tree, histogram, leaf_sums
+from gablemark.valuation.trees import Feature, Loss, Sums, Tree, histogram, leaf_sums, tallies
 
 # The subjects of an order's sums are the numbers of its growing trees, and these two.
 ERRORS, VALUES = -1, -2
@@ -71,7 +71,7 @@ class Order:
             bins, miss = bins.compress(~validates, axis=1), seen
         if self.grown:
             yield VALUES, leaf_sums(self.grown, self.loss, bins, miss)
-        tally = 1 + 1j * self.loss.gradient(miss)
+        tally = tallies(self.loss.gradient(miss))
         alike = defaultdict(list)
         for number, tree in self.growing.items():
             shape = tuple((level.feature.tobytes(), level.child.tobytes()) for level in tree.levels)

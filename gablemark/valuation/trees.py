@@ -12,6 +12,7 @@ import numpy as np
 
 # Sums of multiples of this are exact, so trees don't depend on how rows are shared among tasks.
 UNIT = 2.0**-18
+_EXACT_UP_TO = 2**53
 
 # The values that a leaf's quantile can take: from -15 to 15, about 6% apart.
 MISSES = np.sinh(np.linspace(-8, 8, 257)) / 100
@@ -96,20 +97,33 @@ def predict(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     return total
 
 
+def tallies(gradient: np.ndarray) -> np.ndarray:
+    """A number per row, such that one addition both counts the row and sums its gradient.
+
+    That is the gradient in whole units plus a fraction so small that all rows' stay below 1. Where
+    a double could not hold every sum of those exactly, it is 1 plus the gradient as imaginary part.
+    """
+    units, radix = gradient / UNIT, _radix(len(gradient))
+    largest_sum = (np.abs(units).sum() + abs(units.sum())) / 2
+    return units + 1 / radix if (largest_sum + 1) * radix <= _EXACT_UP_TO else 1 + 1j * gradient
+
+
 def histogram(
     tree: Tree, leaves: np.ndarray, features: Sequence[Feature], bins: np.ndarray, tally: np.ndarray
 ) -> Sums:
     """The rows, and their summed gradients, with a line per given leaf and a column per bin.
 
-    A row's tally is 1 plus its gradient as the imaginary part, so one addition updates both. The
-    sums of gradients are given as multiples of ``UNIT``.
+    ``tally`` holds the rows' ``tallies``. The sums of gradients are given as multiples of ``UNIT``.
     """
     lines = np.full(len(tree.rows), len(leaves))
     lines[leaves] = np.arange(len(leaves))
     line = _by_leaf(narrowed(lines), tree, bins), int(lines.max()) + 1
     columns = [(bins[feature.line], feature.n_bins) for feature in features]
     cells = _cross_tables(line, columns, tally)[: len(leaves)]
-    return [narrowed(cells.real), narrowed(cells.imag / UNIT)]
+    if np.iscomplexobj(cells):
+        return [narrowed(cells.real), narrowed(cells.imag / UNIT)]
+    units = np.floor(cells)
+    return [narrowed((cells - units) * _radix(len(tally))), narrowed(units)]
 
 
 def leaf_sums(trees: Sequence[Tree], loss: Loss, bins: np.ndarray, miss: np.ndarray) -> Sums:
@@ -186,10 +200,10 @@ def _cross_tables(
         for at in reversed(bundle):
             cell += np.multiply(columns[at][0], n_cells, dtype=kind, casting="unsafe")
             n_cells *= widths[at]
-        if tally is None:
-            cells = np.bincount(cell, minlength=n_cells)
-        else:
+        if np.iscomplexobj(tally):
             np.add.at(cells := np.zeros(n_cells, tally.dtype), cell, tally)
+        else:
+            cells = np.bincount(cell, tally, n_cells)
         for at in bundle[:-1]:
             cells = cells.reshape(widths[at], -1, n_lines)
             tables[at], cells = np.einsum("ijk->ik", cells), cells.sum(axis=0)
@@ -219,5 +233,9 @@ def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
+def _radix(n_rows: int) -> int:
+    return 2 ** n_rows.bit_length()
+
+
 def _in_units(values: np.ndarray) -> np.ndarray:
     return np.round(values / UNIT) * UNIT

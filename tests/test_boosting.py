@@ -296,3 +296,15 @@ def test_large_fits_store_their_residuals_sooner_with_the_same_outcome(fit, mode
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="min_leaf_rows"):
         TreeSettings(min_leaf_rows=0)
+
+
+@pytest.mark.parametrize(("scale", "n_bytes"), [(0.01, 8), (100, 8), (-100, 8), (3_000, 16)])
+def test_a_tally_is_one_double_wherever_its_sums_stay_exact(scale, n_bytes):
+    bins, labels = made_up_rows(4_096, seed=12)
+    gradient = FROM_ZERO.gradient(scale * labels)
+    tally = trees.tallies(gradient)
+    assert tally.itemsize == n_bytes
+    sums = trees.histogram(Tree(), np.array([0]), FEATURES, bins, tally)
+    for [line], weights in zip(sums, [None, gradient / trees.UNIT], strict=True):
+        expected = [np.bincount(bins[of.line], weights, of.n_bins) for of in FEATURES]
+        assert np.array_equal(line, np.concatenate(expected))
