@@ -1,5 +1,6 @@
 """The tree arithmetic against brute force, and what boosting promises about its trees."""
 
+import pickle
 import tracemalloc
 from dataclasses import replace
 from itertools import combinations
@@ -308,3 +309,30 @@ def test_a_tally_is_one_double_wherever_its_sums_stay_exact(scale, n_bytes):
     for [line], weights in zip(sums, [None, gradient / trees.UNIT], strict=True):
         expected = [np.bincount(bins[of.line], weights, of.n_bins) for of in FEATURES]
         assert np.array_equal(line, np.concatenate(expected))
+
+
+def test_sums_travel_without_their_zeros_and_add_up_the_same():
+    draw = np.random.default_rng(13)
+    shapes = [(2,), (60, 700), (90_001,)]
+    parts = [
+        [draw.integers(-999, 999, shape) * (draw.random(shape) < 0.2) for shape in shapes]
+        for _ in range(3)
+    ]
+    sent = [pickle.dumps(passes._packed(sums), pickle.HIGHEST_PROTOCOL) for sums in parts]
+    assert 4 * len(sent[0]) < len(pickle.dumps(parts[0]))
+    [(_, totals)] = passes._added_up([pa.record_batch({"fit": [0] * 3, "payload": sent})])
+    for total, *tables in zip(totals, *parts, strict=True):
+        assert np.array_equal(total, sum(tables))
+
+
+def test_a_few_sums_are_not_dealt_to_every_core(fit, monkeypatch):
+    n_tasks = []
+
+    def watched(rows, stage, mapped=passes._mapped):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return mapped(rows, stage)
+
+    monkeypatch.setattr(passes, "_mapped", watched)
+    with Passes([fit.examples]) as shared:
+        outcomes = shared.run({0: Order(FEATURES, SETTINGS, FROM_ZERO, False, {7: Tree()}, [])})
+    assert (n_tasks[-1], list(outcomes[0])) == (1, [7])
