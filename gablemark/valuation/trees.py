@@ -4,7 +4,8 @@
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,7 +25,8 @@ _AT_ONCE = 2**16
 
 # NumPy widens places to 64 bits before it looks them up. Arrow doesn't, but takes longer to start.
 _ARROW_FROM = 2**14
-_UNCHECKED = pc.TakeOptions(boundscheck=False)
+_TAKE, _UNCHECKED = pc.get_function("array_take"), pc.TakeOptions(boundscheck=False)
+_UNSIGNED = {1: pa.uint8(), 2: pa.uint16(), 4: pa.uint32(), 8: pa.uint64()}
 
 # With fewer rows than this to a cell, summing the cells costs more than tallying together saves.
 _ROWS_PER_CELL = 4
@@ -171,22 +173,25 @@ def _by_leaf(values: np.ndarray, tree: Tree, bins: np.ndarray) -> np.ndarray:
     for above, level in pairwise(tree.levels):
         lines = np.flatnonzero(np.bincount(level.feature, level.gain))
         asked = np.where(level.gain > 0, lines.searchsorted(level.feature), len(lines))
-        n_bits = len(lines).bit_length()
+        n_bits = int(asked.max()).bit_length()
         nodes = level.offset << n_bits | asked
         nodes = nodes.astype(np.min_scalar_type(len(level.child) << n_bits))
-        steps.append((_at(nodes, above.child), n_bits, lines.tolist()))
-    ends, found = _at(values, tree.levels[-1].child), np.empty(bins.shape[1], values.dtype)
-    for first in range(0, len(found), _AT_ONCE):
-        some = slice(first, first + _AT_ONCE)
+        steps.append((_lookup(nodes[above.child], bins.shape[1]), n_bits, lines.tolist()))
+    ends = _lookup(values[tree.levels[-1].child], bins.shape[1])
+    found = np.empty(bins.shape[1], values.dtype)
+    for some in _stretches(len(found)):
         place = bins[tree.levels[0].feature[0], some]
         for nodes, n_bits, lines in steps:
-            node = _at(nodes, place)
-            asked = node.astype(np.min_scalar_type(len(lines))) & (2**n_bits - 1)
-            own = np.zeros(len(node), bins.dtype)
-            for number, line in enumerate(lines):
-                own += bins[line, some] * (asked == number).view(np.uint8)
-            place = (node >> n_bits) + own
-        found[some] = _at(ends, place)
+            node = nodes(place)
+            if n_bits:
+                asked = node.astype(np.min_scalar_type(len(lines))) & (2**n_bits - 1)
+                own = np.zeros(len(node), bins.dtype)
+                for number, line in enumerate(lines):
+                    own += bins[line, some] * (asked == number).view(np.uint8)
+                place = (node >> n_bits) + own
+            else:
+                place = node + bins[lines[0], some]
+        found[some] = ends(place)
     return found
 
 
@@ -234,16 +239,29 @@ def _bundles(widths: Sequence[int], room: int) -> list[list[int]]:
     return bundles
 
 
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The values at places that are known to exist. Not checking them about halves the time."""
-    if len(places) < _ARROW_FROM:
-        return values.take(places, mode="wrap")
-    return pc.call_function("array_take", [_viewed(values), _viewed(places)], _UNCHECKED).to_numpy()
+def _stretches(n_rows: int) -> list[slice]:
+    """The rows in even parts of at least ``_AT_ONCE``, and less than twice that."""
+    n_parts = max(n_rows // _AT_ONCE, 1)
+    return [slice(*ends) for ends in pairwise(n_rows * at // n_parts for at in range(n_parts + 1))]
+
+
+def _lookup(values: np.ndarray, n_places: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds values at places that are known to exist. Not checking them about halves the time."""
+    if n_places < _ARROW_FROM:
+        return partial(values.take, mode="wrap")
+    table = _viewed(values)
+
+    def at(places: np.ndarray) -> np.ndarray:
+        found = _TAKE.call([table, _viewed(places)], _UNCHECKED)
+        return np.frombuffer(found.buffers()[1], values.dtype, len(places))
+
+    return at
 
 
 def _viewed(numbers: np.ndarray) -> pa.Array:
+    """The same bytes as unsigned numbers."""
     data = pa.py_buffer(np.ascontiguousarray(numbers))
-    return pa.Array.from_buffers(pa.from_numpy_dtype(numbers.dtype), len(numbers), [None, data])
+    return pa.Array.from_buffers(_UNSIGNED[numbers.itemsize], len(numbers), [None, data], 0)
 
 
 def _radix(n_rows: int) -> int:

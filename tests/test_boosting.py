@@ -336,3 +336,17 @@ def test_a_few_sums_are_not_dealt_to_every_core(fit, monkeypatch):
     with Passes([fit.examples]) as shared:
         outcomes = shared.run({0: Order(FEATURES, SETTINGS, FROM_ZERO, False, {7: Tree()}, [])})
     assert (n_tasks[-1], list(outcomes[0])) == (1, [7])
+
+
+def test_a_tree_is_handed_to_arrow_once_however_many_rows_pass_it(model, monkeypatch):
+    bins = made_up_rows(300_001, seed=14)[0].astype(np.uint8)
+    tree, kinds = model.trees[0], []
+    expected = np.hstack([trees.predict([tree], few) for few in np.array_split(bins, 30, axis=1)])
+
+    def watched(numbers, viewed=trees._viewed):
+        kinds.append(numbers.dtype)
+        return viewed(numbers)
+
+    monkeypatch.setattr(trees, "_viewed", watched)
+    assert np.array_equal(trees.predict([tree], bins), expected)
+    assert kinds.count(tree.value.dtype) == 1
