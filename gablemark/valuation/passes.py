@@ -5,6 +5,7 @@ are they cached several times, each for some of the models. The residuals are ke
 second table that is partitioned alike.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -202,6 +203,7 @@ def _left_of(residual: np.ndarray, pending: Sequence[bytes], bins: np.ndarray) -
 
 def _mapped(rows: DataFrame, stage: Callable[[Batches], Iterator[tuple]]) -> DataFrame:
     def run(batches: Batches) -> Batches:
+        _settle_worker()
         for some in batched(stage(batches), _SUMS_PER_BATCH):
             *keys, payloads = map(list, zip(*some, strict=True))
             pickled = [pickle.dumps(payload, pickle.HIGHEST_PROTOCOL) for payload in payloads]
@@ -210,6 +212,13 @@ def _mapped(rows: DataFrame, stage: Callable[[Batches], Iterator[tuple]]) -> Dat
     return rows.mapInArrow(run, _SUMS_SCHEMA)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spare the imported modules from the garbage collection that follows each short task."""
+    gc.collect()
+    gc.freeze()
+
+
 def _packed(sums: Sums) -> list[_Packed]:
     """Leave out the zeros of tables that are mostly empty, such as the rows that leaves share."""
 

@@ -1,5 +1,6 @@
 """The tree arithmetic against brute force, and what boosting promises about its trees."""
 
+import gc
 import pickle
 import tracemalloc
 from dataclasses import replace
@@ -350,3 +351,12 @@ def test_a_tree_is_handed_to_arrow_once_however_many_rows_pass_it(model, monkeyp
     monkeypatch.setattr(trees, "_viewed", watched)
     assert np.array_equal(trees.predict([tree], bins), expected)
     assert kinds.count(tree.value.dtype) == 1
+
+
+def test_a_worker_does_not_search_its_modules_for_garbage_after_every_pass(fit):
+    def stage(batches):
+        is_searched = any(found is vars(np) for found in gc.get_objects())
+        return ((0, 0, 0, is_searched) for _ in batches)
+
+    [row] = passes._mapped(fit.examples.blocks, stage).collect()
+    assert pickle.loads(row.payload) is False
