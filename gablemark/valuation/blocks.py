@@ -37,6 +37,7 @@ class Examples:
         """Share rows with ``values`` and a ``label`` evenly among blocks, and store those.
 
         Rows are binned in small batches on their way, as their values take eight times the room.
+        Those that validate come last in their block, so that a scout needn't copy the others.
         """
         share_library(rows.sparkSession)
         fewest, most = _ROWS_PER_BLOCK
@@ -52,6 +53,7 @@ class Examples:
                 yield batch.drop_columns("values").append_column("bins", cells.cast(pa.binary()))
 
         def to_block(some: pa.Table) -> pa.Table:
+            some = some.sort_by("validates")
             data = some["bins"].combine_chunks().buffers()[-1]
             bins = np.frombuffer(data, kind, len(some) * len(features)).reshape(len(some), -1)
             arrays = {

@@ -66,9 +66,13 @@ class Order:
         """A block's share of the sums, by subject."""
         miss = residual - self.loss.start
         if self.is_scout:
-            seen, unseen = miss[~validates], miss[validates]
+            n_seen = len(miss) - np.count_nonzero(validates)
+            if not validates[n_seen:].all():
+                order = validates.argsort(kind="stable")
+                bins, miss = bins.take(order, axis=1), miss[order]
+            seen, unseen = miss[:n_seen], miss[n_seen:]
             yield ERRORS, [np.array([self.loss.error(rows), len(rows)]) for rows in (seen, unseen)]
-            bins, miss = bins.compress(~validates, axis=1), seen
+            bins, miss = bins[:, :n_seen], seen
         if self.grown:
             yield VALUES, leaf_sums(self.grown, self.loss, bins, miss)
         tally = tallies(self.loss.gradient(miss))

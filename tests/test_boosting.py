@@ -360,3 +360,18 @@ def test_a_worker_does_not_search_its_modules_for_garbage_after_every_pass(fit):
 
     [row] = passes._mapped(fit.examples.blocks, stage).collect()
     assert pickle.loads(row.payload) is False
+
+
+def test_a_scout_sums_its_rows_where_they_lie(fit, model, monkeypatch):
+    [block] = fit.examples.blocks.select("bins", "labels", "validates").collect()
+    bins, labels, validates = map(blocks.from_bytes, block)
+    scout = Order(FEATURES, SETTINGS, FROM_ZERO, True, {0: Tree()}, model.trees[:2])
+    backwards = dict(scout.sums(bins[:, ::-1], labels[::-1], validates[::-1]))
+
+    def watched(tree, leaves, features, seen, tally):
+        assert np.shares_memory(seen, bins)
+        assert np.array_equal(seen, bins[:, ~validates])
+        return trees.histogram(tree, leaves, features, seen, tally)
+
+    monkeypatch.setattr("gablemark.valuation.orders.histogram", watched)
+    np.testing.assert_equal(dict(scout.sums(bins, labels, validates)), backwards)
