@@ -82,6 +82,10 @@ def to_bytes(array: np.ndarray) -> bytes:
     return file.getvalue()
 
 
-def from_bytes(cell: bytes) -> np.ndarray:
-    """The array that ``to_bytes`` wrote."""
-    return np.load(io.BytesIO(cell))
+def from_bytes(cell: bytes | pa.Buffer) -> np.ndarray:
+    """The array that ``to_bytes`` wrote, as a view of the cell."""
+    file = pa.BufferReader(cell)
+    np.lib.format.read_magic(file)
+    shape, is_fortran, kind = np.lib.format.read_array_header_1_0(file)
+    numbers = np.frombuffer(cell, kind, offset=file.tell())
+    return numbers.reshape(shape, order="F" if is_fortran else "C")

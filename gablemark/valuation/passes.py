@@ -188,8 +188,15 @@ def _teams(data: Examples, fits: list[int], room: int) -> list[list[int]]:
 
 
 def _read_blocks(batches: Batches) -> Iterator[tuple[dict, np.ndarray, dict[int, np.ndarray]]]:
-    """Each block, its bins and its residuals by fit, which at first are its labels."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
+    """Each block, its bins and its residuals by fit, which at first are its labels.
+
+    The large cells are read where they lie in their batch.
+    """
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        block = {
+            name: cell.as_buffer() if isinstance(cell, pa.BinaryScalar) else cell.as_py()
+            for name, cell in row.items()
+        }
         if "residuals" in block:
             residuals = pickle.loads(block["residuals"])
         else:

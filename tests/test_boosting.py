@@ -375,3 +375,11 @@ def test_a_scout_sums_its_rows_where_they_lie(fit, model, monkeypatch):
 
     monkeypatch.setattr("gablemark.valuation.orders.histogram", watched)
     np.testing.assert_equal(dict(scout.sums(bins, labels, validates)), backwards)
+
+
+def test_a_block_is_read_without_a_copy_of_it():
+    bins, labels = made_up_rows(100_000, seed=15)
+    cells = {"bins": [blocks.to_bytes(bins)], "labels": [blocks.to_bytes(labels)]}
+    batch, read = pa.record_batch({"fits": [[3]], **cells}), []
+    assert peak_bytes(lambda: read.extend(passes._read_blocks([batch]))) < labels.nbytes / 4
+    np.testing.assert_equal(read[0][1:], (bins, {3: labels}))
