@@ -36,6 +36,10 @@ type Sums = list[np.ndarray]
 # A number for each row, and how many different ones there can be.
 type _Codes = tuple[np.ndarray, int]
 
+# Trees laid over each other cut the rows into cells. For each row, where the counters of its cell
+# start; and for each tree and cell, the leaf, as numbered through all trees.
+type _Overlay = tuple[np.ndarray, np.ndarray]
+
 
 class Feature(NamedTuple):
     """A feature's line in ``bins``, its number of bins, and whether their order means nothing."""
@@ -144,23 +148,53 @@ def leaf_sums(trees: Sequence[Tree], loss: Loss, bins: np.ndarray, miss: np.ndar
         gradient = loss.gradient(miss)
     else:
         column = narrowed(((MISSES[:-1] + MISSES[1:]) / 2).searchsorted(miss)), len(MISSES)
-    sums, earlier = [], []
+    sums, overlays, n_earlier = [], [], 0
+    n_bits = max((len(tree.rows) - 1 for tree in trees), default=0).bit_length()
     for tree in trees:
         leaf, n_leaves = route(tree, bins), len(tree.rows)
         if loss.quantile is None:
             misses = np.bincount(leaf, gradient, n_leaves)
         else:
             misses = _cross_tables((leaf, n_leaves), [column]).ravel()
-        if earlier:
-            shared = _cross_tables((leaf, n_leaves), earlier)
-            rows = shared[:, : earlier[0][1]].sum(axis=1, dtype=int)
+        shared = np.zeros((n_leaves, n_earlier), np.int32)
+        _lay_over(overlays, leaf, n_bits, shared)
+        if n_earlier:
+            rows = shared[:, : len(trees[0].rows)].sum(axis=1, dtype=int)
         else:
-            shared, rows = np.zeros(0, np.uint8), np.bincount(leaf, minlength=n_leaves)
-        sums += [rows, misses, shared.ravel()]
-        earlier.append((leaf, n_leaves))
+            rows = np.bincount(leaf, minlength=n_leaves)
+        sums += [rows, misses, narrowed(shared.ravel())]
+        n_earlier += n_leaves
     return sums
 
 
+def _lay_over(overlays: list[_Overlay], leaf: np.ndarray, n_bits: int, shared: np.ndarray) -> None:
+    """Count the rows that a tree's leaves have ``shared`` with earlier ones, and add the tree.
+
+    A leaf overlaps few leaves of another tree, so one visit to the rows does for all trees of an
+    overlay. The tree joins the overlay that it cuts least, unless one of its own is cheaper.
+    """
+    (n_leaves, n_earlier), cuts = shared.shape, []
+    for starts, columns in overlays:
+        counts = np.bincount(starts + leaf)
+        filled = np.flatnonzero(counts != 0)
+        n_rows, lines = counts.take(filled).astype(shared.dtype), filled & (2**n_bits - 1)
+        for places in columns.take(filled >> n_bits, axis=1) + lines * n_earlier:
+            np.add.at(shared.reshape(-1), places, n_rows)
+        cuts.append((len(filled) - columns.shape[1], len(cuts), filled))
+
+    if cuts and min(cuts)[0] << n_bits <= len(leaf) // _ROWS_PER_CELL:
+        _, least, filled = min(cuts)
+        starts, columns = overlays.pop(least)
+        renumbered = np.zeros(columns.shape[1] << n_bits, np.min_scalar_type(len(filled)))
+        renumbered[filled] = np.arange(len(filled))
+        cell, own = _lookup(renumbered, len(leaf))(starts + leaf), filled & (2**n_bits - 1)
+        columns = np.vstack([columns.take(filled >> n_bits, axis=1), own + n_earlier])
+    else:
+        cell, columns = leaf, np.arange(n_leaves)[None] + n_earlier
+    starts = cell.astype(np.min_scalar_type(columns.shape[1] << n_bits)) << n_bits
+    overlays.append((starts, columns))
+
+
 def _by_leaf(values: np.ndarray, tree: Tree, bins: np.ndarray) -> np.ndarray:
     """For each row, the value of its leaf.
 

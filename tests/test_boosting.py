@@ -383,3 +383,29 @@ def test_a_block_is_read_without_a_copy_of_it():
     batch, read = pa.record_batch({"fits": [[3]], **cells}), []
     assert peak_bytes(lambda: read.extend(passes._read_blocks([batch]))) < labels.nbytes / 4
     np.testing.assert_equal(read[0][1:], (bins, {3: labels}))
+
+
+@pytest.mark.parametrize("n_bins", [63, 127, 256, 257])
+def test_rows_are_not_visited_once_for_every_pair_of_trees(n_bins, monkeypatch):
+    bins = np.random.default_rng(16).integers(0, n_bins, (2, 100_000), np.uint16)
+    some = [Tree()]
+    for number, n_leaves in enumerate(range(n_bins - 14, n_bins + 1)):
+        child = trees.narrowed(np.arange(n_bins) * n_leaves // n_bins)
+        level = trees.Level(np.array([number % 2]), np.zeros(1, int), child, np.ones(1))
+        some.append(Tree((level,), np.ones(n_leaves)))
+    lengths = []
+
+    def watched(codes, *others, bincount=np.bincount, **options):
+        lengths.append(len(codes))
+        return bincount(codes, *others, **options)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    sums = trees.leaf_sums(some, FROM_ZERO, bins, np.zeros(100_000))
+    assert lengths.count(100_000) < len(list(combinations(some, 2))) / 2
+    leaves = [trees.route(tree, bins) for tree in some]
+    for number, tree in enumerate(some[1:], start=1):
+        expected = [np.zeros((len(tree.rows), len(other.rows)), int) for other in some[:number]]
+        for table, leaf in zip(expected, leaves[:number], strict=True):
+            np.add.at(table, (leaves[number], leaf), 1)
+        assert np.array_equal(sums[3 * number], np.bincount(leaves[number]))
+        assert np.array_equal(sums[3 * number + 2], np.hstack(expected).ravel())
