@@ -1,6 +1,7 @@
 """Packing: an exact round trip, and retrieval against the BM25 formula."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from gablemark.llm import queries
 from gablemark.llm.batches import ROW_BYTES, map_batches
 from gablemark.llm.bm25 import TERM_BITS, ShardIndex, Statistics, take_census
-from gablemark.llm.matches import best_matches
+from gablemark.llm.matches import _best_hits, _Postings, best_matches
 from gablemark.llm.packing import PackingSettings, assemble_sequences, fill_order, pack_related
+from gablemark.llm.ragged import Ragged
 from gablemark.llm.routes import line_up
 from gablemark.llm.tokenizing import tokenizer_file
 from gablemark.llm.words import Words
@@ -132,6 +134,23 @@ def test_a_task_is_not_handed_all_its_pairs_of_shards_at_once(spark, monkeypatch
     assert matches.where("match = (node + 200) % 400").count() == 400
 
 
+def test_long_queries_copy_their_postings_one_at_a_time():
+    draw, terms = np.random.default_rng(0), np.arange(2_000, dtype=np.uint64)
+    docs = np.concatenate([draw.permutation(1_000)[:50] for _ in terms])
+    gains = draw.integers(1, 99, len(docs)).astype(np.float32)
+    shard = _Postings(np.arange(1_000), terms, Ragged.of_lengths(docs, np.full(len(terms), 50)))
+    all_ask = Ragged.of_lengths(np.tile(np.arange(8), len(terms)), np.full(len(terms), 8))
+    tracemalloc.start()
+    try:
+        _, best, top = _best_hits(_Postings(np.arange(1_000, 1_008), terms, all_ask), shard, gains)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    scores = np.bincount(docs, gains)
+    assert (best.tolist(), top.tolist()) == ([scores.argmax()] * 8, [scores.max()] * 8)
+    assert peak < 56 * len(docs)
+
+
 def test_the_line_follows_cycles_chains_and_lone_nodes(spark, no_broadcast):
     cycle = [(1, 2, 5.0), (2, 3, 9.0), (3, 1, 4.0), (4, 2, 6.0), (5, 2, 1.0)]
     chain = [(node, node - 1, 2.0) for node in range(6, 15)]
