@@ -4,7 +4,8 @@ import gc
 import pickle
 import tracemalloc
 from dataclasses import replace
-from itertools import combinations
+from itertools import batched, combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -409,3 +410,47 @@ def test_rows_are_not_visited_once_for_every_pair_of_trees(n_bins, monkeypatch):
             np.add.at(table, (leaves[number], leaf), 1)
         assert np.array_equal(sums[3 * number], np.bincount(leaves[number]))
         assert np.array_equal(sums[3 * number + 2], np.hstack(expected).ravel())
+
+
+def test_alike_trees_are_summed_up_together_whatever_their_order(monkeypatch):
+    draw = np.random.default_rng(17)
+    bins, misses = draw.integers(0, 250, (2, 100_000), np.uint8), draw.normal(size=100_000)
+    some, lengths = [], []
+    for number, n_leaves in enumerate(range(48, 64)):
+        child = trees.narrowed(np.arange(250) * n_leaves // 250)
+        level = trees.Level(np.array([number % 2]), np.zeros(1, int), child, np.ones(1))
+        some.append(Tree((level,), np.ones(n_leaves)))
+
+    def counted(cells, *others, bincount=np.bincount, **options):
+        lengths.append(len(cells))
+        return bincount(cells, *others, **options)
+
+    def added(totals, cells, tally, at=np.add.at):
+        lengths.append(len(cells))
+        at(totals, cells, tally)
+
+    with monkeypatch.context() as watched:
+        watched.setattr(np, "bincount", counted)
+        watched.setattr(np, "add", SimpleNamespace(at=added))
+        sums = trees.leaf_sums(some, FROM_ZERO, bins, misses)
+    assert lengths.count(100_000) < 1.5 * len(some)
+    for tree, (rows, total, _) in zip(some, batched(sums, 3), strict=True):
+        leaf = trees.route(tree, bins)
+        assert np.array_equal(rows, np.bincount(leaf))
+        assert np.array_equal(total, np.bincount(leaf, FROM_ZERO.gradient(misses)))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 40, 3_000])
+@pytest.mark.parametrize("loss", [FROM_ZERO, Loss(0.0, quantile=0.9)])
+def test_shared_rows_are_exact_in_blocks_of_any_size(model, n_rows, loss):
+    (bins, labels), some = made_up_rows(n_rows, seed=18), [*model.trees[:7], Tree()]
+    leaves = [np.eye(len(tree.rows))[trees.route(tree, bins)] for tree in some]
+    sums = trees.leaf_sums(some, loss, bins, labels)
+    for number, own in enumerate(leaves[1:], start=1):
+        assert np.array_equal(sums[3 * number], own.sum(axis=0))
+        assert np.array_equal(sums[3 * number + 2], (own.T @ np.hstack(leaves[:number])).ravel())
+
+
+def test_a_prediction_keeps_no_second_value_for_every_row(model):
+    bins = made_up_rows(500_000, seed=19)[0].astype(np.uint8)
+    assert peak_bytes(lambda: trees.predict(model.trees[:3], bins)) < 12 * bins.shape[1]
