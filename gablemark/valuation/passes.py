@@ -238,20 +238,21 @@ def _packed(sums: Sums) -> list[_Packed]:
     return list(map(packed, sums))
 
 
-def _unpacked(packed: _Packed) -> np.ndarray:
+def _plus(total: np.ndarray | None, packed: _Packed) -> np.ndarray:
+    """Add a table to its total, if there is one yet. The zeros that it left out stay out."""
     if isinstance(packed, np.ndarray):
-        return packed
+        return packed.astype(float, order="C") if total is None else np.add(total, packed, total)
     shape, is_filled, cells = packed
-    table = np.zeros(math.prod(shape), cells.dtype)
-    table[np.flatnonzero(np.unpackbits(is_filled).view(bool))] = cells
-    return table.reshape(shape)
+    total = np.zeros(shape) if total is None else total
+    places = np.flatnonzero(np.unpackbits(is_filled).view(bool))
+    np.add.at(total.reshape(-1), places, cells.astype(float))
+    return total
 
 
 def _added_up(batches: Batches) -> Iterator[tuple[tuple, Sums]]:
-    def add(total: Sums, more: Sums) -> Sums:
-        total = [table.astype(float, copy=False) for table in total]
-        return [np.add(*pair, out=pair[0]) for pair in zip(total, more, strict=True)]
+    def add(totals: Sums, more: list[_Packed]) -> Sums:
+        return [_plus(*pair) for pair in zip(totals or [None] * len(more), more, strict=True)]
 
     rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
     for key, parts in groupby(rows, lambda row: row[:-1]):
-        yield key, reduce(add, (list(map(_unpacked, pickle.loads(row[-1]))) for row in parts))
+        yield key, reduce(add, (pickle.loads(row[-1]) for row in parts), [])

@@ -454,3 +454,21 @@ def test_shared_rows_are_exact_in_blocks_of_any_size(model, n_rows, loss):
 def test_a_prediction_keeps_no_second_value_for_every_row(model):
     bins = made_up_rows(500_000, seed=19)[0].astype(np.uint8)
     assert peak_bytes(lambda: trees.predict(model.trees[:3], bins)) < 12 * bins.shape[1]
+
+
+def test_sums_are_added_up_without_their_zeros_put_back():
+    draw, found = np.random.default_rng(20), []
+    tables = [draw.normal(size=500_000) * (draw.random(500_000) < 0.01) for _ in range(4)]
+    sent = [pickle.dumps(passes._packed([table])) for table in tables]
+    batch = pa.record_batch({"fit": [0] * 4, "payload": sent})
+    assert peak_bytes(lambda: found.extend(passes._added_up([batch]))) < 1.5 * tables[0].nbytes
+    np.testing.assert_equal(found, [((0,), [sum(tables)])])
+
+
+@pytest.mark.parametrize("shares", [(0.9, 0.1), (0.1, 0.9)])
+def test_full_and_mostly_empty_tables_add_up_in_either_order(shares):
+    draw = np.random.default_rng(21)
+    tables = [np.uint8(200) * (draw.random((90, 70)) < share).T for share in shares]
+    sent = [pickle.dumps(passes._packed([table])) for table in tables]
+    [(_, [total])] = passes._added_up([pa.record_batch({"fit": [0] * 2, "payload": sent})])
+    assert np.array_equal(total, np.sum(tables, axis=0))
