@@ -116,6 +116,56 @@ def test_best_matches_are_those_of_one_index_of_the_whole_group(spark):
         assert (row["score"], scores[row["match"]]) == (best, best)
 
 
+def test_texts_of_like_length_are_searched_together(spark, monkeypatch):
+    lengths = []
+
+    def watched(shards, corpus, most_bytes):
+        of_shards = shards.groupBy("shard").agg(F.collect_set(F.octet_length("text")))
+        lengths.extend(own for _, own in of_shards.collect())
+        return best_matches(shards.coalesce(1), corpus, most_bytes)
+
+    monkeypatch.setattr("gablemark.llm.packing.best_matches", watched)
+    texts = [f"word{doc % 7} " * (200 if doc % 2 else 10) for doc in range(200)]
+    settings = PackingSettings(shard_bytes=30_000)
+    pieces = records(pack_related(of_texts(spark, texts), tokenizer_file(), None, settings))
+    assert {piece["doc_id"] for piece in pieces} == set(range(200))
+    assert len(lengths) == 6
+    assert sum(len(own) > 1 for own in lengths) <= 1
+
+
+def test_short_queries_do_not_copy_the_postings_of_terms_that_all_documents_have(monkeypatch):
+    terms = np.arange(40, dtype=np.uint64)
+    asking = Ragged.of_lengths(np.arange(800), np.full(40, 20))
+    having = Ragged.of_lengths(np.tile(np.arange(50), 40), np.full(40, 50))
+    short = _Postings(np.arange(50, 850), terms, asking)
+    long = _Postings(np.arange(50), terms, having)
+    gains = np.random.default_rng(0).integers(1, 99, (40, 50)).astype(np.float32)
+    read, n_bytes = np.frombuffer, []
+
+    def counted(*arguments):
+        n_bytes.append((values := read(*arguments)).nbytes)
+        return values
+
+    monkeypatch.setattr(np, "frombuffer", counted)
+    _, best, top = _best_hits(short, long, gains.ravel())
+    scores = gains.repeat(20, axis=0)
+    assert (best.tolist(), top.tolist()) == (scores.argmax(1).tolist(), scores.max(1).tolist())
+    assert sum(n_bytes) < scores.size
+
+
+def test_terms_without_room_in_the_matrix_are_scored_by_their_postings(monkeypatch):
+    monkeypatch.setattr("gablemark.llm.matches._MOST_DENSE_CELLS", 2_000)
+    monkeypatch.setattr("gablemark.llm.matches._SCORES_AT_ONCE", 3_000)
+    draw = np.random.default_rng(0)
+    gains = draw.integers(1, 99, (60, 100)) * (draw.random((60, 100)) < 0.5)
+    docs = Ragged.of_lengths(gains.nonzero()[1], np.count_nonzero(gains, axis=1))
+    shard = _Postings(np.arange(100), np.arange(60, dtype=np.uint64), docs)
+    _, best, top = _best_hits(shard, shard, gains[gains > 0].astype(np.float32))
+    scores = (gains > 0).T @ gains
+    np.fill_diagonal(scores, 0)
+    assert (best.tolist(), top.tolist()) == (scores.argmax(1).tolist(), scores.max(1).tolist())
+
+
 def test_a_task_is_not_handed_all_its_pairs_of_shards_at_once(spark, monkeypatch):
     def watched(rows, work, schema):
         def small(batch):
